@@ -22,7 +22,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -
         crossing = edges.where("src <> dst").select("src", "dst").distinct()
         edges, left = scratch.measure(crossing, edges=F.count("*"))
         if not left.edges:
-            return labelled
+            return labelled.select(*nodes.columns, "component")
 
         around = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (old, near)")
         leader = F.min_by("near", F.struct(F.xxhash64(F.lit(step), "near"), "near"))

@@ -1,8 +1,8 @@
 """Match surpluses with shortages nearby, without comparing every pair of places.
 
-Places first settle among themselves inside small grid cells. What is left over is settled in
-cells twice as wide, and so on up to the whole globe: the quadtree approximation of the
-transportation problem.
+Places first settle among themselves inside small grid cells. What is left over is settled in ever
+wider cells, up to the whole globe: the quadtree approximation of the transportation problem. The
+widths are no multiples of each other, so neighbours that one grid parts meet in the next.
 """
 
 from __future__ import annotations
@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Cell widths in degrees, from a few blocks to a city; the last one holds the globe.
-CELL_DEGREES = (0.004, 0.008, 0.016, 0.032, 0.064, 0.128, 512.0)
+# Cell widths in degrees of longitude, from a few blocks to a city.
+CELL_DEGREES = tuple(0.004 * 1.6**level for level in range(8))
+
+# A cell of this width around the origin holds the whole map.
+_GLOBE = 1024.0
 
 
 def match_surpluses(
@@ -21,43 +24,60 @@ def match_surpluses(
 ) -> DataFrame:
     """Moves that even out each ``by`` group until its surpluses or its shortages run out.
 
-    A row has a ``place``, its ``latitude`` and ``longitude``, and an integer ``balance``. A move has
-    an ``origin`` and a ``destination``, each a struct of the first three, and a ``quantity``.
+    A row has a ``place``, its ``latitude`` and ``longitude``, and an integer ``balance``. A move
+    has an ``origin`` and a ``destination``, each a struct of the first three, and a ``quantity``.
     """
     places = balances.where("balance <> 0").selectExpr(
-        *by, "struct(latitude, longitude, place) AS site", "balance > 0 AS gives", "abs(balance) AS unsettled"
+        *by,
+        "struct(place, latitude, longitude) AS site",
+        "balance > 0 AS gives",
+        "abs(balance) AS unsettled",
+        # On a Mercator map a square cell is square on the ground too.
+        "longitude AS x",
+        "degrees(atanh(sin(radians(latitude)) * 0.999999D)) AS y",
     )
-    for level, width in enumerate(cell_degrees):
+    widths = [*cell_degrees, _GLOBE]
+    for level, width in enumerate(widths):
         places = _settle_within_cells(places, by, level, width)
+    levels = F.array(*(f"level{level}" for level in range(len(widths))))
+    shares = places.select(*by, "site", "gives", F.inline(levels)).where("settled > 0")
 
-    levels = ", ".join(f"level{level}" for level in range(len(cell_degrees)))
-    shares = places.selectExpr(*by, "site", "gives", f"inline(array({levels}))").where("settled > 0")
-
-    # In a cell, givers and takers each line up their units. Every stretch between two of their
-    # boundaries belongs to one giver and one taker.
+    # In a cell, givers and takers have each lined up their units. Every stretch between two of
+    # their boundaries belongs to one giver and one taker.
     backwards = Window.partitionBy(*by, "level", "cell").orderBy(F.desc("boundary"), "gives")
     moves = shares.select(
         *by,
-        F.last(F.expr("if(gives, site, NULL)"), ignorenulls=True).over(backwards).alias("origin"),
-        F.last(F.expr("if(gives, NULL, site)"), ignorenulls=True).over(backwards).alias("destination"),
+        F.expr("last(if(gives, site, NULL), true)").over(backwards).alias("origin"),
+        F.expr("last(if(gives, NULL, site), true)").over(backwards).alias("destination"),
         (F.col("boundary") - F.lead("boundary", 1, 0).over(backwards)).alias("quantity"),
     )
     return moves.where("quantity > 0")
 
 
-def _settle_within_cells(places: DataFrame, by: Sequence[str], level: int, width: float) -> DataFrame:
-    cell = f"struct(floor((site.latitude + 90) / {width}D) AS y, floor((site.longitude + 180) / {width}D) AS x)"
-    whole_cell = f"PARTITION BY {', '.join([*by, 'cell'])}"
+def _settle_within_cells(
+    places: DataFrame, by: Sequence[str], level: int, width: float
+) -> DataFrame:
+    """Line up each side of a cell, those nearest the other side first, and serve who is reached."""
+    in_cell = f"PARTITION BY {', '.join([*by, 'cell'])}"
 
-    def per_side(side: str, order: str = "") -> str:
-        givers, takers = (f"sum(if({s}, unsettled, 0)) OVER ({whole_cell} {order})" for s in ("gives", "NOT gives"))
-        return f"if({side}, {givers}, {takers})"
+    def over_side(giving: str, aggregate: str, value: str, order: str = "") -> str:
+        givers = f"{aggregate}(if(gives AND unsettled > 0, {value}, NULL))"
+        takers = f"{aggregate}(if(NOT gives AND unsettled > 0, {value}, NULL))"
+        window = f"OVER ({in_cell} {order})"
+        return f"coalesce(if({giving}, {givers} {window}, {takers} {window}), 0)"
 
-    lined_up = places.withColumn("cell", F.expr(cell)).selectExpr(
-        "*", f"{per_side('gives', 'ORDER BY site')} AS reach", f"{per_side('NOT gives')} AS opposite"
+    other_x, other_y = (over_side("NOT gives", "avg", axis) for axis in "xy")
+    settled = "greatest(unsettled - greatest(reach - available, 0), 0)"
+    outcome = f"{level} AS level, cell, {settled} AS settled, least(reach, available) AS boundary"
+    return (
+        places.withColumn("cell", F.array(*(F.floor(F.col(axis) / width + 0.5) for axis in "xy")))
+        .selectExpr(
+            "*",
+            f"{over_side('NOT gives', 'sum', 'unsettled')} AS available",
+            f"round(hypot(x - {other_x}, y - {other_y}), 7) AS detour",
+        )
+        .withColumn("reach", F.expr(over_side("gives", "sum", "unsettled", "ORDER BY detour, site")))
+        .withColumn(f"level{level}", F.expr(f"struct({outcome})"))
+        .withColumn("unsettled", F.expr(f"unsettled - level{level}.settled"))
+        .drop("cell", "available", "detour", "reach")
     )
-    settled = "greatest(unsettled - greatest(reach - opposite, 0), 0)"
-    outcome = f"struct({level} AS level, cell, {settled} AS settled, least(reach, opposite) AS boundary)"
-    return lined_up.withColumns(
-        {f"level{level}": F.expr(outcome), "unsettled": F.expr(f"unsettled - {settled}")}
-    ).drop("cell", "reach", "opposite")

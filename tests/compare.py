@@ -34,6 +34,12 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def select(data_dir: str | Path, sql: str) -> list[tuple]:
+    """The rows of a statement over the folder's tables."""
+    with connect(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A frame's rows as plain tuples in a fixed order, nulls first."""
     columns = (column.to_pylist() for column in frame.toArrow().columns)
