@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import trips as trip
 from spokehouse.functions.nulls import all_present
 from spokehouse.functions.wallclock import HOUR, MINUTE
 from spokehouse.models.features import time_slot, with_geometry
+from spokehouse.operators.ranking import largest_first
 from spokehouse.schema import TRIP_CODES
 from spokehouse.scratch import Scratch
 
-# Durations outside this range are false starts or forgotten bikes, and nothing is learned from them.
+# Nothing is learned from durations outside this range: they are false starts or forgotten bikes.
 SHORTEST_SECONDS, LONGEST_SECONDS = MINUTE, 3 * HOUR
 
 # The estimate when there is nothing to learn from.
@@ -26,26 +28,69 @@ _FALLBACK_SECONDS = 10 * MINUTE
 # A route's own correction counts half once this many trips have taken it.
 _ROUTE_PRIOR_TRIPS = 20
 
+# The commonest values of the categories get an effect of their own; rarer ones have none.
+_EFFECTS = 100
+
 _CATEGORIES = ("shape", "bike", "rider", "slot")
-_MEASURES = ("log_km", "log_km_squared")
 
 
 def _with_features(trips: DataFrame) -> DataFrame:
-    log_km = F.when(F.col("shape") == "direct", F.ln(F.col("metres") / 1000)).otherwise(0.0)
+    """Add the categories and ``log_km``, in steps of five percent so that trips can be pooled."""
+    log_km = F.rint(F.ln(F.col("metres") / 1000) * 20) / 20
     return with_geometry(trips).withColumns(
         {
             "bike": F.trim(trip.bike_type()),
-            "rider": F.concat("shape", F.trim(trip.rider_type())),
+            "rider": F.concat_ws(" ", "shape", F.trim(trip.rider_type())),
             "slot": time_slot().cast("string"),
-            "log_km": log_km,
-            "log_km_squared": log_km * log_km,
+            "log_km": F.when(F.col("shape") == "direct", log_km).otherwise(0.0),
         }
     )
 
 
-def _vectorized(rows: DataFrame) -> DataFrame:
-    columns = [*_CATEGORIES, *_MEASURES]
-    return FeatureHasher(inputCols=columns, outputCol="features", numFeatures=512).transform(rows)
+@dataclass(frozen=True)
+class _Regression:
+    """Log seconds as a parabola in log distance plus an effect for each category's value."""
+
+    intercept: float
+    slope: float
+    curvature: float
+    effects: Mapping[tuple[str, str], float]
+
+    @classmethod
+    def fit(cls, examples: DataFrame, scratch: Scratch) -> _Regression:
+        """Least squares on pools of trips with equal features, which equals that on the trips."""
+        pools = examples.groupBy(*_CATEGORIES, "log_km")
+        pools, labels = scratch.measure(
+            pools.agg(F.count("*").alias("trips"), F.avg("label").alias("label")),
+            lowest=F.min("label"),
+            highest=F.max("label"),
+        )
+        if labels.lowest is None or math.isclose(labels.lowest, labels.highest):
+            return cls(labels.lowest or math.log(_FALLBACK_SECONDS), 0.0, 0.0, {})
+
+        values = pools.unpivot("trips", list(_CATEGORIES), "category", "value").dropna()
+        values = values.groupBy("category", "value").agg(F.sum("trips").alias("trips"))
+        commonest = values.orderBy(*largest_first("trips", "category", "value")).take(_EFFECTS)
+        levels = [(row.category, row.value) for row in commonest]
+
+        terms = [F.col("log_km"), F.col("log_km") ** 2]
+        terms += [F.col(category).eqNullSafe(value) for category, value in levels]
+        named = {f"term{number}": term for number, term in enumerate(terms)}
+        assembler = VectorAssembler(inputCols=list(named), outputCol="features")
+        solver = LinearRegression(solver="normal", regParam=1e-3, weightCol="trips")
+        fitted = solver.fit(assembler.transform(pools.withColumns(named)))
+        slope, curvature, *effects = map(float, fitted.coefficients)
+        return cls(fitted.intercept, slope, curvature, dict(zip(levels, effects)))
+
+    def log_seconds(self) -> Column:
+        """The estimate for a row with the features, as a plain expression."""
+        estimate = (F.col("log_km") * self.curvature + self.slope) * F.col("log_km") + self.intercept
+        for name in _CATEGORIES:
+            effects = {value: effect for (of, value), effect in self.effects.items() if of == name}
+            if effects:
+                table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
+                estimate += F.coalesce(table[F.col(name)], F.lit(0.0))
+        return estimate
 
 
 @dataclass(frozen=True)
@@ -55,7 +100,7 @@ class DurationModel:
     Working on logarithms estimates the median rather than the mean, which slow outliers inflate.
     """
 
-    regression: LinearRegressionModel | None
+    regression: _Regression
     route_effects: DataFrame
 
     @classmethod
@@ -64,31 +109,19 @@ class DurationModel:
         scratch = Scratch(trips.sparkSession)
         seconds = trip.duration_seconds()
         plausible = _with_features(trips.where(seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS)))
-        examples, seen = scratch.measure(
-            plausible.select(F.ln(seconds).alias("label"), *TRIP_CODES, *_CATEGORIES, *_MEASURES),
-            trips=F.count("*"),
-            spread=F.stddev_pop("label"),
+        examples = scratch.materialize(
+            plausible.select(F.ln(seconds).alias("label"), *TRIP_CODES, *_CATEGORIES, "log_km")
         )
-        regression = None
-        if seen.trips:
-            # The normal equations need one pass. They cannot be regularized if all labels agree.
-            penalty = 1e-3 if seen.spread > 1e-6 else 0.0
-            regression = LinearRegression(solver="normal", regParam=penalty).fit(_vectorized(examples))
-
-        effect = F.expr(f"sum(label - prediction) / (count(*) + {_ROUTE_PRIOR_TRIPS}) AS route_effect")
-        routes = _regress(regression, examples.where(all_present(*TRIP_CODES))).groupBy(*TRIP_CODES)
+        regression = _Regression.fit(examples, scratch)
+
+        unexplained = F.sum(F.col("label") - regression.log_seconds())
+        effect = (unexplained / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("route_effect")
+        routes = examples.where(all_present(*TRIP_CODES)).groupBy(*TRIP_CODES)
         return cls(regression, scratch.materialize(routes.agg(effect)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with their ``shape`` and ``predicted_seconds``; end times are not looked at."""
-        estimates = _regress(self.regression, _with_features(trips))
-        corrected = estimates.join(self.route_effects, list(TRIP_CODES), "left")
-        seconds = "exp(prediction + coalesce(route_effect, 0))"
-        clamped = f"least(greatest({seconds}, {SHORTEST_SECONDS}), {LONGEST_SECONDS})"
-        return corrected.selectExpr(*trips.columns, "shape", f"{clamped} AS predicted_seconds")
-
-
-def _regress(regression: LinearRegressionModel | None, rows: DataFrame) -> DataFrame:
-    if regression is None:
-        return rows.withColumn("prediction", F.lit(math.log(_FALLBACK_SECONDS)))
-    return regression.transform(_vectorized(rows))
+        corrected = _with_features(trips).join(self.route_effects, list(TRIP_CODES), "left")
+        seconds = F.exp(self.regression.log_seconds() + F.coalesce("route_effect", F.lit(0.0)))
+        clamped = F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
+        return corrected.select(*trips.columns, "shape", clamped.alias("predicted_seconds"))

@@ -31,12 +31,10 @@ def time_slot() -> Column:
 
 
 def with_geometry(trips: DataFrame) -> DataFrame:
-    """Add a trip's straight-line ``metres`` and its ``shape``: ``loop``, ``direct`` or ``unknown``.
-
-    Coordinates that lost their decimal point are repaired first.
-    """
+    """Add a trip's straight-line ``metres`` and its ``shape``: loop, direct or unknown."""
     start, end = ("start_lat", "start_lng"), ("end_lat", "end_lng")
     metres = F.when(geo.is_usable(*start) & geo.is_usable(*end), geo.distance_m(*start, *end))
     is_loop = F.expr(f"start_station_id = end_station_id OR metres < {LOOP_METRES}")
     shape = F.when(is_loop, "loop").when(F.isnotnull("metres"), "direct").otherwise("unknown")
-    return trip.restore_decimal_points(trips).withColumn("metres", metres).withColumn("shape", shape)
+    in_degrees = trip.map_coordinates(trips, geo.to_degrees)
+    return in_degrees.withColumn("metres", metres).withColumn("shape", shape)

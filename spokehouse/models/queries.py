@@ -10,7 +10,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spokehouse.models import anomalies, stations
+from spokehouse.models import anomalies, imputation, stations
 from spokehouse.models.destinations import DestinationModel
 from spokehouse.models.duration import DurationModel
 from spokehouse.models.features import latest_batch_date, split_off_latest_batch
@@ -37,6 +37,11 @@ def predict_trip_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return DestinationModel.fit(earlier).predict(latest)
 
 
+def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates for the rider types and end times that staged trips lack."""
+    return imputation.estimate_gaps(read_table(spark, data_dir, STAGING))
+
+
 def forecast_station_demand(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
     """Each station's forecast and actual departures in the two weeks before the latest batch."""
     staged = read_table(spark, data_dir, STAGING)

@@ -18,6 +18,7 @@ TRAITS = ("slot", "bike", "pace", "length", "origin", "destination")
 
 # Every value of a trait starts out with this many imagined trips at the overall casual share.
 _PRIOR_TRIPS = 10
+_EVIDENCE_STEP = 0.25
 _CERTAINTY_LIMIT = 1e-4
 
 
@@ -81,9 +82,13 @@ class RiderTypeModel:
         if seen.casual in (0, seen.trips):
             return cls(tallies, share, math.log(share / (1 - share)), (0.0,) * len(TRAITS))
 
+        # The solver passes over its input many times, so it gets pools of trips with about the
+        # same evidence, whose number stops growing long before the trips do.
         evidence = _with_evidence(examples, tallies, share, in_training=True)
-        vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(evidence)
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(vectors)
+        steps = ((F.rint(F.col(n) / _EVIDENCE_STEP) * _EVIDENCE_STEP).alias(n) for n in TRAITS)
+        pools = scratch.materialize(evidence.groupBy("label", *steps).count())
+        vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(pools)
+        fitted = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count").fit(vectors)
         return cls(tallies, share, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
     def predict(self, trips: DataFrame) -> DataFrame:

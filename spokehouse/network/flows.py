@@ -123,8 +123,10 @@ def truck_moves(star: Star) -> DataFrame:
         .join(star.station.where(geo.is_usable()), "station_code")
         .withColumnRenamed("station_code", "place")
     )
-    # A day has one row per station at most, and this one shuffle serves all the grid levels.
-    moves = match_surpluses(balances.repartition("flow_date"), ["flow_date"])
+    # A day has one row per station at most, and this one shuffle serves all the grid levels. The
+    # rows are few but costly, so the number of tasks is fixed rather than left to their size.
+    tasks = balances.sparkSession.sparkContext.defaultParallelism
+    moves = match_surpluses(balances.repartition(tasks, "flow_date"), ["flow_date"])
     ends = (f"{end}.{axis}" for end in ("origin", "destination") for axis in ("latitude", "longitude"))
     return moves.select(
         "flow_date",

@@ -32,6 +32,15 @@ def nearest_stations(staged: DataFrame, stations: DataFrame, radius_m: float = 2
     return nearest.select("src_row", "trip_end", "station_code", "distance_m")
 
 
+def with_nearest_codes(staged: DataFrame, stations: DataFrame, radius_m: float = 200) -> DataFrame:
+    """The staged trips with the nearest station's code in place of each missing one."""
+    found = nearest_stations(staged, stations, radius_m).where(all_present("station_code"))
+    per_trip = found.groupBy("src_row").pivot("trip_end", ["start", "end"]).agg(F.max("station_code"))
+    filled = {f"{end}_station_id": F.coalesce(f"{end}_station_id", end) for end in ("start", "end")}
+    joined = staged.join(materialize(per_trip), "src_row", "left")
+    return joined.withColumns(filled).select(*staged.columns)
+
+
 def position_drift(staged: DataFrame, stations: DataFrame, tolerance_m: float = 50) -> DataFrame:
     """Where trips place each station, by exact medians, and whether that is off its stored position.
 

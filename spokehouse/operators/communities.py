@@ -12,7 +12,7 @@ from spokehouse.operators.dedup import first_per_key
 from spokehouse.scratch import Scratch
 
 # What moves in each pass: single nodes, or whole communities, which merges them.
-DEFAULT_PASSES = ("node", "community", "node", "community", "node")
+DEFAULT_PASSES = ("node", "community", "node")
 
 
 def find_communities(

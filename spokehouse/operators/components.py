@@ -9,25 +9,31 @@ from pyspark.sql import functions as F
 
 from spokehouse.scratch import Scratch
 
+_HOPS_PER_PASS = 4
+
 
 def connected_components(nodes: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Add to each ``node`` a ``component`` label that it shares with all it is connected to.
 
-    Edges join ``src`` and ``dst`` in both directions. In each step every node joins whichever of
-    itself and its neighbours hashes lowest, and the graph shrinks by a constant factor, so even a
-    long chain takes only logarithmically many steps. A label is some node of the component.
+    Edges join ``src`` and ``dst`` in both directions. In each pass every node draws a lot and
+    merges into the node with the lowest lot within a few hops. That shrinks the graph by a constant
+    factor, so even a long chain takes only logarithmically many passes. A label is some node of
+    the component.
     """
     labelled = nodes.withColumn("component", F.col("node"))
-    for step in itertools.count():
-        crossing = edges.where("src <> dst").select("src", "dst").distinct()
-        edges, left = scratch.measure(crossing, edges=F.count("*"))
-        if not left.edges:
+    for seed in itertools.count():
+        around = edges.where("src <> dst").selectExpr(
+            "stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)"
+        )
+        links, left = scratch.measure(around.distinct(), links=F.count("*"))
+        if not left.links:
             return labelled.select(*nodes.columns, "component")
 
-        around = edges.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (old, near)")
-        leader = F.min_by("near", F.struct(F.xxhash64(F.lit(step), "near"), "near"))
-        leaders = scratch.materialize(around.groupBy("old").agg(leader.alias("leader")))
-        edges = _relabel(_relabel(edges, "src", leaders), "dst", leaders)
+        lowest = links.where("src = dst").selectExpr("src", f"(xxhash64({seed}, src), src) AS lot")
+        for _ in range(_HOPS_PER_PASS):
+            lowest = lowest.join(links, "src").groupBy("dst").agg(F.min("lot")).toDF("src", "lot")
+        leaders = scratch.materialize(lowest.selectExpr("src", "lot.src AS leader"))
+        edges = _relabel(_relabel(links.where("src < dst"), "src", leaders), "dst", leaders)
         labelled = _relabel(labelled, "component", leaders)
 
 

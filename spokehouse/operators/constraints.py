@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions.nulls import all_present
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import key_difference, stacked, union_all
 from spokehouse.operators.totals import min_of, row_count, with_group_totals
 
 
@@ -45,16 +45,9 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], row_key: str) -> DataFram
     return counted.where("occurrences > 1").select(row_key, *totals)
 
 
-def dangling_keys(
-    rows: DataFrame, columns: Sequence[str], parent_keys: DataFrame, keep: Sequence[str] = ()
-) -> DataFrame:
-    """FOREIGN KEY: one row per non-null value of ``columns`` that ``parent_keys`` lacks.
-
-    Returns the ``keep`` columns, the ``column_name`` and the ``missing_key``.
-    """
-    values = rows.unpivot(list(keep), list(columns), "column_name", "missing_key")
-    parents = parent_keys.toDF("missing_key")
-    return values.where(all_present("missing_key")).join(parents, "missing_key", "left_anti")
+def dangling_keys(rows: DataFrame, columns: Iterable[str], parent_keys: DataFrame) -> DataFrame:
+    """FOREIGN KEY: each ``missing_key`` that ``columns`` hold and ``parent_keys`` lacks."""
+    return key_difference(stacked(rows, columns, "missing_key"), parent_keys)
 
 
 def null_counts(rows: DataFrame, columns: Sequence[str], row_key: str) -> DataFrame:

@@ -23,6 +23,37 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     return join_null_safe(rows, stored.select(*keys), keys, "left_anti")
 
 
+def key_difference(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """The distinct integers in the one column of ``keys`` that ``others`` lacks, nulls aside.
+
+    Surrogate keys lie close together, so they are first packed as bits, 64 to the word. That
+    shuffles far less than an anti join does, and a hot key no more than any other.
+    """
+    (name,) = keys.columns
+
+    def bits(rows: DataFrame, present: str, absent: str) -> DataFrame:
+        filled = rows.toDF("key").where("key IS NOT NULL")
+        return filled.selectExpr(
+            "key >> 6 AS word", f"1L << int(key & 63) AS {present}", f"0L AS {absent}"
+        )
+
+    return (
+        bits(keys, "wanted", "found")
+        .unionByName(bits(others, "found", "wanted"))
+        .groupBy("word")
+        .agg(F.expr("bit_or(wanted) & ~bit_or(found) AS lacking"))
+        .where("lacking <> 0")
+        .selectExpr("*", "explode(sequence(0, 63)) AS bit")
+        .where("getbit(lacking, bit) = 1")
+        .selectExpr(f"(word << 6) + bit AS {name}")
+    )
+
+
+def stacked(rows: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
+    """The values of several columns, one below the other in a column ``name``."""
+    return rows.select(F.explode(F.array(*columns)).alias(name))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)

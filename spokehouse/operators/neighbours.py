@@ -1,11 +1,11 @@
 """For points in a plane, count the others within a square around each, however they crowd.
 
-The plane is cut into cells as wide as the reach, and two by two cells make a tile. A point's
-square covers its own cell, parts of the eight around it, and so touches four tiles.
+The plane is cut into cells as wide as the reach, and four by four cells make a tile. A point's
+square covers its own cell and parts of the eight around it, which lie in one to four tiles.
 
 In a tile with few points, the square is simply tested against each of them. A crowded tile would
 make that quadratic, so no pairs are formed there. A point's own cell is answered by the cell's
-totals. In a neighbouring cell the square always covers one corner, and all corner queries are
+totals. In an adjacent cell the square always covers one corner, and all corner queries are
 answered together by running totals, at a cost per point that does not depend on the crowd.
 """
 
@@ -14,95 +14,124 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import union_all
-from spokehouse.operators.totals import min_of, row_count, sum_of, with_group_totals, with_preceding_totals
+from spokehouse.operators.totals import (
+    min_of,
+    row_count,
+    sum_of,
+    with_group_totals,
+    with_preceding_totals,
+)
 from spokehouse.scratch import Scratch
 
 # Above this many points a tile is crowded. It decides the method only, never the result.
-CROWDED = 256
+CROWDED = 512
+
+_TILE_BITS = 2
 
 
 def box_neighbours(
     points: DataFrame, by: Sequence[str], reach: int, *, crowded_above: int = CROWDED
 ) -> DataFrame:
-    """The ``id`` of each point that has ``neighbours``, their number and the ``first_neighbour`` id.
+    """The ``id`` of each point that has ``neighbours``, their number and the ``first_neighbour``.
 
     Points have a unique ``id`` and integers ``x`` and ``y``. Two are neighbours if they agree in
     ``by`` and differ by at most ``reach`` on both axes. No column may be null.
     """
     scratch = Scratch(points.sparkSession)
-    placed = scratch.materialize(points.select(F.struct(*by).alias("plane"), "id", "x", "y"))
-    placed = placed.withColumns({f"cell_{a}": F.expr(f"({a} - pmod({a}, {reach})) DIV {reach}") for a in "xy"})
-    placed = placed.withColumn("tile", F.expr(_tile("cell_x", "cell_y")))
-
-    crowds = placed.groupBy("tile").count().where(F.col("count") > crowded_above).select("tile")
+    placed = scratch.materialize(points.select(*by, "id", "x", "y"))
+    for axis in "xy":
+        cell = F.expr(f"({axis} - pmod({axis}, {reach})) DIV {reach}")
+        placed = placed.withColumns(
+            {f"cell_{axis}": cell, f"tile_{axis}": F.shiftright(cell, _TILE_BITS)}
+        )
+
+    tile = ["tile_x", "tile_y", *by]
+    crowds = placed.groupBy(*tile).count().where(F.col("count") > crowded_above)
     crowds, found = scratch.measure(crowds, tiles=F.count("*"))
-    if found.tiles:
-        crowded = placed.join(crowds, "tile", "left_semi")
-        parts = [
-            _by_pairs(placed, placed.join(crowds, "tile", "left_anti"), reach),
-            _in_own_cell(crowded),
-            _in_adjacent_cells(placed, crowded, reach, scratch),
-        ]
-    else:
-        parts = [_by_pairs(placed, placed, reach)]
-    return union_all(parts).groupBy("id").agg(*_summed())
+    if not found.tiles:
+        return _summed(_by_pairs(placed, placed, by, reach), "id")
 
+    crowded, sparse = (placed.join(crowds, tile, how) for how in ("left_semi", "left_anti"))
+    parts = [
+        _by_pairs(placed, sparse, by, reach),
+        _in_own_cell(crowded, by),
+        _in_adjacent_cells(placed, crowded, by, reach, scratch),
+    ]
+    return _summed(union_all(parts), "id")
 
-def _tile(cell_x: str, cell_y: str) -> str:
-    return f"struct(plane, shiftright({cell_x}, 1) AS x, shiftright({cell_y}, 1) AS y)"
 
-
-def _summed() -> list[Column]:
-    return [F.sum("neighbours").alias("neighbours"), F.min("first_neighbour").alias("first_neighbour")]
+def _summed(parts: DataFrame, *keys: str) -> DataFrame:
+    return parts.groupBy(*keys).agg(
+        F.sum("neighbours").alias("neighbours"), F.min("first_neighbour").alias("first_neighbour")
+    )
 
 
-def _by_pairs(points: DataFrame, targets: DataFrame, reach: int) -> DataFrame:
-    touched = ", ".join(_tile(f"cell_x + {dx}", f"cell_y + {dy}") for dx, dy in product((-1, 1), repeat=2))
-    probes = points.selectExpr("id", "x", "y", f"explode(array({touched})) AS tile")
-    others = targets.selectExpr("tile", "id AS other", "x AS other_x", "y AS other_y")
-    near = f"abs(x - other_x) <= {reach} AND abs(y - other_y) <= {reach} AND id <> other"
-    return probes.join(others, "tile").where(near).selectExpr("id", "1L AS neighbours", "other AS first_neighbour")
+def _by_pairs(points: DataFrame, targets: DataFrame, by: Sequence[str], reach: int) -> DataFrame:
+    for axis in "xy":
+        first, last = (F.shiftright(F.col(f"cell_{axis}") + step, _TILE_BITS) for step in (-1, 1))
+        points = points.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    tile = ["tile_x", "tile_y", *by]
+    others = targets.selectExpr(*tile, "id AS other", "x AS other_x", "y AS other_y")
+    return (
+        points.join(others, tile)
+        .where(f"abs(x - other_x) <= {reach} AND abs(y - other_y) <= {reach} AND id <> other")
+        .selectExpr("id", "1L AS neighbours", "other AS first_neighbour")
+    )
 
 
-def _in_own_cell(crowded: DataFrame) -> DataFrame:
+def _in_own_cell(crowded: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = {"size": row_count(), "lowest": min_of("id")}
-    members = with_group_totals(crowded, totals, by=["plane", "cell_x", "cell_y"], row_key="id")
+    members = with_group_totals(crowded, totals, by=[*by, "cell_x", "cell_y"], row_key="id")
     # Each other member names the lowest as its first neighbour, and reports itself to the lowest.
     return members.where("id <> lowest").selectExpr(
         "stack(2, id, size - 1, lowest, lowest, 1L, id) AS (id, neighbours, first_neighbour)"
     )
 
 
-def _in_adjacent_cells(points: DataFrame, crowded: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
-    """Turn the squares into corner queries, mirrored so that each asks for ``u <= _, v <= _``."""
-    spot = ["plane", "cell_x", "cell_y", "x", "y"]
-    cell = ["plane", "cell_x", "cell_y"]
-    view = "struct(plane, cell_x, cell_y, dx < 0 AS flip_x, dy < 0 AS flip_y) AS view"
-
-    def depth(axis: str) -> str:
-        offset = f"pmod({axis}, {reach})"
-        return f"CASE d{axis} WHEN 1 THEN {offset} WHEN -1 THEN {reach - 1} - {offset} ELSE {reach - 1} END"
+def _in_adjacent_cells(
+    points: DataFrame, crowded: DataFrame, by: Sequence[str], reach: int, scratch: Scratch
+) -> DataFrame:
+    """Pose each square as corner queries to the crowded cells around it.
 
-    def in_directions(rows: DataFrame, steps: tuple[int, ...]) -> DataFrame:
-        moves = [f"({dx} AS dx, {dy} AS dy)" for dx, dy in product(steps, repeat=2) if dx or dy]
-        moved = rows.selectExpr("*", f"inline(array({', '.join(moves)}))")
-        return moved.withColumns({"u": F.expr(depth("x")), "v": F.expr(depth("y"))})
+    A ``view`` is a cell mirrored so that the corner in question is its origin. Points on one spot
+    are taken together, both where they ask and where they are counted.
+    """
+    cell = [*by, "cell_x", "cell_y"]
+    view = F.struct(*cell, F.expr("dx < 0 AS flip_x"), F.expr("dy < 0 AS flip_y")).alias("view")
 
-    stacks = crowded.groupBy(*spot).agg(F.count("*").alias("weight"), F.min("id").alias("lowest"))
-    targets = in_directions(stacks, (-1, 1)).selectExpr(view, "u", "v", "weight", "lowest")
+    spots = crowded.groupBy(*cell, "x", "y")
+    spots = spots.agg(F.count("*").alias("weight"), F.min("id").alias("lowest"))
+    targets = _in_directions(spots, (-1, 1), reach).select(view, "u", "v", "weight", "lowest")
     probes = (
-        in_directions(points.select(*spot).distinct(), (-1, 0, 1))
+        _in_directions(points.select(*cell, "x", "y"), (-1, 0, 1), reach)
         .withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + d{axis}") for axis in "xy"})
-        .join(crowded.select(*cell).distinct(), cell, "left_semi")
-        .selectExpr(view, "u", "v", "x", "y")
+        .join(scratch.materialize(crowded.select(*cell).distinct()), cell, "left_semi")
+        .select(view, "u", "v", "x", "y")
+        .distinct()
     )
     queries = scratch.materialize(targets.unionByName(probes, allowMissingColumns=True))
-    answers = _corner_totals(queries, reach.bit_length()).groupBy("view.plane", "x", "y").agg(*_summed())
-    return points.join(scratch.materialize(answers), ["plane", "x", "y"]).select("id", "neighbours", "first_neighbour")
+    parts = _corner_totals(queries, reach.bit_length()).select("*", "view.*")
+    answers = scratch.materialize(_summed(parts, "x", "y", *by))
+    return points.join(answers, ["x", "y", *by]).select("id", "neighbours", "first_neighbour")
+
+
+def _in_directions(rows: DataFrame, steps: Sequence[int], reach: int) -> DataFrame:
+    """Repeat each row for every move ``dx``, ``dy`` to another cell.
+
+    ``u`` and ``v`` say how deep the row's square reaches into that cell from the near side.
+    """
+
+    def depth(axis: str) -> str:
+        offset, last = f"pmod({axis}, {reach})", reach - 1
+        return f"CASE d{axis} WHEN 1 THEN {offset} WHEN -1 THEN {last} - {offset} ELSE {last} END"
+
+    moves = (f"({dx} AS dx, {dy} AS dy)" for dx, dy in product(steps, repeat=2) if dx or dy)
+    moved = rows.selectExpr("*", f"inline(array({', '.join(moves)}))")
+    return moved.withColumns({"u": F.expr(depth("x")), "v": F.expr(depth("y"))})
 
 
 def _corner_totals(queries: DataFrame, bits: int) -> DataFrame:
@@ -121,9 +150,9 @@ def _corner_totals(queries: DataFrame, bits: int) -> DataFrame:
     totals = with_preceding_totals(
         entries,
         {"neighbours": sum_of("weight"), "first_neighbour": min_of("lowest")},
-        by=["view", "bit", "above"],
+        by=["above", "bit", "view"],
         position="v",
         ties=["is_probe"],
-        block_bits=(max(bits - 10, 0),),
+        block_bits=(max(bits - 8, 0),),
     )
     return totals.where("is_probe = 1 AND neighbours > 0")

@@ -53,9 +53,3 @@ def number_sorted_rows(
     positioned = rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())
     numbered = number_rows(positioned, name, scratch, position="_position", after=after)
     return numbered.drop("_position")
-
-
-def highest_key(rows: DataFrame, key: str) -> int:
-    """The number that new keys continue from: the highest stored one, or 0."""
-    highest = rows.select(key).orderBy(F.desc(key)).limit(1).collect()
-    return highest[0][key] if highest else 0

@@ -53,9 +53,17 @@ def row_count() -> Total:
     return sum_of(F.lit(1))
 
 
-def _per_piece(rows: DataFrame, piece: str, totals: Mapping[str, Total]) -> DataFrame:
+def _with_group_key(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Pack the group's columns into one, on which a plain join matches nulls too.
+
+    A null-safe join would hash its keys differently from a window and need a shuffle of its own.
+    """
+    return (rows.withColumn("_group", F.struct(*by)), ["_group"]) if by else (rows, [])
+
+
+def _totals_by(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Total]) -> DataFrame:
     aggregates = (total.aggregate(total.value).alias(name) for name, total in totals.items())
-    return rows.groupBy(piece).agg(*aggregates)
+    return rows.groupBy(*keys).agg(*aggregates)
 
 
 def with_group_totals(
@@ -65,13 +73,18 @@ def with_group_totals(
 
     A group is salted by ``row_key``, so the rows of a hot one meet their totals in many tasks.
     """
-    salt = F.pmod(F.xxhash64(row_key), F.lit(SALTS)).alias("_salt")
-    salted = rows.withColumn("_piece", F.struct(*by, salt))
-    group = Window.partitionBy(*(f"_piece.{key}" for key in by))
-    merged = _per_piece(salted, "_piece", totals).withColumns(
-        {name: total.aggregate(name).over(group) for name, total in totals.items()}
+    keyed, group = _with_group_key(rows, by)
+    # Sorts compare a leading integer much faster than a struct.
+    group = ["_hash", *group]
+    piece = [*group, "_salt"]
+    salted = keyed.withColumns(
+        {"_hash": F.hash(*by), "_salt": F.pmod(F.xxhash64(row_key), F.lit(SALTS))}
+    )
+    whole_group = Window.partitionBy(*group)
+    merged = _totals_by(salted, piece, totals).withColumns(
+        {name: total.aggregate(name).over(whole_group) for name, total in totals.items()}
     )
-    return salted.join(merged, "_piece").drop("_piece")
+    return salted.join(merged, piece).drop(*piece)
 
 
 def with_preceding_totals(
@@ -86,43 +99,45 @@ def with_preceding_totals(
 ) -> DataFrame:
     """Add to each row the totals of the rows before it in its ``by`` group; null for the first.
 
-    Rows are ordered by ``sections`` (columns with a handful of values), then by the 64-bit
-    integer ``position``, then by ``ties``. Positions that agree above their lowest
+    Rows are ordered by ``sections`` (columns with a handful of values, never null), then by the
+    64-bit integer ``position``, then by ``ties``. Positions that agree above their lowest
     ``block_bits[0]`` bits form a block. A window runs inside each block, and what the blocks
     before it hold is found by the same method one level up.
 
     Blocks follow from the values alone, so nothing is sampled and a retried task gives the same
     answer. ``rows`` is read twice; materialize it first if it is costly.
     """
+    keyed, group = _with_group_key(rows, by)
+    return _scan(keyed, totals, group, sections, [position, *ties], block_bits).drop(*group)
+
 
-    def running(partition: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
-        earlier = Window.partitionBy(*partition).orderBy(*order)
+def _scan(
+    rows: DataFrame,
+    totals: Mapping[str, Total],
+    group: Sequence[str],
+    sections: Sequence[str],
+    order: Sequence[Column | str],
+    block_bits: Sequence[int],
+) -> DataFrame:
+    def running(partition: Sequence[str], *sort: Column | str) -> dict[str, Column]:
+        earlier = Window.partitionBy(*partition).orderBy(*sort)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         return {name: total.aggregate(total.value).over(earlier) for name, total in totals.items()}
 
     if not block_bits:
-        return rows.withColumns(running(by, [*sections, position, *ties]))
-
-    level = len(block_bits)
-    block = f"_block{level}"
-    carried = {name: f"_carried{level}_{name}" for name in totals}
-
-    # One struct as the key makes the join null-safe and lets it share the window's shuffle.
-    number = F.shiftright(position, block_bits[0]).alias("_number")
-    blocked = rows.withColumn(block, F.struct(*by, *sections, number))
-    before_block = with_preceding_totals(
-        _per_piece(blocked, block, totals).select("*", f"{block}.*"),
-        {carried[name]: replace(total, value=name) for name, total in totals.items()},
-        position="_number",
-        by=by,
-        sections=sections,
-        block_bits=block_bits[1:],
-    )
+        return rows.withColumns(running(group, *sections, *order))
+
+    number = f"_block{len(block_bits)}"
+    block = [number, *sections, *group]
+    carried = {name: f"_carried_{name}" for name in totals}
+
+    blocked = rows.withColumn(number, F.shiftright(order[0], block_bits[0]))
+    of_blocks = {carried[name]: replace(total, value=name) for name, total in totals.items()}
+    blocks = _totals_by(blocked, block, totals)
+    before_block = _scan(blocks, of_blocks, group, sections, [number], block_bits[1:])
+    merged = {name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()}
     return (
-        blocked.withColumns(running([block], [position, *ties]))
-        .join(before_block.select(block, *carried.values()), block)
-        .withColumns(
-            {name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()}
-        )
-        .drop(block, *carried.values())
+        blocked.withColumns(running(block, *order))
+        .join(before_block.select(*block, *carried.values()), block)
+        .select(*rows.columns, *(total.alias(name) for name, total in merged.items()))
     )

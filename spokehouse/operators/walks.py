@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.scratch import Scratch
 
-_PUSHES_PER_JOB = 10
+_PUSHES_PER_JOB = 12
 
 
 def walk_shares(

@@ -57,14 +57,16 @@ class Design:
     ``members`` computes a trip's ``rider_type``, ``bike_type``, ``start_station`` and
     ``end_station``. A trip whose station is unknown is refused, unless the design
     ``keeps_unmatched`` trips with a null key or ``awaits_stations`` and loads them later.
-    ``trip_key`` counts facts without gaps if ``numbers_facts``, and is the staged ``src_row``
-    otherwise.
+    The lookups of the ``fallible_keys`` may find nothing too, which refuses the trip. ``trip_key``
+    counts facts without gaps if ``numbers_facts``, and is the staged ``src_row`` otherwise.
     """
 
+    name: str
     dimensions: Mapping[str, Dimension]
     members: Callable[[], dict[str, Column]]
     unique_keys: tuple[UniqueKey, ...]
     fact: Table = FACT
+    fallible_keys: tuple[str, ...] = ()
     needs_ride_id: bool = False
     keeps_unmatched: bool = False
     awaits_stations: bool = False
@@ -89,11 +91,6 @@ def _each_end(trips: DataFrame) -> DataFrame:
     return trip.trip_ends(trips, "src_row")
 
 
-def _numbered_ends(trips: DataFrame) -> DataFrame:
-    described = _each_end(trips).where(all_present(*trip.STATION_ATTRIBUTES))
-    return described.withColumn("station_number", codes.dotless(F.col("station_code")))
-
-
 def _named_starts(trips: DataFrame) -> DataFrame:
     starts = _each_end(trips).where("NOT is_end")
     return starts.withColumn("station_name", trip.name_or_unknown("station_name"))
@@ -108,14 +105,6 @@ def _members_by_code() -> dict[str, Column]:
     }
 
 
-def _members_by_number() -> dict[str, Column]:
-    return {
-        **_members_by_code(),
-        "start_station": codes.dotless(F.col("start_station_id")),
-        "end_station": codes.dotless(F.col("end_station_id")),
-    }
-
-
 def _members_by_name() -> dict[str, Column]:
     return {
         "rider_type": F.col("member_casual"),
@@ -148,12 +137,6 @@ STATIONS = Dimension(
     attributes=trip.STATION_ATTRIBUTES,
     has_null_member=False,
 )
-STATIONS_BY_NUMBER = replace(
-    STATIONS,
-    table=STATION.without("station_code").plus(station_number="bigint"),
-    member="station_number",
-    mentions=_numbered_ends,
-)
 STATIONS_BY_NAME = replace(
     STATIONS,
     table=STATION.without("station_code"),
@@ -168,32 +151,45 @@ ONE_PER_VERSION = UniqueKey("exact_repeat", ("ride_id", *DIMENSION_KEYS))
 
 # The default: stations by text code, ride ids unique, the six keys as the primary key.
 CODE_KEYED = Design(
+    name="code_keyed",
     dimensions={"rider": RIDERS, "bike": BIKES, "station": STATIONS, "time": TIMES},
     members=_members_by_code,
     unique_keys=(ONE_PER_RIDE, ONE_PER_MEMBERS),
 )
 
+# Types are looked up as delivered, so a trip by a "Member" is refused rather than mended.
+CASE_SENSITIVE = replace(
+    CODE_KEYED,
+    name="case_sensitive",
+    dimensions={
+        **CODE_KEYED.dimensions,
+        "rider": replace(RIDERS, lookups={"rider_key": "member_casual"}),
+        "bike": replace(BIKES, lookups={"bike_key": "rideable_type"}),
+    },
+    fallible_keys=("rider_key", "bike_key"),
+)
+
 # One numbered fact per ride id; two rides may share all six members.
-RIDE_KEYED = replace(CODE_KEYED, unique_keys=(ONE_PER_RIDE,), needs_ride_id=True, numbers_facts=True)
+RIDE_KEYED = replace(
+    CODE_KEYED,
+    name="ride_keyed",
+    unique_keys=(ONE_PER_RIDE,),
+    needs_ride_id=True,
+    numbers_facts=True,
+)
 
 # Loses no trip to an unknown station. Trips without a ride id are told apart by their members.
 KEEP_UNMATCHED = replace(
     CODE_KEYED,
+    name="keep_unmatched",
     unique_keys=(ONE_PER_VERSION, ONE_PER_RIDE),
     keeps_unmatched=True,
     numbers_facts=True,
 )
 
-# Stations by the integer that their code gives without its dot.
-NUMBER_KEYED = replace(
-    RIDE_KEYED,
-    dimensions={**CODE_KEYED.dimensions, "station": STATIONS_BY_NUMBER},
-    members=_members_by_number,
-    keeps_unmatched=True,
-)
-
 # Stations by the names that trips start from. No ride ids, no null members, case is kept.
 NAME_KEYED = Design(
+    name="name_keyed",
     dimensions={
         "rider": _with_validity(RIDERS),
         "bike": _with_validity(BIKES),
@@ -203,16 +199,50 @@ NAME_KEYED = Design(
     members=_members_by_name,
     unique_keys=(ONE_PER_MEMBERS,),
     fact=FACT.without("ride_id"),
+    fallible_keys=DIMENSION_KEYS,
 )
 
 # Every distinct version of a ride, so that the order of arrival does not matter: for streams.
-ALL_VERSIONS = replace(CODE_KEYED, unique_keys=(ONE_PER_VERSION,), awaits_stations=True)
+ALL_VERSIONS = replace(
+    CODE_KEYED, name="all_versions", unique_keys=(ONE_PER_VERSION,), awaits_stations=True
+)
+
+
+def _number_keyed(name: str, to_number: Callable[[Column], Column]) -> Design:
+    """Stations by an integer made from their code. Codes with the same integer are one station."""
+
+    def mentions(trips: DataFrame) -> DataFrame:
+        described = _each_end(trips).where(all_present(*trip.STATION_ATTRIBUTES))
+        return described.withColumn("station_number", to_number(F.col("station_code")))
+
+    def members() -> dict[str, Column]:
+        by_code = _members_by_code()
+        return {**by_code, **{end: to_number(by_code[end]) for end in STATIONS.lookups.values()}}
+
+    table = STATION.without("station_code").plus(station_number="bigint")
+    stations = replace(STATIONS, table=table, member="station_number", mentions=mentions)
+    return replace(
+        RIDE_KEYED,
+        name=name,
+        dimensions={**CODE_KEYED.dimensions, "station": stations},
+        members=members,
+        keeps_unmatched=True,
+    )
+
+
+DOTLESS_CODES = _number_keyed("dotless_codes", codes.dotless)
+TRUNCATED_CODES = _number_keyed("truncated_codes", codes.truncated)
 
 DESIGNS = {
-    "code_keyed": CODE_KEYED,
-    "ride_keyed": RIDE_KEYED,
-    "keep_unmatched": KEEP_UNMATCHED,
-    "number_keyed": NUMBER_KEYED,
-    "name_keyed": NAME_KEYED,
-    "all_versions": ALL_VERSIONS,
+    design.name: design
+    for design in (
+        CODE_KEYED,
+        CASE_SENSITIVE,
+        RIDE_KEYED,
+        KEEP_UNMATCHED,
+        NAME_KEYED,
+        ALL_VERSIONS,
+        DOTLESS_CODES,
+        TRUNCATED_CODES,
+    )
 }

@@ -12,7 +12,7 @@ from spokehouse.concurrency import map_together
 from spokehouse.functions import wallclock
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.joins import absent_from, join_null_safe
-from spokehouse.operators.numbering import highest_key, number_rows
+from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, Dimension
 from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
@@ -39,9 +39,8 @@ def extend_dimensions(
 
     def extend(name: str) -> int:
         dimension = design.dimensions[name]
-        stored = warehouse.read(dimension.table, before=load)
         with Scratch(warehouse.spark) as scratch:
-            members = new_members(dimension, conformed, stored, scratch)
+            members = _new_members(warehouse, dimension, conformed, load, scratch)
             if load_time is not None:
                 members = members.withColumn("valid_from", wallclock.literal(load_time))
             return warehouse.write(dimension.table, members, load)
@@ -49,10 +48,10 @@ def extend_dimensions(
     return dict(zip(names, map_together(warehouse.spark, extend, names)))
 
 
-def new_members(
-    dimension: Dimension, trips: DataFrame, stored: DataFrame, scratch: Scratch
+def _new_members(
+    warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int, scratch: Scratch
 ) -> DataFrame:
-    """The rows, keys included, that ``stored`` lacks for these conformed trips."""
+    stored = warehouse.read(dimension.table, before=load)
     mentions = dimension.mentions(trips)
     if not dimension.has_null_member:
         mentions = mentions.where(all_present(dimension.member))
@@ -65,7 +64,7 @@ def new_members(
         scratch,
         sections=["is_end"],
         position="src_row",
-        after=highest_key(stored, dimension.key),
+        after=warehouse.last_key(dimension.table, before=load),
     )
     if dimension.attributes:
         described = mentions.select(*MENTION_ORDER, *dimension.attributes)
@@ -75,16 +74,29 @@ def new_members(
     return members
 
 
-def member_keys(warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int) -> DataFrame:
-    """The written members that these conformed trips can name, with exactly one key each.
-
-    An adopted dimension may hold a value under several keys. The lowest is used, so that no trip
-    multiplies in the lookup.
-    """
+def member_keys(
+    warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int
+) -> DataFrame:
+    """The written members that the conformed trips of a load can name, with one key each."""
     earlier = _within_reach(dimension, warehouse.read(dimension.table, before=load), trips)
-    lowest = earlier.groupBy(dimension.member).agg(F.min(dimension.key).alias(dimension.key))
     added = warehouse.read(dimension.table, load=load).select(dimension.member, dimension.key)
-    return lowest.unionByName(added)
+    return lowest_keys(dimension, earlier).unionByName(added)
+
+
+def lowest_keys(dimension: Dimension, stored: DataFrame) -> DataFrame:
+    """Each stored member with its lowest key, so that a repeated member multiplies no trip."""
+    return stored.groupBy(dimension.member).agg(F.min(dimension.key).alias(dimension.key))
+
+
+def look_up(trips: DataFrame, dimension: Dimension, keys: DataFrame, how: str = "left") -> DataFrame:
+    """Give conformed trips their keys into one dimension, from its (member, key) pairs.
+
+    A null value matches the null member. Where the dimension is too large to broadcast, adaptive
+    execution splits the trips of a hot member over several tasks.
+    """
+    for key, member in dimension.lookups.items():
+        trips = join_null_safe(trips, keys.toDF(member, key), [member], how)
+    return trips
 
 
 def _within_reach(dimension: Dimension, stored: DataFrame, trips: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
 from spokehouse.functions import geo
-from spokehouse.operators.numbering import highest_key, number_sorted_rows
+from spokehouse.operators.numbering import number_sorted_rows
 from spokehouse.schema import FLAT_TRIPS, STAGING, TRIP_COLUMNS, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.trip_csv import file_headers, text_records, typed_records
@@ -80,7 +80,7 @@ def new_delivery(
     and counted instead only if there are too many files or their ids are too sparse for that.
     """
     extracted = warehouse.read(EXTRACTED_FILES, before=load)
-    after = highest_key(extracted.where("last_row IS NOT NULL"), "last_row")
+    after = warehouse.last_key(EXTRACTED_FILES, before=load, column="last_row")
     with Scratch(warehouse.spark) as scratch:
         headers, extent = scratch.measure(
             file_headers(lines).join(extracted, "file_name", "left_anti"),

@@ -11,9 +11,9 @@ from spokehouse.concurrency import run_together
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.constraints import dangling_keys, enforce, repeated_values
 from spokehouse.operators.joins import join_null_safe
-from spokehouse.operators.numbering import highest_key, number_rows
+from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, UniqueKey
-from spokehouse.plans.dimensions import member_keys
+from spokehouse.plans.dimensions import look_up, member_keys
 from spokehouse.schema import DIMENSION_KEYS, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
@@ -24,6 +24,11 @@ UNKNOWN_STATION = "unknown_station"
 # For each station key, the column that keeps the station's identity when the lookup fails.
 UNMATCHED = {"start_station_key": "unmatched_start", "end_station_key": "unmatched_end"}
 
+_TIME_KEYS = ["start_time_key", "end_time_key"]
+
+# Up to this many pairs of time keys are broadcast.
+_FEW_PAIRS = 1_000_000
+
 REFUSED_TRIPS = Table(
     "refused_trips",
     {
@@ -48,23 +53,18 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
         name: member_keys(warehouse, dimension, conformed, load)
         for name, dimension in design.dimensions.items()
     }
-    stored = warehouse.read(design.fact, before=load)
-    refused = warehouse.read(REFUSED_TRIPS, before=load)
-
     keyed = look_up_keys(conformed, design, members)
     if design.awaits_stations:
-        known_before = warehouse.read(design.tables["station"], before=load)
-        keyed = keyed.unionByName(_released(refused, members["station"], known_before))
+        keyed = keyed.unionByName(_released(warehouse, design, members["station"], load))
 
     with Scratch(warehouse.spark) as scratch:
-        earlier = _earlier_candidates(design, stored, refused)
-        screened = scratch.materialize(screen(scratch.materialize(keyed), design, earlier))
+        screened = scratch.materialize(_screen_load(warehouse, design, keyed, load, scratch))
         facts = screened.where(F.col("outcome") == LOADED)
-        enforce(violations(facts, design, members))
+        enforce(violations(facts, design, warehouse))
 
         def write_facts() -> int:
             if design.numbers_facts:
-                last = highest_key(stored, "trip_key")
+                last = warehouse.last_key(design.fact, before=load)
                 rows = number_rows(facts, "trip_key", scratch, position="src_row", after=last)
             else:
                 rows = facts.withColumnRenamed("src_row", "trip_key")
@@ -83,28 +83,32 @@ def look_up_keys(trips: DataFrame, design: Design, members: Mapping[str, DataFra
     ``members`` holds a (member, key) frame per dimension. Designs list time last, so the rows
     have shed their texts before the two lookups that shuffle.
     """
-    keyed = trips
     for name, dimension in design.dimensions.items():
-        for key, member in dimension.lookups.items():
-            keyed = join_null_safe(keyed, members[name].toDF(member, key), [member], "left")
-            if key in UNMATCHED:
-                unmatched = F.when(F.isnull(key), F.col(member).cast("string"))
-                keyed = keyed.withColumn(UNMATCHED[key], unmatched)
-    return keyed.select("src_row", "ride_id", *DIMENSION_KEYS, *UNMATCHED.values())
-
-
-def screen(keyed: DataFrame, design: Design, earlier: DataFrame | None = None) -> DataFrame:
+        trips = look_up(trips, dimension, members[name])
+        if name == "station":
+            trips = trips.withColumns(
+                {
+                    UNMATCHED[key]: F.expr(f"if({key} IS NULL, string({member}), NULL)")
+                    for key, member in dimension.lookups.items()
+                }
+            )
+    return trips.select("src_row", "ride_id", *DIMENSION_KEYS, *UNMATCHED.values())
+
+
+def screen(
+    keyed: DataFrame, design: Design, earlier: Mapping[UniqueKey, DataFrame] | None = None
+) -> DataFrame:
     """Give each keyed trip its ``outcome``: ``loaded``, or the first reason against it.
 
     A trip that has everything a fact needs is a candidate. It loads unless an earlier candidate,
-    loaded or not, has one of its unique keys; ``earlier`` holds the candidates of former loads.
+    loaded or not, has one of its unique keys; ``earlier`` holds their values in former loads.
     The first row of each key is joined back by ``src_row``, which no two rows share, so copies
     of one trip never meet in one task.
     """
     screened = keyed.withColumn("outcome", _what_is_missing(design))
     candidates = screened.where("outcome IS NULL")
     for unique in design.unique_keys:
-        firsts = _first_rows(candidates, unique, earlier).withColumn("_is_first", F.lit(True))
+        firsts = _first_rows(candidates, unique, earlier[unique] if earlier else None)
         repeat = F.when(F.expr(unique.applies_to) & F.isnull("_is_first"), unique.outcome)
         screened = (
             screened.join(firsts, "src_row", "left")
@@ -114,9 +118,7 @@ def screen(keyed: DataFrame, design: Design, earlier: DataFrame | None = None) -
     return screened.withColumn("outcome", F.coalesce("outcome", F.lit(LOADED)))
 
 
-def violations(
-    facts: DataFrame, design: Design, members: Mapping[str, DataFrame]
-) -> dict[str, DataFrame]:
+def violations(facts: DataFrame, design: Design, warehouse: Warehouse) -> dict[str, DataFrame]:
     """What breaks each of the design's constraints among facts that are about to be written."""
     found = {
         f"unique ({', '.join(unique.columns)})": repeated_values(
@@ -127,8 +129,8 @@ def violations(
     required = [key for key in DIMENSION_KEYS if not (design.keeps_unmatched and key in UNMATCHED)]
     found["keys not null"] = facts.where(~all_present(*required))
     for name, dimension in design.dimensions.items():
-        parents = members[name].select(dimension.key)
-        found[f"foreign key to {name}"] = dangling_keys(facts, list(dimension.lookups), parents)
+        parents = warehouse.read(dimension.table).select(dimension.key)
+        found[f"foreign key to {name}"] = dangling_keys(facts, dimension.lookups, parents)
     return found
 
 
@@ -147,16 +149,33 @@ def _what_is_missing(design: Design) -> Column:
         no_code = " OR ".join(f"({key} IS NULL AND {code} IS NULL)" for key, code in UNMATCHED.items())
         reasons.append(F.when(F.expr(no_code), "no_code"))
         reasons.append(F.when(~all_present(*UNMATCHED), UNKNOWN_STATION))
-    for name, dimension in design.dimensions.items():
-        if name != "station" and not dimension.has_null_member:
-            reasons.append(F.when(~all_present(*dimension.lookups), "missing_value"))
+    if design.fallible_keys:
+        reasons.append(F.when(~all_present(*design.fallible_keys), "no_member"))
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def _earlier_candidates(design: Design, stored: DataFrame, refused: DataFrame) -> DataFrame:
-    columns = sorted({name for unique in design.unique_keys for name in unique.columns})
-    repeats = refused.where(F.col("outcome").isin([key.outcome for key in design.unique_keys]))
-    return stored.select(*columns).unionByName(repeats.select(*columns))
+def _screen_load(
+    warehouse: Warehouse, design: Design, keyed: DataFrame, load: int, scratch: Scratch
+) -> DataFrame:
+    """Screen keyed trips against each other and against the candidates of all former loads."""
+    last_time_key = warehouse.last_key(design.tables["time"], before=load)
+    at_old_times = F.greatest(*_TIME_KEYS) <= last_time_key
+    keyed, seen = scratch.measure(keyed, at_old_times=F.count_if(at_old_times))
+
+    was_candidate = F.col("outcome").isin([unique.outcome for unique in design.unique_keys])
+    stored = warehouse.read(design.fact, before=load)
+    repeats = warehouse.read(REFUSED_TRIPS, before=load).where(was_candidate)
+
+    earlier = {}
+    for unique in design.unique_keys:
+        values = stored.select(*unique.columns).unionByName(repeats.select(*unique.columns))
+        # Only a trip with two old times can repeat an old trip's members. Those are rare, and
+        # picking their partners out of the scan spares the history a shuffle.
+        if set(_TIME_KEYS) <= set(unique.columns) and seen.at_old_times <= _FEW_PAIRS:
+            suspects = keyed.where(at_old_times).select(*_TIME_KEYS)
+            values = values.join(F.broadcast(suspects), _TIME_KEYS, "left_semi")
+        earlier[unique] = values
+    return screen(keyed, design, earlier)
 
 
 def _first_rows(candidates: DataFrame, unique: UniqueKey, earlier: DataFrame | None) -> DataFrame:
@@ -166,7 +185,7 @@ def _first_rows(candidates: DataFrame, unique: UniqueKey, earlier: DataFrame | N
         # Unlike an anti join, an inner join can broadcast a small batch to a long history.
         taken = join_null_safe(earlier.select(*unique.columns), firsts, unique.columns)
         firsts = firsts.join(taken.select("src_row").distinct(), "src_row", "left_anti")
-    return firsts.select("src_row")
+    return firsts.selectExpr("src_row", "true AS _is_first")
 
 
 def _retry_stations(refused: DataFrame, stations: DataFrame) -> DataFrame:
@@ -180,8 +199,9 @@ def _retry_stations(refused: DataFrame, stations: DataFrame) -> DataFrame:
     return retried
 
 
-def _released(refused: DataFrame, stations: DataFrame, known_before: DataFrame) -> DataFrame:
+def _released(warehouse: Warehouse, design: Design, stations: DataFrame, load: int) -> DataFrame:
     """The waiting trips whose last missing station came with this load."""
+    refused = warehouse.read(REFUSED_TRIPS, before=load)
     matched = _retry_stations(refused, stations).where(all_present(*UNMATCHED))
-    is_new = F.greatest(*UNMATCHED) > highest_key(known_before, "station_key")
+    is_new = F.greatest(*UNMATCHED) > warehouse.last_key(design.tables["station"], before=load)
     return matched.where(is_new).withColumns(dict.fromkeys(UNMATCHED.values(), F.lit(None)))

@@ -61,6 +61,25 @@ def track_stations(warehouse: Warehouse, staged: DataFrame) -> KeyedTable:
     return versions
 
 
+def with_station_versions(trips: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the number and name of the version that each trip's stations had on its batch date.
+
+    Both are null for a code that had no version yet.
+    """
+    for end in ("start", "end"):
+        of_end = versions.selectExpr(
+            "struct(station_code, valid_from, valid_to) AS held",
+            f"version_no AS {end}_version",
+            f"station_name AS {end}_name",
+        )
+        was_valid = F.expr(
+            f"{end}_station_id = held.station_code"
+            " AND batch_date >= held.valid_from AND batch_date < held.valid_to"
+        )
+        trips = trips.join(of_end, was_valid, "left").drop("held")
+    return trips
+
+
 def _closed_and_opened(open_versions: DataFrame, batch: Batch) -> DataFrame:
     tallies = station_mentions(batch.trips).groupBy("station_code", *_STATE).count()
     states = first_per_key(tallies, ["station_code"], [-F.col("count"), *_STATE])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import run_together
 from spokehouse.plans import maintenance
 from spokehouse.plans.batches import split_batches
-from spokehouse.plans.designs import CODE_KEYED, Design
+from spokehouse.plans.designs import CODE_KEYED, DESIGNS, Design
 from spokehouse.plans.dimensions import extend_dimensions
 from spokehouse.plans.extract import (
     EXTRACTED_FILES,
@@ -32,6 +32,7 @@ LEDGER = Table(
     "load_ledger",
     {
         "load_no": "bigint",
+        "design": "string",
         "batch_date": "date",
         "staged_rows": "bigint",
         "new_riders": "bigint",
@@ -49,6 +50,7 @@ class LedgerEntry:
     """What one load added. The counts of a stage stay None until that stage has finished."""
 
     load_no: int
+    design: str
     batch_date: date | None
     staged_rows: int
     new_riders: int | None = None
@@ -76,11 +78,14 @@ class Loader:
     a new ``Loader`` therefore takes up each load at its first unfinished stage.
     """
 
-    def __init__(self, warehouse: Warehouse, design: Design = CODE_KEYED) -> None:
-        self.warehouse = warehouse
-        self.design = design
-        rows = warehouse.read(LEDGER).orderBy("load_no").collect()
+    def __init__(self, warehouse: Warehouse, design: Design | None = None) -> None:
+        """Without a ``design``, that of the earlier loads is used, or else the code-keyed one."""
+        rows = sorted(warehouse.read(LEDGER).collect())
         self._entries = {row.load_no: LedgerEntry(**row.asDict()) for row in rows}
+        self.warehouse = warehouse
+        self.design = design or (DESIGNS[rows[0].design] if rows else CODE_KEYED)
+        if rows and rows[0].design != self.design.name:
+            raise ValueError(f"the warehouse was loaded as {rows[0].design}, not {self.design.name}")
 
     @property
     def tables(self) -> list[Table]:
@@ -92,6 +97,10 @@ class Loader:
         """The star as it is written now."""
         return Star.read(self.warehouse.read, self.design.tables)
 
+    def create(self) -> None:
+        """Create the tables that are absent."""
+        self.warehouse.create(*self.tables)
+
     def reset(self) -> None:
         """Drop all tables, facts before dimensions before staging, and create them anew."""
         maintenance.reset(self.warehouse, self.tables)
@@ -99,6 +108,7 @@ class Loader:
 
     def run(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Take the lines of CSV files all the way to the fact."""
+        self.create()
         self.extract(lines, batch_date)
         self.finish()
 
@@ -114,7 +124,7 @@ class Loader:
         load = self._next_load()
         staged_rows = stage_files(self.warehouse, lines, load, batch_date)
         if staged_rows is not None:
-            self._save(LedgerEntry(load, batch_date, staged_rows))
+            self._save(LedgerEntry(load, self.design.name, batch_date, staged_rows))
 
     def stage(self, trips: DataFrame, batch_date: date) -> None:
         """Stage typed trips as the batch of a date.
@@ -128,7 +138,8 @@ class Loader:
                 if entry.is_loaded or entry.load_no != load - 1:
                     return
                 load = entry.load_no
-        self._save(LedgerEntry(load, batch_date, self.warehouse.write(STAGED_TRIPS, trips, load)))
+        staged_rows = self.warehouse.write(STAGED_TRIPS, trips, load)
+        self._save(LedgerEntry(load, self.design.name, batch_date, staged_rows))
 
     def transform(self) -> None:
         """Extend the dimensions for every staged load that still needs it."""
@@ -181,7 +192,7 @@ class Loader:
         return self.warehouse.read(STAGED_TRIPS, load=entry.load_no)
 
     def _load_unstaged(self, trips: DataFrame, load: int, load_time: datetime | None) -> LedgerEntry:
-        entry = LedgerEntry(load, batch_date=None, staged_rows=trips.count())
+        entry = LedgerEntry(load, self.design.name, batch_date=None, staged_rows=trips.count())
         return self._load(self._transform(entry, trips, load_time), trips)
 
     def _transform(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import map_together
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import key_difference, stacked, union_all
 from spokehouse.operators.totals import min_of, with_group_totals
 from spokehouse.plans.designs import CODE_KEYED, Design, Dimension
 from spokehouse.plans.extract import IMPORTED_TRIPS
@@ -94,9 +94,9 @@ def purge_members(warehouse: Warehouse, design: Design = CODE_KEYED) -> DataFram
     facts = warehouse.read(design.fact)
 
     def unused(name: str, dimension: Dimension) -> DataFrame:
-        used = facts.select(F.explode(F.array(*dimension.lookups)).alias("member_key")).distinct()
         members = warehouse.read(dimension.table).select(F.col(dimension.key).alias("member_key"))
-        return members.join(used, "member_key", "left_anti").withColumn("dimension", F.lit(name))
+        used = stacked(facts, dimension.lookups, "member_key")
+        return key_difference(members, used).withColumn("dimension", F.lit(name))
 
     load = warehouse.next_load(PURGED_MEMBERS)
     found = union_all(unused(name, dimension) for name, dimension in design.dimensions.items())

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.concurrency import map_together
+from spokehouse.network.places import with_nearest_codes
 from spokehouse.operators.joins import union_all
 from spokehouse.plans import corrections, designs, exports, extract, history, maintenance
 from spokehouse.plans.dimensions import extend_dimensions
@@ -33,13 +33,12 @@ from spokehouse.schema import (
     WAREHOUSE_TABLES,
     Table,
 )
-from spokehouse.scratch import materialize
+from spokehouse.scratch import Scratch, materialize
 from spokehouse.sources.database import configured_database
 from spokehouse.sources.folder import read_star, read_table
-from spokehouse.sources.warehouse import BASE_LOAD, Warehouse
+from spokehouse.sources.warehouse import BASE_LOAD, FIRST_LOAD, Warehouse
 from spokehouse.star import Star
 
-_FIRST_LOAD = BASE_LOAD + 1
 _TIMES_AND_TYPES = (*TRIP_TIMES, "rider_type", "bike_type")
 
 
@@ -57,7 +56,21 @@ def _load_staging(spark: SparkSession, data_dir: str, design: designs.Design) ->
 
 def _extend(warehouse: Warehouse, data_dir: str, *only: str) -> None:
     staged = read_table(warehouse.spark, data_dir, STAGING)
-    extend_dimensions(warehouse, designs.CODE_KEYED, staged, _FIRST_LOAD, only=only)
+    extend_dimensions(warehouse, designs.CODE_KEYED, staged, FIRST_LOAD, only=only)
+
+
+def _append(data_dir: str, trips: DataFrame) -> DataFrame:
+    warehouse = _writable_copy(trips.sparkSession, data_dir, *STAR_TABLES.values())
+    loader = Loader(warehouse, designs.RIDE_KEYED)
+    entry = loader.load_trips(trips)
+    added = replace(loader.star(), fact=warehouse.read(FACT, load=entry.load_no))
+    return added.trips().select("trip_key", "ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
+
+
+def _numbered_stations(star: Star) -> DataFrame:
+    trips = star.trips("start_time", "start_station", "end_station", how="left")
+    stations = ("start_number", "start_name", "end_number", "end_name")
+    return trips.select("ride_id", "started_at", *stations)
 
 
 def staged_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +120,7 @@ def transform_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def added(name: str, dimension: designs.Dimension) -> DataFrame:
         value = "member_ts" if name == "time" else "member_text"
-        members = warehouse.read(dimension.table, load=_FIRST_LOAD)
+        members = warehouse.read(dimension.table, load=FIRST_LOAD)
         members = members.withColumnsRenamed({dimension.key: "member_key", dimension.member: value})
         return listing.conform(members.withColumn("dimension", F.lit(name)))
 
@@ -127,7 +140,7 @@ def insert_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     _extend(warehouse, data_dir, "station")
     return union_all(
         warehouse.read(STATION, load=load).withColumn("is_new", F.lit(load != BASE_LOAD))
-        for load in (BASE_LOAD, _FIRST_LOAD)
+        for load in (BASE_LOAD, FIRST_LOAD)
     )
 
 
@@ -142,11 +155,20 @@ def load_fact_keep_unmatched(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.select("trip_key", "ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
 
 
+def load_case_sensitive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the staged trips whose types are in lower case already; return them."""
+    trips = _load_staging(spark, data_dir, designs.CASE_SENSITIVE).star().trips()
+    return trips.select("ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
+
+
 def load_with_dotless_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staging into a star that knows stations by number; return each ride's stations."""
-    star = _load_staging(spark, data_dir, designs.NUMBER_KEYED).star()
-    trips = star.trips("start_time", "start_station", "end_station", how="left")
-    return trips.select("ride_id", "started_at", "start_number", "start_name", "end_number", "end_name")
+    """Load staging with stations known by their code's digits; return each ride's stations."""
+    return _numbered_stations(_load_staging(spark, data_dir, designs.DOTLESS_CODES).star())
+
+
+def load_with_truncated_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging with stations known by their code's whole part; return each ride's stations."""
+    return _numbered_stations(_load_staging(spark, data_dir, designs.TRUNCATED_CODES).star())
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,18 +180,21 @@ def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_to_stored_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the staged rides that the stored star lacks; return the added trips."""
-    warehouse = _writable_copy(spark, data_dir, *STAR_TABLES.values())
-    loader = Loader(warehouse, designs.RIDE_KEYED)
-    entry = loader.load_trips(read_table(spark, data_dir, STAGING))
-    added = replace(loader.star(), fact=warehouse.read(FACT, load=entry.load_no))
-    return added.trips().select("trip_key", "ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
+    return _append(data_dir, read_table(spark, data_dir, STAGING))
+
+
+def append_with_nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the staged rides, with dockless ends moved to a nearby station; return those added."""
+    staged, stations = (read_table(spark, data_dir, table) for table in (STAGING, STATION))
+    with Scratch(spark) as scratch:
+        return _append(data_dir, scratch.materialize(with_nearest_codes(staged, stations)))
 
 
 def batch_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches one by one; return the ledger of what each added."""
     warehouse = Warehouse.temporary(spark)
     Loader(warehouse).run_batches(read_table(spark, data_dir, STAGING))
-    return warehouse.read(LEDGER).drop("load_no")
+    return warehouse.read(LEDGER).drop("load_no", "design")
 
 
 def warehouse_create_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,6 +266,14 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.withColumns({end: F.col(end).cast("string") for end in ("valid_from", "valid_to")})
 
 
+def trips_with_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version the stations; return each staged trip with the versions that held for its batch."""
+    staged = read_table(spark, data_dir, STAGING)
+    versions = history.track_stations(Warehouse.temporary(spark), staged).read()
+    trips = staged.select("src_row", "batch_date", *TRIP_CODES)
+    return history.with_station_versions(trips, versions)
+
+
 def category_members_with_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect rider and bike types batch by batch; return each with its period of validity."""
     warehouse = Warehouse.temporary(spark)

@@ -5,16 +5,5 @@ WITH
            if(regexp_full_match(digits, '[+-]?\d{1,18}'), try_cast(digits AS BIGINT), 0) AS num
     FROM trip_ends
 ),
-known AS (
-    SELECT num, station_name FROM numbered
-    WHERE station_name IS NOT NULL AND longitude IS NOT NULL AND latitude IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY num ORDER BY is_end, src_row) = 1
-),
-matched AS (SELECT src_row, is_end, known.* FROM numbered JOIN known ON known.num = numbered.num)
-SELECT ride_id, started_at, s.num AS start_number, s.station_name AS start_name,
-       e.num AS end_number, e.station_name AS end_name
-FROM trips t
-LEFT JOIN matched s ON s.src_row = t.src_row AND NOT s.is_end
-LEFT JOIN matched e ON e.src_row = t.src_row AND e.is_end
-WHERE ride_id IS NOT NULL
-QUALIFY t.src_row = min(t.src_row) OVER (PARTITION BY ride_id)
+-- include: numbered_rides
+SELECT * FROM numbered_rides

@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import stacked, union_all
 from spokehouse.schema import TRIP_CODES, TRIP_TIMES, Table
 from spokehouse.scratch import materialize
 from spokehouse.star import Star, fact_keys_of
@@ -20,7 +20,7 @@ def trace_rides(staged: DataFrame, star: Star, ride_ids: Sequence[str]) -> DataF
     facts = materialize(star.fact.where(is_wanted))
 
     # A left join cannot broadcast the few facts, so they first pick their times out of the scan.
-    time_keys = facts.select(F.explode(F.array(*fact_keys_of("time"))).alias("time_key"))
+    time_keys = stacked(facts, fact_keys_of("time"), "time_key").distinct()
     found = replace(star, fact=facts, time=star.time.join(time_keys, "time_key", "left_semi"))
     resolved = found.trips("start_time", "end_time", "start_station", "end_station", how="left")
 

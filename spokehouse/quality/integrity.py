@@ -9,6 +9,7 @@ from spokehouse.functions.nulls import all_present
 from spokehouse.operators import constraints
 from spokehouse.operators.joins import union_all
 from spokehouse.schema import DIMENSION_KEYS, DIMENSION_TABLES, STAR_TABLES
+from spokehouse.scratch import materialize
 from spokehouse.star import Star, fact_keys_of
 
 # Station codes cannot repeat. Names can, and must not where stations are known by name.
@@ -44,13 +45,20 @@ def primary_key_violations(fact: DataFrame) -> DataFrame:
 
 
 def foreign_key_violations(star: Star) -> DataFrame:
-    """One row per fact and key that names no member of its dimension. Null keys are allowed."""
-    dangling = union_all(
-        constraints.dangling_keys(
-            star.fact, fact_keys_of(name), star[name].select(table.row_key), keep=["trip_key", "ride_id"]
-        )
-        for name, table in DIMENSION_TABLES.items()
-    )
+    """One row per fact and key that names no member of its dimension. Null keys are allowed.
+
+    The missing keys are found first. They are usually few, and then the facts need no shuffle.
+    """
+
+    def missing(dimension: str) -> DataFrame:
+        columns = fact_keys_of(dimension)
+        members = star[dimension].select(DIMENSION_TABLES[dimension].row_key)
+        keys = constraints.dangling_keys(star.fact, columns, members)
+        return keys.withColumn("column_name", F.explode(F.lit(columns)))
+
+    pair = ["column_name", "missing_key"]
+    held = star.fact.unpivot(["trip_key", "ride_id"], list(DIMENSION_KEYS), *pair)
+    dangling = held.join(materialize(union_all(map(missing, DIMENSION_TABLES))), pair, "left_semi")
     return dangling.select("trip_key", "column_name", "ride_id", "missing_key")
 
 

@@ -12,13 +12,14 @@ from spokehouse.network import queries as network
 from spokehouse.plans import queries as plans
 from spokehouse.quality import queries as quality
 from spokehouse.reports import queries as reports
+from spokehouse.steps import queries as steps
 from spokehouse.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (plans, quality, reports, network, models, streaming)
+    for module in (plans, steps, quality, reports, network, models, streaming)
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

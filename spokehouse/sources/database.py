@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from spokehouse.schema import Table
 
+SETTINGS_PREFIX = "spark.spokehouse.jdbc."
+
 # SQLSTATE codes for "no such table": PostgreSQL; MySQL, H2 and ODBC; Derby.
 _NO_SUCH_TABLE = {"42P01", "42S02", "42X05"}
 
@@ -48,6 +50,23 @@ class Database:
     rows_per_call: int = 10_000
     times_as_text: bool = False
 
+    @classmethod
+    def from_settings(cls, spark: SparkSession) -> Database:
+        """The database that the session's ``spark.spokehouse.jdbc.url`` names.
+
+        Every other setting with that prefix is a JDBC option, which keeps passwords in Spark's
+        configuration and out of command lines. ``numPartitions`` gives the connections.
+        """
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" not in options:
+            raise ValueError(f"set {SETTINGS_PREFIX}url to name the database")
+        url, connections = options.pop("url"), options.pop("numPartitions", cls.connections)
+        return cls(spark, url, options, int(connections))
+
     def query(self, select: str) -> DataFrame:
         """The result of a query, which the database runs and sends over one connection."""
         return self._reader().option("query", select).load()
@@ -158,15 +177,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
 
 @contextmanager
 def configured_database(spark: SparkSession) -> Iterator[Database]:
-    """The database that ``spark.spokehouse.jdbc.url`` names, or else an embedded one.
-
-    Every other ``spark.spokehouse.jdbc.*`` setting is passed on as a JDBC option.
-    """
-    prefix = "spark.spokehouse.jdbc."
-    settings = spark.conf.getAll.items()
-    options = {name.removeprefix(prefix): value for name, value in settings if name.startswith(prefix)}
-    if "url" in options:
-        yield Database(spark, options.pop("url"), options)
+    """The database that the session's settings name, or else an embedded one."""
+    if spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+        yield Database.from_settings(spark)
     else:
         with embedded_database(spark) as database:
             yield database

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
 from spokehouse import filesystem
 from spokehouse.scratch import Scratch, materialize
@@ -63,7 +64,25 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> Da
 
     Meant for a quick look: inference reads the station code ``4275.20`` as the number 4275.2.
     """
-    return spark.read.option("inferSchema", infer_types).csv(str(path), header=True, escape='"')
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    rows = reader.option("inferSchema", infer_types).csv(str(path))
+    # Inference takes times for instants, which would move those in a daylight-saving gap.
+    fields = (
+        StructField(field.name, TimestampNTZType()) if field.dataType == TimestampType() else field
+        for field in rows.schema
+    )
+    return reader.schema(StructType(list(fields))).csv(str(path))
+
+
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write CSV files that each have a header, into a ``folder`` that does not exist yet."""
+    rows.write.options(
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+    ).csv(str(folder))
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

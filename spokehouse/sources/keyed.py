@@ -31,14 +31,14 @@ class KeyedTable:
             f"{table.name}_changes",
             {**table.columns, "changed_in": "bigint", "is_removed": "boolean"},
         )
-        self._age = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY changed_in DESC)"
+        self._is_latest = f"changed_in = max(changed_in) OVER (PARTITION BY {', '.join(keys)})"
 
         warehouse.create(self._changes)
         warehouse.create_view(
             table.name,
             f"SELECT {', '.join(table.columns)}"
-            f" FROM (SELECT *, {self._age} AS age FROM {warehouse.database}.{self._changes.name})"
-            f" WHERE age = 1 AND NOT is_removed",
+            f" FROM (SELECT *, {self._is_latest} AS is_latest"
+            f" FROM {warehouse.database}.{self._changes.name}) WHERE is_latest AND NOT is_removed",
         )
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -49,7 +49,9 @@ class KeyedTable:
         changes = self.warehouse.read(self._changes, before=before)
         if matching is not None:
             changes = join_null_safe(changes, matching, matching.columns, "left_semi")
-        return self._current(changes).select(*self.table.columns)
+        if len(self.warehouse.loads(self._changes)) > 1:
+            changes = self._latest(changes)
+        return changes.where("NOT is_removed").select(*self.table.columns)
 
     def merge(self, rows: DataFrame, load: int, *, remove_if: Column | None = None) -> int:
         """Insert or update one row per key, or remove the key where ``remove_if`` holds.
@@ -63,15 +65,15 @@ class KeyedTable:
             self._compact(before=load)
         return changed
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        latest = changes.withColumn("_age", F.expr(self._age)).where("_age = 1").drop("_age")
-        return latest.where("NOT is_removed")
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        return changes.withColumn("_is_latest", F.expr(self._is_latest)).where("_is_latest")
 
     def _compact(self, before: int) -> None:
         """Fold the finished loads into one. The latest stays apart, as it may yet be repeated."""
 
         def fold(changes: DataFrame) -> DataFrame:
-            finished = self._current(changes.where(F.col("load_id") < before))
+            finished = self._latest(changes.where(F.col("load_id") < before))
+            finished = finished.where("NOT is_removed").select(*changes.columns)
             latest = changes.where(F.col("load_id") >= before)
             return finished.withColumn("load_id", F.lit(before - 1)).unionByName(latest)
 

@@ -49,7 +49,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header"))
         .withColumn("names", split_fields(F.col("header")))
     )
-    positions = ", ".join(f"int(array_position(names, '{name}'))" for name in TRIP_COLUMNS)
+    positions = ", ".join(f"int(array_position(names, '{name}')) - 1" for name in TRIP_COLUMNS)
     layouts = header_like.where(F.sort_array("names") == F.lit(sorted(TRIP_COLUMNS))).selectExpr(
         "file_name", "header_id", f"array({positions}) AS layout"
     )
@@ -69,15 +69,15 @@ def text_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     defect = F.when(F.isnull("layout"), "bad_header").when(
         ~F.array_size("fields").eqNullSafe(len(TRIP_COLUMNS)), "malformed"
     )
-    by_header = {
-        name: F.expr(f"try_element_at(fields, layout[{index}])")
-        for index, name in enumerate(TRIP_COLUMNS)
-    }
+    # One pass over an array, rather than an expression per column, keeps the generated code small
+    # enough for the JVM to compile it.
+    in_order = F.transform("layout", lambda position: F.get("fields", position))
+    columns = {name: F.expr(f"values[{index}]") for index, name in enumerate(TRIP_COLUMNS)}
     return (
         data_lines.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({**by_header, "defect": defect})
-        .withColumns({name: null_if_missing(F.col(name)) for name in TRIP_COLUMNS})
-        .drop("fields", "layout")
+        .withColumns({"values": F.transform(in_order, null_if_missing), "defect": defect})
+        .withColumns(columns)
+        .drop("fields", "layout", "values")
     )
 
 

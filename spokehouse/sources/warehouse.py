@@ -27,8 +27,9 @@ from spokehouse.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
-# Rows that predate the first load: adopted from elsewhere, or compacted. Loads count from 1.
+# Rows that predate the first load: adopted from elsewhere, or put there by a replacement.
 BASE_LOAD = 0
+FIRST_LOAD = 1
 
 REVISIONS = Table("table_revisions", {"table_name": "string", "revision": "int", "change": "string"})
 _DROPPED = "dropped"
@@ -130,10 +131,23 @@ class Warehouse:
         stored = self.spark.table(self._storage(table))
         return stored.where(f"load_id BETWEEN {wanted[0]} AND {wanted[-1]}").select(*table.columns)
 
+    def last_key(self, table: Table, *, before: int, column: str | None = None) -> int:
+        """The number that a load's keys continue from: the highest before it, or 0.
+
+        Keys rise from load to load, so only the latest load that has one is read.
+        """
+        column = column or table.row_key
+        for load in reversed(self.loads(table)):
+            if load < before:
+                keys = self.read(table, load=load).select(column).dropna()
+                for (highest,) in keys.orderBy(F.desc(column)).take(1):
+                    return highest
+        return 0
+
     def write(self, table: Table, rows: DataFrame, load: int) -> int:
         """Make ``rows`` the table's rows of one load, and return their number."""
         storage = self._storage(table)
-        written = self._insert(table, storage, rows.withColumn("load_id", F.lit(load)))
+        written = self._insert(table, storage, rows, load)
         if not written:
             self.spark.sql(f"ALTER TABLE {storage} DROP IF EXISTS PARTITION (load_id = {load})")
         log.info("%s: %d rows in load %d", table.name, written, load)
@@ -145,7 +159,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Exchange the table's whole content for ``rows``, which may be read from it."""
-        self._swap(table, rows.withColumn("load_id", F.lit(BASE_LOAD)), change=None)
+        self._swap(table, rows, BASE_LOAD, change=None)
 
     def update(
         self, table: Table, transform: Callable[[DataFrame], DataFrame], *, once: str | None = None
@@ -156,7 +170,7 @@ class Warehouse:
         """
         storage = self._storage(table)
         if once is None or once not in self._changes(table):
-            self._swap(table, transform(self.spark.table(storage)), once)
+            self._swap(table, transform(self.spark.table(storage)), load=None, change=once)
 
     def drop_superseded(self, table: Table) -> None:
         """Free the content that the last update or replacement kept for running readers."""
@@ -200,21 +214,25 @@ class Warehouse:
         self.create_view(table.name, f"SELECT {columns} FROM {storage} WHERE load_id >= {BASE_LOAD}")
         self._registered.add(table.name)
 
-    def _insert(self, table: Table, storage: str, rows: DataFrame) -> int:
+    def _insert(self, table: Table, storage: str, rows: DataFrame, load: int | None) -> int:
+        """Overwrite the partition of ``load``, or else those that the rows' ``load_id`` name."""
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        if load is not None:
+            # Added last, the partition is seen to be constant and Spark does not sort by it.
+            counted = counted.withColumn("load_id", F.lit(load))
         partitions = {name: table.columns[name] for name in table.partition_by}
         layout = table.without(*partitions).plus(load_id="bigint", **partitions)
-        written = Observation()
-        counted = layout.conform(rows).observe(written, F.count("*").alias("rows"))
-        counted.write.insertInto(storage, overwrite=True)
+        layout.conform(counted).write.insertInto(storage, overwrite=True)
         if rows.sparkSession is not self.spark:
             # A micro-batch writes through its own copy of the session.
             self.spark.catalog.refreshTable(storage)
         return written.get["rows"]
 
-    def _swap(self, table: Table, rows: DataFrame, change: str | None) -> None:
+    def _swap(self, table: Table, rows: DataFrame, load: int | None, change: str | None) -> None:
         old, new = self._revision(table), self._unused_revision(table)
         self._create_storage(table, new)
-        self._insert(table, self._storage_name(table, new), rows)
+        self._insert(table, self._storage_name(table, new), rows, load)
         self._registered.discard(table.name)
         self._record(table, new, change)
         self._publish(table)

@@ -68,6 +68,10 @@ class Star:
     def __getitem__(self, part: str) -> DataFrame:
         return getattr(self, part)
 
+    def conformed(self) -> Star:
+        """A star of any design with the columns of the code-keyed one; those it lacks are null."""
+        return Star(**{part: table.conform(self[part]) for part, table in STAR_TABLES.items()})
+
     def role(self, name: str) -> DataFrame:
         """A dimension with its key and attributes renamed for one role."""
         role = ROLES[name]

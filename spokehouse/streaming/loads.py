@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.plans.designs import ALL_VERSIONS
 from spokehouse.plans.dimensions import extend_dimensions
-from spokehouse.plans.extract import stage_files
 from spokehouse.plans.facts import load_facts
+from spokehouse.plans.loader import Loader
 from spokehouse.schema import STAGING, TRIP_CODES, TRIP_TIMES, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.files import number_lines, scan_lines
@@ -30,15 +30,18 @@ FIRST_DELIVERIES = Table(
 def ingest_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Stage each trip CSV file that appears below ``folder``, and set its invalid lines aside.
 
-    Files must appear whole, by being moved into the folder.
+    Files must appear whole, by being moved into the folder. Each micro-batch is entered in the
+    ledger as a staged load, for ``Loader.finish`` to take on to the fact.
     """
-    reader = warehouse.spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=MICRO_BATCH_BYTES)
+    reader = warehouse.spark.readStream.option("recursiveFileLookup", True)
+    lines = scan_lines(reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).text(folder), folder)
 
-    def stage(scanned: DataFrame, load: int) -> None:
+    def extract(scanned: DataFrame, _: int) -> None:
+        # The ledger numbers these loads, and knows a repeated micro-batch by its files.
         with Scratch(warehouse.spark) as scratch:
-            stage_files(warehouse, number_lines(scanned, scratch), load)
+            Loader(warehouse).extract(number_lines(scanned, scratch))
 
-    return start_loads(scan_lines(reader.text(folder), folder), warehouse, "files", stage, every=every)
+    return start_loads(lines, warehouse, "files", extract, every=every)
 
 
 def load_star(trips: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from spokehouse.sources.warehouse import BASE_LOAD, Warehouse
+from spokehouse.sources.warehouse import FIRST_LOAD, Warehouse
 
 
 def start_loads(
@@ -34,7 +34,7 @@ def start_loads(
         stream.writeStream.queryName(f"{warehouse.database}_{name}")
         .outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.location}/_streams/{name}")
-        .foreachBatch(lambda rows, number: apply(rows, BASE_LOAD + 1 + number))
+        .foreachBatch(lambda rows, number: apply(rows, FIRST_LOAD + number))
         .trigger(**trigger)
         .start()
     )
