@@ -107,6 +107,14 @@ def _create(call: Call) -> None:
 def _reset(call: Call) -> None:
     """Drop staging, the star and the ledger, and create them empty."""
     call.loader.reset()
+    _leftovers(call)
+
+
+@command("leftovers", "location")
+def _leftovers(call: Call) -> None:
+    """List the folders that dropped and rewritten tables have left behind."""
+    for folder in call.warehouse.leftovers():
+        print(f"no longer used: {folder}")
 
 
 @command("run", "location", "files", "--design", "--batch-date")
@@ -168,7 +176,7 @@ def _load_direct(call: Call) -> None:
 def _import_flat(call: Call) -> None:
     """Add CSV files to the flat trip table, each completely or not at all."""
     extract.import_whole_files(call.warehouse, call.lines, to_degrees=not call.keep_scale)
-    call.warehouse.read(extract.FILE_VERDICTS).orderBy("is_accepted").show(truncate=False)
+    call.warehouse.read(extract.FILE_DECISIONS).orderBy("is_accepted").show(truncate=False)
 
 
 @command("rescale", "location")
@@ -216,7 +224,7 @@ def _trace(call: Call) -> None:
 @command("sql", "location", "statement", *_RESULT)
 def _sql(call: Call) -> None:
     """Run a SQL statement on the warehouse."""
-    optional = (extract.IMPORTED_TRIPS, extract.FILE_VERDICTS, exports.WIDE_TRIPS)
+    optional = (extract.IMPORTED_TRIPS, extract.FILE_DECISIONS, exports.WIDE_TRIPS)
     call.warehouse.create(*filter(call.warehouse.exists, [*call.loader.tables, *optional]))
     catalog = call.spark.catalog
     before = catalog.currentDatabase()

@@ -28,3 +28,28 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path names an existing folder, rather than a file or a glob."""
     file_system, hadoop_path = locate(spark, path)
     return file_system.isDirectory(hadoop_path)
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside a folder."""
+    file_system, hadoop_path = locate(spark, folder)
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+class OwnFolder:
+    """A folder that did not exist until this object made it: the only kind that jobs remove."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._file_system, self._made = locate(spark, path)
+        if self._file_system.exists(self._made):
+            raise FileExistsError(path)
+        self._file_system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder and what has been written into it."""
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._file_system.deleteOnExit(self._made)

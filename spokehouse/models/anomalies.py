@@ -79,7 +79,7 @@ def score_trips(staged: DataFrame) -> DataFrame:
 
 
 def _hour_rarity(trips: DataFrame) -> DataFrame:
-    """How far out on a bell curve an hour would be, judging by its share of the station's peak."""
+    """How far out on a bell curve an hour would be, going by its share of the station's peak."""
     hours = trips.where(all_present("start_station_id", "start_hour"))
     counts = materialize(hours.groupBy("start_station_id", "start_hour").count())
     everywhere = F.sum("count").over(Window.partitionBy("start_hour")) / counts.agg(F.sum("count")).scalar()

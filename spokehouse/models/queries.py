@@ -1,6 +1,6 @@
 """Run each model on the staged trips of a data folder.
 
-Trip models learn from the earlier batches and predict the latest, so their quality can be judged
+Trip models learn from the earlier batches and predict the latest, so their quality can be measured
 on rows they have not seen.
 """
 

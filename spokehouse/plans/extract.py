@@ -30,7 +30,7 @@ REFUSED_LINES = Table(
     {"file_name": "string", "line_id": "bigint", "line_text": "string", "defect": "string"},
 )
 EXTRACTED_FILES = Table("extracted_files", {"file_name": "string", "last_row": "bigint"})
-FILE_VERDICTS = Table(
+FILE_DECISIONS = Table(
     "flat_import_files",
     {
         "file_name": "string",
@@ -134,27 +134,27 @@ def import_whole_files(warehouse: Warehouse, lines: DataFrame, *, to_degrees: bo
     a mended file may be delivered again. Accepted files are never imported twice. All their rows
     become visible together, as one load. Returns the number of imported rows.
     """
-    load = warehouse.next_load(FILE_VERDICTS)
-    imported = warehouse.read(FILE_VERDICTS).where("is_accepted")
+    load = warehouse.next_load(FILE_DECISIONS)
+    imported = warehouse.read(FILE_DECISIONS).where("is_accepted")
     with Scratch(warehouse.spark) as scratch:
         headers = scratch.materialize(file_headers(lines).join(imported, "file_name", "left_anti"))
         records = typed_records(text_records(lines, headers))
         records = scratch.materialize(records.select("line_id", "defect", *IMPORTED_TRIPS.columns))
-        verdicts, tally = scratch.measure(
-            _verdicts(headers, records), refused=F.expr("count_if(NOT is_accepted)")
+        decisions, tally = scratch.measure(
+            _decisions(headers, records), refused=F.expr("count_if(NOT is_accepted)")
         )
-        trips = records.join(verdicts.where("is_accepted"), "file_name", "left_semi")
+        trips = records.join(decisions.where("is_accepted"), "file_name", "left_semi")
         if to_degrees:
             trips = map_coordinates(trips, geo.to_degrees)
         rows = warehouse.write(IMPORTED_TRIPS, trips, load)
-        # Written last: until the verdicts are there, a restart takes the same load again.
-        warehouse.write(FILE_VERDICTS, verdicts, load)
+        # Written last: until the decisions are there, a restart takes the same load again.
+        warehouse.write(FILE_DECISIONS, decisions, load)
     if tally.refused:
-        log.info("%d files were refused; %s says why", tally.refused, FILE_VERDICTS.name)
+        log.info("%d files were refused; %s says why", tally.refused, FILE_DECISIONS.name)
     return rows
 
 
-def _verdicts(headers: DataFrame, records: DataFrame) -> DataFrame:
+def _decisions(headers: DataFrame, records: DataFrame) -> DataFrame:
     faults = (
         records.where("defect IS NOT NULL")
         .groupBy("file_name")

@@ -28,17 +28,17 @@ def audit_lines(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     The invalid lines replace those of the previous audit in ``lines_failing_audit``.
     """
-    judged = typed_records(text_records(lines)).selectExpr(
+    audited = typed_records(text_records(lines)).selectExpr(
         "file_name", "defect", "if(defect IS NULL, NULL, struct(line_id, line_text)) AS line"
     )
-    judged = materialize(judged)
-    warehouse.replace(AUDITED_LINES, judged.where("defect IS NOT NULL").select("*", "line.*"))
+    audited = materialize(audited)
+    warehouse.replace(AUDITED_LINES, audited.where("defect IS NOT NULL").select("*", "line.*"))
     outcome = F.coalesce("defect", F.lit("valid")).alias("outcome")
-    return judged.groupBy("file_name", outcome).agg(F.count("*").alias("line_count"))
+    return audited.groupBy("file_name", outcome).agg(F.count("*").alias("line_count"))
 
 
 def inferred_types(lines: DataFrame) -> DataFrame:
-    """The type that inference would give each column of each file, judged by all its values.
+    """The type that inference would give each column of each file, going by all its values.
 
     ``lost_zeros`` counts the values that would be damaged: read as a number, the station code
     ``4275.20`` turns into ``4275.2``, which is another station.

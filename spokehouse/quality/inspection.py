@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.joins import stacked, union_all
@@ -36,21 +36,25 @@ def find_station(stations: DataFrame, station_key: str | int) -> DataFrame:
     return stations.where(F.col("station_key") == int(station_key))
 
 
-def previews(source: Callable[[Table], DataFrame], tables: Iterable[Table], rows: int = 10) -> DataFrame:
-    """Each table's ``row_count`` beside its first ``rows`` rows by key, written out as JSON."""
+def previews(
+    source: Callable[[Table], DataFrame], tables: Iterable[Table], rows: int = 10
+) -> DataFrame:
+    """Each table's ``row_count`` beside any ``rows`` of its rows, written out as JSON."""
 
     def preview(table: Table) -> DataFrame:
         content = source(table)
-        row_text = F.to_json(F.struct(*table.columns), {"ignoreNullFields": "false"})
+        # Unlike a limit inside a query, this stops at the first file that has enough rows.
+        shown = content.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).take(rows)
+        texts = F.lit([text for (text,) in shown]).cast("array<string>")
         return (
-            content.orderBy(table.row_key)
-            .limit(rows)
-            .select(
-                F.lit(table.name).alias("table_name"),
-                F.row_number().over(Window.orderBy(table.row_key)).alias("slot"),
-                content.select(F.count("*")).scalar().alias("row_count"),
-                F.col(table.row_key).alias("row_key"),
-                row_text.alias("row_text"),
+            content.agg(F.count("*").alias("row_count"))
+            .select("row_count", F.posexplode(texts))
+            .selectExpr(
+                f"'{table.name}' AS table_name",
+                "pos + 1 AS slot",
+                "row_count",
+                f"bigint(get_json_object(col, '$.{table.row_key}')) AS row_key",
+                "col AS row_text",
             )
         )
 

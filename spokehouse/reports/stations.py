@@ -58,7 +58,7 @@ def monthly_ranking(star: Star) -> DataFrame:
 def demand_spikes(star: Star, prior_days: int = 28, factor: int = 3, at_least: int = 5) -> DataFrame:
     """The days on which a station had over ``factor`` times its mean of the preceding days.
 
-    The first ``prior_days`` of the data have no full past and are not judged.
+    The first ``prior_days`` of the data have no full past and are left out.
     """
     day = F.to_date("started_at").alias("trip_date")
     days = _departures(star).where(all_present("started_at")).groupBy("station_code", day)

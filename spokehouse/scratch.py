@@ -38,16 +38,14 @@ class Scratch:
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
         self.folder = f"{shared_root(spark)}/spokehouse-{uuid.uuid4().hex}"
-        self._file_system, self._own_folder = filesystem.locate(spark, self.folder)
-        self._file_system.mkdirs(self._own_folder)
-        self._file_system.deleteOnExit(self._own_folder)
+        self._own_folder = filesystem.OwnFolder(spark, self.folder)
+        self._own_folder.remove_at_exit()
 
     def __enter__(self) -> Scratch:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._file_system.delete(self._own_folder, True)
-        self._file_system.cancelDeleteOnExit(self._own_folder)
+        self._own_folder.remove()
 
     def materialize(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once and return them as read from this folder."""

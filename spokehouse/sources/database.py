@@ -111,6 +111,19 @@ class Database:
         writer = writer.options(batchsize=self.rows_per_call, numPartitions=self.connections)
         writer.options(**self.options).jdbc(self.url, table.name, mode="append")
 
+    def delete_repeated_keys(self, table: Table) -> None:
+        """Delete every row whose first column holds a value that another row has too."""
+        key = self._row_key(table)
+        repeated = f"SELECT {key} FROM {table.name} GROUP BY {key} HAVING COUNT(*) > 1"
+        delete = f"DELETE FROM {table.name} WHERE {key} IN ({repeated})"
+        # Spark's one way to run a statement is to send it ahead of a read.
+        nothing = f"SELECT {key} FROM {table.name} WHERE 1 = 0"
+        self._reader().options(sessionInitStatement=delete, query=nothing).load().collect()
+
+    def _row_key(self, table: Table) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(table.row_key)
+
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")
         reader = reader.options(url=self.url, fetchsize=self.rows_per_call, preferTimestampNTZ=True)
@@ -121,10 +134,9 @@ class Database:
 
         Spark's own ranges are equally wide, so keys with large gaps leave most of them empty.
         """
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        key = dialect.quoteIdentifier(table.row_key)
-        extent = f"SELECT MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n FROM {table.name}"
-        low, high, total = self.query(extent).collect()[0]
+        key = self._row_key(table)
+        extent = f"MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n"
+        low, high, total = self.query(f"SELECT {extent} FROM {table.name}").collect()[0]
         share = math.ceil(total / self.connections)
 
         cuts, passed = [], 0

@@ -64,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> Da
 
     Meant for a quick look: inference reads the station code ``4275.20`` as the number 4275.2.
     """
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
+    # With the default null value a quoted empty text would be read as null, like an unquoted one.
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, nullValue="\0")
     rows = reader.option("inferSchema", infer_types).csv(str(path))
     # Inference takes times for instants, which would move those in a daylight-saving gap.
     fields = (

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.operators.joins import join_null_safe
 from spokehouse.schema import Table
 from spokehouse.sources.warehouse import Warehouse
 
@@ -41,14 +40,21 @@ class KeyedTable:
             f" FROM {warehouse.database}.{self._changes.name}) WHERE is_latest AND NOT is_removed",
         )
 
-    def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        *,
+        before: int | None = None,
+        matching: DataFrame | None = None,
+        on: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they were ``before`` a load.
 
-        ``matching`` holds values of some or all key columns, and limits the rows to those.
+        ``matching`` holds keys and limits the rows to those before anything is shuffled. Another
+        join condition may be given as ``on``, if a row that meets it still does after any update.
         """
         changes = self.warehouse.read(self._changes, before=before)
         if matching is not None:
-            changes = join_null_safe(changes, matching, matching.columns, "left_semi")
+            changes = changes.join(matching, self.keys if on is None else on, "left_semi")
         if len(self.warehouse.loads(self._changes)) > 1:
             changes = self._latest(changes)
         return changes.where("NOT is_removed").select(*self.table.columns)

@@ -2,11 +2,14 @@
 
 Two habits stand in for transactions.
 
-*Loads.* Every table is partitioned by ``load_id``. A job reads what earlier loads wrote and
-overwrites only its own partition, so running it again after a stop cannot double a row.
+*Loads.* Every table is partitioned by load. A job reads what earlier loads wrote and replaces only
+its own partition, so running it again after a stop cannot double a row.
 
 *Revisions.* Readers know a table by a view. Changing all of its rows fills a new table, records
-it in ``table_revisions`` and then points the view at it, so nobody sees a mix of old and new.
+that in ``table_revisions`` and then points the view at it, so nobody sees a mix of old and new.
+
+A ``Warehouse`` removes only the folders that it made itself. Those of earlier runs are merely left
+behind, and ``leftovers`` lists them.
 """
 
 from __future__ import annotations
@@ -17,13 +20,15 @@ import logging
 import re
 import threading
 from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse import filesystem
 from spokehouse.schema import Table
 from spokehouse.scratch import Scratch
+from spokehouse.sources.catalog import LoadedTable, quoted
 
 log = logging.getLogger(__name__)
 
@@ -31,14 +36,12 @@ log = logging.getLogger(__name__)
 BASE_LOAD = 0
 FIRST_LOAD = 1
 
-REVISIONS = Table("table_revisions", {"table_name": "string", "revision": "int", "change": "string"})
+REVISIONS = Table(
+    "table_revisions", {"table_name": "string", "revision": "int", "change": "string"}
+)
 _DROPPED = "dropped"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 class Warehouse:
     """The tables under ``location``, known to Spark SQL as ``<database>.<table>``.
 
@@ -49,19 +52,16 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = spark
         self.location = filesystem.qualified(spark, str(location))
-        self.database = database or f"trips_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
-        if not re.fullmatch(r"\w+", self.database, re.ASCII):
-            raise ValueError(f"not a valid database name: {self.database!r}")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.location)}")
-        actual = spark.catalog.getDatabase(self.database).locationUri
-        if filesystem.qualified(spark, actual) != self.location:
-            raise ValueError(f"database {self.database} already exists at {actual}")
+        digest = hashlib.sha256(self.location.encode()).hexdigest()
+        self.database = database or f"trips_{digest[:16]}"
+        self._create_database()
 
         self._lock = threading.RLock()
-        self._registered: set[str] = set()
+        self._opened: dict[str, LoadedTable] = {}
+        self._made: dict[tuple[str, int], filesystem.OwnFolder] = {}
         self._history: list[Row] = []
         if self.exists(REVISIONS):
-            self._history = self.read(REVISIONS).orderBy("revision").collect()
+            self._history = sorted(self.read(REVISIONS).collect(), key=lambda row: row.revision)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
@@ -71,9 +71,7 @@ class Warehouse:
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent and leave the others as they are."""
         for table in tables:
-            if table.name not in self._registered:
-                self._create_storage(table, self._revision(table))
-                self._publish(table)
+            self._open(table)
 
     def create_view(self, name: str, select: str) -> None:
         """Offer a query to SQL readers under a name in this warehouse's database."""
@@ -81,40 +79,32 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         """Whether the table was created, by this application or an earlier one."""
-        return table.name in self._registered or filesystem.exists(self.spark, self.folder(table))
+        return table.name in self._opened or filesystem.exists(self.spark, self.folder(table))
 
     def folder(self, table: Table) -> str:
         """Where the table's current files lie."""
-        return self._folder(table, self._revision(table))
+        return self._storage(table, self._revision(table.name)).folder
 
     def drop(self, *tables: Table) -> None:
-        """Drop the tables in the given order. An absent table is no error.
-
-        Spark removes the files of the tables that its catalog created. Files that were only
-        registered again stay where they are, but never become part of the table again.
-        """
+        """Drop the tables with their rows, in the given order. An absent table is no error."""
         for table in tables:
             self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{table.name}")
-            self._registered.discard(table.name)
-            self._drop_storage(table, keep=())
-            files_remain = self.exists(table)
-            if files_remain:
-                log.warning("%s is dropped; its files stay in %s", table.name, self.folder(table))
-            if files_remain or self._revision(table):
+            self._opened.pop(table.name, None)
+            self._retire(table, keep=())
+            if self.exists(table) or self._revision(table.name):
                 self._record(table, self._unused_revision(table), _DROPPED)
 
     def loads(self, table: Table) -> list[int]:
-        """The loads that have rows in the table, oldest first."""
-        if not self.exists(table):
-            return []
-        partitions = self.spark.sql(f"SHOW PARTITIONS {self._storage(table)}").collect()
-        return sorted({int(re.match(r"load_id=(\d+)", name)[1]) for (name,) in partitions})
+        """The loads that have written rows to the table, oldest first."""
+        return list(self._open(table).attempts()) if self.exists(table) else []
 
     def next_load(self, table: Table) -> int:
         """The number after the table's latest load."""
         return max(self.loads(table), default=BASE_LOAD) + 1
 
-    def read(self, table: Table, *, load: int | None = None, before: int | None = None) -> DataFrame:
+    def read(
+        self, table: Table, *, load: int | None = None, before: int | None = None
+    ) -> DataFrame:
         """All rows, those of one ``load``, or those of the loads ``before`` one.
 
         An absent table is empty; any other failure to read is raised.
@@ -128,8 +118,10 @@ class Warehouse:
             return table.empty(self.spark)
         # Given a partition filter, the planner sizes a table by its files instead of assuming
         # the worst, and the frame is not disturbed by loads that follow.
-        stored = self.spark.table(self._storage(table))
-        return stored.where(f"load_id BETWEEN {wanted[0]} AND {wanted[-1]}").select(*table.columns)
+        return self.spark.sql(
+            f"SELECT {', '.join(table.columns)} FROM {self._open(table).name}"
+            f" WHERE load_id BETWEEN {wanted[0]} AND {wanted[-1]}"
+        )
 
     def last_key(self, table: Table, *, before: int, column: str | None = None) -> int:
         """The number that a load's keys continue from: the highest before it, or 0.
@@ -140,16 +132,13 @@ class Warehouse:
         for load in reversed(self.loads(table)):
             if load < before:
                 keys = self.read(table, load=load).select(column).dropna()
-                for (highest,) in keys.orderBy(F.desc(column)).take(1):
-                    return highest
+                if highest := keys.orderBy(F.desc(column)).first():
+                    return highest[column]
         return 0
 
     def write(self, table: Table, rows: DataFrame, load: int) -> int:
         """Make ``rows`` the table's rows of one load, and return their number."""
-        storage = self._storage(table)
-        written = self._insert(table, storage, rows, load)
-        if not written:
-            self.spark.sql(f"ALTER TABLE {storage} DROP IF EXISTS PARTITION (load_id = {load})")
+        written = self._open(table).write_load(rows, load)
         log.info("%s: %d rows in load %d", table.name, written, load)
         return written
 
@@ -159,7 +148,7 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Exchange the table's whole content for ``rows``, which may be read from it."""
-        self._swap(table, rows, BASE_LOAD, change=None)
+        self._swap(table, rows.withColumn("load_id", F.lit(BASE_LOAD)), change=None)
 
     def update(
         self, table: Table, transform: Callable[[DataFrame], DataFrame], *, once: str | None = None
@@ -168,75 +157,68 @@ class Warehouse:
 
         A change that is named by ``once`` is applied a single time, however often it is started.
         """
-        storage = self._storage(table)
+        current = self.spark.table(self._open(table).name).drop("attempt")
         if once is None or once not in self._changes(table):
-            self._swap(table, transform(self.spark.table(storage)), load=None, change=once)
-
-    def drop_superseded(self, table: Table) -> None:
-        """Free the content that the last update or replacement kept for running readers."""
-        self._drop_storage(table, keep=(self._revision(table),))
-
-    def _storage(self, table: Table) -> str:
-        self.create(table)
-        return self._storage_name(table, self._revision(table))
-
-    def _storage_name(self, table: Table, revision: int) -> str:
-        return f"{self.database}.{table.name}_r{revision}"
-
-    def _folder(self, table: Table, revision: int) -> str:
-        return f"{self.location}/{table.name}_r{revision}"
-
-    def _create_storage(self, table: Table, revision: int) -> None:
-        storage, folder = self._storage_name(table, revision), self._folder(table, revision)
-        has_files = filesystem.exists(self.spark, folder)
-        if has_files and self.spark.catalog.tableExists(storage):
-            return
-        create = (
-            f"CREATE TABLE IF NOT EXISTS {storage} ({table.ddl}, load_id bigint) USING parquet"
-            " OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({', '.join(['load_id', *table.partition_by])})"
-        )
-        if has_files:
-            self.spark.sql(f"{create} LOCATION {_quoted(folder)}")
-            self.spark.catalog.recoverPartitions(storage)
+            self._swap(table, transform(current), once)
+
+    def leftovers(self) -> list[str]:
+        """The table folders that nothing uses any more, for an operator to archive or delete."""
+        names = filesystem.children(self.spark, self.location)
+        folders = filter(None, (re.fullmatch(r"(\w+)_r(\d+)", name) for name in names))
+        unused = (match for match in folders if int(match[2]) < self._revision(match[1]))
+        return [f"{self.location}/{match[0]}" for match in unused]
+
+    def _create_database(self) -> None:
+        if not re.fullmatch(r"\w+", self.database, re.ASCII):
+            raise ValueError(f"not a valid database name: {self.database!r}")
+        location = quoted(self.location)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {location}")
+        actual = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if filesystem.qualified(self.spark, actual) != self.location:
+            raise ValueError(f"database {self.database} already exists at {actual}")
+
+    def _storage(self, table: Table, revision: int) -> LoadedTable:
+        name = f"{table.name}_r{revision}"
+        return LoadedTable(self.spark, table, f"{self.database}.{name}", f"{self.location}/{name}")
+
+    def _open(self, table: Table) -> LoadedTable:
+        if table.name not in self._opened:
+            self._publish(self._attach(table, self._revision(table.name)))
+        return self._opened[table.name]
+
+    def _attach(self, table: Table, revision: int) -> LoadedTable:
+        storage = self._storage(table, revision)
+        if filesystem.exists(self.spark, storage.folder):
+            storage.create()
+            storage.recover()
         else:
-            self.spark.sql(create)
+            self._made[table.name, revision] = filesystem.OwnFolder(self.spark, storage.folder)
+            storage.create()
+        return storage
+
+    def _publish(self, storage: LoadedTable) -> None:
+        table = storage.table
+        select = f"SELECT {', '.join(table.columns)} FROM {storage.name}"
+        self.create_view(table.name, f"{select} WHERE load_id >= {BASE_LOAD}")
+        self._opened[table.name] = storage
 
-    def _drop_storage(self, table: Table, keep: tuple[int, ...]) -> None:
+    def _retire(self, table: Table, keep: tuple[int, ...]) -> None:
         for entry in self.spark.sql(f"SHOW TABLES IN {self.database}").collect():
             match = re.fullmatch(rf"{table.name}_r(\d+)", entry.tableName)
             if match and int(match[1]) not in keep:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self.database}.{entry.tableName}")
-
-    def _publish(self, table: Table) -> None:
-        storage = self._storage_name(table, self._revision(table))
-        columns = ", ".join(table.columns)
-        self.create_view(table.name, f"SELECT {columns} FROM {storage} WHERE load_id >= {BASE_LOAD}")
-        self._registered.add(table.name)
-
-    def _insert(self, table: Table, storage: str, rows: DataFrame, load: int | None) -> int:
-        """Overwrite the partition of ``load``, or else those that the rows' ``load_id`` name."""
-        written = Observation()
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        if load is not None:
-            # Added last, the partition is seen to be constant and Spark does not sort by it.
-            counted = counted.withColumn("load_id", F.lit(load))
-        partitions = {name: table.columns[name] for name in table.partition_by}
-        layout = table.without(*partitions).plus(load_id="bigint", **partitions)
-        layout.conform(counted).write.insertInto(storage, overwrite=True)
-        if rows.sparkSession is not self.spark:
-            # A micro-batch writes through its own copy of the session.
-            self.spark.catalog.refreshTable(storage)
-        return written.get["rows"]
-
-    def _swap(self, table: Table, rows: DataFrame, load: int | None, change: str | None) -> None:
-        old, new = self._revision(table), self._unused_revision(table)
-        self._create_storage(table, new)
-        self._insert(table, self._storage_name(table, new), rows, load)
-        self._registered.discard(table.name)
+                if own_folder := self._made.pop((table.name, int(match[1])), None):
+                    own_folder.remove()
+
+    def _swap(self, table: Table, rows: DataFrame, change: str | None) -> None:
+        old, new = self._revision(table.name), self._unused_revision(table)
+        storage = self._attach(table, new)
+        storage.write_loads(rows)
+        self._opened.pop(table.name, None)
         self._record(table, new, change)
-        self._publish(table)
-        self._drop_storage(table, keep=(old, new))
+        self._publish(storage)
+        # The old revision stays for the readers that are still at work on it.
+        self._retire(table, keep=(old, new))
 
     def _record(self, table: Table, revision: int, change: str | None) -> None:
         entry = Row(table_name=table.name, revision=revision, change=change)
@@ -244,18 +226,18 @@ class Warehouse:
             self.append(REVISIONS, REVISIONS.row(self.spark, **entry.asDict()))
             self._history.append(entry)
 
-    def _entries(self, table: Table) -> list[Row]:
-        return [entry for entry in self._history if entry.table_name == table.name]
-
-    def _revision(self, table: Table) -> int:
-        return max((entry.revision for entry in self._entries(table)), default=0)
+    def _revision(self, table_name: str) -> int:
+        entries = (entry for entry in self._history if entry.table_name == table_name)
+        return max((entry.revision for entry in entries), default=0)
 
     def _unused_revision(self, table: Table) -> int:
         """The next revision in which no stopped run has left files."""
-        candidates = itertools.count(self._revision(table) + 1)
-        return next(n for n in candidates if not filesystem.exists(self.spark, self._folder(table, n)))
+        revision = self._revision(table.name) + 1
+        while filesystem.exists(self.spark, self._storage(table, revision).folder):
+            revision += 1
+        return revision
 
     def _changes(self, table: Table) -> set[str | None]:
         """The changes made since the table was last dropped."""
-        latest_first = (entry.change for entry in reversed(self._entries(table)))
-        return set(itertools.takewhile(lambda change: change != _DROPPED, latest_first))
+        changes = [entry.change for entry in self._history if entry.table_name == table.name]
+        return set(itertools.takewhile(lambda change: change != _DROPPED, reversed(changes)))

@@ -141,10 +141,21 @@ class StationRushes(LiveTable):
         )
         with Scratch(self.warehouse.spark) as scratch:
             pieces = scratch.materialize(slots.drop("window"))
-            stored = self.output.read(before=load, matching=pieces.select("station_code").distinct())
-            spans = pieces.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
-            changes = self._changed_runs(spans)
-            self.output.merge(changes, load, remove_if=F.expr("first_start <> run_start"))
+            spans = pieces.withColumn("is_new", F.lit(True)).unionByName(
+                self._runs_near(pieces, load).withColumn("is_new", F.lit(False))
+            )
+            was_swallowed = F.expr("first_start <> run_start")
+            self.output.merge(self._changed_runs(spans), load, remove_if=was_swallowed)
+
+    def _runs_near(self, pieces: DataFrame, load: int) -> DataFrame:
+        """The stored runs within a pause of the span that a station's new pieces cover on a day."""
+        pause = F.expr(f"INTERVAL {self._pause_seconds} SECONDS")
+        spans = pieces.groupBy(F.col("station_code").alias("code"), F.to_date("first_start")).agg(
+            (F.min("first_start") - pause).alias("since"),
+            (F.max("last_start") + pause).alias("until"),
+        )
+        overlaps = F.expr("station_code = code AND last_start >= since AND first_start <= until")
+        return self.output.read(before=load, matching=spans, on=overlaps)
 
     def _changed_runs(self, spans: DataFrame) -> DataFrame:
         """One row for each run that has a new piece, and one for each stored run that it swallowed."""

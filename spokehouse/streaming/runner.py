@@ -1,7 +1,7 @@
 """Run a stream into a warehouse with each micro-batch as one load.
 
 After a stop Spark repeats the unfinished micro-batch with the same rows and the same number. The
-jobs read only earlier loads and overwrite their own, so every row takes effect exactly once.
+jobs read only earlier loads and replace their own, so every row takes effect exactly once.
 """
 
 from __future__ import annotations

@@ -113,14 +113,19 @@ def reopened(warehouse: Warehouse) -> Warehouse:
 
 
 @contextmanager
-def stopping_at(table_name: str, *, after: int = 0) -> Iterator[None]:
-    """Expect the block to be stopped when it writes a table, having done so ``after`` times."""
+def stopping_at(table_name: str, *, after: int = 0, written: bool = False) -> Iterator[None]:
+    """Expect the block to be stopped at a write to a table, ``after`` so many have succeeded.
+
+    The stop comes just before that write, or just behind it if it is to be ``written``.
+    """
     write, allowed = Warehouse.write, iter(range(after))
 
     def write_or_stop(self: Warehouse, table: Table, rows: DataFrame, load: int) -> int:
-        if table.name == table_name and next(allowed, None) is None:
-            raise InterruptedError("stopped by the test")
-        return write(self, table, rows, load)
+        if table.name != table_name or next(allowed, None) is not None:
+            return write(self, table, rows, load)
+        if written:
+            write(self, table, rows, load)
+        raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(Warehouse, "write", write_or_stop)

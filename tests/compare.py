@@ -46,6 +46,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return sorted(zip(*columns), key=_order)
 
 
+def plan_of(frame: DataFrame) -> str:
+    """A frame's physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Fail unless both hold the same rows equally often, allowing for rounding in doubles."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -16,14 +16,14 @@ from tests.builders import write_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session in a zone with daylight saving, on which no result may depend."""
+    """A local session that retries tasks, in a time zone on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

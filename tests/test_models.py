@@ -13,6 +13,7 @@ from spokehouse.models.anomalies import score_trips
 from spokehouse.models.destinations import DestinationModel
 from spokehouse.models.duration import DurationModel
 from spokehouse.models.features import split_off_latest_batch
+from spokehouse.models.imputation import estimate_gaps
 from spokehouse.models.rider_type import RiderTypeModel
 from spokehouse.models.stations import cluster_by_day_shape, forecast_departures
 from spokehouse.schema import STAGING
@@ -39,13 +40,13 @@ def test_rider_type_is_predicted_better_than_by_the_overall_share(spark, city_di
     assert sorted(predicted.src_row) == sorted(trips[trips.is_latest].src_row)
 
     labelled = trips[trips.rider.isin(["member", "casual"])]
-    judged = labelled.merge(predicted)
-    is_casual = judged.rider == "casual"
+    held_out = labelled.merge(predicted)
+    is_casual = held_out.rider == "casual"
     casuals, members = is_casual.sum(), (~is_casual).sum()
-    area = (judged.p_casual.rank()[is_casual].mean() - (casuals + 1) / 2) / members
+    area = (held_out.p_casual.rank()[is_casual].mean() - (casuals + 1) / 2) / members
     share = (labelled[~labelled.is_latest].rider == "casual").mean()
     assert area >= 0.7
-    assert log_loss(is_casual, judged.p_casual) <= 0.92 * log_loss(is_casual, share)
+    assert log_loss(is_casual, held_out.p_casual) <= 0.92 * log_loss(is_casual, share)
 
 
 def test_duration_is_predicted_better_than_by_the_median(spark, city_dir, trips):
@@ -53,21 +54,21 @@ def test_duration_is_predicted_better_than_by_the_median(spark, city_dir, trips)
     assert sorted(predicted.src_row) == sorted(trips[trips.is_latest].src_row)
 
     labelled = trips[trips.seconds.between(60, 10_800)]
-    judged = labelled.merge(predicted)
-    baseline = (judged.seconds - labelled[~labelled.is_latest].seconds.median()).abs().mean()
-    assert (judged.seconds - judged.predicted_seconds).abs().mean() <= 0.7 * baseline
+    held_out = labelled.merge(predicted)
+    baseline = (held_out.seconds - labelled[~labelled.is_latest].seconds.median()).abs().mean()
+    assert (held_out.seconds - held_out.predicted_seconds).abs().mean() <= 0.7 * baseline
 
 
 def test_destination_is_guessed_better_than_by_popularity(spark, city_dir, trips):
     predicted = queries.predict_trip_destination(spark, city_dir).toPandas()
-    judged = trips[trips.is_latest & trips.start_station_id.notna()].merge(predicted, how="outer")
-    guesses = judged[["first_code", "second_code", "third_code"]]
+    held_out = trips[trips.is_latest & trips.start_station_id.notna()].merge(predicted, how="outer")
+    guesses = held_out[["first_code", "second_code", "third_code"]]
     seen = trips[~trips.is_latest & trips.start_station_id.notna()].end_station_id.value_counts()
 
-    assert len(judged) == len(predicted)
+    assert len(held_out) == len(predicted)
     assert (guesses.nunique(axis=1) == 3).all() and guesses.isin(seen.index).all(axis=None)
-    hits = guesses.eq(judged.end_station_id, axis=0).any(axis=1).sum()
-    assert hits >= 1.3 * judged.end_station_id.isin(seen.index[:3]).sum()
+    hits = guesses.eq(held_out.end_station_id, axis=0).any(axis=1).sum()
+    assert hits >= 1.3 * held_out.end_station_id.isin(seen.index[:3]).sum()
 
 
 def test_forecast_is_about_as_good_as_weekday_means_or_better(spark, city_dir, trips):
@@ -167,6 +168,21 @@ def test_planted_oddities_score_highest_and_are_named(spark):
     assert all(row.hint is None for row in rest)
 
 
+def test_gaps_are_filled_from_similar_trips(spark):
+    casual = {"member_casual": "casual", "rideable_type": "docked_bike"}
+    known = [trip(number, **(casual if number % 2 else {})) for number in range(60)]
+    gaps = [
+        trip(60, member_casual=None, rideable_type="docked_bike"),
+        trip(61, member_casual=None, ended_at=None),
+        trip(62, started_at=None, ended_at=None),
+    ]
+    assert rows_of(estimate_gaps(staged(spark, *known, *gaps)).drop("confidence")) == [
+        (60, "member_casual", "casual", None),
+        (61, "ended_at", None, trip(61)["ended_at"]),
+        (61, "member_casual", "member", None),
+    ]
+
+
 def test_every_awkward_trip_gets_a_score(spark, awkward_dir):
     scores = [row.score for row in queries.score_unusual_trips(spark, awkward_dir).collect()]
     assert len(scores) == read_table(spark, awkward_dir, STAGING).count()

@@ -1,24 +1,45 @@
 """Every query with a fixed result returns exactly what its SQL statement does."""
 
+import re
+
 import pytest
 
 from spokehouse.registry import QUERIES
+from spokehouse.scratch import Scratch
+from spokehouse.sources.catalog import LoadedTable
 from spokehouse.specification import specification_of
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 
 SPECIFIED = [name for name, query in QUERIES.items() if specification_of(query)]
 OPEN_ENDED = [name for name in QUERIES if name not in SPECIFIED]
 
+UNSCALABLE = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
+
+
+@pytest.fixture
+def run(spark, monkeypatch):
+    """Run a query, and fail if any of its plans pairs all rows or leaves the JVM."""
+
+    def vetted(rows):
+        assert not UNSCALABLE.findall(plan_of(rows))
+        return rows
+
+    def vetting(write):
+        return lambda self, rows, *more: write(self, vetted(rows), *more)
+
+    monkeypatch.setattr(Scratch, "materialize", vetting(Scratch.materialize))
+    monkeypatch.setattr(LoadedTable, "write_loads", vetting(LoadedTable.write_loads))
+    return lambda name, data_dir: vetted(QUERIES[name](spark, data_dir))
+
 
 @pytest.mark.parametrize("name", SPECIFIED)
 @pytest.mark.parametrize("folder", ["city_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, folder, name):
+def test_query_matches_its_sql(run, request, folder, name):
     data_dir = request.getfixturevalue(folder)
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), specification_of(query), data_dir)
+    assert_matches_sql(run(name, data_dir), specification_of(QUERIES[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
-def test_open_ended_query_accepts_empty_tables(spark, empty_dir, name):
+def test_open_ended_query_accepts_empty_tables(run, empty_dir, name):
     overall_rows = 1 if name == "approx_distinct_counts" else 0
-    assert len(QUERIES[name](spark, empty_dir).collect()) == overall_rows
+    assert len(run(name, empty_dir).collect()) == overall_rows
