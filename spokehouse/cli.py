@@ -88,7 +88,7 @@ COMMANDS: dict[str, tuple[Command, tuple[str, ...]]] = {}
 
 
 def command(name: str, *arguments: str) -> Callable[[Command], Command]:
-    """Offer a function as a subcommand with some of the ``ARGUMENTS``; its docstring is the help."""
+    """Offer a function as a subcommand with some ``ARGUMENTS``; its docstring is the help."""
 
     def register(function: Command) -> Command:
         COMMANDS[name] = function, arguments
@@ -190,7 +190,14 @@ def _tidy(call: Call) -> None:
     """Finish stopped loads, merge repeated dimension members and remove unused ones."""
     call.loader.finish()
     maintenance.merge_members(call.warehouse, call.loader.design)
-    maintenance.purge_members(call.warehouse, call.loader.design).groupBy("dimension").count().show()
+    purged = maintenance.purge_members(call.warehouse, call.loader.design)
+    purged.groupBy("dimension").count().show()
+
+
+@command("compact", "location")
+def _compact(call: Call) -> None:
+    """Merge the small files that many finished loads have left in staging and the star."""
+    call.loader.compact()
 
 
 @command("check", "location")
@@ -204,7 +211,7 @@ def _check(call: Call) -> None:
 def _report(call: Call) -> None:
     """Show the peak hours by station and by rider type, and the use of each bike type."""
     reports = demand.business_reports(call.loader.star())
-    call.deliver(exports.BUSINESS_REPORTS.conform(reports).orderBy("report", "place"))
+    call.deliver(reports.orderBy("report", "place"))
 
 
 @command("preview", "location", *_RESULT)
@@ -269,7 +276,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--database", help="the warehouse's name in the catalog")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for name, (function, arguments) in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=function.__doc__, description=function.__doc__
+        )
         subcommand.set_defaults(run=function)
         for argument in arguments:
             subcommand.add_argument(argument, **ARGUMENTS[argument])

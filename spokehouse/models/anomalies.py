@@ -40,7 +40,8 @@ def score_trips(staged: DataFrame) -> DataFrame:
     scale. The score is the length of the two together; a bike that never came back counts as twice
     unusual.
     """
-    expected = DurationModel.fit(staged).predict(staged).withColumn("seconds", trip.duration_seconds())
+    model = DurationModel.fit(staged)
+    expected = model.predict(staged).withColumn("seconds", trip.duration_seconds())
     error = F.when(F.isnotnull("seconds"), F.expr("ln(greatest(seconds, 1) / predicted_seconds)"))
     trips = materialize(
         expected.select(
@@ -56,7 +57,8 @@ def score_trips(staged: DataFrame) -> DataFrame:
             error.alias("error"),
         )
     )
-    spread = F.greatest(F.percentile_approx(F.abs("error"), 0.5) / _MAD_OF_NORMAL, F.lit(_LEAST_SPREAD))
+    deviation = F.percentile_approx(F.abs("error"), 0.5, accuracy=1000)
+    spread = F.greatest(deviation / _MAD_OF_NORMAL, F.lit(_LEAST_SPREAD))
     spreads = materialize(trips.groupBy("shape").agg(spread.alias("spread")))
 
     hint = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in HINTS.items())
@@ -82,7 +84,8 @@ def _hour_rarity(trips: DataFrame) -> DataFrame:
     """How far out on a bell curve an hour would be, going by its share of the station's peak."""
     hours = trips.where(all_present("start_station_id", "start_hour"))
     counts = materialize(hours.groupBy("start_station_id", "start_hour").count())
-    everywhere = F.sum("count").over(Window.partitionBy("start_hour")) / counts.agg(F.sum("count")).scalar()
+    all_trips = counts.agg(F.sum("count")).scalar()
+    everywhere = F.sum("count").over(Window.partitionBy("start_hour")) / all_trips
     smoothed = counts.withColumn("weight", F.col("count") + everywhere * _STATION_PRIOR_TRIPS)
     peak = F.max("weight").over(Window.partitionBy("start_station_id"))
     rarity = F.sqrt(2 * F.ln(peak / F.col("weight")))

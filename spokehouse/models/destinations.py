@@ -22,7 +22,7 @@ _PRIOR_TRIPS = 5
 
 @dataclass(frozen=True)
 class DestinationModel:
-    """The likeliest end stations ``per_start`` station, and the ``overall`` ones for other starts."""
+    """The likeliest ends ``per_start`` station, and the ``overall`` ones for unknown starts."""
 
     per_start: DataFrame
     overall: tuple[str | None, ...]
@@ -44,9 +44,8 @@ class DestinationModel:
             f" end_code, start_code, count * {_RETURN_WEIGHT}D) AS (start_code, end_code, votes)"
         )
         # Among the ends that a start has never led to, only the overall leaders can make the list.
-        fillers = votes.select("start_code").distinct().select(
-            "start_code", F.explode(F.lit(overall).cast("array<string>")), F.lit(0.0)
-        )
+        leader = F.explode(F.lit(overall).cast("array<string>"))
+        fillers = votes.select("start_code").distinct().select("*", leader, F.lit(0.0))
         scored = (
             votes.union(fillers)
             .groupBy("start_code", "end_code")
@@ -55,12 +54,17 @@ class DestinationModel:
             .withColumn("score", F.col("votes") + F.col("prior"))
         )
         placed = with_place(scored, largest_first("score", "end_code"), within=["start_code"])
-        guesses = (F.expr(f"max(if(place = {n}, end_code, NULL)) AS {name}") for n, name in enumerate(GUESSES, 1))
+        guesses = (
+            F.expr(f"max(if(place = {n}, end_code, NULL)) AS {name}")
+            for n, name in enumerate(GUESSES, 1)
+        )
         per_start = placed.where(F.col("place") <= len(GUESSES)).groupBy("start_code").agg(*guesses)
         return cls(scratch.materialize(per_start), tuple(overall))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The ``src_row`` and three different guesses for each trip that has a start code."""
-        starts = trips.where("start_station_id IS NOT NULL").selectExpr("src_row", "start_station_id AS start_code")
-        guesses = (F.coalesce(name, F.lit(code)).alias(name) for name, code in zip(GUESSES, self.overall))
+        starts = trips.selectExpr("src_row", "start_station_id AS start_code").dropna()
+        guesses = (
+            F.coalesce(name, F.lit(code)).alias(name) for name, code in zip(GUESSES, self.overall)
+        )
         return starts.join(self.per_start, "start_code", "left").select("src_row", *guesses)

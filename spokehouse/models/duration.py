@@ -17,7 +17,7 @@ from spokehouse.functions.wallclock import HOUR, MINUTE
 from spokehouse.models.features import time_slot, with_geometry
 from spokehouse.operators.ranking import largest_first
 from spokehouse.schema import TRIP_CODES
-from spokehouse.scratch import Scratch
+from spokehouse.scratch import Scratch, materialize
 
 # Nothing is learned from durations outside this range: they are false starts or forgotten bikes.
 SHORTEST_SECONDS, LONGEST_SECONDS = MINUTE, 3 * HOUR
@@ -84,7 +84,8 @@ class _Regression:
 
     def log_seconds(self) -> Column:
         """The estimate for a row with the features, as a plain expression."""
-        estimate = (F.col("log_km") * self.curvature + self.slope) * F.col("log_km") + self.intercept
+        log_km = F.col("log_km")
+        estimate = (log_km * self.curvature + self.slope) * log_km + self.intercept
         for name in _CATEGORIES:
             effects = {value: effect for (of, value), effect in self.effects.items() if of == name}
             if effects:
@@ -106,18 +107,18 @@ class DurationModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
         """Learn from the trips of a plausible duration."""
-        scratch = Scratch(trips.sparkSession)
         seconds = trip.duration_seconds()
         plausible = _with_features(trips.where(seconds.between(SHORTEST_SECONDS, LONGEST_SECONDS)))
-        examples = scratch.materialize(
-            plausible.select(F.ln(seconds).alias("label"), *TRIP_CODES, *_CATEGORIES, "log_km")
-        )
-        regression = _Regression.fit(examples, scratch)
-
-        unexplained = F.sum(F.col("label") - regression.log_seconds())
-        effect = (unexplained / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("route_effect")
-        routes = examples.where(all_present(*TRIP_CODES)).groupBy(*TRIP_CODES)
-        return cls(regression, scratch.materialize(routes.agg(effect)))
+        with Scratch(trips.sparkSession) as scratch:
+            examples = scratch.materialize(
+                plausible.select(F.ln(seconds).alias("label"), *TRIP_CODES, *_CATEGORIES, "log_km")
+            )
+            regression = _Regression.fit(examples, scratch)
+
+            unexplained = F.sum(F.col("label") - regression.log_seconds())
+            effect = (unexplained / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("route_effect")
+            routes = examples.where(all_present(*TRIP_CODES)).groupBy(*TRIP_CODES)
+            return cls(regression, materialize(routes.agg(effect)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with their ``shape`` and ``predicted_seconds``; end times are not looked at."""

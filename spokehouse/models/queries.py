@@ -42,7 +42,9 @@ def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.estimate_gaps(read_table(spark, data_dir, STAGING))
 
 
-def forecast_station_demand(spark: SparkSession, data_dir: str, horizon_days: int = 14) -> DataFrame:
+def forecast_station_demand(
+    spark: SparkSession, data_dir: str, horizon_days: int = 14
+) -> DataFrame:
     """Each station's forecast and actual departures in the two weeks before the latest batch."""
     staged = read_table(spark, data_dir, STAGING)
     first_day = (latest_batch_date(staged) or date.today()) - timedelta(days=horizon_days)

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import trips as trip
 from spokehouse.models.features import time_slot, with_geometry
-from spokehouse.scratch import Scratch
+from spokehouse.scratch import Scratch, materialize
 
 TRAITS = ("slot", "bike", "pace", "length", "origin", "destination")
 
@@ -38,7 +38,9 @@ def _with_traits(trips: DataFrame) -> DataFrame:
     return measured.withColumns({name: F.xxhash64(F.lit(name), *values[name]) for name in TRAITS})
 
 
-def _with_evidence(rows: DataFrame, tallies: DataFrame, share: float, *, in_training: bool) -> DataFrame:
+def _with_evidence(
+    rows: DataFrame, tallies: DataFrame, share: float, *, in_training: bool
+) -> DataFrame:
     """Replace each trait by the log odds of ``casual`` among the training trips with its value.
 
     A training trip is left out of its own tally; otherwise rare values would give its label away.
@@ -55,6 +57,17 @@ def _with_evidence(rows: DataFrame, tallies: DataFrame, share: float, *, in_trai
     return rows
 
 
+def _weigh(evidence: DataFrame, scratch: Scratch) -> LogisticRegressionModel:
+    """Fit the regression on pools of trips with about the same evidence.
+
+    The solver passes over its input many times, and the pools stop growing long before the trips.
+    """
+    steps = ((F.rint(F.col(name) / _EVIDENCE_STEP) * _EVIDENCE_STEP).alias(name) for name in TRAITS)
+    pools = scratch.materialize(evidence.groupBy("label", *steps).count())
+    vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(pools)
+    return LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count").fit(vectors)
+
+
 @dataclass(frozen=True)
 class RiderTypeModel:
     """A logistic regression that weighs the evidence from each trait of a trip."""
@@ -67,34 +80,31 @@ class RiderTypeModel:
     @classmethod
     def fit(cls, trips: DataFrame) -> RiderTypeModel:
         """Learn from the trips whose rider type is member or casual."""
-        scratch = Scratch(trips.sparkSession)
         labelled = trips.where(trip.rider_type().isin("member", "casual"))
         label = (trip.rider_type() == "casual").cast("int").alias("label")
-        examples, seen = scratch.measure(
-            _with_traits(labelled).select(label, *TRAITS), trips=F.count("*"), casual=F.expr("count_if(label = 1)")
-        )
-        tallies = scratch.materialize(
-            examples.select("label", F.explode(F.array(*TRAITS)).alias("value"))
-            .groupBy("value")
-            .agg(F.count("*").alias("trips"), F.sum("label").alias("casual"))
-        )
-        share = (seen.casual + 1) / (seen.trips + 2)
-        if seen.casual in (0, seen.trips):
-            return cls(tallies, share, math.log(share / (1 - share)), (0.0,) * len(TRAITS))
-
-        # The solver passes over its input many times, so it gets pools of trips with about the
-        # same evidence, whose number stops growing long before the trips do.
-        evidence = _with_evidence(examples, tallies, share, in_training=True)
-        steps = ((F.rint(F.col(n) / _EVIDENCE_STEP) * _EVIDENCE_STEP).alias(n) for n in TRAITS)
-        pools = scratch.materialize(evidence.groupBy("label", *steps).count())
-        vectors = VectorAssembler(inputCols=list(TRAITS), outputCol="features").transform(pools)
-        fitted = LogisticRegression(regParam=1e-3, tol=1e-4, weightCol="count").fit(vectors)
-        return cls(tallies, share, fitted.intercept, tuple(map(float, fitted.coefficients)))
+        with Scratch(trips.sparkSession) as scratch:
+            examples, seen = scratch.measure(
+                _with_traits(labelled).select(label, *TRAITS),
+                trips=F.count("*"),
+                casual=F.expr("count_if(label = 1)"),
+            )
+            tallies = materialize(
+                examples.select("label", F.explode(F.array(*TRAITS)).alias("value"))
+                .groupBy("value")
+                .agg(F.count("*").alias("trips"), F.sum("label").alias("casual"))
+            )
+            share = (seen.casual + 1) / (seen.trips + 2)
+            if seen.casual in (0, seen.trips):
+                return cls(tallies, share, math.log(share / (1 - share)), (0.0,) * len(TRAITS))
+
+            fitted = _weigh(_with_evidence(examples, tallies, share, in_training=True), scratch)
+            return cls(tallies, share, fitted.intercept, tuple(map(float, fitted.coefficients)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Each trip's ``src_row`` and ``p_casual``, which is never exactly 0 or 1."""
         traits = _with_traits(trips).select("src_row", *TRAITS)
         evidence = _with_evidence(traits, self.tallies, self.casual_share, in_training=False)
-        log_odds = sum((F.col(n) * weight for n, weight in zip(TRAITS, self.weights)), self.intercept)
+        weighted = (F.col(name) * weight for name, weight in zip(TRAITS, self.weights))
+        log_odds = sum(weighted, self.intercept)
         chance = _CERTAINTY_LIMIT + (1 - 2 * _CERTAINTY_LIMIT) / (1 + F.exp(-log_odds))
         return evidence.select("src_row", chance.alias("p_casual"))

@@ -47,33 +47,43 @@ def forecast_departures(
         .agg(F.count("*").alias("actual"))
     )
 
-    on_weekend = wallclock.is_weekend("trip_date")
-    recent = F.col("actual") * _recency(F.date_diff(F.lit(first_day), "trip_date"))
-    sums = [F.sum(recent).alias("overall"), F.sum(F.when(on_weekend, recent).otherwise(0)).alias("weekend")]
-    past = daily.where(F.col("trip_date") < first_day)
-    network_share = past.agg(*sums).selectExpr("weekend / overall").scalar()
-    share = (F.col("weekend") + network_share * _PRIOR_DEPARTURES) / (F.col("overall") + _PRIOR_DEPARTURES)
+    def weighted_days(weekend: bool) -> float:
+        days = (day for day in history if (day.weekday() >= 5) == weekend)
+        return sum(_recency((first_day - day).days) for day in days)
 
-    def days(weekend: bool) -> float:
-        return sum(_recency((first_day - day).days) for day in history if (day.weekday() >= 5) == weekend)
-
-    per_day = F.when(on_weekend, F.col("share") / days(True)).otherwise((1 - F.col("share")) / days(False))
+    on_weekend = F.col("weekend_share") / weighted_days(weekend=True)
+    on_workday = (1 - F.col("weekend_share")) / weighted_days(weekend=False)
+    day_share = F.when(wallclock.is_weekend("trip_date"), on_weekend).otherwise(on_workday)
     return (
-        past.groupBy("station_code")
-        .agg(*sums)
-        .withColumn("share", share)
+        _recent_demand(daily, first_day)
         .withColumn("trip_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+        .withColumn("forecast", F.col("overall") * day_share)
         .join(daily, ["station_code", "trip_date"], "left")
         .fillna({"actual": 0})
-        .select("station_code", "trip_date", "actual", (F.col("overall") * per_day).alias("forecast"))
+        .select("station_code", "trip_date", "actual", "forecast")
     )
 
 
+def _recent_demand(daily: DataFrame, first_day: date) -> DataFrame:
+    """Each station's weighted departures ``overall`` before a day, and their ``weekend_share``."""
+    recent = F.col("actual") * _recency(F.date_diff(F.lit(first_day), "trip_date"))
+    sums = [
+        F.sum(recent).alias("overall"),
+        F.sum(F.when(wallclock.is_weekend("trip_date"), recent).otherwise(0)).alias("weekend"),
+    ]
+    past = daily.where(F.col("trip_date") < first_day)
+    prior = past.agg(*sums).selectExpr("weekend / overall").scalar() * _PRIOR_DEPARTURES
+    share = (F.col("weekend") + prior) / (F.col("overall") + _PRIOR_DEPARTURES)
+    return past.groupBy("station_code").agg(*sums).withColumn("weekend_share", share)
+
+
 def _recency(age_days: int | Column) -> float | Column:
     return 0.5 ** (age_days / _HALF_LIFE_DAYS)
 
 
-def cluster_by_day_shape(staged: DataFrame, clusters: int = 4, min_departures: int = 10) -> DataFrame:
+def cluster_by_day_shape(
+    staged: DataFrame, clusters: int = 4, min_departures: int = 10
+) -> DataFrame:
     """Put stations with similar shares of departures per hour into the same ``cluster_no``.
 
     K-means starts from the part of the day in which each station peaks, so low numbers tend to be
@@ -81,6 +91,7 @@ def cluster_by_day_shape(staged: DataFrame, clusters: int = 4, min_departures: i
     """
     hourly = _departures(staged).groupBy("station_code", F.hour("started_at").alias("hour")).count()
     counts = ", ".join(f"sum(if(hour = {hour}, count, 0))" for hour in _HOURS)
+    peak_hour = "(array_position(counts, array_max(counts)) - 1)"
     profiles = (
         hourly.groupBy("station_code")
         .agg(F.sum("count").alias("departures"), F.expr(f"array({counts}) AS counts"))
@@ -89,7 +100,7 @@ def cluster_by_day_shape(staged: DataFrame, clusters: int = 4, min_departures: i
             "station_code",
             "departures",
             "transform(counts, trips -> trips / departures) AS profile",
-            f"int((array_position(counts, array_max(counts)) - 1) * {clusters} DIV {len(_HOURS)}) AS cluster_no",
+            f"int({peak_hour} * {clusters} DIV {len(_HOURS)}) AS cluster_no",
         )
     )
     return refine_clusters(materialize(profiles), "profile", "cluster_no").drop("profile")

@@ -28,7 +28,8 @@ _ROUTE = ["start_code", "end_code"]
 
 
 def _stored_routes(star: Star) -> DataFrame:
-    counts = star.fact.groupBy("start_station_key", "end_station_key").agg(F.count("*").alias("trips"))
+    routes = star.fact.groupBy("start_station_key", "end_station_key")
+    counts = routes.agg(F.count("*").alias("trips"))
     return star.describe(counts, "start_station", "end_station").select(*_ROUTE, "trips")
 
 
@@ -36,16 +37,17 @@ def route_matrix(star: Star) -> DataFrame:
     """Trips per route, with those the other way and the route's share and place at its start."""
     both_ways = Window.partitionBy(F.least(*_ROUTE), F.greatest(*_ROUTE))
     outbound = F.expr("if(start_code = end_code, 0, trips)")
+    from_start = F.sum("trips").over(Window.partitionBy("start_code"))
     routes = (
         _stored_routes(star)
         .withColumn("return_trips", F.sum("trips").over(both_ways) - outbound)
-        .withColumn("origin_share", F.col("trips") / F.sum("trips").over(Window.partitionBy("start_code")))
+        .withColumn("origin_share", F.col("trips") / from_start)
     )
     return with_place(routes, largest_first("trips", "end_code"), within=["start_code"])
 
 
 def flow_importance(star: Star) -> DataFrame:
-    """Each station's PageRank: the share of time a bike spends there if it keeps following trips."""
+    """Each station's PageRank: its share of the stops of a bike that keeps following trips."""
     edges = _stored_routes(star).toDF("src", "dst", "weight")
     return walk_shares(edges, Scratch(edges.sparkSession)).toDF("station_code", "score")
 
@@ -57,9 +59,14 @@ def hub_travel_times(staged: DataFrame, min_trips: int = 2) -> DataFrame:
     ``min_trips`` of them took it, and costs their lower median in whole seconds.
     """
     scratch = Scratch(staged.sparkSession)
-    timed = trip.routed(staged).withColumn("seconds", F.floor(trip.duration_seconds()))
-    used = timed.where(F.expr("start_code <> end_code") & F.col("seconds").between(wallclock.MINUTE, wallclock.DAY))
-    tallies = scratch.materialize(used.groupBy(*_ROUTE, "seconds").agg(F.count("*").alias("copies")))
+    tallies = scratch.materialize(
+        trip.routed(staged)
+        .where("start_code <> end_code")
+        .withColumn("seconds", F.floor(trip.duration_seconds()))
+        .where(F.col("seconds").between(wallclock.MINUTE, wallclock.DAY))
+        .groupBy(*_ROUTE, "seconds")
+        .agg(F.count("*").alias("copies"))
+    )
 
     # A day has only so many whole seconds, so even the busiest route fits a plain window.
     route = Window.partitionBy(*_ROUTE)
@@ -94,8 +101,8 @@ def identity_groups(staged: DataFrame) -> DataFrame:
     pairs = scratch.materialize(ends.selectExpr("station_code AS node", "station_name").distinct())
 
     # Tying each code to the lowest code of the name connects them all without pairing them.
-    owners = pairs.where(all_present("station_name")).groupBy("station_name").agg(F.min("node").alias("dst"))
-    owners = scratch.materialize(owners)
+    named = pairs.where(all_present("station_name"))
+    owners = scratch.materialize(named.groupBy("station_name").agg(F.min("node").alias("dst")))
     edges = pairs.join(owners, "station_name").withColumnRenamed("node", "src")
     codes = (
         pairs.selectExpr("node", "0 AS names")
@@ -103,7 +110,11 @@ def identity_groups(staged: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.sum("names").alias("names"))
     )
-    totals = {"group_code": min_of("node"), "group_codes": row_count(), "group_names": sum_of("names")}
+    totals = {
+        "group_code": min_of("node"),
+        "group_codes": row_count(),
+        "group_names": sum_of("names"),
+    }
     labelled = scratch.materialize(connected_components(codes, edges, scratch))
     groups = with_group_totals(labelled, totals, by=["component"], row_key="node")
     return groups.select(F.col("node").alias("station_code"), *totals)
@@ -127,7 +138,7 @@ def truck_moves(star: Star) -> DataFrame:
     # rows are few but costly, so the number of tasks is fixed rather than left to their size.
     tasks = balances.sparkSession.sparkContext.defaultParallelism
     moves = match_surpluses(balances.repartition(tasks, "flow_date"), ["flow_date"])
-    ends = (f"{end}.{axis}" for end in ("origin", "destination") for axis in ("latitude", "longitude"))
+    ends = ("origin.latitude", "origin.longitude", "destination.latitude", "destination.longitude")
     return moves.select(
         "flow_date",
         F.col("origin.place").alias("from_code"),

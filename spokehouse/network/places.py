@@ -35,14 +35,15 @@ def nearest_stations(staged: DataFrame, stations: DataFrame, radius_m: float = 2
 def with_nearest_codes(staged: DataFrame, stations: DataFrame, radius_m: float = 200) -> DataFrame:
     """The staged trips with the nearest station's code in place of each missing one."""
     found = nearest_stations(staged, stations, radius_m).where(all_present("station_code"))
-    per_trip = found.groupBy("src_row").pivot("trip_end", ["start", "end"]).agg(F.max("station_code"))
+    by_end = found.groupBy("src_row").pivot("trip_end", ["start", "end"])
+    per_trip = by_end.agg(F.max("station_code"))
     filled = {f"{end}_station_id": F.coalesce(f"{end}_station_id", end) for end in ("start", "end")}
     joined = staged.join(materialize(per_trip), "src_row", "left")
     return joined.withColumns(filled).select(*staged.columns)
 
 
 def position_drift(staged: DataFrame, stations: DataFrame, tolerance_m: float = 50) -> DataFrame:
-    """Where trips place each station, by exact medians, and whether that is off its stored position.
+    """Where trips place each station, by exact medians, and if that is off its stored position.
 
     ``moved`` is null for a station that is not stored with a usable position.
     """
@@ -72,10 +73,14 @@ def neighbourhood_demand(star: Star, radius_m: float = 500) -> DataFrame:
     """Each station's departures beside those of the other stations within walking distance."""
     counts = star.fact.groupBy(F.col("start_station_key").alias("station_key")).count()
     stations = star.station.where(geo.is_usable()).join(counts, "station_key", "left")
-    stations = materialize(stations.selectExpr("station_code", *_POSITION, "coalesce(count, 0) AS departures"))
+    stations = materialize(
+        stations.selectExpr("station_code", *_POSITION, "coalesce(count, 0) AS departures")
+    )
 
     # Stations on one spot are taken together, so that a pile of them forms no pairs.
-    sites = stations.groupBy(*_POSITION).agg(F.count("*").alias("stations"), F.sum("departures").alias("trips"))
+    sites = stations.groupBy(*_POSITION).agg(
+        F.count("*").alias("stations"), F.sum("departures").alias("trips")
+    )
     areas = (
         join_within(sites.select(*_POSITION), sites, radius_m)
         .groupBy(*_POSITION)

@@ -28,13 +28,16 @@ def find_communities(
     """
     # The weightless loops make sure that staying put is always among a node's options.
     mirrored = edges.selectExpr(
-        "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L) AS (node, other, weight)"
+        "stack(4, src, dst, weight, dst, src, weight, src, src, 0L, dst, dst, 0L)"
+        " AS (node, other, weight)"
     )
     links, graph = scratch.measure(
-        mirrored.groupBy("node", "other").agg(F.sum("weight").alias("weight")), volume=F.sum("weight")
+        mirrored.groupBy("node", "other").agg(F.sum("weight").alias("weight")),
+        volume=F.sum("weight"),
     )
     heaviest = scratch.materialize(first_per_key(links, ["node"], [-F.col("weight"), "other"]))
-    trees = connected_components(heaviest, heaviest.selectExpr("node AS src", "other AS dst"), scratch)
+    branches = heaviest.selectExpr("node AS src", "other AS dst")
+    trees = connected_components(heaviest, branches, scratch)
     best = scratch.materialize(trees.selectExpr("node", "component AS community"))
     if not graph.volume:
         return best
@@ -54,7 +57,8 @@ def _with_communities(links: DataFrame, assignment: DataFrame) -> DataFrame:
 
 def _scaled_modularity(links: DataFrame, assignment: DataFrame, volume: int) -> Decimal:
     """Modularity times the squared volume, which is a whole number."""
-    communities = _with_communities(links, assignment).groupBy("community").agg(
+    grouped = _with_communities(links, assignment).groupBy("community")
+    communities = grouped.agg(
         F.expr("CAST(sum(if(community = target, weight, 0)) AS DECIMAL(18)) AS inside"),
         F.expr("CAST(sum(weight) AS DECIMAL(18)) AS degree"),
     )

@@ -44,5 +44,7 @@ def _nearest(vector: str, centres: dict[int, list[float]]) -> Column:
         squares = f"zip_with({vector}, array({literal}), (a, b) -> (a - b) * (a - b))"
         return f"aggregate({squares}, 0D, (total, square) -> total + square)"
 
-    options = ", ".join(f"({distance(centre)} AS distance, {label} AS label)" for label, centre in centres.items())
+    options = ", ".join(
+        f"({distance(centre)} AS distance, {label} AS label)" for label, centre in centres.items()
+    )
     return F.expr(f"array_min(array({options})).label")

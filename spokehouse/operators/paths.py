@@ -13,7 +13,7 @@ _STEPS_PER_JOB = 4
 
 
 def cheapest_paths(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each ``node`` that a source reaches, at its least ``cost`` and with the fewest ``hops`` for it.
+    """Each ``node`` that a source reaches, its least ``cost`` and the fewest ``hops`` for that.
 
     Edges have ``src``, ``dst`` and an integer ``weight`` that is not negative; ``sources`` has
     ``node``. Paths may be of any length.
@@ -21,7 +21,8 @@ def cheapest_paths(edges: DataFrame, sources: DataFrame, scratch: Scratch) -> Da
     # A free step from each node to itself keeps what is known, so a relaxation reads it only once.
     nodes = edges.selectExpr("dst AS node").unionByName(sources).distinct()
     stays = nodes.selectExpr("node", "node AS dst", "0L AS weight", "0 AS hop")
-    steps = scratch.materialize(edges.selectExpr("src AS node", "dst", "weight", "1 AS hop").union(stays))
+    moves = edges.selectExpr("src AS node", "dst", "weight", "1 AS hop")
+    steps = scratch.materialize(moves.unionByName(stays))
 
     reached = sources.selectExpr("node", "0L AS cost", "0 AS hops")
     for relaxations in itertools.count(1):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from spokehouse.functions import geo
 
 
-def join_within(points: DataFrame, places: DataFrame, radius_m: float, how: str = "inner") -> DataFrame:
+def join_within(
+    points: DataFrame, places: DataFrame, radius_m: float, how: str = "inner"
+) -> DataFrame:
     """Pair each point with the places at most ``radius_m`` away, and add their ``distance_m``.
 
     Both sides have ``latitude`` and ``longitude``; those of the place are dropped. Cells are cubes

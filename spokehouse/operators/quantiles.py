@@ -20,7 +20,7 @@ def ranked_values(
     position: Column | None = None,
     block_bits: Sequence[int] = ANY_POSITION,
 ) -> DataFrame:
-    """Each group's distinct values, with their ``copies``, the rows ``below`` and the group ``size``.
+    """Each group's distinct values with their ``copies``, the rows ``below``, and its ``size``.
 
     Group the result by ``by`` and aggregate it with ``percentile`` or ``median``. A ``value`` that
     is no integer needs an integer ``position`` that never falls as it rises.

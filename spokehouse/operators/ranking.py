@@ -13,7 +13,9 @@ def largest_first(measure: str, *ties: str) -> list[Column]:
     return [F.desc(measure), *map(F.asc_nulls_last, ties)]
 
 
-def largest_groups(rows: DataFrame, by: Sequence[str], name: str, top: int | None = None) -> DataFrame:
+def largest_groups(
+    rows: DataFrame, by: Sequence[str], name: str, top: int | None = None
+) -> DataFrame:
     """Count rows by group as ``name``, largest first; only the ``top`` groups if that is given."""
     counts = rows.groupBy(*by).agg(F.count("*").alias(name)).orderBy(*largest_first(name, *by))
     return counts if top is None else counts.limit(top)
@@ -21,4 +23,5 @@ def largest_groups(rows: DataFrame, by: Sequence[str], name: str, top: int | Non
 
 def with_place(groups: DataFrame, order: Sequence[Column], within: Sequence[str] = ()) -> DataFrame:
     """Number already aggregated rows from 1 as ``place``, starting anew for each ``within`` key."""
-    return groups.withColumn("place", F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    return groups.withColumn("place", place)

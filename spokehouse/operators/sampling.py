@@ -25,20 +25,20 @@ def stratified_sample(
         "_block", F.struct(*strata, F.shiftright("_lot", _BLOCK_SHIFT).alias("number"))
     )
     stratum = Window.partitionBy(*(f"_block.{name}" for name in strata))
+    lots = F.sum("count")
     blocks = (
         drawn.groupBy("_block")
         .count()
-        .select(
-            "_block",
-            F.sum("count").over(stratum).alias("_size"),
-            (F.sum("count").over(stratum.orderBy("_block.number")) - F.col("count")).alias("_before"),
-        )
+        .withColumn("_before", lots.over(stratum.orderBy("_block.number")) - F.col("count"))
+        .withColumn("_size", lots.over(stratum))
         .withColumn("_quota", F.expr(f"(_size + {one_in - 1}) DIV {one_in}"))
+        .drop("count")
     )
     place_in_block = F.row_number().over(Window.partitionBy("_block").orderBy("_lot", row_key))
     return (
         drawn.join(materialize(blocks.where("_before < _quota")), "_block")
-        .withColumns({"slot": F.col("_before") + place_in_block, "weight": F.expr("_size / _quota")})
+        .withColumn("slot", F.col("_before") + place_in_block)
+        .withColumn("weight", F.expr("_size / _quota"))
         .where("slot <= _quota")
         .select(*rows.columns, "slot", "weight")
     )

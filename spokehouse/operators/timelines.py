@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.functions import wallclock
@@ -12,7 +12,9 @@ from spokehouse.operators.totals import WALL_CLOCK, min_of, with_preceding_total
 from spokehouse.scratch import materialize
 
 
-def join_next_event(probes: DataFrame, events: DataFrame, by: Sequence[str], event_id: str) -> DataFrame:
+def join_next_event(
+    probes: DataFrame, events: DataFrame, by: Sequence[str], event_id: str
+) -> DataFrame:
     """A forward as-of join: add to each probe the first event of its key strictly after its ``ts``.
 
     The event is given as ``next_ts`` and ``next_<event_id>``, both null if there is none; among
@@ -47,7 +49,7 @@ def daily_balance(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     change = F.col("rises") - F.col("falls")
     day, hour = [*by, "day"], [*by, "day", "hour"]
 
-    def extremes(lowest: str, highest: str, at: str) -> list:
+    def extremes(lowest: str, highest: str, at: str) -> list[Column]:
         return [
             F.min(lowest).alias("lowest"),
             F.max(highest).alias("highest"),
@@ -68,8 +70,10 @@ def daily_balance(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return shifted.groupBy(*day).agg(*totals, *extremes("lowest", "highest", "highest_at"))
 
 
-def with_run_start(spans: DataFrame, by: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
-    """Chain time spans that overlap or lie at most ``gap_seconds`` apart; add each chain's ``run_start``.
+def with_run_start(
+    spans: DataFrame, by: Sequence[str], first: str, last: str, gap_seconds: int
+) -> DataFrame:
+    """Chain time spans that lie at most ``gap_seconds`` apart; add each chain's ``run_start``.
 
     A key's spans meet in one window, so pass spans whose number the calendar bounds, such as
     events aggregated to slots as long as the gap.

@@ -135,7 +135,9 @@ def _scan(
     of_blocks = {carried[name]: replace(total, value=name) for name, total in totals.items()}
     blocks = _totals_by(blocked, block, totals)
     before_block = _scan(blocks, of_blocks, group, sections, [number], block_bits[1:])
-    merged = {name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()}
+    merged = {
+        name: total.merge(F.col(name), F.col(carried[name])) for name, total in totals.items()
+    }
     return (
         blocked.withColumns(running(block, *order))
         .join(before_block.select(*block, *carried.values()), block)

@@ -76,7 +76,9 @@ def _settle_within_cells(
             f"{over_side('NOT gives', 'sum', 'unsettled')} AS available",
             f"round(hypot(x - {other_x}, y - {other_y}), 7) AS detour",
         )
-        .withColumn("reach", F.expr(over_side("gives", "sum", "unsettled", "ORDER BY detour, site")))
+        .withColumn(
+            "reach", F.expr(over_side("gives", "sum", "unsettled", "ORDER BY detour, site"))
+        )
         .withColumn(f"level{level}", F.expr(f"struct({outcome})"))
         .withColumn("unsettled", F.expr(f"unsettled - level{level}.settled"))
         .drop("cell", "available", "detour", "reach")

@@ -12,13 +12,18 @@ from __future__ import annotations
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from spokehouse.operators.joins import stacked
 from spokehouse.scratch import Scratch
 
 _PUSHES_PER_JOB = 12
 
+# The state holds the residual as ``push0`` and what k pushes make of it as ``push<k>``. Adding the
+# latter to the estimate takes this much off the residual.
+_GAINS = [f"(push{k} - push{k + 1})" for k in range(_PUSHES_PER_JOB)]
+
 
 def walk_shares(
     edges: DataFrame, scratch: Scratch, *, damping: float = 0.85, tolerance: float = 1e-8
@@ -30,50 +35,71 @@ def walk_shares(
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    edges = scratch.materialize(edges)
+    edges, graph = scratch.measure(edges, edges=F.count("*"))
+    if not graph.edges:
+        return edges.selectExpr("src AS node", "0D AS share")
+
     chance = F.col("weight") * damping / F.sum("weight").over(Window.partitionBy("src"))
     moves = edges.select(F.col("src").alias("node"), "dst", chance.alias("chance"))
     # A link without a chance carries a node's own columns, so that a push reads the state once.
-    stays = edges.selectExpr("explode(array(src, dst)) AS node").distinct().withColumn("dst", F.col("node"))
+    nodes = stacked(edges, ["src", "dst"], "node").distinct()
+    stays = nodes.withColumn("dst", F.col("node"))
     links = scratch.materialize(moves.unionByName(stays, allowMissingColumns=True))
 
     state = links.where("chance IS NULL").selectExpr("node", "0D AS visits", "1D AS push0")
     while True:
-        for done in range(_PUSHES_PER_JOB):
-            kept = [F.expr(f"sum(if(chance IS NULL, {c}, 0)) AS {c}") for c in state.columns[1:]]
-            pushed = F.expr(f"sum(coalesce(chance, 0) * push{done}) AS push{done + 1}")
-            state = state.join(links, "node").groupBy(F.col("dst").alias("node")).agg(*kept, pushed)
-        state, total, worst = _absorb_pushes(state, scratch)
+        for _ in range(_PUSHES_PER_JOB):
+            state = _pushed(state, links)
+        state, progress = _improved(scratch.materialize(state))
         # No estimate's relative error exceeds the largest residual.
-        if worst <= tolerance:
-            return state.select("node", (F.col("visits") / total).alias("share"))
+        if progress.largest_residual <= tolerance:
+            return state.select("node", (F.col("visits") / progress.visits).alias("share"))
 
 
-def _absorb_pushes(state: DataFrame, scratch: Scratch) -> tuple[DataFrame, float, float]:
-    """The improved state, the sum of its visits and its largest residual."""
-    # Adding push k to the estimate takes ``push k - push k+1`` off the residual.
-    terms = [f"(push{k} - push{k + 1})" for k in range(_PUSHES_PER_JOB)]
-    vectors = [*terms, "push0"]
-    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
-    products = ", ".join(f"coalesce(sum({vectors[i]} * {vectors[j]}), 0)" for i, j in pairs)
-    state = scratch.materialize(state)
+def _pushed(state: DataFrame, links: DataFrame) -> DataFrame:
+    """The state with one more column: its last, pushed along the edges."""
+    _, *values = state.columns
+    kept = (F.expr(f"sum(if(chance IS NULL, {name}, 0)) AS {name}") for name in values)
+    pushed = F.expr(f"sum(coalesce(chance, 0) * {values[-1]}) AS push{len(values) - 1}")
+    return state.join(links, "node").groupBy(F.col("dst").alias("node")).agg(*kept, pushed)
 
+
+def _improved(state: DataFrame) -> tuple[DataFrame, Row]:
+    """Fold the pushes into the estimate, and measure what is left.
+
+    Taking every push as it is always makes progress, so that is done if the fitted weights do less.
+    """
+    options = []
+    for weights in (_fitted_weights(state), np.ones(len(_GAINS))):
+        added = " + ".join(f"{weight:.17e}D * push{k}" for k, weight in enumerate(weights))
+        gained = " + ".join(f"{weight:.17e}D * {gain}" for weight, gain in zip(weights, _GAINS))
+        options.append((F.expr(f"visits + {added}"), F.expr(f"push0 - ({gained})")))
+
+    measures = (
+        F.struct(
+            F.sum(F.abs(residual)).alias("total_residual"),
+            F.max(F.abs(residual)).alias("largest_residual"),
+            F.sum(visits).alias("visits"),
+        )
+        for visits, residual in options
+    )
+    outcomes = state.agg(F.array(*measures).alias("outcomes")).first().outcomes
+    best = min(outcomes)
+    visits, residual = options[outcomes.index(best)]
+    return state.select("node", visits.alias("visits"), residual.alias("push0")), best
+
+
+def _fitted_weights(state: DataFrame) -> np.ndarray:
+    """Solve the normal equations for the gains whose sum comes closest to the residual."""
+    vectors = [*_GAINS, "push0"]
+    pairs = list(combinations_with_replacement(range(len(vectors)), 2))
+    sums = ", ".join(f"sum({vectors[i]} * {vectors[j]})" for i, j in pairs)
     gram = np.zeros((len(vectors), len(vectors)))
-    for (i, j), value in zip(pairs, state.selectExpr(f"array({products})").collect()[0][0]):
-        gram[i, j] = gram[j, i] = value
+    for (i, j), product in zip(pairs, state.selectExpr(f"array({sums}) AS sums").first().sums):
+        gram[i, j] = gram[j, i] = product
+
+    # The gains differ in length by orders of magnitude, so they are brought to length 1 first.
     lengths = np.sqrt(np.diag(gram)[:-1])
     lengths[lengths == 0] = 1
     scaled = gram[:-1, :-1] / np.outer(lengths, lengths)
-    fitted = np.linalg.lstsq(scaled, gram[:-1, -1] / lengths, rcond=1e-13)[0] / lengths
-
-    def combination(weights: np.ndarray) -> tuple[str, str]:
-        visits = " + ".join(f"{weight:.17e}D * push{k}" for k, weight in enumerate(weights))
-        explained = " + ".join(f"{weight:.17e}D * {term}" for weight, term in zip(weights, terms))
-        return f"visits + {visits}", f"push0 - ({explained})"
-
-    # Taking every push as it is always makes progress, so it is the fallback.
-    options = [combination(fitted), combination(np.ones(len(terms)))]
-    outcomes = (f"array(sum(abs({left})), max(abs({left})), sum({visits}))" for visits, left in options)
-    measured = state.selectExpr(*outcomes).collect()[0]
-    (_, worst, total), (visits, left) = min(zip(measured, options), key=lambda pair: pair[0][0] or 0)
-    return state.selectExpr("node", f"{visits} AS visits", f"{left} AS push0"), total or 1, worst or 0
+    return np.linalg.lstsq(scaled, gram[:-1, -1] / lengths, rcond=1e-13)[0] / lengths

@@ -104,7 +104,9 @@ def version_changes(
     pairs = latest.selectExpr("ride_id", "struct(*, 1 AS sign) AS new").join(
         stored.selectExpr("ride_id", "struct(*, -1 AS sign) AS old"), "ride_id", "left"
     )
-    new_rank, old_rank = (F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old"))
+    new_rank, old_rank = (
+        F.struct(*(f"{side}.{name}" for name in order)) for side in ("new", "old")
+    )
     effective = pairs.where(F.isnull("old") | (new_rank > old_rank))
     return effective.select(F.inline(F.array("new", "old"))).where(all_present("sign"))
 

@@ -30,9 +30,10 @@ def extend_dimensions(
 ) -> dict[str, int]:
     """Insert the trips' unseen members as ``load``, and return their number per dimension.
 
-    Stored rows never change, and an absent table counts as empty. New members continue the stored
-    keys without gaps, in order of first mention. Only earlier loads are consulted, so repeating
-    a load hands out the same keys again. Members with a validity start it at ``load_time``, or now.
+    Stored rows never change, an absent table counts as empty, and a dimension without new members
+    gets no files. New members continue the stored keys without gaps, in order of first mention.
+    Only earlier loads are consulted, so repeating a load hands out the same keys again. Members
+    with a validity start it at ``load_time``, or now.
     """
     names = list(only or design.dimensions)
     conformed = design.conform(trips)
@@ -88,7 +89,9 @@ def lowest_keys(dimension: Dimension, stored: DataFrame) -> DataFrame:
     return stored.groupBy(dimension.member).agg(F.min(dimension.key).alias(dimension.key))
 
 
-def look_up(trips: DataFrame, dimension: Dimension, keys: DataFrame, how: str = "left") -> DataFrame:
+def look_up(
+    trips: DataFrame, dimension: Dimension, keys: DataFrame, how: str = "left"
+) -> DataFrame:
     """Give conformed trips their keys into one dimension, from its (member, key) pairs.
 
     A null value matches the null member. Where the dimension is too large to broadcast, adaptive

@@ -146,7 +146,9 @@ def _what_is_missing(design: Design) -> Column:
     if design.needs_ride_id:
         reasons.append(F.when(F.isnull("ride_id"), "no_ride_id"))
     if not design.keeps_unmatched:
-        no_code = " OR ".join(f"({key} IS NULL AND {code} IS NULL)" for key, code in UNMATCHED.items())
+        no_code = " OR ".join(
+            f"({key} IS NULL AND {code} IS NULL)" for key, code in UNMATCHED.items()
+        )
         reasons.append(F.when(F.expr(no_code), "no_code"))
         reasons.append(F.when(~all_present(*UNMATCHED), UNKNOWN_STATION))
     if design.fallible_keys:

@@ -39,7 +39,12 @@ def track_categories(warehouse: Warehouse, staged: DataFrame) -> None:
 
     def add(batch: Batch) -> None:
         extend_dimensions(
-            warehouse, NAME_KEYED, batch.trips, batch.load, only=CATEGORIES, load_time=batch.batch_date
+            warehouse,
+            NAME_KEYED,
+            batch.trips,
+            batch.load,
+            only=CATEGORIES,
+            load_time=batch.batch_date,
         )
 
     apply_batches(warehouse, staged, "categories", add)

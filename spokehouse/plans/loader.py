@@ -22,7 +22,7 @@ from spokehouse.plans.extract import (
     stage_files,
 )
 from spokehouse.plans.facts import REFUSED_TRIPS, load_facts
-from spokehouse.schema import Table
+from spokehouse.schema import STAGING, Table
 from spokehouse.sources.warehouse import BASE_LOAD, Warehouse
 from spokehouse.star import Star
 
@@ -33,6 +33,7 @@ LEDGER = Table(
     {
         "load_no": "bigint",
         "design": "string",
+        "source": "string",
         "batch_date": "date",
         "staged_rows": "bigint",
         "new_riders": "bigint",
@@ -47,10 +48,14 @@ LEDGER = Table(
 
 @dataclass(frozen=True)
 class LedgerEntry:
-    """What one load added. The counts of a stage stay None until that stage has finished."""
+    """What one load added. The counts of a stage stay None until that stage has finished.
+
+    The ``source`` is ``files``, a ``batch`` of typed trips, or ``unstaged`` trips.
+    """
 
     load_no: int
     design: str
+    source: str
     batch_date: date | None
     staged_rows: int
     new_riders: int | None = None
@@ -85,7 +90,7 @@ class Loader:
         self.warehouse = warehouse
         self.design = design or (DESIGNS[rows[0].design] if rows else CODE_KEYED)
         if rows and rows[0].design != self.design.name:
-            raise ValueError(f"the warehouse was loaded as {rows[0].design}, not {self.design.name}")
+            raise ValueError(f"the warehouse was loaded as {rows[0].design}, not {design.name}")
 
     @property
     def tables(self) -> list[Table]:
@@ -106,6 +111,12 @@ class Loader:
         maintenance.reset(self.warehouse, self.tables)
         self._entries.clear()
 
+    def compact(self) -> None:
+        """Finish what is staged, then merge the small files that many loads leave in each table."""
+        self.finish()
+        for table in self.tables:
+            maintenance.compact(self.warehouse, table, before=self._next_load())
+
     def run(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Take the lines of CSV files all the way to the fact."""
         self.create()
@@ -120,11 +131,11 @@ class Loader:
             self.finish()
 
     def extract(self, lines: DataFrame, batch_date: date | None = None) -> None:
-        """Stage the files that were not extracted before, as one load."""
-        load = self._next_load()
+        """Stage the files that were not extracted before, as a load of today or ``batch_date``."""
+        load, batch_date = self._next_load(), batch_date or date.today()
         staged_rows = stage_files(self.warehouse, lines, load, batch_date)
         if staged_rows is not None:
-            self._save(LedgerEntry(load, self.design.name, batch_date, staged_rows))
+            self._save(LedgerEntry(load, self.design.name, "files", batch_date, staged_rows))
 
     def stage(self, trips: DataFrame, batch_date: date) -> None:
         """Stage typed trips as the batch of a date.
@@ -134,12 +145,12 @@ class Loader:
         """
         load = self._next_load()
         for entry in self._entries.values():
-            if entry.batch_date == batch_date:
+            if (entry.source, entry.batch_date) == ("batch", batch_date):
                 if entry.is_loaded or entry.load_no != load - 1:
                     return
                 load = entry.load_no
         staged_rows = self.warehouse.write(STAGED_TRIPS, trips, load)
-        self._save(LedgerEntry(load, self.design.name, batch_date, staged_rows))
+        self._save(LedgerEntry(load, self.design.name, "batch", batch_date, staged_rows))
 
     def transform(self) -> None:
         """Extend the dimensions for every staged load that still needs it."""
@@ -161,7 +172,8 @@ class Loader:
     def load_trips(self, trips: DataFrame) -> LedgerEntry:
         """Load trips that are staged elsewhere, as one load and without copying them."""
         self.finish()
-        return self._save(self._load_unstaged(trips, self._next_load(), load_time=None))
+        entry = self._load_unstaged(STAGING.conform(trips), self._next_load(), load_time=None)
+        return self._save(entry)
 
     def load_files_directly(self, lines: DataFrame, load_time: datetime | None = None) -> None:
         """Load the well-formed lines of unseen files without staging them.
@@ -191,8 +203,10 @@ class Loader:
     def _staged(self, entry: LedgerEntry) -> DataFrame:
         return self.warehouse.read(STAGED_TRIPS, load=entry.load_no)
 
-    def _load_unstaged(self, trips: DataFrame, load: int, load_time: datetime | None) -> LedgerEntry:
-        entry = LedgerEntry(load, self.design.name, batch_date=None, staged_rows=trips.count())
+    def _load_unstaged(
+        self, trips: DataFrame, load: int, load_time: datetime | None
+    ) -> LedgerEntry:
+        entry = LedgerEntry(load, self.design.name, "unstaged", None, trips.count())
         return self._load(self._transform(entry, trips, load_time), trips)
 
     def _transform(

@@ -1,9 +1,10 @@
-"""Jobs on tables that are already stored: adopt, reset, rescale, deduplicate, repair and purge."""
+"""Jobs on tables that are already stored: adopt, reset, compact, rescale, repair and purge."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +27,9 @@ PURGED_MEMBERS = Table("purged_members", {"dimension": "string", "member_key": "
 REPEATABLE = ("time", "rider", "bike")
 
 
-def adopt(warehouse: Warehouse, tables: Iterable[Table], source: Callable[[Table], DataFrame]) -> None:
+def adopt(
+    warehouse: Warehouse, tables: Iterable[Table], source: Callable[[Table], DataFrame]
+) -> None:
     """Copy tables from elsewhere as the base that loads build on. Filled tables are left alone."""
     unfilled = [table for table in tables if not warehouse.loads(table)]
     map_together(
@@ -55,11 +58,18 @@ def row_counts(warehouse: Warehouse, tables: Iterable[Table]) -> DataFrame:
     )
 
 
+def compact(warehouse: Warehouse, table: Table, before: int) -> None:
+    """Rewrite the finished loads ``before`` one as a single load in files of a good size."""
+    finished = [load for load in warehouse.loads(table) if load < before]
+    if len(finished) > 1:
+        folded = F.greatest("load_id", F.lit(finished[-1]))
+        warehouse.update(table, lambda rows: rows.withColumn("load_id", folded).hint("rebalance"))
+
+
 def rescale_flat_table(warehouse: Warehouse, divisors: Mapping[str, float] | None = None) -> None:
     """Turn the flat table's coordinates from millionths into degrees, and never a second time."""
-    warehouse.update(
-        IMPORTED_TRIPS, lambda trips: rescale_coordinates(trips, divisors), once="rescale_coordinates"
-    )
+    rescale = partial(rescale_coordinates, divisors=divisors)
+    warehouse.update(IMPORTED_TRIPS, rescale, once="rescale_coordinates")
 
 
 def store_distinct_trips(warehouse: Warehouse, trips: DataFrame) -> None:
@@ -78,10 +88,12 @@ def merge_members(warehouse: Warehouse, design: Design = CODE_KEYED) -> None:
     with Scratch(spark) as scratch:
 
         def find_repeats(dimension: Dimension) -> tuple[Dimension, DataFrame]:
-            return dimension, scratch.materialize(_repeats(dimension, warehouse.read(dimension.table)))
+            members = warehouse.read(dimension.table)
+            return dimension, scratch.materialize(_repeats(dimension, members))
 
         repeats = map_together(spark, find_repeats, dimensions)
-        warehouse.append(REPOINTED_FACTS, _repoint(warehouse.read(design.fact), repeats).where("changed"))
+        affected = _repoint(warehouse.read(design.fact), repeats).where("changed")
+        warehouse.append(REPOINTED_FACTS, affected)
         warehouse.update(design.fact, lambda facts: _repoint(facts, repeats))
         map_together(spark, lambda found: _remove_members(warehouse, *found), repeats)
 
@@ -104,7 +116,8 @@ def purge_members(warehouse: Warehouse, design: Design = CODE_KEYED) -> DataFram
     purged = warehouse.read(PURGED_MEMBERS, load=load)
 
     def remove(name: str) -> None:
-        _remove_members(warehouse, design.dimensions[name], purged.where(F.col("dimension") == name))
+        members = purged.where(F.col("dimension") == name)
+        _remove_members(warehouse, design.dimensions[name], members)
 
     map_together(warehouse.spark, remove, design.dimensions)
     return purged

@@ -194,7 +194,7 @@ def batch_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged batches one by one; return the ledger of what each added."""
     warehouse = Warehouse.temporary(spark)
     Loader(warehouse).run_batches(read_table(spark, data_dir, STAGING))
-    return warehouse.read(LEDGER).drop("load_no", "design")
+    return warehouse.read(LEDGER).drop("load_no", "design", "source")
 
 
 def warehouse_create_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +263,9 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Version each station's name and position batch by batch; return all versions."""
     staged = read_table(spark, data_dir, STAGING)
     versions = history.track_stations(Warehouse.temporary(spark), staged).read()
-    return versions.withColumns({end: F.col(end).cast("string") for end in ("valid_from", "valid_to")})
+    return versions.withColumns(
+        {end: F.col(end).cast("string") for end in ("valid_from", "valid_to")}
+    )
 
 
 def trips_with_station_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +303,8 @@ def export_star_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the stored star to a relational database; return its trips as read from there."""
     with configured_database(spark) as database:
         exports.export_star(read_star(spark, data_dir), database)
-        trips = Star.read(database.read).trips("start_time", "start_station", "rider", "bike", how="left")
+        exported = Star.read(database.read)
+        trips = exported.trips("start_time", "start_station", "rider", "bike", how="left")
         start = ("started_at", "start_name", "start_latitude")
         return materialize(trips.select("trip_key", "ride_id", *start, "rider_type", "bike_type"))
 

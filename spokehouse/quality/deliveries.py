@@ -76,7 +76,8 @@ def time_formats(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     With ``strict`` the first unreadable time fails the job instead of being counted.
     """
     text = F.col("text")
-    parsed = _fields(lines, list(TRIP_TIMES)).withColumn("ts", parsing.parse_time(text, strict=strict))
+    times = _fields(lines, list(TRIP_TIMES))
+    parsed = times.withColumn("ts", parsing.parse_time(text, strict=strict))
     is_iso = text.contains("-")
     counted = parsed.groupBy("file_name", "column_name").agg(
         F.count_if(F.isnotnull("ts") & is_iso).alias("iso_values"),

@@ -24,11 +24,10 @@ def trace_rides(staged: DataFrame, star: Star, ride_ids: Sequence[str]) -> DataF
     found = replace(star, fact=facts, time=star.time.join(time_keys, "time_key", "left_semi"))
     resolved = found.trips("start_time", "end_time", "start_station", "end_station", how="left")
 
-    in_fact = resolved.selectExpr(
-        "'fact' AS found_in", "trip_key AS row_key", "ride_id", *TRIP_TIMES, "start_code", "end_code"
-    )
-    in_staging = staged.where(is_wanted).selectExpr("'staging'", "src_row", "ride_id", *TRIP_TIMES, *TRIP_CODES)
-    return in_staging.toDF(*in_fact.columns).unionByName(in_fact)
+    ride = ("ride_id", *TRIP_TIMES)
+    in_staging = staged.where(is_wanted).select(F.lit("staging"), "src_row", *ride, *TRIP_CODES)
+    in_fact = resolved.select(F.lit("fact"), "trip_key", *ride, "start_code", "end_code")
+    return in_staging.union(in_fact).toDF("found_in", "row_key", *ride, "start_code", "end_code")
 
 
 def find_station(stations: DataFrame, station_key: str | int) -> DataFrame:

@@ -29,7 +29,10 @@ def unique_key_violations(star: Star) -> DataFrame:
         table = STAR_TABLES[part]
         rows = constraints.repeated_rows(star[part], [key], table.row_key)
         return rows.selectExpr(
-            f"'{table.name}' AS table_name", f"{table.row_key} AS row_key", "first_key", "occurrences"
+            f"'{table.name}' AS table_name",
+            f"{table.row_key} AS row_key",
+            "first_key",
+            "occurrences",
         )
 
     return union_all(repeats(part, key) for part, key in BUSINESS_KEYS.items())
@@ -38,9 +41,13 @@ def unique_key_violations(star: Star) -> DataFrame:
 def primary_key_violations(fact: DataFrame) -> DataFrame:
     """The facts whose six dimension keys include a null or occur on another fact too."""
     repeated = constraints.repeated_rows(fact, DIMENSION_KEYS, "trip_key").selectExpr(
-        "trip_key", "'repeated' AS problem", "first_key AS first_trip_key", "occurrences AS group_size"
+        "trip_key",
+        "'repeated' AS problem",
+        "first_key AS first_trip_key",
+        "occurrences AS group_size",
     )
-    incomplete = fact.where(~all_present(*DIMENSION_KEYS)).selectExpr("trip_key", "'null_key' AS problem")
+    incomplete = fact.where(~all_present(*DIMENSION_KEYS))
+    incomplete = incomplete.selectExpr("trip_key", "'null_key' AS problem")
     return repeated.unionByName(incomplete, allowMissingColumns=True)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spokehouse import trips as trip
 from spokehouse.functions import wallclock
+from spokehouse.functions.wallclock import DAY, HOUR, MINUTE, WEEK
 from spokehouse.operators.dedup import first_per_key, last_per_key
 from spokehouse.operators.sampling import stratified_sample
 from spokehouse.operators.totals import max_of, with_preceding_totals
@@ -20,13 +21,15 @@ from spokehouse.star import Star
 IMPLAUSIBLE = {
     "no_time": "seconds IS NULL",
     "not_positive": "seconds <= 0",
-    "false_start": f"seconds > 0 AND seconds < {wallclock.MINUTE} AND start_station_id = end_station_id",
-    "over_a_day": f"seconds > {wallclock.DAY}",
-    "off_globe": "abs(start_lat) > 90 OR abs(end_lat) > 90 OR abs(start_lng) > 180 OR abs(end_lng) > 180",
+    "false_start": f"seconds > 0 AND seconds < {MINUTE} AND start_station_id = end_station_id",
+    "over_a_day": f"seconds > {DAY}",
+    "off_globe": (
+        "abs(start_lat) > 90 OR abs(end_lat) > 90 OR abs(start_lng) > 180 OR abs(end_lng) > 180"
+    ),
     "zero_position": "(start_lat = 0 AND start_lng = 0) OR (end_lat = 0 AND end_lng = 0)",
 }
 
-LAG_THRESHOLDS = {"over_hour": wallclock.HOUR, "over_day": wallclock.DAY, "over_week": wallclock.WEEK}
+LAG_THRESHOLDS = {"over_hour": HOUR, "over_day": DAY, "over_week": WEEK}
 
 
 def column_profile(staged: DataFrame) -> DataFrame:
@@ -74,12 +77,13 @@ def lateness(staged: DataFrame) -> DataFrame:
     timed = staged.where("started_at IS NOT NULL").select("src_row", "batch_date", "started_at")
     ahead = with_preceding_totals(timed, {"latest": max_of("started_at")}, position="src_row")
     lag = F.greatest(wallclock.seconds_between("started_at", "latest"), F.lit(0.0))
+    overdue = (F.count_if(F.col("lag") > most).alias(name) for name, most in LAG_THRESHOLDS.items())
     return (
         ahead.withColumn("lag", lag)
         .groupBy("batch_date")
         .agg(
             F.count("*").alias("timed_rows"),
-            *(F.count_if(F.col("lag") > limit).alias(name) for name, limit in LAG_THRESHOLDS.items()),
+            *overdue,
             F.max("lag").alias("max_lag_seconds"),
         )
     )
@@ -145,5 +149,6 @@ def reconcile(staged: DataFrame, star: Star) -> DataFrame:
 def spot_check_sample(staged: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:
     """A repeatable sample for checks by hand that covers every batch and rider type."""
     rows = staged.select("batch_date", trip.rider_type(), "src_row", "ride_id")
-    sample = stratified_sample(rows, ["batch_date", "rider_type"], "src_row", one_in=one_in, seed=seed)
-    return sample.select("batch_date", "rider_type", "slot", "src_row", "ride_id", "weight")
+    strata = ["batch_date", "rider_type"]
+    sample = stratified_sample(rows, strata, "src_row", one_in=one_in, seed=seed)
+    return sample.select(*strata, "slot", "src_row", "ride_id", "weight")

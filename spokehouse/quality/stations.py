@@ -34,7 +34,8 @@ def code_collisions(staged: DataFrame) -> DataFrame:
         "dotless": codes.dotless(code),
     }
     sharing = {
-        f"codes_per_{name}": F.count("*").over(Window.partitionBy(name)) for name in ("truncated", "dotless")
+        f"codes_per_{name}": F.count("*").over(Window.partitionBy(name))
+        for name in ("truncated", "dotless")
     }
     return counted.withColumns(numbers).withColumns(sharing)
 
@@ -49,7 +50,9 @@ def truncation_fanout(staged: DataFrame, stations: DataFrame) -> DataFrame:
     routes = staged.groupBy("start_station_id", "end_station_id").agg(F.count("*").alias("trips"))
     for end in ("start", "end"):
         routes = routes.withColumn(f"{end}_number", codes.truncated(F.col(f"{end}_station_id")))
-        routes = routes.join(numbered.toDF(f"{end}_number", f"{end}_matches"), f"{end}_number", "left")
+        routes = routes.join(
+            numbered.toDF(f"{end}_number", f"{end}_matches"), f"{end}_number", "left"
+        )
     return (
         routes.withColumn("pairs", F.expr("coalesce(start_matches * end_matches, 0)"))
         .groupBy("start_number")

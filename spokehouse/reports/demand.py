@@ -14,13 +14,15 @@ from spokehouse.star import Star
 
 def busiest_station_hours(star: Star, top: int = 10) -> DataFrame:
     """When and where the peaks are. Stations go by name, so codes that share one are merged."""
-    trips = star.trips("start_time", "start_station").withColumnRenamed("start_name", "start_station")
+    trips = star.trips("start_time", "start_station")
+    trips = trips.withColumnRenamed("start_name", "start_station")
     return largest_groups(trips, ["start_hour", "start_station"], "trips", top)
 
 
 def busiest_rider_hours(star: Star, top: int = 10) -> DataFrame:
     """Which rider types ride most, and at what hour."""
-    return largest_groups(star.trips("start_time", "rider"), ["start_hour", "rider_type"], "trips", top)
+    trips = star.trips("start_time", "rider")
+    return largest_groups(trips, ["start_hour", "rider_type"], "trips", top)
 
 
 def bike_usage(star: Star) -> DataFrame:
@@ -37,10 +39,12 @@ def business_reports(star: Star) -> DataFrame:
         "bike": bike_usage(star).selectExpr("int(NULL)", "bike_type", "trips"),
     }
     order = largest_first("trips", "start_hour", "label")
-    return union_all(
-        with_place(rows.toDF("start_hour", "label", "trips"), order).withColumn("report", F.lit(name))
-        for name, rows in reports.items()
-    )
+
+    def listed(name: str, rows: DataFrame) -> DataFrame:
+        placed = with_place(rows.toDF("start_hour", "label", "trips"), order)
+        return placed.selectExpr(f"'{name}' AS report", "place", "start_hour", "label", "trips")
+
+    return union_all(listed(name, rows) for name, rows in reports.items())
 
 
 def cube(star: Star) -> DataFrame:
@@ -107,4 +111,5 @@ def typical_week(star: Star) -> DataFrame:
     dates = period.groupBy(weekday).agg(F.count("*").alias("dates"))
 
     filled = join_null_safe(every_hour, counted, slot, "left").fillna({"trips": 0})
-    return filled.join(dates, "iso_weekday", "left").selectExpr(*slot, "trips", "trips / dates AS mean_trips")
+    with_dates = filled.join(dates, "iso_weekday", "left")
+    return with_dates.selectExpr(*slot, "trips", "trips / dates AS mean_trips")

@@ -15,7 +15,8 @@ from spokehouse.sources.warehouse import Warehouse
 _COUNTED = ("rides", "instants", "routes")
 
 BATCH_SKETCHES = Table(
-    "batch_sketches", {"batch_date": "date", "staged_rows": "bigint", **dict.fromkeys(_COUNTED, "binary")}
+    "batch_sketches",
+    {"batch_date": "date", "staged_rows": "bigint", **dict.fromkeys(_COUNTED, "binary")},
 )
 
 # 2^14 registers: 16 kB per sketch, with a standard error of 0.8 percent.
@@ -50,9 +51,11 @@ def distinct_counts(warehouse: Warehouse) -> DataFrame:
 
     The overall row merges the stored sketches, so it never reads a trip again.
     """
+    # Makes sure of an overall row even before the first batch.
+    nothing = BATCH_SKETCHES.row(warehouse.spark, staged_rows=0)
     return (
         warehouse.read(BATCH_SKETCHES)
-        .unionByName(BATCH_SKETCHES.row(warehouse.spark, staged_rows=0))
+        .unionByName(nothing)
         .withColumn("batch_date", F.expr("explode(array_distinct(array(batch_date, NULL)))"))
         .groupBy("batch_date")
         .agg(
@@ -65,13 +68,11 @@ def distinct_counts(warehouse: Warehouse) -> DataFrame:
 def duration_quantiles(staged: DataFrame) -> DataFrame:
     """The estimated median and tail of positive trip durations from each start station."""
     fractions = [percent / 100 for percent in PERCENTILES]
+    found = F.percentile_approx(trip.duration_seconds(), fractions, _QUANTILE_ACCURACY)
     summaries = (
         staged.where("start_station_id IS NOT NULL AND ended_at > started_at")
         .groupBy(F.col("start_station_id").alias("station_code"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.percentile_approx(trip.duration_seconds(), fractions, _QUANTILE_ACCURACY).alias("found"),
-        )
+        .agg(F.count("*").alias("trips"), found.alias("found"))
     )
     quantiles = (f"found[{n}] AS p{percent}_seconds" for n, percent in enumerate(PERCENTILES))
     return summaries.selectExpr("station_code", "trips", *quantiles)

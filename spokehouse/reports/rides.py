@@ -29,14 +29,16 @@ def duration_statistics(star: Star) -> DataFrame:
     """The mean, exact percentiles and maximum of positive durations, by rider and bike type."""
     micros = wallclock.micros_between("started_at", "ended_at")
     trips = star.trips("start_time", "end_time", "rider", "bike").where("ended_at > started_at")
-    ranked = ranked_values(trips.withColumn("micros", micros), _TYPES, "micros", block_bits=_DURATION_BLOCKS)
+    ranked = ranked_values(
+        trips.withColumn("micros", micros), _TYPES, "micros", block_bits=_DURATION_BLOCKS
+    )
     return (
         ranked.withColumn("seconds", F.col("micros") / MICROS_PER_SECOND)
         .groupBy(*_TYPES)
         .agg(
             F.sum("copies").alias("trips"),
             F.expr("sum(seconds * copies) / sum(copies) AS mean_seconds"),
-            *(percentile("seconds", percent).alias(f"p{percent}_seconds") for percent in PERCENTILES),
+            *(percentile("seconds", p).alias(f"p{p}_seconds") for p in PERCENTILES),
             F.max("seconds").alias("max_seconds"),
         )
     )
@@ -50,8 +52,10 @@ def distance_and_speed(star: Star) -> DataFrame:
     start, end = ("start_latitude", "start_longitude"), ("end_latitude", "end_longitude")
     return (
         star.trips()
-        .where(F.expr("start_station_key <> end_station_key") & geo.is_usable(*start) & geo.is_usable(*end))
-        .withColumns({"seconds": trip.duration_seconds(), "km": geo.distance_m(*start, *end) / 1000})
+        .where("start_station_key <> end_station_key")
+        .where(geo.is_usable(*start) & geo.is_usable(*end))
+        .withColumn("km", geo.distance_m(*start, *end) / 1000)
+        .withColumn("seconds", trip.duration_seconds())
         .where(F.col("seconds").between(MINUTE, DAY))
         .groupBy(*_TYPES)
         .agg(
@@ -75,7 +79,7 @@ def peak_fleet_use(star: Star) -> DataFrame:
 
     events = rides.selectExpr("stack(2, started_at, 1, 0, ended_at, 0, 1) AS (ts, rises, falls)")
     overnight = rides.where("date(ended_at) > date(started_at)")
-    carried = overnight.groupBy(F.to_date("ended_at").alias("day")).agg(F.count("*").alias("carried"))
+    carried = overnight.groupBy(F.to_date("ended_at")).count().toDF("day", "carried")
     return (
         daily_balance(events)
         .where("rises > 0")
@@ -94,8 +98,9 @@ def companions(staged: DataFrame, within_seconds: int = MINUTE) -> DataFrame:
 
     A ride is its first staged row, so a ride that was sent twice does not accompany itself.
     """
-    identified = staged.where(all_present("ride_id")).select("ride_id", "src_row", *TRIP_TIMES, *TRIP_CODES)
-    rides = first_per_key(identified, ["ride_id"], ["src_row"]).where(all_present(*TRIP_TIMES, *TRIP_CODES))
+    course = (*TRIP_TIMES, *TRIP_CODES)
+    identified = staged.where(all_present("ride_id")).select("ride_id", "src_row", *course)
+    rides = first_per_key(identified, ["ride_id"], ["src_row"]).where(all_present(*course))
     points = rides.select(
         *TRIP_CODES,
         F.col("ride_id").alias("id"),

@@ -19,7 +19,7 @@ def _departures(star: Star) -> DataFrame:
 
 
 def station_events(star: Star) -> DataFrame:
-    """Each departure and arrival whose own station and time are known, with ``is_end`` and ``ts``."""
+    """Each departure and arrival (``is_end``) whose own station and ``ts`` are known."""
     departures = _departures(star).selectExpr("station_code", "started_at AS ts", "false AS is_end")
     arrivals = star.trips("end_time", "end_station").selectExpr(
         "end_code AS station_code", "ended_at AS ts", "true AS is_end"
@@ -33,7 +33,8 @@ def peak_hours(star: Star, top: int = 3) -> DataFrame:
     share = F.col("trips") / F.sum("trips").over(Window.partitionBy("station_code"))
     shares = hours.agg(F.count("*").alias("trips")).withColumn("share", share)
     placed = with_place(shares, largest_first("trips", "start_hour"), within=["station_code"])
-    return placed.where(F.col("place") <= top).select("station_code", "place", "start_hour", "trips", "share")
+    best = placed.where(F.col("place") <= top)
+    return best.select("station_code", "place", "start_hour", "trips", "share")
 
 
 def monthly_ranking(star: Star) -> DataFrame:
@@ -51,11 +52,20 @@ def monthly_ranking(star: Star) -> DataFrame:
         .withColumn("place", F.rank().over(busiest_first))
         .withColumn("cumulative_share", total.over(busiest_first) / total.over(whole_month))
         .withColumn("previous_place", F.max("place").over(month_before))
-        .select("month_start", "station_code", "departures", "place", "previous_place", "cumulative_share")
+        .select(
+            "month_start",
+            "station_code",
+            "departures",
+            "place",
+            "previous_place",
+            "cumulative_share",
+        )
     )
 
 
-def demand_spikes(star: Star, prior_days: int = 28, factor: int = 3, at_least: int = 5) -> DataFrame:
+def demand_spikes(
+    star: Star, prior_days: int = 28, factor: int = 3, at_least: int = 5
+) -> DataFrame:
     """The days on which a station had over ``factor`` times its mean of the preceding days.
 
     The first ``prior_days`` of the data have no full past and are left out.
@@ -76,7 +86,9 @@ def demand_spikes(star: Star, prior_days: int = 28, factor: int = 3, at_least: i
 
 def rebalancing_need(star: Star) -> DataFrame:
     """Per station and day, the bikes and the free docks it must start with never to run out."""
-    events = station_events(star).selectExpr("*", "int(is_end) AS rises", "int(NOT is_end) AS falls")
+    events = station_events(star).selectExpr(
+        "*", "int(is_end) AS rises", "int(NOT is_end) AS falls"
+    )
     return daily_balance(events, ["station_code"]).selectExpr(
         "station_code",
         "day AS flow_date",
@@ -92,7 +104,8 @@ def dock_turnover(star: Star) -> DataFrame:
     """For every arrival, the next departure from the same station and the wait until then."""
 
     def timed(end: str, ts: str) -> DataFrame:
-        rows = star.trips(f"{end}_time").selectExpr("trip_key", f"{end}_station_key AS station", f"{ts} AS ts")
+        trips = star.trips(f"{end}_time")
+        rows = trips.selectExpr("trip_key", f"{end}_station_key AS station", f"{ts} AS ts")
         return rows.where(all_present("station", "ts"))
 
     arrivals, departures = materialize(timed("end", "ended_at")), timed("start", "started_at")
@@ -119,5 +132,6 @@ def idle_gaps(staged: DataFrame, days: int = 3) -> DataFrame:
     return (
         active_days.withColumn("idle_from", previous)
         .where(seconds > days * wallclock.DAY)
-        .select("station_code", "idle_from", "idle_until", (seconds / wallclock.HOUR).alias("idle_hours"))
+        .withColumn("idle_hours", seconds / wallclock.HOUR)
+        .select("station_code", "idle_from", "idle_until", "idle_hours")
     )

@@ -171,7 +171,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("executors cannot reach an embedded database; name one by its JDBC URL")
     java = spark._jvm.java
-    java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     in_utc = java.time.ZoneId.systemDefault().normalized().equals(java.time.ZoneOffset.UTC)
 
     url = f"jdbc:derby:memory:trips_{uuid.uuid4().hex}"

@@ -96,9 +96,9 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     firsts = materialize(filled.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
     headers = filled.join(firsts, ["file_name", "line_id"]).withColumnRenamed("part", "first_part")
     parts = filled.select("file_name", "part").distinct()
-    repeated_headers = parts.join(headers, "file_name").where("part > first_part").drop("first_part")
+    repeated_headers = parts.join(headers, "file_name").where("part > first_part")
     (
-        filled.unionByName(repeated_headers)
+        filled.unionByName(repeated_headers.drop("first_part"))
         .withColumn("delivery", F.hex("file_name"))
         .repartition("delivery", "part")
         .sortWithinPartitions("delivery", "part", "line_id")

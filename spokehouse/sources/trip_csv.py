@@ -87,7 +87,10 @@ def typed_records(records: DataFrame, *, lenient: bool = False) -> DataFrame:
     A well-formed line gets the first ``defect`` that applies of ``bad_time``, ``bad_number`` and
     ``too_long``. If ``lenient``, it gets none, and unreadable values are null.
     """
-    parsers = {**dict.fromkeys(TRIP_TIMES, parse_time), **dict.fromkeys(TRIP_COORDINATES, parse_number)}
+    parsers = {
+        **dict.fromkeys(TRIP_TIMES, parse_time),
+        **dict.fromkeys(TRIP_COORDINATES, parse_number),
+    }
     texts = {name: f"{name}_text" for name in parsers}
     typed = records.withColumnsRenamed(texts).withColumns(
         {name: parse(F.col(texts[name])) for name, parse in parsers.items()}

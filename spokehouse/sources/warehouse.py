@@ -14,6 +14,7 @@ behind, and ``leftovers`` lists them.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import itertools
 import logging
@@ -66,7 +67,10 @@ class Warehouse:
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared checkpoint folder, for this application only."""
-        return cls(spark, Scratch(spark).folder)
+        warehouse = cls(spark, Scratch(spark).folder)
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(warehouse._drop_own_database)
+        return warehouse
 
     def create(self, *tables: Table) -> None:
         """Create the tables that are absent and leave the others as they are."""
@@ -177,6 +181,10 @@ class Warehouse:
         if filesystem.qualified(self.spark, actual) != self.location:
             raise ValueError(f"database {self.database} already exists at {actual}")
 
+    def _drop_own_database(self) -> None:
+        if SparkSession.getActiveSession():
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
+
     def _storage(self, table: Table, revision: int) -> LoadedTable:
         name = f"{table.name}_r{revision}"
         return LoadedTable(self.spark, table, f"{self.database}.{name}", f"{self.location}/{name}")

@@ -1,7 +1,7 @@
 """Plain SQL that states what a query must return, for checking the Spark jobs against DuckDB.
 
-A query's statement lies beside it, in ``sql/<query name>.sql``. A line ``-- include: <name>`` stands
-for the common table expressions in this package's ``sql/<name>.sql``.
+A query's statement lies beside it, in ``sql/<query name>.sql``. A line ``-- include: <name>``
+stands for the common table expressions in this package's ``sql/<name>.sql``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ def specification_of(query: Callable) -> str | None:
 
 def _expanded(sql: str) -> str:
     def shared(match: re.Match[str]) -> str:
-        return _expanded((files(__package__) / "sql" / f"{match[1]}.sql").read_text(encoding="utf-8"))
+        fragment = files(__package__) / "sql" / f"{match[1]}.sql"
+        return _expanded(fragment.read_text(encoding="utf-8"))
 
     return _INCLUDE.sub(shared, sql).rstrip()

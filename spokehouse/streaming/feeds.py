@@ -21,7 +21,8 @@ def follow_trips(spark: SparkSession, path: str, batch_bytes: int = MICRO_BATCH_
     if not filesystem.is_folder(spark, path):
         # Spark streams folders and globs only, so a file is named by a glob that matches just it.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(STAGING.ddl).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return reader.schema(STAGING.ddl).parquet(path)
 
 
 def replay_in_order(staged: DataFrame, pieces: int = 2) -> Iterator[DataFrame]:

@@ -1,4 +1,4 @@
-"""Live figures from a stream of staged trips. Each micro-batch rewrites only the keys it touches."""
+"""Live figures from a stream of trips. Each micro-batch rewrites only the keys it touches."""
 
 from __future__ import annotations
 
@@ -37,7 +37,12 @@ class LiveTable(ABC):
     def start(self, trips: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following ``trips``, or resume where an earlier run stopped."""
         return start_loads(
-            self.prepare(trips), self.warehouse, self.table.name, self.apply, every=every, output_mode="update"
+            self.prepare(trips),
+            self.warehouse,
+            self.table.name,
+            self.apply,
+            every=every,
+            output_mode="update",
         )
 
     def read(self) -> DataFrame:
@@ -76,8 +81,12 @@ class HourlyDemand(LiveTable):
         """Count in Spark's state store, which emits the hours that changed."""
         return (
             trips.where(all_present("start_station_id", "started_at"))
-            .groupBy(F.col("start_station_id").alias("station_code"), F.window("started_at", "1 hour"))
-            .agg(F.count("*").alias("departures"), F.count_if(rider_type() == "casual").alias("casual_departures"))
+            .withColumnRenamed("start_station_id", "station_code")
+            .groupBy("station_code", F.window("started_at", "1 hour"))
+            .agg(
+                F.count("*").alias("departures"),
+                F.count_if(rider_type() == "casual").alias("casual_departures"),
+            )
             .withColumn("hour_start", F.col("window.start"))
         )
 
@@ -91,7 +100,12 @@ class RiderDemand(LiveTable):
 
     table = Table(
         "rider_demand",
-        {"window_start": "timestamp_ntz", "rider_type": "string", "window_end": "timestamp_ntz", "trips": "bigint"},
+        {
+            "window_start": "timestamp_ntz",
+            "rider_type": "string",
+            "window_end": "timestamp_ntz",
+            "trips": "bigint",
+        },
     )
     keys = ("window_start", "rider_type")
 
@@ -113,11 +127,18 @@ class StationRushes(LiveTable):
 
     table = Table(
         "departure_runs",
-        {"station_code": "string", "first_start": "timestamp_ntz", "last_start": "timestamp_ntz", "departures": "bigint"},
+        {
+            "station_code": "string",
+            "first_start": "timestamp_ntz",
+            "last_start": "timestamp_ntz",
+            "departures": "bigint",
+        },
     )
     keys = ("station_code", "first_start")
 
-    def __init__(self, warehouse: Warehouse, pause_seconds: int = 10 * MINUTE, at_least: int = 3) -> None:
+    def __init__(
+        self, warehouse: Warehouse, pause_seconds: int = 10 * MINUTE, at_least: int = 3
+    ) -> None:
         super().__init__(warehouse)
         self._pause_seconds = pause_seconds
         self._at_least = at_least
@@ -134,7 +155,8 @@ class StationRushes(LiveTable):
     def apply(self, rows: DataFrame, load: int) -> None:
         """Chain the new departures with each other and with the stored runs they reach."""
         # No pause fits into a slot as long as a pause, so each slot is a piece of one run.
-        slots = rows.groupBy("station_code", F.window("started_at", f"{self._pause_seconds} seconds")).agg(
+        slot = F.window("started_at", f"{self._pause_seconds} seconds")
+        slots = rows.groupBy("station_code", slot).agg(
             F.min("started_at").alias("first_start"),
             F.max("started_at").alias("last_start"),
             F.count("*").alias("departures"),
@@ -158,10 +180,12 @@ class StationRushes(LiveTable):
         return self.output.read(before=load, matching=spans, on=overlaps)
 
     def _changed_runs(self, spans: DataFrame) -> DataFrame:
-        """One row for each run that has a new piece, and one for each stored run that it swallowed."""
+        """One row for each run with a new piece, and one for each stored run it swallowed."""
         run = Window.partitionBy("station_code", "run_start")
         return (
-            with_run_start(spans, ["station_code"], "first_start", "last_start", self._pause_seconds)
+            with_run_start(
+                spans, ["station_code"], "first_start", "last_start", self._pause_seconds
+            )
             .withColumns(
                 {
                     "has_changed": F.max("is_new").over(run),
@@ -180,11 +204,19 @@ class StationBalance(LiveTable):
 
     table = Table(
         "station_balance",
-        {"station_code": "string", "departures": "bigint", "arrivals": "bigint", "balance": "bigint"},
+        {
+            "station_code": "string",
+            "departures": "bigint",
+            "arrivals": "bigint",
+            "balance": "bigint",
+        },
     )
     keys = ("station_code",)
 
-    _ROUTES = Table("ride_routes", {"ride_id": "string", "src_row": "bigint", **dict.fromkeys(TRIP_CODES, "string")})
+    _ROUTES = Table(
+        "ride_routes",
+        {"ride_id": "string", "src_row": "bigint", **dict.fromkeys(TRIP_CODES, "string")},
+    )
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -203,4 +235,5 @@ class StationBalance(LiveTable):
                 "stack(2, start_station_id, sign, 0, -sign, end_station_id, 0, sign, sign)"
                 " AS (station_code, departures, arrivals, balance)"
             )
-            apply_changes(self._rides, changes, self.output, deltas.where(all_present("station_code")), load)
+            at_stations = deltas.where(all_present("station_code"))
+            apply_changes(self._rides, changes, self.output, at_stations, load)

@@ -23,7 +23,10 @@ from spokehouse.streaming.runner import start_loads
 
 FIRST_DELIVERIES = Table(
     "first_deliveries",
-    {name: STAGING.columns[name] for name in ("ride_id", "src_row", "batch_date", *TRIP_TIMES, *TRIP_CODES)},
+    {
+        name: STAGING.columns[name]
+        for name in ("ride_id", "src_row", "batch_date", *TRIP_TIMES, *TRIP_CODES)
+    },
 )
 
 
@@ -35,11 +38,12 @@ def ingest_files(folder: str, warehouse: Warehouse, every: str | None = None) ->
     """
     reader = warehouse.spark.readStream.option("recursiveFileLookup", True)
     lines = scan_lines(reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).text(folder), folder)
+    loader = Loader(warehouse)
 
     def extract(scanned: DataFrame, _: int) -> None:
         # The ledger numbers these loads, and knows a repeated micro-batch by its files.
         with Scratch(warehouse.spark) as scratch:
-            Loader(warehouse).extract(number_lines(scanned, scratch))
+            loader.extract(number_lines(scanned, scratch))
 
     return start_loads(lines, warehouse, "files", extract, every=every)
 
@@ -60,8 +64,10 @@ def load_star(trips: DataFrame, warehouse: Warehouse, every: str | None = None)
     return start_loads(trips, warehouse, "star", extend_star, every=every)
 
 
-def pass_rides_once(trips: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append the first row of each ride to ``first_deliveries``; trips must come in arrival order."""
+def pass_rides_once(
+    trips: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
+    """Append each ride's first row to ``first_deliveries``. Trips must come in arrival order."""
 
     def append_unseen(rows: DataFrame, load: int) -> None:
         with Scratch(warehouse.spark) as scratch:

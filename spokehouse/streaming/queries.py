@@ -29,7 +29,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     loads.ingest_files(inbox, warehouse).awaitTermination()
 
-    lines = warehouse.read(STAGED_TRIPS).unionByName(warehouse.read(REFUSED_LINES), allowMissingColumns=True)
+    staged, refused = warehouse.read(STAGED_TRIPS), warehouse.read(REFUSED_LINES)
+    lines = staged.unionByName(refused, allowMissingColumns=True)
     return lines.groupBy(restored_name("file_name").alias("file_name")).agg(
         F.count("src_row").alias("staged_rows"),
         F.count("defect").alias("refused_rows"),
@@ -42,7 +43,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star from a stream of staged trips; return its facts in readable form."""
     warehouse = Warehouse.temporary(spark)
-    loads.load_star(follow_trips(spark, table_path(data_dir, STAGING)), warehouse).awaitTermination()
+    stream = follow_trips(spark, table_path(data_dir, STAGING))
+    loads.load_star(stream, warehouse).awaitTermination()
     trips = Star.read(warehouse.read).trips()
     return trips.select("ride_id", *TRIP_TIMES, "rider_type", "bike_type", "start_code", "end_code")
 

@@ -61,7 +61,10 @@ def trip_ends(trips: DataFrame, *keep: str) -> DataFrame:
 
 def departures_and_arrivals() -> list[Column]:
     """Aggregates that count the starts and the ends among trip ends."""
-    return [F.count_if(~F.col("is_end")).alias("departures"), F.count_if("is_end").alias("arrivals")]
+    return [
+        F.count_if(~F.col("is_end")).alias("departures"),
+        F.count_if("is_end").alias("arrivals"),
+    ]
 
 
 def station_mentions(trips: DataFrame) -> DataFrame:

@@ -121,7 +121,10 @@ def _files(random: Random, size: int) -> dict[str, list[str]]:
         rows = [row for row in _trips(random, count) if len(row["member_casual"] or "") <= 20]
         missing = ["", "NA", "N/A", "NULL", "null", "NaN", "nan"]
         return [
-            {name: random.choice(missing) if value is None else value for name, value in row.items()}
+            {
+                name: random.choice(missing) if value is None else value
+                for name, value in row.items()
+            }
             for row in rows
         ]
 

@@ -60,7 +60,11 @@ def test_an_export_reports_foreign_rows_and_leaves_them_alone(spark, database):
 
 
 def test_times_survive_a_jvm_in_a_zone_with_daylight_saving(spark):
-    hours = [datetime(2025, month, day, hour, 30) for month, day in ((3, 9), (11, 2)) for hour in range(9)]
+    hours = [
+        datetime(2025, month, day, hour, 30)
+        for month, day in ((3, 9), (11, 2))
+        for hour in range(9)
+    ]
     times = TIME.conform(frame(spark, "time_key bigint, ts timestamp_ntz", enumerate(hours)))
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
@@ -77,7 +81,11 @@ def test_connection_settings_come_from_the_session(spark):
     with pytest.raises(ValueError, match="jdbc.url"):
         Database.from_settings(spark)
     # A made-up address and password; nothing connects to it.
-    given = {"url": "jdbc:postgresql://db.invalid/trips", "password": "made-up", "numPartitions": "3"}
+    given = {
+        "url": "jdbc:postgresql://db.invalid/trips",
+        "password": "made-up",
+        "numPartitions": "3",
+    }
     prefixed = {f"spark.spokehouse.jdbc.{name}": value for name, value in given.items()}
     with settings(spark, prefixed), configured_database(spark) as database:
         assert database == Database(spark, given["url"], {"password": "made-up"}, connections=3)

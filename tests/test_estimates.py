@@ -10,7 +10,6 @@ from spokehouse.quality import queries as quality
 from spokehouse.quality.staging import spot_check_sample
 from spokehouse.reports import estimates, queries
 from spokehouse.schema import STAGING, WAREHOUSE_TABLES
-from spokehouse.sources.folder import read_table
 from tests.builders import FEBRUARY, MARCH, staged, trip
 from tests.compare import rows_of, select
 
@@ -45,11 +44,14 @@ def test_duration_quantiles_keep_their_rank_error(spark, data_dir):
         select(
             data_dir,
             """SELECT start_station_id, list((epoch_us(ended_at) - epoch_us(started_at)) / 1e6)
-               FROM stg_trips WHERE ended_at > started_at AND start_station_id IS NOT NULL GROUP BY 1""",
+               FROM stg_trips WHERE ended_at > started_at AND start_station_id IS NOT NULL
+               GROUP BY 1""",
         )
     )
     estimated = rows_of(queries.approx_duration_quantiles(spark, data_dir))
-    assert {row[:2] for row in estimated} == {(code, len(values)) for code, values in durations.items()}
+    assert {row[:2] for row in estimated} == {
+        (code, len(values)) for code, values in durations.items()
+    }
     for code, _, *quantiles in estimated:
         values = np.array(durations[code])
         assert quantiles == sorted(quantiles)
@@ -60,7 +62,9 @@ def test_duration_quantiles_keep_their_rank_error(spark, data_dir):
 
 def test_sample_has_one_percent_of_every_stratum(spark, data_dir):
     strata = select(
-        data_dir, "SELECT batch_date, lower(member_casual), list((src_row, ride_id)) FROM stg_trips GROUP BY ALL"
+        data_dir,
+        """SELECT batch_date, lower(member_casual), list((src_row, ride_id))
+           FROM stg_trips GROUP BY ALL""",
     )
     drawn = defaultdict(list)
     for row in quality.stratified_trip_sample(spark, data_dir).collect():

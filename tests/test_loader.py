@@ -1,4 +1,7 @@
-"""Loads in several batches, stage by stage, stopped, repeated and refused."""
+"""Loads in several batches, stage by stage, stopped, repeated and refused.
+
+The files here, and what is wrong with them, are made up for the tests.
+"""
 
 from datetime import datetime
 
@@ -10,7 +13,7 @@ from spokehouse.operators.constraints import ConstraintViolation, enforce
 from spokehouse.plans import designs, extract, facts
 from spokehouse.plans.dimensions import extend_dimensions
 from spokehouse.plans.loader import LEDGER, Loader
-from spokehouse.schema import FACT, STATION, TIME
+from spokehouse.schema import FACT, RIDER, STATION, TIME
 from tests.builders import (
     FEBRUARY,
     MARCH,
@@ -68,14 +71,16 @@ def test_every_line_is_accounted_for(undisturbed):
         ("R2", None, "no_code"),
         ("R3", "C", "unknown_station"),
     ]
-    assert undisturbed["load_ledger"] == [(1, "code_keyed", FEBRUARY, 6, 1, 1, 8, 2, 2, 2)]
+    assert undisturbed["load_ledger"] == [(1, "code_keyed", "files", FEBRUARY, 6, 1, 1, 8, 2, 2, 2)]
 
 
 @pytest.mark.parametrize(
     ("table", "after"),
     [("extracted_files", 0), ("stored_time", 0), ("stored_fact", 0), ("load_ledger", 2)],
 )
-def test_a_stopped_load_ends_up_as_an_undisturbed_one(warehouse, january, undisturbed, table, after):
+def test_a_stopped_load_ends_up_as_an_undisturbed_one(
+    warehouse, january, undisturbed, table, after
+):
     with stopping_at(table, after=after):
         Loader(warehouse).run(january, FEBRUARY)
     restarted = Loader(reopened(warehouse))
@@ -100,6 +105,20 @@ def test_stages_run_alone_and_later_files_build_on_earlier_ones(spark, warehouse
     refused = warehouse.read(facts.REFUSED_TRIPS, load=2).select("ride_id", "outcome")
     assert rows_of(refused) == [("triplet", "repeated_keys"), ("twin", "repeated_ride")]
     assert column(warehouse, LEDGER, "total_facts") == [2, 3]
+    assert warehouse.loads(RIDER) == [1]
+
+
+def test_compaction_changes_no_row_and_loads_go_on(spark, warehouse):
+    loader = Loader(warehouse, designs.RIDE_KEYED)
+    loader.run_batches(staged(spark, trip(1), trip(2, batch_date=MARCH)))
+    before = contents(loader)
+    loader.compact()
+    assert contents(loader) == before and warehouse.loads(FACT) == [2]
+
+    warehouse = reopened(warehouse)
+    Loader(warehouse).load_trips(staged(spark, trip(2), trip(3)))
+    assert column(warehouse, FACT, "trip_key") == [1, 2, 3]
+    assert column(warehouse, TIME, "time_key") == [1, 2, 3, 4, 5, 6]
 
 
 def test_batches_survive_a_stop_before_the_fact_and_a_replay(spark, warehouse):
@@ -114,7 +133,7 @@ def test_batches_survive_a_stop_before_the_fact_and_a_replay(spark, warehouse):
     restarted.run_batches(trips)
 
     assert contents(restarted) == finished and finished[TIME.name] == members
-    assert [row[2:] for row in finished[LEDGER.name]] == [
+    assert [row[3:] for row in finished[LEDGER.name]] == [
         (FEBRUARY, 1, 1, 1, 2, 2, 1, 1),
         (MARCH, 2, 0, 0, 2, 0, 1, 2),
     ]
@@ -140,18 +159,29 @@ def test_loading_the_same_trips_again_adds_nothing(spark, warehouse):
     assert not any(contents(loader).values())
 
 
-def test_direct_load_keeps_skipped_lines_and_stamps_its_categories(warehouse, january):
+def test_direct_load_keeps_skipped_lines_and_stamps_its_categories(spark, warehouse):
     noon = datetime(2025, 2, 1, 12)
+    file = csv_lines(
+        trip(1, start_lat="north"),
+        trip(2, start_station_name="Birch Ave"),
+        trip(1, ride_id="twin"),
+        trip(3, end_station_name="Never a start"),
+        trip(4, member_casual="Member", ended_at="soon"),
+    )
+    lines = delivered(spark, {"january.csv": [*file, "cut,short"]})
     with stopping_at("load_ledger"):
-        Loader(warehouse, designs.NAME_KEYED).load_files_directly(january)
+        Loader(warehouse, designs.NAME_KEYED).load_files_directly(lines)
     loader = Loader(reopened(warehouse), designs.NAME_KEYED)
-    loader.load_files_directly(january, noon)
-    loader.load_files_directly(january)
+    loader.load_files_directly(lines, noon)
+    loader.load_files_directly(lines)
 
     tables = contents(loader)
-    assert len(tables["stored_fact"]) == 0
+    assert len(tables["stored_fact"]) == 2
     assert [row[2:] for row in tables["refused_lines"]] == [
-        (line, "unknown_station") for line in JANUARY_FILE[1:]
+        (file[3], "repeated_keys"),
+        (file[4], "unknown_station"),
+        (file[5], "no_member"),
+        ("cut,short", "malformed"),
     ]
     assert tables["stored_rider"] == [
         (1, "member", noon, datetime(9999, 12, 31)),

@@ -55,7 +55,8 @@ def test_a_replay_keeps_stamps_and_an_older_batch_is_refused(spark, warehouse):
     march = staged(spark, trip(1, batch_date=MARCH))
     for _ in range(2):
         history.track_categories(warehouse, march)
-    assert [row.valid_from.date() for row in warehouse.read(NAME_KEYED.tables["bike"]).collect()] == [MARCH]
+    bikes = warehouse.read(NAME_KEYED.tables["bike"]).collect()
+    assert [bike.valid_from.date() for bike in bikes] == [MARCH]
     with pytest.raises(ValueError, match=f"after {FEBRUARY}"):
         history.track_categories(warehouse, staged(spark, trip(2)))
 

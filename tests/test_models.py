@@ -88,7 +88,8 @@ def test_forecast_is_about_as_good_as_weekday_means_or_better(spark, city_dir, t
 
 
 def test_clusters_are_tighter_than_grouping_by_peak_hour(spark, city_dir, trips):
-    clusters = queries.cluster_station_profiles(spark, city_dir).toPandas().set_index("station_code")
+    clusters = queries.cluster_station_profiles(spark, city_dir).toPandas()
+    clusters = clusters.set_index("station_code")
     counts = pd.crosstab(trips.start_station_id, trips.started_at.dt.hour)
     counts = counts[counts.sum(axis=1) >= 10]
     profiles = counts.div(counts.sum(axis=1), axis=0)
@@ -103,7 +104,8 @@ def test_clusters_are_tighter_than_grouping_by_peak_hour(spark, city_dir, trips)
 
 def test_clusters_do_not_depend_on_partitioning(spark, city_dir):
     trips = read_table(spark, city_dir, STAGING)
-    assert rows_of(cluster_by_day_shape(trips)) == rows_of(cluster_by_day_shape(trips.repartition(7)))
+    scattered = trips.repartition(7)
+    assert rows_of(cluster_by_day_shape(trips)) == rows_of(cluster_by_day_shape(scattered))
 
 
 @pytest.mark.parametrize(
@@ -132,7 +134,8 @@ def test_models_cope_with_one_example_or_none(spark):
     one = staged(spark, trip(1))
     for examples in (one, one.limit(0)):
         assert 0 < RiderTypeModel.fit(examples).predict(one).first().p_casual <= 0.5
-        assert DurationModel.fit(examples).predict(one).first().predicted_seconds == pytest.approx(600)
+        estimate = DurationModel.fit(examples).predict(one).first()
+        assert estimate.predicted_seconds == pytest.approx(600)
     assert rows_of(DestinationModel.fit(one).predict(one)) == [(1, "B", None, None)]
 
 
@@ -160,11 +163,16 @@ def test_planted_oddities_score_highest_and_are_named(spark):
         "faulty_dock_or_bike": lasting(204, 5, end_station_id="A"),
         "too_fast": lasting(205, 20),
     }
-    loops = [lasting(number, 400 + number * 37 % 400, end_station_id="A") for number in range(300, 320)]
-    scored = score_trips(staged(spark, *usual, *loops, *planted.values())).orderBy(F.desc("score")).collect()
+    loops = [
+        lasting(number, 400 + number * 37 % 400, end_station_id="A") for number in range(300, 320)
+    ]
+    trips = staged(spark, *usual, *loops, *planted.values())
+    scored = score_trips(trips).orderBy(F.desc("score")).collect()
 
     top, rest = scored[: len(planted)], scored[len(planted) :]
-    assert {row.hint: row.src_row for row in top} == {hint: row["src_row"] for hint, row in planted.items()}
+    assert {row.hint: row.src_row for row in top} == {
+        hint: row["src_row"] for hint, row in planted.items()
+    }
     assert all(row.hint is None for row in rest)
 
 

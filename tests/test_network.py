@@ -100,13 +100,17 @@ def test_hub_travel_times_are_the_shortest(spark, data_dir):
         f"""SELECT a, b, list(seconds ORDER BY seconds)[(count(*) + 1) // 2]
             FROM {used} GROUP BY a, b HAVING count(*) > 1""",
     )
-    [(hub,)] = select(data_dir, f"SELECT a FROM {used} GROUP BY a ORDER BY count(*) DESC, a LIMIT 1")
+    [(hub,)] = select(
+        data_dir, f"SELECT a FROM {used} GROUP BY a ORDER BY count(*) DESC, a LIMIT 1"
+    )
     assert rows_of(queries.hub_travel_times(spark, data_dir)) == dijkstra(legs, hub)
 
 
 def test_paths_may_be_long_and_prefer_fewer_hops_at_equal_cost(spark):
     edges = [*((node, node + 1, 1) for node in range(20)), (0, 20, 21), (3, 6, 3), (30, 0, 1)]
-    found = cheapest_paths(frame(spark, EDGES, edges), frame(spark, "node bigint", [(0,)]), Scratch(spark))
+    found = cheapest_paths(
+        frame(spark, EDGES, edges), frame(spark, "node bigint", [(0,)]), Scratch(spark)
+    )
     assert rows_of(found) == dijkstra(edges, 0)
 
 
@@ -114,7 +118,9 @@ def test_components_of_a_long_chain_and_of_loose_nodes(spark):
     chain = Random(0).sample(range(500), 500)
     edges = [*zip(chain[:400], chain[1:400]), (chain[450], chain[451]), (chain[460], chain[460])]
     nodes = frame(spark, "node bigint", [(node,) for node in chain])
-    labelled = rows_of(connected_components(nodes, frame(spark, "src bigint, dst bigint", edges), Scratch(spark)))
+    labelled = rows_of(
+        connected_components(nodes, frame(spark, "src bigint, dst bigint", edges), Scratch(spark))
+    )
     assert groups_of(labelled) == groups_of([*edges, *zip(chain, chain)])
     assert len({label for _, label in labelled}) == 100
 
@@ -133,7 +139,9 @@ def test_zones_are_at_least_as_modular_as_heaviest_neighbours(spark, data_dir):
     sizes = Counter(zone_of.values())
 
     assert zone_of.keys() == baseline.keys()
-    assert all(zone <= code and zone_of[zone] == zone and size == sizes[zone] for code, zone, size in zones)
+    assert all(
+        zone <= code and zone_of[zone] == zone and size == sizes[zone] for code, zone, size in zones
+    )
     assert modularity(links, zone_of) >= modularity(links, baseline)
 
 
@@ -144,7 +152,9 @@ def test_zones_do_not_depend_on_partitioning(spark, awkward_dir):
 
 def test_two_cliques_with_a_bridge_are_two_communities(spark):
     cliques = [(a, b, 3) for first in (0, 6) for a, b in combinations(range(first, first + 6), 2)]
-    found = dict(rows_of(find_communities(frame(spark, EDGES, [*cliques, (5, 6, 1)]), Scratch(spark))))
+    found = dict(
+        rows_of(find_communities(frame(spark, EDGES, [*cliques, (5, 6, 1)]), Scratch(spark)))
+    )
     assert [found[node] == found[0] for node in range(12)] == [True] * 6 + [False] * 6
     assert len(set(found.values())) == 2
 
@@ -162,7 +172,8 @@ def test_truck_moves_settle_each_day_as_far_as_it_can_be(spark, data_dir):
            GROUP BY ALL""",
     )
     left = {(day, code): net for day, code, net in flow}
-    for day, origin, destination, bikes, _ in rows_of(queries.rebalancing_move_plan(spark, data_dir)):
+    moves = rows_of(queries.rebalancing_move_plan(spark, data_dir))
+    for day, origin, destination, bikes, _ in moves:
         left[day, origin] -= bikes
         left[day, destination] += bikes
         assert bikes > 0 and left[day, origin] >= 0 >= left[day, destination]
@@ -181,13 +192,16 @@ def test_matching_drives_little_more_than_nearest_pairs_first(spark, givers):
         return math.hypot(to_north - north, (to_east - east) * math.cos(math.radians(north)))
 
     greedy, used = 0, set()
-    for distance, *pair in sorted((length(a, b), a, b) for a in range(givers) for b in range(givers, 300)):
+    pairs = ((length(a, b), a, b) for a in range(givers) for b in range(givers, 300))
+    for distance, *pair in sorted(pairs):
         if used.isdisjoint(pair):
             greedy += distance
             used.update(pair)
 
     rows = [(1, place, *site, 1 if place < givers else -1) for place, site in enumerate(sites)]
-    balances = frame(spark, "night int, place int, latitude double, longitude double, balance bigint", rows)
+    balances = frame(
+        spark, "night int, place int, latitude double, longitude double, balance bigint", rows
+    )
     moves = match_surpluses(balances, ["night"]).collect()
     assert sum(move.quantity for move in moves) == givers
     assert sum(length(move.origin.place, move.destination.place) for move in moves) <= 1.3 * greedy

@@ -55,7 +55,11 @@ def measurements(spark):
     return frame(spark, "key string, position bigint, value bigint", rows)
 
 
-TOTALS = {"sum": totals.sum_of("value"), "min": totals.min_of("value"), "max": totals.max_of("value")}
+TOTALS = {
+    "sum": totals.sum_of("value"),
+    "min": totals.min_of("value"),
+    "max": totals.max_of("value"),
+}
 
 
 def windowed(rows, window):
@@ -124,7 +128,9 @@ def test_next_event_equals_a_search(spark):
         later = ((at, number) for of, at, number in events if of == key and at > ts)
         return min(later, default=(None, None))
 
-    found = join_next_event(frame(spark, columns, probes), frame(spark, columns, events), ["key"], "id")
+    found = join_next_event(
+        frame(spark, columns, probes), frame(spark, columns, events), ["key"], "id"
+    )
     assert rows_of(found) == [(*probe, *following(*probe[:2])) for probe in sorted(probes)]
 
 
@@ -136,9 +142,12 @@ def test_daily_balance_equals_a_replay(spark):
         balance = {at: sum(up - down for ts, up, down in today if ts <= at) for at, *_ in today}
         peak = max((ts for ts, up, _ in today if up), key=balance.get)
         rises = sum(up for _, up, _ in today)
-        expected.append((day, rises, len(today) - rises, min(balance.values()), balance[peak], peak))
+        expected.append(
+            (day, rises, len(today) - rises, min(balance.values()), balance[peak], peak)
+        )
 
-    assert rows_of(daily_balance(frame(spark, "ts timestamp_ntz, rises int, falls int", events))) == expected
+    rows = frame(spark, "ts timestamp_ntz, rises int, falls int", events)
+    assert rows_of(daily_balance(rows)) == expected
 
 
 def test_enforce_names_each_broken_constraint(spark):
