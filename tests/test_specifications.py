@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from spokehouse.concurrency import map_together
 from spokehouse.registry import QUERIES
 from spokehouse.scratch import Scratch
 from spokehouse.sources.catalog import LoadedTable
@@ -33,10 +34,15 @@ def run(spark, monkeypatch):
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-@pytest.mark.parametrize("folder", ["city_dir", "awkward_dir", "empty_dir"])
-def test_query_matches_its_sql(run, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(run(name, data_dir), specification_of(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(spark, run, city_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir):
+        try:
+            assert_matches_sql(run(name, data_dir), specification_of(QUERIES[name]), data_dir)
+        except Exception as failure:
+            failure.add_note(f"on the tables in {data_dir}")
+            raise
+
+    map_together(spark, compare, [city_dir, awkward_dir, empty_dir])
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED)
