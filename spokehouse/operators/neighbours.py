@@ -27,14 +27,21 @@ from spokehouse.operators.totals import (
 )
 from spokehouse.scratch import Scratch
 
-# Above this many points a tile is crowded. It decides the method only, never the result.
-CROWDED = 512
+# The size of a tile above which it forms no pairs, and of a cell whose running totals are split.
+# They decide the method only, never the result.
+CROWDED = 1024
+HUGE = 2**18
 
 _TILE_BITS = 2
 
 
 def box_neighbours(
-    points: DataFrame, by: Sequence[str], reach: int, *, crowded_above: int = CROWDED
+    points: DataFrame,
+    by: Sequence[str],
+    reach: int,
+    *,
+    crowded_above: int = CROWDED,
+    huge_above: int = HUGE,
 ) -> DataFrame:
     """The ``id`` of each point that has ``neighbours``, their number and the ``first_neighbour``.
 
@@ -56,10 +63,14 @@ def box_neighbours(
         return _summed(_by_pairs(placed, placed, by, reach), "id")
 
     crowded, sparse = (placed.join(crowds, tile, how) for how in ("left_semi", "left_anti"))
+    cells, fullest = scratch.measure(_numbered_cells(crowded, by), spots=F.max("spots"))
+    queries = scratch.materialize(_corner_queries(placed, crowded, cells, by, reach))
+    corners = _corner_totals(queries, reach.bit_length(), in_blocks=fullest.spots > huge_above)
+    answers = scratch.materialize(_summed(corners, "x", "y", "cell")).join(cells, "cell")
     parts = [
         _by_pairs(placed, sparse, by, reach),
         _in_own_cell(crowded, by),
-        _in_adjacent_cells(placed, crowded, by, reach, scratch),
+        placed.join(answers, ["x", "y", *by]).select("id", "neighbours", "first_neighbour"),
     ]
     return _summed(union_all(parts), "id")
 
@@ -92,31 +103,33 @@ def _in_own_cell(crowded: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _in_adjacent_cells(
-    points: DataFrame, crowded: DataFrame, by: Sequence[str], reach: int, scratch: Scratch
+def _numbered_cells(crowded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The occupied cells with their number of distinct ``spots`` and a short name, ``cell``."""
+    cells = crowded.groupBy("cell_x", "cell_y", *by).agg(F.count_distinct("x", "y").alias("spots"))
+    return cells.withColumn("cell", F.monotonically_increasing_id())
+
+
+def _corner_queries(
+    points: DataFrame, crowded: DataFrame, cells: DataFrame, by: Sequence[str], reach: int
 ) -> DataFrame:
-    """Pose each square as corner queries to the crowded cells around it.
+    """Each square as probes of the crowded cells around it, and those cells' points as targets.
 
-    A ``view`` is a cell mirrored so that the corner in question is its origin. Points on one spot
-    are taken together, both where they ask and where they are counted.
+    For each ``corner`` the cell is mirrored so that it becomes the origin. Points on one spot are
+    taken together, both where they ask and where they are counted. Only targets have a ``weight``.
     """
-    cell = [*by, "cell_x", "cell_y"]
-    view = F.struct(*cell, F.expr("dx < 0 AS flip_x"), F.expr("dy < 0 AS flip_y")).alias("view")
-
-    spots = crowded.groupBy(*cell, "x", "y")
+    place = ["cell_x", "cell_y", *by]
+    spots = crowded.groupBy(*place, "x", "y")
     spots = spots.agg(F.count("*").alias("weight"), F.min("id").alias("lowest"))
-    targets = _in_directions(spots, (-1, 1), reach).select(view, "u", "v", "weight", "lowest")
-    probes = (
-        _in_directions(points.select(*cell, "x", "y"), (-1, 0, 1), reach)
-        .withColumns({f"cell_{axis}": F.expr(f"cell_{axis} + d{axis}") for axis in "xy"})
-        .join(scratch.materialize(crowded.select(*cell).distinct()), cell, "left_semi")
-        .select(view, "u", "v", "x", "y")
-        .distinct()
+    targets = _in_directions(spots, (-1, 1), reach)
+    probes = _in_directions(points.select(*place, "x", "y").distinct(), (-1, 0, 1), reach)
+    probes = probes.withColumns({f"cell_{a}": F.expr(f"cell_{a} + d{a}") for a in "xy"})
+    corner = "int(dx < 0) * 2 + int(dy < 0) AS corner"
+    return (
+        targets.unionByName(probes, allowMissingColumns=True)
+        .join(cells, place)
+        .selectExpr("cell", corner, "u", "v", "x", "y", "weight", "lowest")
+        .repartition("x", "y")
     )
-    queries = scratch.materialize(targets.unionByName(probes, allowMissingColumns=True))
-    parts = _corner_totals(queries, reach.bit_length()).select("*", "view.*")
-    answers = scratch.materialize(_summed(parts, "x", "y", *by))
-    return points.join(answers, ["x", "y", *by]).select("id", "neighbours", "first_neighbour")
 
 
 def _in_directions(rows: DataFrame, steps: Sequence[int], reach: int) -> DataFrame:
@@ -134,25 +147,26 @@ def _in_directions(rows: DataFrame, steps: Sequence[int], reach: int) -> DataFra
     return moved.withColumns({"u": F.expr(depth("x")), "v": F.expr(depth("y"))})
 
 
-def _corner_totals(queries: DataFrame, bits: int) -> DataFrame:
-    """For each probe, in parts, total the targets of its view that have no greater ``u`` or ``v``.
+def _corner_totals(queries: DataFrame, bits: int, *, in_blocks: bool) -> DataFrame:
+    """For each probe, in parts, total its corner's targets that have no greater ``u`` or ``v``.
 
     ``a < b`` holds exactly if at one bit ``a`` has 0 and ``b`` has 1 while all higher bits agree.
-    Grouping by that bit and the bits above it settles ``u``; a running total settles ``v``.
+    Grouping by the bits above that one settles ``u``; a running total settles ``v``.
     """
     entries = (
         queries.withColumn("is_probe", F.expr("bigint(weight IS NULL)"))
-        .withColumn("bound", F.expr("u + is_probe"))
+        # The leading 1 tells prefixes of different lengths apart.
+        .withColumn("bound", F.expr(f"{1 << bits} + u + is_probe"))
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
         .where("getbit(bound, bit) = is_probe")
-        .withColumn("above", F.expr("shiftright(bound, bit + 1)"))
+        .withColumn("prefix", F.expr("shiftright(bound, bit + 1)"))
     )
     totals = with_preceding_totals(
         entries,
         {"neighbours": sum_of("weight"), "first_neighbour": min_of("lowest")},
-        by=["above", "bit", "view"],
+        by=["prefix", "cell", "corner"],
         position="v",
         ties=["is_probe"],
-        block_bits=(max(bits - 8, 0),),
+        block_bits=(max(bits - 8, 0),) if in_blocks else (),
     )
     return totals.where("is_probe = 1 AND neighbours > 0")

@@ -107,8 +107,11 @@ def with_preceding_totals(
     Blocks follow from the values alone, so nothing is sampled and a retried task gives the same
     answer. ``rows`` is read twice; materialize it first if it is costly.
     """
+    order = [position, *ties]
+    if not block_bits:
+        return _scan(rows, totals, by, sections, order, block_bits)
     keyed, group = _with_group_key(rows, by)
-    return _scan(keyed, totals, group, sections, [position, *ties], block_bits).drop(*group)
+    return _scan(keyed, totals, group, sections, order, block_bits).drop(*group)
 
 
 def _scan(

@@ -89,8 +89,12 @@ def test_key_difference_is_the_set_difference(spark):
 
 
 @pytest.mark.parametrize("reach", [7, 8])
-@pytest.mark.parametrize("crowded_above", [0, 25, 10_000], ids=["crowded", "mixed", "sparse"])
-def test_box_neighbours_equal_all_pairs(spark, reach, crowded_above):
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {"crowded_above": 25}, {"crowded_above": 0}, {"crowded_above": 0, "huge_above": 0}],
+    ids=["sparse", "mixed", "crowded", "huge"],
+)
+def test_box_neighbours_equal_all_pairs(spark, reach, limits):
     random = Random(reach)
     points = [
         (random.choice("ab"), number, round(random.gauss(0, 25)), round(random.gauss(0, 15)))
@@ -110,7 +114,7 @@ def test_box_neighbours_equal_all_pairs(spark, reach, crowded_above):
             expected.append((number, len(near), min(near)))
 
     rows = frame(spark, "plane string, id int, x bigint, y bigint", points)
-    found = box_neighbours(rows, ["plane"], reach, crowded_above=crowded_above)
+    found = box_neighbours(rows, ["plane"], reach, **limits)
     assert rows_of(found) == sorted(expected)
 
 
