@@ -145,6 +145,13 @@ def _load(call: Call) -> None:
     call.show_ledger()
 
 
+@command("discard", "location")
+def _discard(call: Call) -> None:
+    """Take back the unfinished loads, so that mended files can be sent again."""
+    call.loader.discard_unfinished()
+    call.show_ledger()
+
+
 @command("watch", "location", "files", "--every")
 def _watch(call: Call) -> None:
     """Stage CSV files as they appear in a folder."""

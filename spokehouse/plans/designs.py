@@ -11,7 +11,17 @@ from pyspark.sql import functions as F
 from spokehouse import trips as trip
 from spokehouse.functions import codes, wallclock
 from spokehouse.functions.nulls import all_present
-from spokehouse.schema import BIKE, DIMENSION_KEYS, FACT, OPEN_END, RIDER, STATION, TIME, Table
+from spokehouse.schema import (
+    BIKE,
+    DIMENSION_KEYS,
+    FACT,
+    OPEN_END,
+    RIDER,
+    STAR_LIMITS,
+    STATION,
+    TIME,
+    Table,
+)
 
 
 @dataclass(frozen=True)
@@ -21,7 +31,8 @@ class Dimension:
     ``member`` is the business key. ``lookups`` maps each of the fact's keys into this dimension to
     the trip column that holds the member. ``mentions`` lists the places in the trips that can
     create a member; a new one takes its ``attributes`` from the first of them, and the columns
-    that ``derived`` computes from the member itself.
+    that ``derived`` computes from the member itself. A text over its ``max_lengths`` entry fails
+    the load.
     """
 
     table: Table
@@ -31,6 +42,7 @@ class Dimension:
     attributes: tuple[str, ...] = ()
     derived: Callable[[str], dict[str, Column]] | None = None
     has_null_member: bool = True
+    max_lengths: Mapping[str, int] | None = None
 
     @property
     def key(self) -> str:
@@ -42,12 +54,13 @@ class Dimension:
 class UniqueKey:
     """Columns that may occur only once among the facts that satisfy ``applies_to``.
 
-    Later rows are refused with ``outcome``.
+    Later rows are refused with ``outcome``, unless a repeat ``is_fatal`` to the whole load.
     """
 
     outcome: str
     columns: tuple[str, ...]
     applies_to: str = "true"
+    is_fatal: bool = False
 
 
 @dataclass(frozen=True)
@@ -157,6 +170,20 @@ CODE_KEYED = Design(
     unique_keys=(ONE_PER_RIDE, ONE_PER_MEMBERS),
 )
 
+# Behaves like a database with the same constraints: apart from exact repeats, a clash of keys or
+# an over-long name fails the load instead of setting the row aside.
+STRICT = replace(
+    CODE_KEYED,
+    name="strict",
+    dimensions={
+        **CODE_KEYED.dimensions,
+        "station": replace(
+            STATIONS, max_lengths={"station_name": STAR_LIMITS["code_keyed"]["start_station_name"]}
+        ),
+    },
+    unique_keys=(ONE_PER_VERSION, *(replace(key, is_fatal=True) for key in CODE_KEYED.unique_keys)),
+)
+
 # Types are looked up as delivered, so a trip by a "Member" is refused rather than mended.
 CASE_SENSITIVE = replace(
     CODE_KEYED,
@@ -237,6 +264,7 @@ DESIGNS = {
     design.name: design
     for design in (
         CODE_KEYED,
+        STRICT,
         CASE_SENSITIVE,
         RIDE_KEYED,
         KEEP_UNMATCHED,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import map_together
 from spokehouse.functions import wallclock
 from spokehouse.functions.nulls import all_present
+from spokehouse.operators.constraints import any_too_long, enforce
 from spokehouse.operators.joins import absent_from, join_null_safe
 from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, Dimension
@@ -42,6 +43,9 @@ def extend_dimensions(
         dimension = design.dimensions[name]
         with Scratch(warehouse.spark) as scratch:
             members = _new_members(warehouse, dimension, conformed, load, scratch)
+            if dimension.max_lengths:
+                overlong = members.where(any_too_long(dimension.max_lengths))
+                enforce({f"text length in {name}": overlong})
             if load_time is not None:
                 members = members.withColumn("valid_from", wallclock.literal(load_time))
             return warehouse.write(dimension.table, members, load)

@@ -54,13 +54,13 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
         for name, dimension in design.dimensions.items()
     }
     keyed = look_up_keys(conformed, design, members)
-    if design.awaits_stations:
+    if design.awaits_stations and load in warehouse.loads(design.tables["station"]):
         keyed = keyed.unionByName(_released(warehouse, design, members["station"], load))
 
     with Scratch(warehouse.spark) as scratch:
         screened = scratch.materialize(_screen_load(warehouse, design, keyed, load, scratch))
         facts = screened.where(F.col("outcome") == LOADED)
-        enforce(violations(facts, design, warehouse))
+        enforce({**violations(facts, design, warehouse), **_fatal_repeats(screened, design)})
 
         def write_facts() -> int:
             if design.numbers_facts:
@@ -141,6 +141,11 @@ def waiting_trips(warehouse: Warehouse, design: Design) -> DataFrame:
     return _retry_stations(warehouse.read(REFUSED_TRIPS), known).where(~all_present(*UNMATCHED))
 
 
+def _fatal_repeats(screened: DataFrame, design: Design) -> dict[str, DataFrame]:
+    outcomes = (unique.outcome for unique in design.unique_keys if unique.is_fatal)
+    return {outcome: screened.where(F.col("outcome") == outcome) for outcome in outcomes}
+
+
 def _what_is_missing(design: Design) -> Column:
     reasons = []
     if design.needs_ride_id:

@@ -80,7 +80,8 @@ class Loader:
     """Loads trips into one warehouse by one design, creating the tables that are absent.
 
     A stage counts as done only once the ledger says so. After a stop, or in another application,
-    a new ``Loader`` therefore takes up each load at its first unfinished stage.
+    a new ``Loader`` therefore takes up each load at its first unfinished stage. The loads of its
+    tables are the loader's alone; bring existing rows in with ``maintenance.adopt``.
     """
 
     def __init__(self, warehouse: Warehouse, design: Design | None = None) -> None:
@@ -114,8 +115,9 @@ class Loader:
     def compact(self) -> None:
         """Finish what is staged, then merge the small files that many loads leave in each table."""
         self.finish()
+        next_load = self._begin()
         for table in self.tables:
-            maintenance.compact(self.warehouse, table, before=self._next_load())
+            maintenance.compact(self.warehouse, table, before=next_load)
 
     def run(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Take the lines of CSV files all the way to the fact."""
@@ -132,7 +134,7 @@ class Loader:
 
     def extract(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Stage the files that were not extracted before, as a load of today or ``batch_date``."""
-        load, batch_date = self._next_load(), batch_date or date.today()
+        load, batch_date = self._begin(), batch_date or date.today()
         staged_rows = stage_files(self.warehouse, lines, load, batch_date)
         if staged_rows is not None:
             self._save(LedgerEntry(load, self.design.name, "files", batch_date, staged_rows))
@@ -143,12 +145,12 @@ class Loader:
         Sent again while it is the latest load and unfinished, a batch replaces its own staged rows
         and starts over. Once anything builds on it, sending it again changes nothing.
         """
-        load = self._next_load()
-        for entry in self._entries.values():
+        for entry in list(self._entries.values()):
             if (entry.source, entry.batch_date) == ("batch", batch_date):
-                if entry.is_loaded or entry.load_no != load - 1:
+                if entry.is_loaded or entry.load_no < max(self._entries):
                     return
-                load = entry.load_no
+                del self._entries[entry.load_no]
+        load = self._begin()
         staged_rows = self.warehouse.write(STAGED_TRIPS, trips, load)
         self._save(LedgerEntry(load, self.design.name, "batch", batch_date, staged_rows))
 
@@ -169,10 +171,17 @@ class Loader:
         self.transform()
         self.load()
 
+    def discard_unfinished(self) -> None:
+        """Take back the loads that have no facts yet, so that mended files can be sent again."""
+        for entry in reversed(list(self._entries.values())):
+            if not entry.is_loaded:
+                del self._entries[entry.load_no]
+                self._clear(entry.load_no)
+
     def load_trips(self, trips: DataFrame) -> LedgerEntry:
         """Load trips that are staged elsewhere, as one load and without copying them."""
         self.finish()
-        entry = self._load_unstaged(STAGING.conform(trips), self._next_load(), load_time=None)
+        entry = self._load_unstaged(STAGING.conform(trips), self._begin(), load_time=None)
         return self._save(entry)
 
     def load_files_directly(self, lines: DataFrame, load_time: datetime | None = None) -> None:
@@ -182,7 +191,7 @@ class Loader:
         that does not become a fact is kept whole in ``refused_lines``.
         """
         self.finish()
-        warehouse, load = self.warehouse, self._next_load()
+        warehouse, load = self.warehouse, self._begin()
         with new_delivery(warehouse, lines, load, lenient=True) as delivery:
             if not delivery.file_count:
                 return
@@ -197,8 +206,16 @@ class Loader:
             )
         self._save(entry)
 
-    def _next_load(self) -> int:
-        return max(self._entries, default=BASE_LOAD) + 1
+    def _begin(self) -> int:
+        """The next load's number, freed of whatever a run that never reached the ledger wrote."""
+        load = max(self._entries, default=BASE_LOAD) + 1
+        self._clear(load)
+        return load
+
+    def _clear(self, load: int) -> None:
+        for table in reversed(self.tables):
+            if load in self.warehouse.loads(table):
+                self.warehouse.write(table, table.empty(self.warehouse.spark), load)
 
     def _staged(self, entry: LedgerEntry) -> DataFrame:
         return self.warehouse.read(STAGED_TRIPS, load=entry.load_no)

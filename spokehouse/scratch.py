@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 
 from spokehouse import filesystem
+from spokehouse.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="spokehouse-"))
     return context.getCheckpointDir()

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 from spokehouse.schema import Table
+from spokehouse.session import is_local
 
 SETTINGS_PREFIX = "spark.spokehouse.jdbc."
 
@@ -168,7 +169,7 @@ class Database:
 @contextmanager
 def embedded_database(spark: SparkSession) -> Iterator[Database]:
     """A Derby database in this JVM's memory that lasts for the ``with`` block, for trial runs."""
-    if not spark.sparkContext.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("executors cannot reach an embedded database; name one by its JDBC URL")
     java = spark._jvm.java
     java.lang.System.setProperty(

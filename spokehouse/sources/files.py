@@ -9,9 +9,6 @@ from pyspark.sql.types import StructField, StructType, TimestampNTZType, Timesta
 from spokehouse import filesystem
 from spokehouse.scratch import Scratch, materialize
 
-# A restored file is cut into parts of at most 2^20 lines.
-_PART_BITS = 20
-
 
 def scan_lines(text: DataFrame, path: str) -> DataFrame:
     """Note on each line of a batch or streaming text scan of ``path`` where it comes from.
@@ -86,19 +83,26 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     ).csv(str(folder))
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Write archived lines out as CSV files again, into a ``folder`` that does not exist yet.
 
     Each file becomes a subfolder of parts that all begin with its header, so that many tasks
     share a large one. ``restored_name`` tells from a part's name which file it belongs to.
     """
-    filled = lines.where("line_text <> ''").withColumn("part", F.shiftright("line_id", _PART_BITS))
-    firsts = materialize(filled.groupBy("file_name").agg(F.min("line_id").alias("line_id")))
-    headers = filled.join(firsts, ["file_name", "line_id"]).withColumnRenamed("part", "first_part")
-    parts = filled.select("file_name", "part").distinct()
-    repeated_headers = parts.join(headers, "file_name").where("part > first_part")
+    filled = lines.where("line_text <> ''")
+    files = filled.groupBy("file_name").agg(
+        F.min("line_id").alias("header_id"),
+        F.expr("(double(max(line_id)) - double(min(line_id)) + 1) / count(*) AS spacing"),
+    )
+    position = F.expr("(double(line_id) - double(header_id)) / spacing")
+    part = F.format_string("%09d", F.floor(position / lines_per_part))
+    cut = filled.join(materialize(files), "file_name").withColumn("part", part)
+
+    headers = cut.where("line_id = header_id").drop("part")
+    part_headers = cut.select("file_name", "part").distinct().join(headers, "file_name")
     (
-        filled.unionByName(repeated_headers.drop("first_part"))
+        cut.where("line_id > header_id")
+        .unionByName(part_headers)
         .withColumn("delivery", F.hex("file_name"))
         .repartition("delivery", "part")
         .sortWithinPartitions("delivery", "part", "line_id")

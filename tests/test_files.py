@@ -58,7 +58,7 @@ def test_files_of_one_name_are_never_mixed(spark, tmp_path):
 
 def test_a_long_archived_file_is_restored_in_parts_with_its_header(spark, tmp_path):
     archived = delivered(spark, {"a/b.csv": ["", "head", "one", "two", "three"]}, step=400_000)
-    restore_files(archived, str(tmp_path / "out"))
+    restore_files(archived, str(tmp_path / "out"), lines_per_part=2)
     lines = read_lines(spark, tmp_path / "out")
     assert list(by_file(lines).values()) == [["head", "one"], ["head", "two", "three"]]
     assert rows_of(lines.select(restored_name("file_name")).distinct()) == [("a/b.csv",)]

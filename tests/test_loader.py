@@ -197,6 +197,35 @@ def test_facts_are_not_written_if_a_dimension_was_not_extended(spark, warehouse)
     assert not warehouse.loads(FACT)
 
 
+def test_a_strict_load_fails_until_its_file_is_mended(spark, warehouse):
+    loader = Loader(warehouse, designs.STRICT)
+    faults = {
+        "text length in station": trip(2, end_station_id="C", end_station_name="n" * 101),
+        "repeated_ride": trip(3, ride_id="R1"),
+    }
+    for complaint, faulty in faults.items():
+        with pytest.raises(ConstraintViolation, match=complaint):
+            loader.run(delivered(spark, {"a.csv": csv_lines(trip(1), faulty)}))
+        loader.discard_unfinished()
+        assert not any(contents(loader).values())
+
+    loader.run(delivered(spark, {"a.csv": csv_lines(trip(1), trip(1))}))
+    assert column(warehouse, FACT, "ride_id") == ["R1"]
+    assert column(warehouse, TIME, "time_key") == [1, 2]
+    with pytest.raises(ConstraintViolation, match="repeated_keys"):
+        loader.load_trips(staged(spark, trip(1, ride_id="twin")))
+
+
+def test_a_stopped_extract_is_not_lost_to_a_load_from_elsewhere(spark, warehouse):
+    file = delivered(spark, {"a.csv": csv_lines(trip(1))})
+    with stopping_at("load_ledger"):
+        Loader(warehouse).extract(file, MARCH)
+    loader = Loader(warehouse)
+    loader.stage(staged(spark, trip(20)), MARCH)
+    loader.extract(file, MARCH)
+    assert column(warehouse, extract.STAGED_TRIPS, "ride_id") == ["R1", "R20"]
+
+
 def test_every_kind_of_violation_is_caught(spark, warehouse):
     loader = Loader(warehouse)
     loader.load_trips(staged(spark, trip(1)))
