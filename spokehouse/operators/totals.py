@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 # How many pieces one group may be spread over.
 SALTS = 4096
 
-# Blocks of 2^16 positions, and blocks of 2^24 such blocks, of which 64 bits hold 2^24. Where
-# positions are unique, no window therefore sees more than 2^24 rows, whatever the data.
-ANY_POSITION = (16, 24)
+# Blocks of 2^14 positions, and blocks of 2^25 such blocks, of which 64 bits hold 2^25. Where
+# positions are unique, no window therefore sees more than 2^25 rows, whatever the data.
+ANY_POSITION = (14, 25)
 
 # For microseconds: blocks of about 72 minutes, some 7,300 to the year.
 WALL_CLOCK = (32,)

@@ -175,7 +175,8 @@ def _screen_load(
 
     earlier = {}
     for unique in design.unique_keys:
-        values = stored.select(*unique.columns).unionByName(repeats.select(*unique.columns))
+        repeated = repeats.select(*unique.columns).distinct()
+        values = stored.select(*unique.columns).unionByName(repeated)
         # Only a trip with two old times can repeat an old trip's members. Those are rare, and
         # picking their partners out of the scan spares the history a shuffle.
         if set(_TIME_KEYS) <= set(unique.columns) and seen.at_old_times <= _FEW_PAIRS:
