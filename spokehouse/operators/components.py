@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction."""
 
 from __future__ import annotations
 

@@ -15,10 +15,13 @@ from spokehouse.operators.constraints import any_too_long, enforce
 from spokehouse.operators.joins import absent_from, join_null_safe
 from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, Dimension
+from spokehouse.schema import Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.trips import MENTION_ORDER, first_mentions
 
+PURGED_MEMBERS = Table("purged_members", {"dimension": "string", "member_key": "bigint"})
+
 
 def extend_dimensions(
     warehouse: Warehouse,
@@ -41,8 +44,10 @@ def extend_dimensions(
 
     def extend(name: str) -> int:
         dimension = design.dimensions[name]
+        stored = warehouse.read(dimension.table, before=load)
+        last_key = _last_key_given(warehouse, name, dimension, load)
         with Scratch(warehouse.spark) as scratch:
-            members = _new_members(warehouse, dimension, conformed, load, scratch)
+            members = _new_members(dimension, conformed, stored, last_key, scratch)
             if dimension.max_lengths:
                 overlong = members.where(any_too_long(dimension.max_lengths))
                 enforce({f"text length in {name}": overlong})
@@ -53,10 +58,18 @@ def extend_dimensions(
     return dict(zip(names, map_together(warehouse.spark, extend, names)))
 
 
+def _last_key_given(warehouse: Warehouse, name: str, dimension: Dimension, load: int) -> int:
+    """Purged members count too: copies of the star elsewhere may still hold their keys."""
+    keys = [warehouse.last_key(dimension.table, before=load)]
+    if warehouse.exists(PURGED_MEMBERS):
+        purged = warehouse.read(PURGED_MEMBERS).where(F.col("dimension") == name)
+        keys += [row.member_key for row in purged.orderBy(F.desc("member_key")).take(1)]
+    return max(keys)
+
+
 def _new_members(
-    warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int, scratch: Scratch
+    dimension: Dimension, trips: DataFrame, stored: DataFrame, last_key: int, scratch: Scratch
 ) -> DataFrame:
-    stored = warehouse.read(dimension.table, before=load)
     mentions = dimension.mentions(trips)
     if not dimension.has_null_member:
         mentions = mentions.where(all_present(dimension.member))
@@ -64,15 +77,11 @@ def _new_members(
     firsts = first_mentions(mentions, dimension.member).drop("mentions")
     unseen = absent_from(firsts, _within_reach(dimension, stored, trips), [dimension.member])
     members = number_rows(
-        unseen,
-        dimension.key,
-        scratch,
-        sections=["is_end"],
-        position="src_row",
-        after=warehouse.last_key(dimension.table, before=load),
+        unseen, dimension.key, scratch, sections=["is_end"], position="src_row", after=last_key
     )
     if dimension.attributes:
         described = mentions.select(*MENTION_ORDER, *dimension.attributes)
+        # Rebalanced, or every task of the scan would write a file for its few members.
         members = members.join(described, list(MENTION_ORDER)).hint("rebalance")
     if dimension.derived:
         members = members.withColumns(dimension.derived(dimension.member))

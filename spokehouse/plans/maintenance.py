@@ -13,6 +13,7 @@ from spokehouse.concurrency import map_together
 from spokehouse.operators.joins import key_difference, stacked, union_all
 from spokehouse.operators.totals import min_of, with_group_totals
 from spokehouse.plans.designs import CODE_KEYED, Design, Dimension
+from spokehouse.plans.dimensions import PURGED_MEMBERS
 from spokehouse.plans.extract import IMPORTED_TRIPS
 from spokehouse.schema import FLAT_TRIPS, Table
 from spokehouse.scratch import Scratch
@@ -21,7 +22,6 @@ from spokehouse.trips import count_copies, rescale_coordinates
 
 DISTINCT_TRIPS = replace(FLAT_TRIPS, name="distinct_trips").plus(copies="bigint")
 REPOINTED_FACTS = Table("repointed_facts", {"trip_key": "bigint"})
-PURGED_MEMBERS = Table("purged_members", {"dimension": "string", "member_key": "bigint"})
 
 # Station codes are unique by construction; these are the dimensions that a careless load repeats.
 REPEATABLE = ("time", "rider", "bike")

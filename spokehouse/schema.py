@@ -55,7 +55,8 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """No rows, in a form that lets the optimizer remove joins against them."""
-        return self.row(spark).limit(0)
+        nulls = (f"CAST(NULL AS {sql_type}) AS {name}" for name, sql_type in self.columns.items())
+        return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 TRIP_COLUMNS = {

@@ -10,9 +10,10 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 
 from spokehouse import filesystem
+from spokehouse.metrics import WriteMetrics
 from spokehouse.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -56,10 +57,9 @@ class Scratch:
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:
         """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
-        observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        stored = self.materialize(rows.observe(observation, *named))
-        return stored, Row(**observation.get)
+        watched = WriteMetrics(rows, **metrics)
+        stored = self.materialize(watched.rows)
+        return stored, watched.result(lambda: stored)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

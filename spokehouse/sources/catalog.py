@@ -6,9 +6,10 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.metrics import WriteMetrics
 from spokehouse.schema import Table
 
 
@@ -60,12 +61,12 @@ class LoadedTable:
         """Make ``rows`` those of one load, and return their number."""
         former = self.attempts().get(load, [])
         attempt = max(former, default=-1) + 1
-        seen = Observation()
-        counted = rows.observe(seen, F.count("*").alias("rows"))
+        watched = WriteMetrics(rows, written=F.count("*"))
         # Added last, the partition is seen to be constant and Spark does not sort by it.
-        self.write_loads(counted.withColumn("load_id", F.lit(load)), attempt)
+        self.write_loads(watched.rows.withColumn("load_id", F.lit(load)), attempt)
 
-        written = seen.get["rows"]
+        this_attempt = f"SELECT * FROM {self.name} WHERE load_id = {load} AND attempt = {attempt}"
+        written = watched.result(lambda: self.spark.sql(this_attempt)).written
         if former and not written:
             self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(load, attempt)}")
         self._forget(load, former)

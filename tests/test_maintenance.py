@@ -8,6 +8,7 @@ from spokehouse import Star
 from spokehouse.plans import corrections, exports, history, maintenance, queries
 from spokehouse.plans.designs import NAME_KEYED
 from spokehouse.plans.extract import IMPORTED_TRIPS
+from spokehouse.plans.loader import Loader
 from spokehouse.schema import RIDER, STAGING, STAR_TABLES, TIME
 from spokehouse.sources.folder import read_star, read_table
 from spokehouse.specification import specification_of
@@ -94,6 +95,14 @@ def test_purging_removes_members_and_never_changes_what_a_fact_means(adopted):
     assert maintenance.purge_members(adopted).isEmpty()
 
 
+def test_the_keys_of_purged_members_are_not_given_again(spark, warehouse):
+    loader = Loader(warehouse)
+    loader.load_trips(staged(spark, trip(1), trip(2, end_station_id=None)))
+    assert rows_of(maintenance.purge_members(warehouse)) == [("time", 2), ("time", 4)]
+    loader.load_trips(staged(spark, trip(3)))
+    assert [row[0] for row in rows_of(warehouse.read(TIME))] == [1, 3, 5, 6]
+
+
 def test_a_second_wide_export_replaces_the_first(spark, warehouse, awkward_dir, city_dir):
     def has_month(month):
         files = warehouse.read(exports.WIDE_TRIPS).inputFiles()

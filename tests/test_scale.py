@@ -6,6 +6,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from spokehouse.metrics import WriteMetrics
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.totals import row_count, with_group_totals, with_preceding_totals
 from spokehouse.plans.designs import CODE_KEYED, TIMES
@@ -86,6 +87,11 @@ def test_a_load_is_exact_when_tasks_fail_halfway_and_are_retried(spark, warehous
     assert_matches_sql(fact.drop("trip_key"), specification_of(load_fact_trips), awkward_dir)
 
 
+def test_metrics_that_never_arrive_are_recomputed(spark):
+    never_written = WriteMetrics(spark.range(5), total=F.sum("id"))
+    assert never_written.result(lambda: spark.range(5), patience_seconds=0).total == 10
+
+
 def test_reports_read_only_the_columns_they_need(spark, city_dir):
     plan = plan_of(QUERIES["peak_hours_by_station"](spark, city_dir))
     assert "TakeOrderedAndProject" in plan
