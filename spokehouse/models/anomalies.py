@@ -14,10 +14,10 @@ from spokehouse.scratch import materialize
 # From this many robust standard deviations on, a duration earns a hint.
 UNUSUAL = 4
 
-# The first condition that holds gives a trip its hint.
+# The first condition that holds gives a trip its hint. A reset clock makes a trip last for years.
 HINTS = {
     "never_returned": "ended_at IS NULL AND end_station_id IS NULL",
-    "clock_fault": "seconds <= 0",
+    "clock_fault": f"seconds <= 0 OR seconds > {365 * DAY}",
     "possible_theft": f"duration_z >= {UNUSUAL} AND (seconds > {DAY} OR end_station_id IS NULL)",
     "kept_too_long": f"duration_z >= {UNUSUAL}",
     "faulty_dock_or_bike": f"seconds < {MINUTE} AND start_station_id = end_station_id",

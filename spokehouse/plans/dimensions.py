@@ -12,7 +12,7 @@ from spokehouse.concurrency import map_together
 from spokehouse.functions import wallclock
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.constraints import any_too_long, enforce
-from spokehouse.operators.joins import absent_from, join_null_safe
+from spokehouse.operators.joins import join_null_safe
 from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, Dimension
 from spokehouse.schema import Table
@@ -74,8 +74,8 @@ def _new_members(
     if not dimension.has_null_member:
         mentions = mentions.where(all_present(dimension.member))
 
-    firsts = first_mentions(mentions, dimension.member).drop("mentions")
-    unseen = absent_from(firsts, _within_reach(dimension, stored, trips), [dimension.member])
+    known = _within_reach(dimension, stored, trips)
+    unseen = first_mentions(mentions, dimension.member, known=known).drop("mentions")
     members = number_rows(
         unseen, dimension.key, scratch, sections=["is_end"], position="src_row", after=last_key
     )

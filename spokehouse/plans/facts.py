@@ -26,8 +26,8 @@ UNMATCHED = {"start_station_key": "unmatched_start", "end_station_key": "unmatch
 
 _TIME_KEYS = ["start_time_key", "end_time_key"]
 
-# Up to this many pairs of time keys are broadcast.
-_FEW_PAIRS = 1_000_000
+# The keys of up to this many trips are broadcast to pick their partners out of the history.
+_FEW_TRIPS = 500_000
 
 REFUSED_TRIPS = Table(
     "refused_trips",
@@ -167,33 +167,34 @@ def _screen_load(
     """Screen keyed trips against each other and against the candidates of all former loads."""
     last_time_key = warehouse.last_key(design.tables["time"], before=load)
     at_old_times = F.greatest(*_TIME_KEYS) <= last_time_key
-    keyed, seen = scratch.measure(keyed, at_old_times=F.count_if(at_old_times))
+    keyed, seen = scratch.measure(keyed, trips=F.count("*"), at_old_times=F.count_if(at_old_times))
 
     was_candidate = F.col("outcome").isin([unique.outcome for unique in design.unique_keys])
-    stored = warehouse.read(design.fact, before=load)
     repeats = warehouse.read(REFUSED_TRIPS, before=load).where(was_candidate)
+    stored = warehouse.read(design.fact, before=load)
+    history = stored.unionByName(repeats, allowMissingColumns=True)
 
-    earlier = {}
-    for unique in design.unique_keys:
-        repeated = repeats.select(*unique.columns).distinct()
-        values = stored.select(*unique.columns).unionByName(repeated)
-        # Only a trip with two old times can repeat an old trip's members. Those are rare, and
-        # picking their partners out of the scan spares the history a shuffle.
-        if set(_TIME_KEYS) <= set(unique.columns) and seen.at_old_times <= _FEW_PAIRS:
-            suspects = keyed.where(at_old_times).select(*_TIME_KEYS)
-            values = values.join(F.broadcast(suspects), _TIME_KEYS, "left_semi")
-        earlier[unique] = values
-    return screen(keyed, design, earlier)
+    def worth_comparing(unique: UniqueKey) -> DataFrame:
+        suspects, count, shared = keyed, seen.trips, unique.columns
+        if set(_TIME_KEYS) <= set(unique.columns):
+            # Only a trip with two old times can repeat an old trip's members, and those are rare.
+            suspects, count, shared = keyed.where(at_old_times), seen.at_old_times, _TIME_KEYS
+        if count > _FEW_TRIPS:
+            return history
+        return join_null_safe(history, F.broadcast(suspects.select(*shared)), shared, "left_semi")
+
+    return screen(keyed, design, {unique: worth_comparing(unique) for unique in design.unique_keys})
 
 
 def _first_rows(candidates: DataFrame, unique: UniqueKey, earlier: DataFrame | None) -> DataFrame:
-    firsts = candidates.where(unique.applies_to).groupBy(*unique.columns)
-    firsts = firsts.agg(F.min("src_row").alias("src_row"))
+    """The first candidate of each key that no earlier one has. Those join in without a row."""
+    rows = candidates.where(unique.applies_to).select("src_row", *unique.columns)
     if earlier is not None:
-        # Unlike an anti join, an inner join can broadcast a small batch to a long history.
-        taken = join_null_safe(earlier.select(*unique.columns), firsts, unique.columns)
-        firsts = firsts.join(taken.select("src_row").distinct(), "src_row", "left_anti")
-    return firsts.selectExpr("src_row", "true AS _is_first")
+        rows = rows.unionByName(earlier.select(*unique.columns), allowMissingColumns=True)
+    keys = rows.groupBy(*unique.columns).agg(
+        F.min("src_row").alias("first_row"), F.bool_or(F.isnull("src_row")).alias("is_taken")
+    )
+    return keys.where("NOT is_taken").selectExpr("first_row AS src_row", "true AS _is_first")
 
 
 def _retry_stations(refused: DataFrame, stations: DataFrame) -> DataFrame:

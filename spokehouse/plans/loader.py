@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import asdict, dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from spokehouse.concurrency import run_together
 from spokehouse.plans import maintenance
 from spokehouse.plans.batches import split_batches
 from spokehouse.plans.designs import CODE_KEYED, DESIGNS, Design
-from spokehouse.plans.dimensions import extend_dimensions
+from spokehouse.plans.dimensions import PURGED_MEMBERS, extend_dimensions
 from spokehouse.plans.extract import (
     EXTRACTED_FILES,
     REFUSED_LINES,
@@ -110,6 +111,7 @@ class Loader:
     def reset(self) -> None:
         """Drop all tables, facts before dimensions before staging, and create them anew."""
         maintenance.reset(self.warehouse, self.tables)
+        self.warehouse.drop(PURGED_MEMBERS, maintenance.REPOINTED_FACTS)
         self._entries.clear()
 
     def compact(self) -> None:
@@ -126,11 +128,19 @@ class Loader:
         self.finish()
 
     def run_batches(self, staged: DataFrame) -> None:
-        """Take typed trips to the fact, one ``batch_date`` after another."""
-        self.finish()
-        for batch_date, trips in split_batches(staged):
+        """Take typed trips to the fact, one ``batch_date`` after another.
+
+        A batch's facts need no later members, so the next batch is prepared while they load.
+        """
+
+        def prepare(batch_date: date, trips: DataFrame) -> None:
             self.stage(trips, batch_date)
-            self.finish()
+            self.transform()
+
+        self.finish()
+        for batch in split_batches(staged):
+            run_together(self.warehouse.spark, self.load, partial(prepare, *batch))
+        self.load()
 
     def extract(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Stage the files that were not extracted before, as a load of today or ``batch_date``."""

@@ -190,9 +190,10 @@ class Warehouse:
         return LoadedTable(self.spark, table, f"{self.database}.{name}", f"{self.location}/{name}")
 
     def _open(self, table: Table) -> LoadedTable:
-        if table.name not in self._opened:
-            self._publish(self._attach(table, self._revision(table.name)))
-        return self._opened[table.name]
+        with self._lock:
+            if table.name not in self._opened:
+                self._publish(self._attach(table, self._revision(table.name)))
+            return self._opened[table.name]
 
     def _attach(self, table: Table, revision: int) -> LoadedTable:
         storage = self._storage(table, revision)

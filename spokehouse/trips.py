@@ -72,17 +72,21 @@ def station_mentions(trips: DataFrame) -> DataFrame:
     return trip_ends(trips, "src_row").where(all_present("station_code", *STATION_ATTRIBUTES))
 
 
-def first_mentions(mentions: DataFrame, *values: str) -> DataFrame:
-    """Each distinct value with its number of ``mentions`` and where it is first mentioned.
+def first_mentions(mentions: DataFrame, *values: str, known: DataFrame | None = None) -> DataFrame:
+    """Each distinct value not yet ``known``, its number of ``mentions`` and the first of them.
 
-    Two plain minimums keep this a hash aggregation; a minimum over a struct would sort.
+    Two plain minimums keep this a hash aggregation; a minimum over a struct would sort. The known
+    values take part in it as mentions without a row, which saves the shuffles of an anti join.
     """
+    if known is not None:
+        mentions = mentions.unionByName(known.select(*values), allowMissingColumns=True)
     firsts = mentions.groupBy(*values).agg(
         F.min(F.when(~F.col("is_end"), F.col("src_row"))).alias("as_start"),
         F.min("src_row").alias("as_either"),
         F.count("*").alias("mentions"),
+        F.bool_or(F.isnull("src_row")).alias("is_known"),
     )
-    return firsts.select(
+    return firsts.where("NOT is_known").select(
         *values,
         F.isnull("as_start").alias("is_end"),
         F.coalesce("as_start", "as_either").alias("src_row"),

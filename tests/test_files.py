@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,25 @@ def test_fields_are_split_by_rfc_4180(spark):
     assert dict(lines.select("line", split_fields(F.col("line"))).collect()) == expected
 
 
+def test_exactly_the_lines_that_a_writer_could_produce_are_split(spark):
+    def texts(longest):
+        return ["".join(chars) for n in range(longest + 1) for chars in product('a,"', repeat=n)]
+
+    longest = 7
+    spellings = {'"' + text.replace('"', '""') + '"': text for text in texts(longest - 2)}
+    spellings |= {"a" * n: "a" * n for n in range(longest + 1)}
+    expected = dict.fromkeys(texts(longest))
+    unfinished = [(spelling, [text]) for spelling, text in spellings.items()]
+    while unfinished:
+        line, fields = unfinished.pop()
+        if len(line) <= longest:
+            expected[line] = fields
+            unfinished += [(f"{line},{more}", [*fields, text]) for more, text in spellings.items()]
+
+    lines = frame(spark, "line string", zip(expected))
+    assert dict(lines.select("line", split_fields(F.col("line"))).collect()) == expected
+
+
 def test_lines_keep_their_order_across_splits(spark, tmp_path):
     lines = [str(number * 7919 % 10_007) for number in range(3000)]
     (tmp_path / "may").mkdir()

@@ -101,6 +101,8 @@ def test_the_keys_of_purged_members_are_not_given_again(spark, warehouse):
     assert rows_of(maintenance.purge_members(warehouse)) == [("time", 2), ("time", 4)]
     loader.load_trips(staged(spark, trip(3)))
     assert [row[0] for row in rows_of(warehouse.read(TIME))] == [1, 3, 5, 6]
+    loader.reset()
+    assert not warehouse.exists(maintenance.PURGED_MEMBERS)
 
 
 def test_a_second_wide_export_replaces_the_first(spark, warehouse, awkward_dir, city_dir):

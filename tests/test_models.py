@@ -1,7 +1,7 @@
 """The models beat simple baselines on rows they did not learn from, and look at nothing else."""
 
 import math
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -155,24 +155,24 @@ def test_planted_oddities_score_highest_and_are_named(spark):
         return {**row, "ended_at": row["started_at"] + timedelta(seconds=seconds)}
 
     usual = [lasting(number, 500 + number * 37 % 200) for number in range(200)]
-    planted = {
-        "never_returned": trip(200, ended_at=None, end_station_id=None),
-        "clock_fault": lasting(201, -30),
-        "possible_theft": lasting(202, 200_000),
-        "kept_too_long": lasting(203, 20_000),
-        "faulty_dock_or_bike": lasting(204, 5, end_station_id="A"),
-        "too_fast": lasting(205, 20),
-    }
+    planted = [
+        ("never_returned", trip(200, ended_at=None, end_station_id=None)),
+        ("clock_fault", lasting(201, -30)),
+        ("possible_theft", lasting(202, 200_000)),
+        ("kept_too_long", lasting(203, 20_000)),
+        ("faulty_dock_or_bike", lasting(204, 5, end_station_id="A")),
+        ("too_fast", lasting(205, 20)),
+        ("clock_fault", trip(206, started_at=datetime(2001, 1, 1))),
+    ]
     loops = [
         lasting(number, 400 + number * 37 % 400, end_station_id="A") for number in range(300, 320)
     ]
-    trips = staged(spark, *usual, *loops, *planted.values())
+    trips = staged(spark, *usual, *loops, *(row for _, row in planted))
     scored = score_trips(trips).orderBy(F.desc("score")).collect()
 
     top, rest = scored[: len(planted)], scored[len(planted) :]
-    assert {row.hint: row.src_row for row in top} == {
-        hint: row["src_row"] for hint, row in planted.items()
-    }
+    expected = {row["src_row"]: hint for hint, row in planted}
+    assert {row.src_row: row.hint for row in top} == expected
     assert all(row.hint is None for row in rest)
 
 

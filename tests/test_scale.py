@@ -87,6 +87,12 @@ def test_a_load_is_exact_when_tasks_fail_halfway_and_are_retried(spark, warehous
     assert_matches_sql(fact.drop("trip_key"), specification_of(load_fact_trips), awkward_dir)
 
 
+def test_batches_too_large_to_broadcast_load_alike(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("spokehouse.plans.facts._FEW_TRIPS", 0)
+    query = QUERIES["batch_load_with_restart"]
+    assert_matches_sql(query(spark, awkward_dir), specification_of(query), awkward_dir)
+
+
 def test_metrics_that_never_arrive_are_recomputed(spark):
     never_written = WriteMetrics(spark.range(5), total=F.sum("id"))
     assert never_written.result(lambda: spark.range(5), patience_seconds=0).total == 10
