@@ -11,8 +11,8 @@ _LANE_WORDS = 128
 class Chains:
     """A linear-chain model's distribution over the labels of many sequences.
 
-    ``scores`` has a row per label and a column per word. ``transitions[a, b]`` is the score of label
-    b after label a. ``is_first`` marks the first word of each sequence.
+    ``scores`` has a row per label and a column per word. ``transitions[a, b]`` is the score of
+    label b after label a. ``is_first`` marks the first word of each sequence.
     """
 
     def __init__(self, scores: np.ndarray, transitions: np.ndarray, is_first: np.ndarray) -> None:

@@ -96,7 +96,8 @@ def near_duplicate_vectors(
         findings = findings.applyInArrow(
             lambda tile: _compare(tile, threshold, window, whole_runs), _FINDINGS
         )
-        results = Lookup(_results(nodes, scratch.materialize(findings), scratch), ["digest"], scratch)
+        findings = scratch.materialize(findings)
+        results = Lookup(_results(nodes, findings, scratch), ["digest"], scratch)
         alone = rows.where("digest IS NULL").selectExpr("id", "0L", "id")
         labelled = results.join(usable).select("id", "n_links", "component_id").union(alone)
         labelled = labelled.withColumn("kept", F.col("id").eqNullSafe(F.col("component_id")))
@@ -138,15 +139,12 @@ def _run(passes: Passes) -> str:
 
 
 def _sorted_places(keyed: DataFrame, passes: Passes, scratch: Scratch) -> DataFrame:
-    """Each vector's ``place`` in each pass. Only keys are sorted; the vectors stay where they are."""
+    """Each vector's ``place`` in each pass. Only the keys are sorted, not the vectors."""
     keys = keyed.selectExpr("node", "xxhash64(group) AS area", "posexplode(keys) AS (pass, key)")
     keys = keys.selectExpr("node", "pass", "key", "xxhash64(pass, area) AS area")
     placed = number_sorted_rows(keys, "place", scratch, order=["area", "key", "node"])
-    return scratch.materialize(
-        placed.selectExpr(
-            "node", "pass", "place", f"place div {BLOCK_ROWS} AS block", f"xxhash64(area, {_run(passes)}) AS run"
-        )
-    )
+    block, run = f"place div {BLOCK_ROWS} AS block", f"xxhash64(area, {_run(passes)}) AS run"
+    return scratch.materialize(placed.selectExpr("node", "pass", "place", block, run))
 
 
 def _tiles(placed: DataFrame, window: int, whole_runs: bool) -> DataFrame:
@@ -155,8 +153,8 @@ def _tiles(placed: DataFrame, window: int, whole_runs: bool) -> DataFrame:
     last = F.expr(f"(place + {window}) div {BLOCK_ROWS}")
     if whole_runs:
         run = Window.partitionBy("run")
-        spans = placed.select("run", "block").distinct()
-        spans = spans.withColumns({"first": F.min("block").over(run), "last": F.max("block").over(run)})
+        ends = {"first": F.min("block").over(run), "last": F.max("block").over(run)}
+        spans = placed.select("run", "block").distinct().withColumns(ends)
         placed = placed.join(spans.where("first < last"), ["run", "block"], "left")
         first, last = F.least(first, "first"), F.greatest(last, "last")
     return placed.withColumn("reached", F.explode(F.sequence(first, last))).selectExpr(
@@ -190,7 +188,8 @@ def _compare(tile: pa.Table, threshold: float, window: int, whole_runs: bool) ->
     found = [(*np.empty((3, 0), np.int64), np.empty(0, bool))]
     for number, rows in _areas(tile):
         nodes, uses, places = (rows[name].to_numpy() for name in ("node", "uses", "place"))
-        home, away = (np.flatnonzero(places // BLOCK_ROWS == rows[side][0].as_py()) for side in ("home", "away"))
+        home = np.flatnonzero(places // BLOCK_ROWS == rows["home"][0].as_py())
+        away = np.flatnonzero(places // BLOCK_ROWS == rows["away"][0].as_py())
         units = _unit_rows(rows["vector"])
         row, column = np.nonzero(units[home] @ units[away].T >= threshold)
         one, other = home[row], away[column]
@@ -203,7 +202,8 @@ def _compare(tile: pa.Table, threshold: float, window: int, whole_runs: bool) ->
 
         ends, partners = np.r_[one, other], np.r_[other, one]
         stray = np.tile((first_shared < 0) & (places[other] - places[one] <= window), 2)
-        found.append((nodes[ends[stray]], nodes[partners[stray]], uses[partners[stray]], stray[stray]))
+        end, partner = ends[stray], partners[stray]
+        found.append((nodes[end], nodes[partner], uses[partner], np.full(len(end), True)))
 
         owned = np.tile(first_shared == number, 2)
         counts = np.bincount(ends[owned], uses[partners[owned]], len(rows)).astype(np.int64)
@@ -211,7 +211,7 @@ def _compare(tile: pa.Table, threshold: float, window: int, whole_runs: bool) ->
         member, root = spanning_links(ends[owned], partners[owned], len(rows))
         roots[member] = nodes[root]
         linked = counts > 0
-        found.append((nodes[linked], roots[linked], counts[linked], ~linked[linked]))
+        found.append((nodes[linked], roots[linked], counts[linked], np.full(linked.sum(), False)))
     return pa.table(list(map(np.concatenate, zip(*found))), ["node", "other", "n_links", "stray"])
 
 

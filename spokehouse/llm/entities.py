@@ -101,7 +101,8 @@ def mention_pattern(text: Column) -> Column:
     counts wherever it stands in the text, so ``Schmidt`` alone is caught after ``Anna Schmidt``.
     """
     names = F.regexp_extract_all(text, F.lit(_WORD_START + _FULL_NAME), 0)
-    parts = F.transform(names, lambda name: F.split(F.regexp_replace(name, f"^(?:{_TITLE})+", ""), "[ -]"))
+    names = F.transform(names, lambda name: F.regexp_replace(name, f"^(?:{_TITLE})+", ""))
+    parts = F.transform(names, lambda name: F.split(name, "[ -]"))
     choices = F.array_join(F.array_append(F.array_distinct(F.flatten(parts)), "(?!)"), "|")
     before, after = rf"{_WORD_START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:", rf")(?!{LETTER_OR_DIGIT}))"
     return F.concat(F.lit(before), choices, F.lit(after))
@@ -117,7 +118,8 @@ def parse_mentions(mentions: DataFrame) -> DataFrame:
         whole = rf"^{form.pattern}\z"
         groups = enumerate(("lead", "value", "tail"), start=1)
         fields = (F.regexp_extract("mention", whole, group).alias(name) for group, name in groups)
-        return F.when(F.col("mention").rlike(whole), F.struct(F.lit(form.kind).alias("kind"), *fields))
+        named = F.struct(F.lit(form.kind).alias("kind"), *fields)
+        return F.when(F.col("mention").rlike(whole), named)
 
     parsed = mentions.select("*", F.inline(F.array(F.coalesce(*map(parts, _FORMS + _NAME_FORMS)))))
     kind, identity = F.col("kind"), F.col("identity")
@@ -139,7 +141,8 @@ def with_luhn_digit(number: Column) -> Column:
         product = (F.ascii(digit) - ord("0")) * (2 - place % 2)
         return F.when(product > 9, product - 9).otherwise(product)
 
-    total = F.aggregate(F.transform(F.split(F.reverse(body), ""), weighted), F.lit(0), lambda a, b: a + b)
+    terms = F.transform(F.split(F.reverse(body), ""), weighted)
+    total = F.aggregate(terms, F.lit(0), lambda so_far, term: so_far + term)
     return F.concat(body, F.pmod(-total, F.lit(10)))
 
 

@@ -18,8 +18,6 @@ compared by 64-bit hashes. Texts of any length are used whole.
 
 from __future__ import annotations
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -129,7 +127,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     with Scratch(texts.sparkSession) as scratch:
         matrix = _Incidence(texts, similarity, scratch)
         sets = matrix.sets.table.withColumn("id", F.col("first.id"))
-        labels = sets.join(smallest_reachable(sets, matrix.spanning_links(), scratch), "node", "left")
+        components = smallest_reachable(sets, matrix.spanning_links(), scratch)
+        labels = sets.join(components, "node", "left")
         labels = labels.selectExpr("digest", "uses", "coalesce(component_id, id) AS component_id")
         worded = Lookup(labels, ["digest"], scratch).join(matrix.documents.where("n_shingles > 0"))
         wordless = matrix.documents.where("n_shingles = 0").select("id", "n_shingles", "id")
@@ -145,12 +144,17 @@ class _Incidence:
         self._similarity, self._scratch = similarity, scratch
         self.documents, passed = screen(texts, similarity, scratch)
 
-        sets = self.documents.where("n_shingles > 0").groupBy("digest", F.expr("n_shingles AS size"))
-        first = F.min(F.struct(F.isnull("id"), *_DOCUMENT)).alias("first")
-        sets = sets.agg(F.count("*").alias("uses"), first)
-        self.sets = Lookup(sets.withColumn("node", F.monotonically_increasing_id()), ["digest"], scratch)
+        first = F.min(F.struct(F.isnull("id"), *_DOCUMENT))
+        sets = (
+            self.documents.where("n_shingles > 0")
+            .groupBy("digest", F.col("n_shingles").alias("size"))
+            .agg(F.count("*").alias("uses"), first.alias("first"))
+            .withColumn("node", F.monotonically_increasing_id())
+        )
+        self.sets = Lookup(sets, ["digest"], scratch)
 
-        wanted = self.sets.table.join(passed, "digest").select("first.id", "first.text_hash", "node")
+        wanted = self.sets.table.join(passed, "digest")
+        wanted = wanted.select("first.id", "first.text_hash", "node")
         chosen = join_null_safe(texts, broadcast_if_few(wanted, scratch), _DOCUMENT)
         chosen = chosen.select("node", "text").dropDuplicates(["node"])
         self._rows = scratch.materialize(self._shared_columns(shingle_sets(chosen, similarity.n)))
@@ -168,9 +172,8 @@ class _Incidence:
         are known to be connected, so their blocks are never multiplied with each other.
         """
         anchors = self._scratch.materialize(self._anchors())
-        crowded = anchors.where("uses > block_rows").selectExpr(
-            "node", "pivot", "xxhash64(pivot, scale, pmod(hash(node), uses div block_rows + 1)) AS tile"
-        )
+        tile = F.expr("xxhash64(pivot, scale, pmod(hash(node), uses div block_rows + 1))")
+        crowded = anchors.where("uses > block_rows").withColumn("tile", tile)
         pivots = crowded.selectExpr("tile", "pivot AS node", "true AS left", "false AS right")
         trials = crowded.selectExpr("tile", "node", "false AS left", "true AS right")
         settled = self._multiply(pivots.distinct().unionByName(trials), spanning=False)
@@ -218,21 +221,18 @@ class _Incidence:
 
     def _anchors(self) -> DataFrame:
         """Each row's most crowded prefix column, and how many rows of its scale fit in a block."""
+        fitting = f"{BLOCK_ENTRIES}L >> (2 * scale + 1)"
         return (
             self._prefixes.groupBy("node", F.expr("int(log(4, size)) AS scale"))
             .agg(F.expr("max((uses, gram, pivot)) AS anchor"))
-            .selectExpr(
-                "node",
-                "scale",
-                "anchor.*",
-                f"greatest(1, least({BLOCK_ROWS}, {BLOCK_ENTRIES}L >> (2 * scale + 1))) AS block_rows",
-            )
+            .select("node", "scale", "anchor.*")
+            .withColumn("block_rows", F.expr(f"greatest(1, least({BLOCK_ROWS}, {fitting}))"))
         )
 
     def _tiles(self, anchors: DataFrame) -> DataFrame:
         """Say which rows are on which side of which tile.
 
-        Rows with one anchor and scale form a band, and a band is cut into as many blocks as it needs.
+        Rows with one anchor and scale form a band, which is cut into as many blocks as it needs.
         """
         rows = anchors.selectExpr(
             "node",
@@ -247,7 +247,11 @@ class _Incidence:
         reach = (
             self._prefixes.join(rows, "node")
             .groupBy("gram", "band", "class", "blocks")
-            .agg(F.expr("min(size) FILTER (WHERE leading) AS least_leading"), F.expr("min(size) AS least"), F.expr("max(size) AS most"))
+            .agg(
+                F.expr("min(size) FILTER (WHERE leading) AS least_leading"),
+                F.min("size").alias("least"),
+                F.max("size").alias("most"),
+            )
         )
         may_match = F.expr(
             f"""small.gram = large.gram AND small.least_leading <= large.most
@@ -262,7 +266,8 @@ class _Incidence:
             .distinct()
             .selectExpr("*", "explode(sequence(0, a.blocks - 1)) AS i")
             .selectExpr("*", "explode(sequence(if(a = b, i, 0), b.blocks - 1)) AS j")
-            .selectExpr("*", "xxhash64(a.band, i, b.band, j) AS tile", "a = b AND i = j AS diagonal")
+            .withColumn("tile", F.xxhash64("a.band", "i", "b.band", "j"))
+            .withColumn("diagonal", F.expr("a = b AND i = j"))
         )
         sides = tiles.selectExpr(
             "tile", "stack(2, a.band, i, true, diagonal, b.band, j, false, NOT diagonal)"
@@ -271,13 +276,14 @@ class _Incidence:
         return sides.join(rows, ["band", "block"]).select("tile", "node", "left", "right")
 
     def _multiply(self, tiles: DataFrame, *, spanning: bool) -> DataFrame:
-        rows = tiles.join(self._rows.select("node", "size", "grams"), "node")
-        links = partial(_tile_links, similarity=self._similarity, spanning=spanning)
-        return rows.groupBy("tile").applyInArrow(lambda tile: links(tile), _LINKS)
+        rows = tiles.join(self._rows.select("node", "size", "grams"), "node").groupBy("tile")
+        similarity = self._similarity
+        return rows.applyInArrow(lambda tile: _tile_links(tile, similarity, spanning), _LINKS)
 
 
 def _tile_links(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Table:
-    nodes, sizes, left, right = (tile[name].to_numpy() for name in ("node", "size", "left", "right"))
+    nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
+    left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
     overlaps = _overlaps(tile["grams"], left, right)
     similar = similarity.holds(overlaps, sizes[left, None], sizes[None, right])
     if np.array_equal(left, right):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.chains import Chains
 from spokehouse.llm.frames import tuck, untuck
 from spokehouse.llm.training import average_over_shards, minimize
-from spokehouse.llm.words import Words, bounds_of, chunks_of, fold, owners_of, ranges, run_starts
+from spokehouse.llm.words import Words, bounds_of, chunks_of, fold, owners_of, run_starts
 from spokehouse.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -41,6 +41,7 @@ _MEAN_RUN_WORDS = 20
 _RUNS_PER_SEQUENCE = 4
 _TEXTS_PER_SHARD = 128
 
+_RESULT_FIELDS = ["lang_pred", "score", "spans"]
 _RESULT = (
     "struct<lang_pred: string, score: double, "
     "spans: array<struct<lang: string, first_word: int, n_words: int>>>"
@@ -86,8 +87,8 @@ def train_language_model(
         dealt = sample.withColumn("shard", F.explode(F.lit(list(range(shards)))))
         dealt = dealt.where(f"(rank - shard) % least(texts, {shards}) = 0")
         fitted = average_over_shards(dealt, lambda shard: _fit(shard, languages, lexicons, penalty))
-    by_language = fitted.reshape(len(languages), -1)
-    return LanguageModel(languages, lexicons, by_language[:, :_FEATURES], by_language[:, _FEATURES:])
+    weights, transitions = np.hsplit(fitted.reshape(len(languages), -1), [_FEATURES])
+    return LanguageModel(languages, lexicons, weights, transitions)
 
 
 def identify_languages(
@@ -101,7 +102,7 @@ def identify_languages(
     gets ``und``, 0 and no spans. Repeated rows stay, and an empty table stays empty.
     """
     labelled = tuck(docs, found=_label(docs, model, text_column))
-    results = {name: F.col("found")[name] for name in ("lang_pred", "score", "spans")}
+    results = {name: F.col("found")[name] for name in _RESULT_FIELDS}
     return untuck(labelled, **results)
 
 
@@ -114,7 +115,7 @@ def keep_identified(
 
 
 def _sample(labelled: DataFrame, texts_per_language: int, scratch: Scratch) -> DataFrame:
-    """The texts with the lowest hashes in each language, ranked. Only hashes are shuffled for it."""
+    """The texts with the lowest hashes in each language, ranked. Only hashes are shuffled."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("lot", F.xxhash64("text"))
     language = Window.partitionBy("lang")
@@ -244,7 +245,7 @@ def _label(docs: DataFrame, model: LanguageModel, text_column: str) -> Column:
     @F.arrow_udf(_RESULT)
     def label(texts: pa.Array) -> pa.Array:
         received = LanguageModel(*shared.value)
-        return pa.concat_arrays([_label_chunk(texts[chunk], received) for chunk in chunks_of(texts)])
+        return pa.concat_arrays([_label_chunk(texts[part], received) for part in chunks_of(texts)])
 
     return label(F.col(text_column))
 
@@ -271,4 +272,4 @@ def _label_chunk(texts: pa.Array, model: LanguageModel) -> pa.StructArray:
         [names.take(labels[starts]), first_words, sizes], ["lang", "first_word", "n_words"]
     )
     spans = pa.ListArray.from_arrays(np.searchsorted(starts, words.bounds), runs)
-    return pa.StructArray.from_arrays([names.take(best), share, spans], ["lang_pred", "score", "spans"])
+    return pa.StructArray.from_arrays([names.take(best), share, spans], _RESULT_FIELDS)

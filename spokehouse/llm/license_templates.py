@@ -42,8 +42,8 @@ _HEADERS = [
     ),
     (
         "CC-BY-NC-4.0",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International "
-        "License.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 "
+        "International License.",
     ),
     (
         "CC-BY-SA-4.0",

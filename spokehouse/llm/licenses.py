@@ -32,8 +32,13 @@ MAX_TEMPLATE_CHARACTERS = 2**24
 _STRETCH = 1.25
 
 
+def least_similarity(size: int, span: int, containment: float) -> float:
+    """The lowest Jaccard similarity of a window with a template of ``size`` that it contains."""
+    return containment * size / (2 * span + (1 - containment) * size)
+
+
 def bands_needed(similarity: float, rows_per_band: int, recall: float) -> int:
-    """The fewest bands of which one collides with probability ``recall`` at a Jaccard similarity."""
+    """The fewest bands of which one collides with probability ``recall`` at a similarity."""
     return math.ceil(math.log1p(-recall) / math.log1p(-(similarity**rows_per_band)))
 
 
@@ -67,11 +72,12 @@ def scan_licenses(
         smallest = dict(known.groupBy("span").agg(F.min(F.size("shingles"))).collect())
         needed = {span: math.ceil(round(containment * size, 9)) for span, size in smallest.items()}
         bands = {
-            span: bands_needed(containment * size / (2 * span + (1 - containment) * size), rows_per_band, recall)
+            span: bands_needed(least_similarity(size, span, containment), rows_per_band, recall)
             for span, size in smallest.items()
         }
 
-        windows = _windows(texts, known, sorted(smallest)).where(F.size("shingles") >= _by_span(needed))
+        windows = _windows(texts, known, sorted(smallest))
+        windows = windows.where(F.size("shingles") >= _by_span(needed))
         windows = scratch.materialize(windows.withColumn("content", F.xxhash64("span", "shingles")))
         # A notice that many documents repeat is hashed and verified once.
         contents = windows.groupBy("content", "span", "shingles").agg(F.count("*").alias("uses"))
@@ -82,7 +88,8 @@ def scan_licenses(
         outdone = """exists(matches, other -> other.containment > match.containment
             AND other.first_word <= match.last_word AND match.first_word <= other.last_word)"""
         licenses = F.expr(f"filter(matches, match -> NOT {outdone}).license AS licenses")
-        return materialize(found.select(F.col("doc")[id_column].alias(id_column), licenses, "matches"))
+        doc_id = F.col("doc")[id_column].alias(id_column)
+        return materialize(found.select(doc_id, licenses, "matches"))
 
 
 def _shingles(texts: DataFrame) -> DataFrame:
@@ -146,14 +153,14 @@ def _band_keys(bands: Column, rows_per_band: int) -> Column:
 
 
 def _verify(contents: DataFrame, known: DataFrame, keys: Column, containment: float) -> DataFrame:
-    """For each window's content, the templates that a band retrieves and that it really contains."""
+    """For each window's content, the templates that a band retrieves and that it does contain."""
     index = known.select("template", keys)
     templates = known.selectExpr("template", "license", "shingles AS wanted")
     return (
         contents.select("*", keys)
         .join(F.broadcast(index), "key")
         .join(F.broadcast(templates), "template")
-        .selectExpr("content", "uses", "license", "wanted", "array_intersect(shingles, wanted) AS shared")
+        .withColumn("shared", F.array_intersect("shingles", "wanted"))
         .withColumn("containment", F.size("shared") / F.size("wanted"))
         .where(F.col("containment") >= containment)
         .groupBy("content", "uses")
@@ -166,7 +173,8 @@ def _best_matches(windows: DataFrame) -> DataFrame:
     return (
         windows.selectExpr("doc", "hits", "inline(contained)")
         .selectExpr("doc", "license", "containment", places)
-        .selectExpr("*", "array_min(places) AS first_word", f"array_max(places) + {SHINGLE_WORDS - 1} AS last_word")
+        .withColumn("first_word", F.array_min("places"))
+        .withColumn("last_word", F.array_max("places") + (SHINGLE_WORDS - 1))
         .groupBy("doc", "license")
         .agg(
             F.expr(

@@ -104,7 +104,8 @@ def mix_sources(
 
     blocks = in_blocks(sized).where("source_size > 0").groupBy("source", "block", "source_size")
     blocks = blocks.agg(F.sum("size").alias("block_size"))
-    visits = _visits(blocks.withColumns({"weight": weight, "budget": F.round(budget)}), seed, scratch)
+    blocks = blocks.withColumns({"weight": weight, "budget": F.round(budget)})
+    visits = _visits(blocks, seed, scratch)
 
     earlier = Window.partitionBy("source", "block").orderBy("lot")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -92,9 +92,8 @@ def pack_pieces(
         rows, {"rank": row_count()}, position="lot", by=["length"], block_bits=[block_bits]
     ).fillna({"rank": 0})
     places = pieces.sparkSession.createDataFrame(list(_places(histogram, capacity)), _PLACES)
-    placed = ranked.join(F.broadcast(places), "length").where("first_rank <= rank AND rank < end_rank")
     return untuck(
-        placed,
+        ranked.join(F.broadcast(places), "length").where("first_rank <= rank AND rank < end_rank"),
         sequence_id=F.expr("first_sequence + (rank - first_rank) div per_sequence"),
         offset=F.expr("base + (rank - first_rank) % per_sequence * length"),
     )
@@ -106,10 +105,10 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
         placed.repartition("sequence_id")
         .groupBy("sequence_id")
         .agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
-        .select(
+        .selectExpr(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
-            F.col("pieces.offset").alias("offsets"),
+            "aggregate(pieces.ids, X'', (ids, more) -> concat(ids, more)) AS ids",
+            "pieces.offset AS offsets",
         )
     )
 

@@ -65,32 +65,41 @@ def replace_entities(docs: DataFrame, key: str, *, text_column: str = "text") ->
     rows = tuck(docs)
     text = F.col("row")[text_column]
     with Scratch(docs.sparkSession) as scratch:
-        affected = rows.where(entities.has_mention(text))
-        affected = scratch.materialize(affected.withColumn("number", F.monotonically_increasing_id()))
+        number = F.monotonically_increasing_id()
+        affected = rows.where(entities.has_mention(text)).withColumn("number", number)
+        affected = scratch.materialize(affected)
         pattern = entities.mention_pattern(text)
-        mentions = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
-        mentions = entities.parse_mentions(affected.select("number", mentions))
-        entity = _keyed_hash(key, F.concat("kind", F.lit(" "), "identity"))
-        mentions = scratch.materialize(mentions.withColumn("entity", entity))
-
-        real = mentions.where("kind IS NOT NULL")
-        replaced = _free_attempts(real, key, scratch).join(real).withColumn("surrogate", _candidate(key))
-        written = (
-            replaced.select("number", "place", "kind", F.concat("lead", _laid_out(), "tail").alias("mention"))
-            .unionByName(mentions.where("kind IS NULL").select("number", "place", "kind", "mention"))
-            .groupBy("number")
-            .agg(
-                F.expr("sort_array(collect_list((place, mention))).mention AS written"),
-                F.count("kind").alias("n_entities"),
-            )
-        )
-        pieces = F.zip_with(F.split(text, pattern), "written", lambda gap, new: F.concat_ws("", gap, new))
+        found = F.posexplode(F.regexp_extract_all(text, pattern, 0)).alias("place", "mention")
+        written = _rewrite(affected.select("number", found), key, scratch)
+
+        gaps = F.split(text, pattern)
+        pieces = F.zip_with(gaps, "written", lambda gap, mention: F.concat_ws("", gap, mention))
         results = {text_column: F.array_join(pieces, ""), "n_entities": F.col("n_entities")}
         rewritten = materialize(untuck(affected.join(written, "number"), **results))
     clean = untuck(rows.where(~entities.has_mention(text)), n_entities=F.lit(0).cast("long"))
     return clean.union(rewritten)
 
 
+def _rewrite(mentions: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """For each text's ``number``, what is ``written`` in place of its mentions, in their order."""
+    entity = _keyed_hash(key, F.concat("kind", F.lit(" "), "identity"))
+    mentions = scratch.materialize(entities.parse_mentions(mentions).withColumn("entity", entity))
+    real = mentions.where("kind IS NOT NULL")
+    return (
+        _free_attempts(real, key, scratch)
+        .join(real)
+        .withColumn("surrogate", _candidate(key))
+        .withColumn("mention", F.concat("lead", _laid_out(), "tail"))
+        .select(*mentions.columns)
+        .unionByName(mentions.where("kind IS NULL"))
+        .groupBy("number")
+        .agg(
+            F.expr("sort_array(collect_list((place, mention))).mention AS written"),
+            F.count("kind").alias("n_entities"),
+        )
+    )
+
+
 def _keyed_hash(key: str, message: Column) -> Column:
     """HMAC-SHA256 (RFC 2104) under the SHA-256 digest of ``key``."""
     padded = hashlib.sha256(key.encode()).digest().ljust(64, b"\0")
@@ -107,13 +116,14 @@ def _free_attempts(mentions: DataFrame, key: str, scratch: Scratch) -> Lookup:
     """
     known = mentions.groupBy("entity", "kind", "identity").agg(F.count("*").alias("uses"))
     known = scratch.materialize(known)
-    given_names = F.explode(F.lit(list(_given_name_cycle(key))))
-    taken = [known.select("identity"), mentions.sparkSession.range(1, numPartitions=1).select(given_names)]
+    one_row = mentions.sparkSession.range(1, numPartitions=1)
+    taken = [known.select("identity"), one_row.select(F.explode(F.map_keys(_next_given_name(key))))]
     settled = [known.where("kind = 'given_name'").selectExpr("entity", "uses", "0 AS attempt")]
     pending = known.where("kind <> 'given_name'")
 
+    candidate = _candidate(key)
     for attempt in range(_MAX_ATTEMPTS):
-        drawn = pending.withColumn("attempt", F.lit(attempt)).withColumn("candidate", _candidate(key))
+        drawn = pending.withColumn("attempt", F.lit(attempt)).withColumn("candidate", candidate)
         drawn = scratch.materialize(drawn)
         claims = [values.toDF("candidate").withColumn("entity", F.lit(b"")) for values in taken]
         claims = union_all([*claims, drawn.select("candidate", "entity")])
@@ -130,13 +140,15 @@ def _free_attempts(mentions: DataFrame, key: str, scratch: Scratch) -> Lookup:
     raise RuntimeError(f"{seen.collisions} entities found no free surrogate")
 
 
-def _given_name_cycle(key: str) -> dict[str, str]:
-    """Each given name and the next of its gender and script in a keyed order, in lower case."""
-    cycle = {}
-    for names in entities.GIVEN_NAMES.values():
-        order = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        cycle.update(zip(order, order[1:] + order[:1]))
-    return cycle
+def _next_given_name(key: str) -> Column:
+    """A map from each given name to the next of its gender and script in a keyed order."""
+
+    def lot(name: str) -> bytes:
+        return hmac.digest(key.encode(), name.encode(), "sha256")
+
+    orders = (sorted(map(str.lower, names), key=lot) for names in entities.GIVEN_NAMES.values())
+    steps = (step for order in orders for step in zip(order, order[1:] + order[:1]))
+    return F.str_to_map(F.lit(",".join(map(":".join, steps))))
 
 
 def _draw(place: Column | int, choices: Column | int) -> Column:
@@ -149,7 +161,7 @@ def _pick(place: Column | int, alphabet: Column) -> Column:
 
 
 def _by_script(text: Column, choices: dict[str, str], otherwise: str) -> Column:
-    cases = (F.when(text.rlike(rf"^\p{{Is{script}}}"), choice) for script, choice in choices.items())
+    cases = (F.when(text.rlike(rf"^\p{{Is{script}}}"), choices[script]) for script in choices)
     return F.coalesce(*cases, F.lit(otherwise))
 
 
@@ -157,7 +169,6 @@ def _candidate(key: str) -> Column:
     """The surrogate that an entity draws at an attempt, in the form of an identity."""
     kind, identity = F.col("kind"), F.col("identity")
     growth = F.floor(F.col("attempt") / _ATTEMPTS_PER_LENGTH).cast("int")
-    cycle = _given_name_cycle(key)
     octets = [_draw(0, 223) + 1, _draw(1, 256), _draw(2, 256), _draw(3, 254) + 1]
     grown = F.concat(identity, F.repeat(F.lit("0"), growth))
     scrambled = _scrambled(grown, string.ascii_lowercase)
@@ -166,8 +177,8 @@ def _candidate(key: str) -> Column:
         return F.overlay(scrambled, start, 1)
 
     return (
-        F.when(kind == "given_name", F.str_to_map(F.lit(",".join(map(":".join, cycle.items()))))[identity])
-        .when(kind == "family_name", _family_name(F.greatest(F.length(identity), F.lit(5)) + growth))
+        F.when(kind == "given_name", _next_given_name(key)[identity])
+        .when(kind == "family_name", _family_name(F.greatest(F.length(grown), 5 + growth)))
         .when(kind == "ipv4", F.concat_ws(".", *octets))
         .when(kind == "card", entities.with_luhn_digit(starting_with(F.left(identity, F.lit(1)))))
         .when(kind == "iban", entities.with_iban_digits(starting_with(F.left(identity, F.lit(2)))))

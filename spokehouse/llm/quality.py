@@ -60,9 +60,9 @@ def train_quality_model(
     given = ratings.select(id_column, F.col(grade_column).cast("double")).toDF("id", "grade")
     drawn = given.dropna().distinct().orderBy(F.xxhash64("id"), "id", "grade").limit(max_ratings)
     texts = docs.select(id_column, text_column).toDF("id", "text").dropna()
-    rated = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade").agg(F.min("text").alias("text"))
+    rated = texts.join(F.broadcast(drawn), "id").groupBy("id", "grade")
     with Scratch(docs.sparkSession) as scratch:
-        sample = scratch.materialize(rated)
+        sample = scratch.materialize(rated.agg(F.min("text").alias("text")))
         counts = dict(sample.groupBy("grade").count().collect())
         grades = sorted(counts)
         if len(grades) > MAX_GRADES:
@@ -94,10 +94,10 @@ def score_quality(
 
     @F.arrow_udf("double")
     def latent_score(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_scores(texts[chunk], weights.value) for chunk in chunks_of(texts)])
+        return pa.concat_arrays([_scores(texts[part], weights.value) for part in chunks_of(texts)])
 
-    latent = F.col("latent")
-    at_least = [(1 + F.tanh((latent - cut) / 2)) / 2 for cut in [-math.inf, *model.thresholds, math.inf]]
+    cuts = [-math.inf, *model.thresholds, math.inf]
+    at_least = [(1 + F.tanh((F.col("latent") - cut) / 2)) / 2 for cut in cuts]
     rises = np.diff(model.grades, prepend=0.0).tolist()
     expected = sum((rise * chance for rise, chance in zip(rises, at_least)), at_least[-1])
     tail = at_least[sum(grade < min_grade for grade in model.grades)]
@@ -130,7 +130,7 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
-    """Hash words with each run of small letters, capitals or digits cut to ``a``, ``A`` or ``9``."""
+    """Hash words with runs of small letters, capitals and digits cut to ``a``, ``A`` or ``9``."""
     rough = pc.replace_substring_regex(vocabulary, r"[\p{Ll}\p{Lo}]+", "a").dictionary_encode()
     shapes = pc.replace_substring_regex(rough.dictionary, r"\p{Lu}+", "A")
     return hash_strings(pc.replace_substring_regex(shapes, r"\pN+", "9"))[rough.indices.to_numpy()]

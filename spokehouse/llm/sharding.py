@@ -81,7 +81,7 @@ def write_shards(
 
 
 def _preferences(name: str, slots: int) -> Iterator[int]:
-    """All slots in the shard's own order; any step visits each once because their count is prime."""
+    """All slots in the shard's own order; any step visits each once, as their count is prime."""
     digest = hashlib.sha256(name.encode()).digest()
     first = int.from_bytes(digest[:16]) % slots
     step = int.from_bytes(digest[16:]) % (slots - 1) + 1

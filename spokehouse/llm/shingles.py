@@ -61,7 +61,9 @@ def shingle_sets(texts: DataFrame, n: int) -> DataFrame:
     return texts.mapInArrow(shingle, f"{texts.drop('text').schema.toDDL()}, grams array<long>")
 
 
-def screen(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+def screen(
+    texts: DataFrame, similarity: Similarity, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
     """Describe every text's set, and list the ``digest`` of each set that may have a similar one.
 
     In the first frame ``text`` is replaced by ``n_shingles`` and ``digest``, which equal sets share
@@ -81,7 +83,8 @@ def screen(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> tuple[
             yield others
 
     with Scratch(texts.sparkSession) as bulk:
-        sketches, seen = bulk.measure(texts.mapInArrow(sketch, schema), grams=F.sum(F.size("lowest")))
+        sketches = texts.mapInArrow(sketch, schema)
+        sketches, seen = bulk.measure(sketches, grams=F.sum(F.size("lowest")))
         buckets = max(shuffle_partitions(texts.sparkSession), (seen.grams or 0) // _BUCKET_GRAMS)
         owned = sketches.where("n_shingles > 0").withColumn("owner", F.xxhash64("digest"))
         met_elsewhere = _count_shared(owned.select("owner", "lowest"), buckets)

@@ -106,7 +106,8 @@ def table_masks(radius: int, blocks: int) -> list[int]:
 
 
 def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.select("fingerprint").dropna().groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    filled = rows.select("fingerprint").dropna()
+    return filled.groupBy("fingerprint").agg(F.count("*").alias("copies"))
 
 
 def _neighbours(distinct: DataFrame, radius: int, blocks: int, scratch: Scratch) -> DataFrame:
@@ -131,8 +132,8 @@ def _neighbours(distinct: DataFrame, radius: int, blocks: int, scratch: Scratch)
     homes = chunks.selectExpr(*bucket, "chunk AS home", f"{facing} AS away", "members")
     aways = chunks.selectExpr(*bucket, f"{facing} AS home", "chunk AS away", "members AS others")
     difference = "(fingerprint ^ other.fingerprint)"
-    first_table = " ".join(f"WHEN {difference} & {mask} = 0 THEN {n}" for n, mask in enumerate(masks))
-    is_near = f"bit_count{difference} BETWEEN 1 AND {radius} AND CASE {first_table} END = number"
+    cases = " ".join(f"WHEN {difference} & {mask} = 0 THEN {n}" for n, mask in enumerate(masks))
+    is_near = f"bit_count{difference} BETWEEN 1 AND {radius} AND CASE {cases} END = number"
     return (
         homes.join(aways, [*bucket, "home", "away"])
         .selectExpr("number", "others", "explode(members.fingerprint) AS fingerprint")

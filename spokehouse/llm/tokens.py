@@ -7,7 +7,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -42,7 +41,8 @@ def token_pieces(
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library. It is read here and broadcast.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
+    context = docs.sparkSession.sparkContext
+    definition = context.broadcast(Tokenizer.from_file(tokenizer_path).to_str())
     texts = docs.select(id_column, text_column).toDF("id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,10 +104,11 @@ class Encoder:
             firsts = first_words[part.start : part.stop + 1]
             used = codes[firsts[0] : firsts[-1]]
             counts = id_counts[used]
-            yield ids[ranges(id_bounds[used], counts)], np.diff(bounds_of(counts)[firsts - firsts[0]])
+            text_counts = np.diff(bounds_of(counts)[firsts - firsts[0]])
+            yield ids[ranges(id_bounds[used], counts)], text_counts
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words strung together, and find their bounds again from the tokens' byte counts."""
+        """Encode words strung together, and find their bounds again by the tokens' byte counts."""
         data, bounds = bytes_of(words)
         starts_string = ~_safe_cuts(data)[bounds]
         starts_string[:-1] |= np.diff(bounds) == 1
@@ -150,6 +151,7 @@ def _pieces(docs: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int)
     end = (counts - (pieces - 1) * capacity)[doc] + piece * capacity
     length = np.minimum(end, capacity)
     offsets = (bounds_of(length) * ids.itemsize).astype(np.int32)
-    packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, *map(pa.py_buffer, (offsets, ids))])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(ids)]
+    packed = pa.Array.from_buffers(pa.binary(), len(doc), buffers)
     columns = [docs.take(doc), piece.astype(np.int32), end - length, length, packed]
     return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])

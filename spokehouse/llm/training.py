@@ -27,7 +27,8 @@ def average_over_shards(sample: DataFrame, fit: Callable[[pa.Table], np.ndarray]
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         parameters = fit(shard.sort_by([(name, "ascending") for name in shard.column_names]))
-        return pa.table({"shard": shard["shard"][:1], "fitted": [parameters.astype("<f4").tobytes()]})
+        fitted = parameters.astype("<f4").tobytes()
+        return pa.table({"shard": shard["shard"][:1], "fitted": [fitted]})
 
     shards = sample.withColumn("shard", F.col("shard").cast("long")).groupBy("shard")
     fits = sorted(shards.applyInArrow(fit_shard, "shard long, fitted binary").collect())
