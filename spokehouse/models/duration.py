@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse import trips as trip
 from spokehouse.functions.nulls import all_present
 from spokehouse.functions.wallclock import HOUR, MINUTE
 from spokehouse.models.features import time_slot, with_geometry
-from spokehouse.operators.ranking import largest_first
 from spokehouse.schema import TRIP_CODES
 from spokehouse.scratch import Scratch, materialize
 
@@ -28,9 +27,6 @@ _FALLBACK_SECONDS = 10 * MINUTE
 # A route's own correction counts half once this many trips have taken it.
 _ROUTE_PRIOR_TRIPS = 20
 
-# The commonest values of the categories get an effect of their own; rarer ones have none.
-_EFFECTS = 100
-
 _CATEGORIES = ("shape", "bike", "rider", "slot")
 
 
@@ -47,14 +43,20 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
+def _with_terms(rows: DataFrame) -> DataFrame:
+    levels = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in _CATEGORIES)))
+    return rows.withColumns({"_levels": levels, "_square": F.col("log_km") ** 2})
+
+
 @dataclass(frozen=True)
 class _Regression:
-    """Log seconds as a parabola in log distance plus an effect for each category's value."""
+    """Log seconds as a parabola in log distance plus a ridge effect for every category value.
 
-    intercept: float
-    slope: float
-    curvature: float
-    effects: Mapping[tuple[str, str], float]
+    Where all examples agree, or there are none, it is a ``constant`` instead.
+    """
+
+    fitted: PipelineModel | None = None
+    constant: float | None = None
 
     @classmethod
     def fit(cls, examples: DataFrame, scratch: Scratch) -> _Regression:
@@ -66,32 +68,21 @@ class _Regression:
             highest=F.max("label"),
         )
         if labels.lowest is None or math.isclose(labels.lowest, labels.highest):
-            return cls(labels.lowest or math.log(_FALLBACK_SECONDS), 0.0, 0.0, {})
-
-        values = pools.unpivot("trips", list(_CATEGORIES), "category", "value").dropna()
-        values = values.groupBy("category", "value").agg(F.sum("trips").alias("trips"))
-        commonest = values.orderBy(*largest_first("trips", "category", "value")).take(_EFFECTS)
-        levels = [(row.category, row.value) for row in commonest]
-
-        terms = [F.col("log_km"), F.col("log_km") ** 2]
-        terms += [F.col(category).eqNullSafe(value) for category, value in levels]
-        named = {f"term{number}": term for number, term in enumerate(terms)}
-        assembler = VectorAssembler(inputCols=list(named), outputCol="features")
-        solver = LinearRegression(solver="normal", regParam=1e-3, weightCol="trips")
-        fitted = solver.fit(assembler.transform(pools.withColumns(named)))
-        slope, curvature, *effects = map(float, fitted.coefficients)
-        return cls(fitted.intercept, slope, curvature, dict(zip(levels, effects)))
-
-    def log_seconds(self) -> Column:
-        """The estimate for a row with the features, as a plain expression."""
-        log_km = F.col("log_km")
-        estimate = (log_km * self.curvature + self.slope) * log_km + self.intercept
-        for name in _CATEGORIES:
-            effects = {value: effect for (of, value), effect in self.effects.items() if of == name}
-            if effects:
-                table = F.map_from_arrays(F.lit(list(effects)), F.lit(list(effects.values())))
-                estimate += F.coalesce(table[F.col(name)], F.lit(0.0))
-        return estimate
+            return cls(constant=labels.lowest or math.log(_FALLBACK_SECONDS))
+
+        levels = _with_terms(pools).select(F.explode("_levels")).distinct().count()
+        stages = [
+            CountVectorizer(inputCol="_levels", outputCol="_indicators", vocabSize=levels),
+            VectorAssembler(inputCols=["log_km", "_square", "_indicators"], outputCol="features"),
+            LinearRegression(regParam=1e-3, weightCol="trips", predictionCol="log_seconds"),
+        ]
+        return cls(Pipeline(stages=stages).fit(_with_terms(pools)))
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add the estimate, ``log_seconds``, to rows with the features."""
+        if not self.fitted:
+            return rows.withColumn("log_seconds", F.lit(self.constant))
+        return self.fitted.transform(_with_terms(rows)).select(*rows.columns, "log_seconds")
 
 
 @dataclass(frozen=True)
@@ -115,14 +106,15 @@ class DurationModel:
             )
             regression = _Regression.fit(examples, scratch)
 
-            unexplained = F.sum(F.col("label") - regression.log_seconds())
+            unexplained = F.sum(F.col("label") - F.col("log_seconds"))
             effect = (unexplained / (F.count("*") + _ROUTE_PRIOR_TRIPS)).alias("route_effect")
-            routes = examples.where(all_present(*TRIP_CODES)).groupBy(*TRIP_CODES)
+            routes = regression.apply(examples.where(all_present(*TRIP_CODES))).groupBy(*TRIP_CODES)
             return cls(regression, materialize(routes.agg(effect)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """The trips with their ``shape`` and ``predicted_seconds``; end times are not looked at."""
-        corrected = _with_features(trips).join(self.route_effects, list(TRIP_CODES), "left")
-        seconds = F.exp(self.regression.log_seconds() + F.coalesce("route_effect", F.lit(0.0)))
+        estimated = self.regression.apply(_with_features(trips))
+        corrected = estimated.join(self.route_effects, list(TRIP_CODES), "left")
+        seconds = F.exp(F.col("log_seconds") + F.coalesce("route_effect", F.lit(0.0)))
         clamped = F.least(F.greatest(seconds, F.lit(SHORTEST_SECONDS)), F.lit(LONGEST_SECONDS))
         return corrected.select(*trips.columns, "shape", clamped.alias("predicted_seconds"))

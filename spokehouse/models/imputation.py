@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
 from spokehouse.models.duration import DurationModel
@@ -12,7 +13,8 @@ from spokehouse.models.rider_type import RiderTypeModel
 def estimate_gaps(staged: DataFrame) -> DataFrame:
     """One row per missing value that can be estimated, by ``src_row`` and ``column_name``.
 
-    The estimate is in ``member_casual``, with its ``confidence``, or in ``ended_at``. Staging is
+    The estimate is in ``member_casual``, with its ``confidence``, or in ``ended_at``. A trip with
+    no end of any kind ``is_lost``: its bike never came back, so it gets no end time. Staging is
     left as it is, so that estimates are never mistaken for what was delivered.
     """
     riders, durations = run_together(
@@ -25,9 +27,12 @@ def estimate_gaps(staged: DataFrame) -> DataFrame:
         "greatest(p_casual, 1 - p_casual) AS confidence",
     )
     unfinished = staged.where("ended_at IS NULL AND started_at IS NOT NULL")
+    no_place = F.expr("end_station_id IS NULL AND end_station_name IS NULL AND end_lat IS NULL")
+    unfinished = unfinished.withColumn("is_lost", no_place)
     ends = durations.predict(unfinished).selectExpr(
         "src_row",
         "'ended_at' AS column_name",
-        "started_at + INTERVAL 1 SECOND * rint(predicted_seconds) AS ended_at",
+        "if(is_lost, NULL, started_at + INTERVAL 1 SECOND * rint(predicted_seconds)) AS ended_at",
+        "is_lost",
     )
-    return types.unionByName(ends, allowMissingColumns=True)
+    return types.unionByName(ends, allowMissingColumns=True).fillna({"is_lost": False})

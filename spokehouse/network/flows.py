@@ -124,25 +124,47 @@ def truck_moves(star: Star) -> DataFrame:
     """For the night after each day, moves that undo the day's net flow over short distances.
 
     No station gives more than it gained or gets more than it lost. Gains and losses differ by the
-    bikes still under way at midnight, and that difference stays where it is, as do the bikes at
-    stations without a usable position.
+    bikes still under way at midnight, and no truck finds a station without a position. What is left
+    for these reasons is reported too: bikes that stay have no ``to_code``, and bikes that a station
+    goes without have no ``from_code``.
     """
-    balances = (
+    scratch = Scratch(star.fact.sparkSession)
+    repaired = {
+        axis: geo.restore_decimal_point(geo.finite_or_null(F.col(axis)))
+        for axis in ("latitude", "longitude")
+    }
+    balances = scratch.materialize(
         station_events(star)
         .groupBy(F.to_date("ts").alias("flow_date"), "station_code")
         .agg(F.expr("sum(if(is_end, 1, -1)) AS balance"))
-        .join(star.station.where(geo.is_usable()), "station_code")
-        .withColumnRenamed("station_code", "place")
+        .join(star.station.withColumns(repaired), "station_code")
+        .selectExpr("flow_date", "station_code AS place", "balance", *repaired)
     )
     # A day has one row per station at most, and this one shuffle serves all the grid levels. The
     # rows are few but costly, so the number of tasks is fixed rather than left to their size.
     tasks = balances.sparkSession.sparkContext.defaultParallelism
-    moves = match_surpluses(balances.repartition(tasks, "flow_date"), ["flow_date"])
+    located = balances.where(geo.is_usable()).repartition(tasks, "flow_date")
     ends = ("origin.latitude", "origin.longitude", "destination.latitude", "destination.longitude")
-    return moves.select(
-        "flow_date",
-        F.col("origin.place").alias("from_code"),
-        F.col("destination.place").alias("to_code"),
-        F.col("quantity").alias("bikes"),
-        geo.distance_m(*ends).alias("distance_m"),
+    moves = scratch.materialize(
+        match_surpluses(located, ["flow_date"]).select(
+            "flow_date",
+            F.col("origin.place").alias("from_code"),
+            F.col("destination.place").alias("to_code"),
+            F.col("quantity").alias("bikes"),
+            geo.distance_m(*ends).alias("distance_m"),
+        )
+    )
+    unmoved = (
+        balances.select("flow_date", "place", "balance")
+        .union(moves.selectExpr("flow_date", "stack(2, from_code, -bikes, to_code, bikes)"))
+        .groupBy("flow_date", "place")
+        .agg(F.sum("balance").alias("rest"))
+        .where("rest <> 0")
+        .selectExpr(
+            "flow_date",
+            "if(rest > 0, place, NULL) AS from_code",
+            "if(rest < 0, place, NULL) AS to_code",
+            "abs(rest) AS bikes",
+        )
     )
+    return moves.unionByName(unmoved, allowMissingColumns=True)

@@ -2,29 +2,41 @@
 
 from __future__ import annotations
 
+import itertools
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.operators.components import connected_components
 from spokehouse.operators.dedup import first_per_key
 from spokehouse.scratch import Scratch
 
-# What moves in each pass: single nodes, or whole communities, which merges them.
-DEFAULT_PASSES = ("node", "community", "node", "community", "node")
 
+class _Appraisal(NamedTuple):
+    """Each ``node`` with its ``community``, and the ``target`` that would ``gain`` most by it.
+
+    ``score`` is the modularity times the squared volume of the graph, which is a whole number.
+    ``restless`` counts the nodes whose target is not their community.
+    """
+
+    nodes: DataFrame
+    score: Decimal
+    restless: int
+
+    @property
+    def assignment(self) -> DataFrame:
+        return self.nodes.select("node", "community")
 
-def find_communities(
-    edges: DataFrame, scratch: Scratch, passes: tuple[str, ...] = DEFAULT_PASSES
-) -> DataFrame:
-    """Each ``node`` with the label of its ``community``.
+
+def find_communities(edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each ``node`` with the label of its ``community``, by the Louvain method.
 
     Edges have two different nodes ``src`` and ``dst`` and an integer ``weight``; their direction is
-    ignored. Each node starts out together with its heaviest neighbour. Then, as in the Louvain
-    method, nodes and communities move to where they add most modularity. They move in parallel
-    and may get in each other's way, so a pass is kept only if the whole has gained. All sums are
-    of integers, which makes the result independent of partitioning.
+    ignored. Nodes move to where they add most modularity until none would, then whole communities
+    do, and so on until neither gains anything. The result is never worse than joining each node
+    with its heaviest neighbour. All sums are of integers, so partitioning does not affect it.
     """
     # The weightless loops make sure that staying put is always among a node's options.
     mirrored = edges.selectExpr(
@@ -35,51 +47,85 @@ def find_communities(
         mirrored.groupBy("node", "other").agg(F.sum("weight").alias("weight")),
         volume=F.sum("weight"),
     )
+    if not graph.volume:
+        return _each_alone(links)
+    found = _improve(links, _each_alone(links), graph.volume, scratch)
+
     heaviest = scratch.materialize(first_per_key(links, ["node"], [-F.col("weight"), "other"]))
     branches = heaviest.selectExpr("node AS src", "other AS dst")
-    trees = connected_components(heaviest, branches, scratch)
-    best = scratch.materialize(trees.selectExpr("node", "component AS community"))
-    if not graph.volume:
-        return best
+    trees = connected_components(heaviest, branches, scratch).select("node", "component")
+    plain = _appraise(links, trees.toDF("node", "community"), graph.volume, scratch)
+    if plain.score > found.score:
+        found = _improve(links, plain.assignment, graph.volume, scratch)
+    return found.assignment
 
-    best_score = _scaled_modularity(links, best, graph.volume)
-    for number, mover in enumerate(passes):
-        moved = scratch.materialize(_move(links, best, mover, graph.volume, seed=number))
-        score = _scaled_modularity(links, moved, graph.volume)
-        if score > best_score:
-            best, best_score = moved, score
-    return best
+
+def _each_alone(links: DataFrame) -> DataFrame:
+    return links.where("node = other").selectExpr("node", "node AS community")
 
 
 def _with_communities(links: DataFrame, assignment: DataFrame) -> DataFrame:
     return links.join(assignment, "node").join(assignment.toDF("other", "target"), "other")
 
 
-def _scaled_modularity(links: DataFrame, assignment: DataFrame, volume: int) -> Decimal:
-    """Modularity times the squared volume, which is a whole number."""
-    grouped = _with_communities(links, assignment).groupBy("community")
-    communities = grouped.agg(
-        F.expr("CAST(sum(if(community = target, weight, 0)) AS DECIMAL(18)) AS inside"),
-        F.expr("CAST(sum(weight) AS DECIMAL(18)) AS degree"),
-    )
-    return communities.selectExpr(f"sum(inside * {volume} - degree * degree)").collect()[0][0]
+def _improve(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scratch) -> _Appraisal:
+    """Settle the nodes and the graph of their communities in turns, until that gains nothing."""
+    while True:
+        settled = _settle(links, assignment, volume, scratch)
+        between = _with_communities(links, settled.assignment).groupBy("community", "target")
+        between = scratch.materialize(between.agg(F.sum("weight")).toDF(*links.columns))
+        merged = _settle(between, _each_alone(between), volume, scratch)
+        if merged.score == settled.score:
+            return settled
+        unions = merged.assignment.toDF("community", "merged")
+        assignment = settled.assignment.join(unions, "community").select("node", "merged")
+        assignment = assignment.toDF("node", "community")
+
+
+def _settle(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scratch) -> _Appraisal:
+    """Move nodes until none is restless.
+
+    Nodes that move together may get in each other's way, so lots are drawn for a share of them, and
+    a pass is kept only if the whole has gained. If not, the share shrinks. The node with the most
+    to gain always moves, and on its own it is sure to succeed.
+    """
+    best, share = _appraise(links, assignment, volume, scratch), 0.75
+    for seed in itertools.count():
+        if not best.restless:
+            return best
+        keenest = best.nodes.selectExpr("max_by(node, (gain, node))").scalar()
+        is_drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(2**30)) + 1 <= share * 2**30
+        target = F.when(is_drawn | (F.col("node") == keenest), F.col("target"))
+        moved = best.nodes.select("node", F.coalesce(target, "community").alias("community"))
+        trial = _appraise(links, moved, volume, scratch)
+        if trial.score > best.score:
+            best, share = trial, min(2 * share, 1.0)
+        else:
+            share /= 3
 
 
-def _move(links: DataFrame, assignment: DataFrame, mover: str, volume: int, seed: int) -> DataFrame:
-    """Let half of the movers, so that two rarely just swap places, join their best community."""
-    ties = (
+def _appraise(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scratch) -> _Appraisal:
+    def weight_per(column: str) -> Column:
+        return F.sum("weight").over(Window.partitionBy(column)).cast("decimal(18)")
+
+    others = "(target_degree - if(community = target, degree, 0))"
+    nodes = (
         _with_communities(links, assignment)
-        .groupBy(F.col(mover).alias("mover"), "target", F.expr("community = target AS stays"))
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("target_degree", F.sum("weight").over(Window.partitionBy("target")))
-        .withColumn("degree", F.sum("weight").over(Window.partitionBy("mover")))
-    )
-    attachment = "if(stays, 0, weight)" if mover == "community" else "weight"
-    gain = f"{attachment} - degree * ((target_degree - if(stays, degree, 0)) / {volume})"
-    choices = (
-        ties.groupBy("mover")
-        .agg(F.expr(f"max_by(target, ({gain}, stays, target)) AS target"))
-        .where(F.xxhash64(F.lit(seed), "mover") < 0)
+        .groupBy("node", "community", "target")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(if(node = other, 0, weight)) AS bond"))
+        .withColumn("target_degree", weight_per("target"))
+        .withColumn("degree", weight_per("node"))
+        .withColumn("fit", F.expr(f"CAST(bond AS DECIMAL(18)) * {volume} - degree * {others}"))
+        .groupBy("node", "community")
+        .agg(
+            F.expr("max_by(target, (fit, community = target, target)) AS target"),
+            F.expr("max(fit) - max(if(community = target, fit, NULL)) AS gain"),
+            F.expr(
+                f"max(CAST(weight AS DECIMAL(18)) * {volume} - degree * target_degree)"
+                " FILTER (WHERE community = target) AS part"
+            ),
+        )
     )
-    moved = assignment.join(choices.withColumnRenamed("mover", mover), mover, "left")
-    return moved.select("node", F.coalesce("target", "community").alias("community"))
+    restless = F.count_if(F.col("gain") > 0)
+    stored, seen = scratch.measure(nodes, score=F.sum("part"), restless=restless)
+    return _Appraisal(stored, seen.score, seen.restless)

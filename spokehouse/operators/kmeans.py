@@ -2,29 +2,20 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def refine_clusters(
-    points: DataFrame, vector: str, cluster: str, *, tolerance: float = 1e-3, max_passes: int = 25
-) -> DataFrame:
-    """Improve the integer labels in ``cluster`` until no centre moves more than ``tolerance``.
+def refine_clusters(points: DataFrame, vector: str, cluster: str) -> DataFrame:
+    """Improve the integer labels in ``cluster`` until every point has its nearest centre.
 
     No pass raises the squared distance of the points from their centres, so the result is never
-    worse than the start. ``points`` is read once per pass.
+    worse than the start, and the centres must come to repeat. ``points`` is read once per pass.
     """
-    previous: dict[int, list[float]] = {}
-    labelled = points
-    for _ in range(max_passes):
-        centres = _centres(labelled, vector, cluster)
-        if centres.keys() == previous.keys() and all(
-            math.dist(centre, previous[label]) <= tolerance for label, centre in centres.items()
-        ):
-            break
-        labelled, previous = points.withColumn(cluster, _nearest(vector, centres)), centres
+    labelled, earlier = points, []
+    while (centres := _centres(labelled, vector, cluster)) and centres not in earlier:
+        labelled = points.withColumn(cluster, _nearest(vector, centres))
+        earlier.append(centres)
     return labelled
 
 

@@ -36,18 +36,19 @@ def join_next_event(
     return probes.join(following.select(*key, "_next.*"), key)
 
 
-def daily_balance(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def daily_balance(events: DataFrame, by: Sequence[str] = (), block_minutes: int = 1) -> DataFrame:
     """Follow a balance through each ``day`` on which a key has events, starting from 0.
 
     An event at ``ts`` adds ``rises`` and takes away ``falls``; those of one instant act together.
     Returns the day's totals of both, the ``lowest`` balance after any instant, and the ``highest``
     after an instant with a rise, which is first reached at ``highest_at``.
 
-    Each hour is traced on its own, from 0, and then shifted by what the earlier hours left.
+    Each block of minutes is traced on its own, from 0, and then shifted by what earlier ones left.
     """
     totals = [F.sum("rises").alias("rises"), F.sum("falls").alias("falls")]
     change = F.col("rises") - F.col("falls")
-    day, hour = [*by, "day"], [*by, "day", "hour"]
+    day, block = [*by, "day"], [*by, "day", "block"]
+    number = F.expr(f"(hour(ts) * 60 + minute(ts)) div {block_minutes}")
 
     def extremes(lowest: str, highest: str, at: str) -> list[Column]:
         return [
@@ -56,17 +57,17 @@ def daily_balance(events: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr(f"min_by({at}, if({highest} IS NULL, NULL, (-{highest}, {at}))) AS highest_at"),
         ]
 
-    hours = (
+    blocks = (
         events.groupBy(*by, "ts")
         .agg(*totals)
-        .withColumns({"day": F.to_date("ts"), "hour": F.hour("ts")})
-        .withColumn("balance", F.sum(change).over(Window.partitionBy(*hour).orderBy("ts")))
+        .withColumns({"day": F.to_date("ts"), "block": number})
+        .withColumn("balance", F.sum(change).over(Window.partitionBy(*block).orderBy("ts")))
         .withColumn("after_rise", F.when(F.col("rises") > 0, F.col("balance")))
-        .groupBy(*hour)
+        .groupBy(*block)
         .agg(*totals, *extremes("balance", "after_rise", "ts"))
     )
-    opening = F.sum(change).over(Window.partitionBy(*day).orderBy("hour")) - change
-    shifted = hours.withColumns({name: F.col(name) + opening for name in ("lowest", "highest")})
+    opening = F.sum(change).over(Window.partitionBy(*day).orderBy("block")) - change
+    shifted = blocks.withColumns({name: F.col(name) + opening for name in ("lowest", "highest")})
     return shifted.groupBy(*day).agg(*totals, *extremes("lowest", "highest", "highest_at"))
 
 

@@ -89,7 +89,7 @@ def rebalancing_need(star: Star) -> DataFrame:
     events = station_events(star).selectExpr(
         "*", "int(is_end) AS rises", "int(NOT is_end) AS falls"
     )
-    return daily_balance(events, ["station_code"]).selectExpr(
+    return daily_balance(events, ["station_code"], block_minutes=60).selectExpr(
         "station_code",
         "day AS flow_date",
         "falls AS departures",

@@ -183,14 +183,42 @@ def test_gaps_are_filled_from_similar_trips(spark):
         trip(60, member_casual=None, rideable_type="docked_bike"),
         trip(61, member_casual=None, ended_at=None),
         trip(62, started_at=None, ended_at=None),
+        trip(63, ended_at=None, end_station_id=None, end_station_name=None, end_lat=None),
     ]
     assert rows_of(estimate_gaps(staged(spark, *known, *gaps)).drop("confidence")) == [
-        (60, "member_casual", "casual", None),
-        (61, "ended_at", None, trip(61)["ended_at"]),
-        (61, "member_casual", "member", None),
+        (60, "member_casual", "casual", None, False),
+        (61, "ended_at", None, trip(61)["ended_at"], False),
+        (61, "member_casual", "member", None, False),
+        (63, "ended_at", None, None, True),
     ]
 
 
+def test_hidden_values_are_estimated_better_than_by_the_usual_value(spark, city_dir, trips):
+    hidden = {
+        name: F.when(F.pmod(F.hash("src_row"), F.lit(10)) != tenth, F.col(name))
+        for tenth, name in enumerate(["member_casual", "ended_at"])
+    }
+    estimated = estimate_gaps(read_table(spark, city_dir, STAGING).withColumns(hidden)).toPandas()
+    both = estimated.merge(trips, on="src_row", suffixes=("_estimate", ""))
+
+    types = both[(both.column_name == "member_casual") & both.rider.isin(["member", "casual"])]
+    mistakes = (types.member_casual_estimate != types.rider).sum()
+    assert mistakes < 0.8 * (types.rider != "member").sum()
+    ends = both[both.ended_at_estimate.notna() & both.seconds.between(60, 3 * 3600)]
+    error = (ends.ended_at_estimate - ends.ended_at).dt.total_seconds().abs().mean()
+    assert error < 0.7 * (ends.seconds - ends.seconds.median()).abs().mean()
+
+
+def test_each_of_many_category_values_has_its_own_effect(spark):
+    def ride(number):
+        end = trip(number)["started_at"] + timedelta(minutes=5 + number % 150)
+        return trip(number, rideable_type=f"model {number % 150}", ended_at=end)
+
+    rides = staged(spark, *map(ride, range(900)))
+    for row in DurationModel.fit(rides).predict(rides).collect():
+        assert row.predicted_seconds == pytest.approx(60 * (5 + row.src_row % 150), rel=0.05)
+
+
 def test_every_awkward_trip_gets_a_score(spark, awkward_dir):
     scores = [row.score for row in queries.score_unusual_trips(spark, awkward_dir).collect()]
     assert len(scores) == read_table(spark, awkward_dir, STAGING).count()

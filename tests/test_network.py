@@ -125,7 +125,7 @@ def test_components_of_a_long_chain_and_of_loose_nodes(spark):
     assert len({label for _, label in labelled}) == 100
 
 
-def test_zones_are_at_least_as_modular_as_heaviest_neighbours(spark, data_dir):
+def test_zones_are_as_modular_as_heaviest_neighbours_and_as_louvain(spark, data_dir):
     links = select(
         data_dir,
         """SELECT a, b, count(*) AS weight
@@ -143,6 +143,7 @@ def test_zones_are_at_least_as_modular_as_heaviest_neighbours(spark, data_dir):
         zone <= code and zone_of[zone] == zone and size == sizes[zone] for code, zone, size in zones
     )
     assert modularity(links, zone_of) >= modularity(links, baseline)
+    assert modularity(links, zone_of) >= modularity(links, louvain(sorted(links))) - 0.01
 
 
 def test_zones_do_not_depend_on_partitioning(spark, awkward_dir):
@@ -150,6 +151,29 @@ def test_zones_do_not_depend_on_partitioning(spark, awkward_dir):
     assert rows_of(flows.service_zones(trips)) == rows_of(flows.service_zones(trips.repartition(5)))
 
 
+def louvain(links):
+    """Communities by moving one node at a time, then the same on the graph of the communities."""
+    around, degree = defaultdict(list), Counter()
+    for node, other, weight in links:
+        degree[node] += weight
+        around[node].append((other, weight if other != node else 0))
+    home, totals, volume, moved = {node: node for node in degree}, +degree, degree.total(), True
+    while moved:
+        moved = False
+        for node in sorted(degree):
+            old, bonds = home[node], Counter({home[node]: 0})
+            for other, weight in around[node]:
+                bonds[home[other]] += weight
+            totals[old] -= degree[node]
+            home[node] = max(bonds, key=lambda to: bonds[to] * volume - degree[node] * totals[to])
+            totals[home[node]] += degree[node]
+            moved |= home[node] != old
+    if len(set(home.values())) == len(home):
+        return home
+    above = louvain([(home[node], home[other], weight) for node, other, weight in links])
+    return {node: above[community] for node, community in home.items()}
+
+
 def test_two_cliques_with_a_bridge_are_two_communities(spark):
     cliques = [(a, b, 3) for first in (0, 6) for a, b in combinations(range(first, first + 6), 2)]
     found = dict(
@@ -162,24 +186,32 @@ def test_two_cliques_with_a_bridge_are_two_communities(spark):
 def test_truck_moves_settle_each_day_as_far_as_it_can_be(spark, data_dir):
     flow = select(
         data_dir,
-        """SELECT ts::DATE, station_code, sum(step)::BIGINT
+        """SELECT ts::DATE, station_code, sum(step)::BIGINT,
+                  isfinite(latitude + longitude) AND (latitude <> 0 OR longitude <> 0)
+                  AND NOT (abs(latitude) > 90 AND abs(latitude) < 100)
            FROM (SELECT unnest([start_station_key, end_station_key]) AS station_key,
                         unnest([start_time_key, end_time_key]) AS time_key, unnest([-1, 1]) AS step
                  FROM stored_fact)
            JOIN stored_time USING (time_key) JOIN stored_station USING (station_key)
-           WHERE ts IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
-             AND (latitude <> 0 OR longitude <> 0)
+           WHERE ts IS NOT NULL
            GROUP BY ALL""",
     )
-    left = {(day, code): net for day, code, net in flow}
-    moves = rows_of(queries.rebalancing_move_plan(spark, data_dir))
+    left = {(day, code): net for day, code, net, _ in flow}
+    moves, reported = rows_of(queries.rebalancing_move_plan(spark, data_dir)), {}
     for day, origin, destination, bikes, _ in moves:
-        left[day, origin] -= bikes
-        left[day, destination] += bikes
-        assert bikes > 0 and left[day, origin] >= 0 >= left[day, destination]
-
-    with_surplus = {day for (day, _), net in left.items() if net > 0}
-    assert not with_surplus & {day for (day, _), net in left.items() if net < 0}
+        if origin is None:
+            reported[day, destination] = -bikes
+        elif destination is None:
+            reported[day, origin] = bikes
+        else:
+            left[day, origin] -= bikes
+            left[day, destination] += bikes
+            assert bikes > 0 and left[day, origin] >= 0 >= left[day, destination]
+    assert reported == {place: net for place, net in left.items() if net}
+
+    reachable = [(day, left[day, code]) for day, code, _, is_located in flow if is_located]
+    with_surplus = {day for day, net in reachable if net > 0}
+    assert not with_surplus & {day for day, net in reachable if net < 0}
 
 
 @pytest.mark.parametrize("givers", [150, 100])

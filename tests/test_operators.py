@@ -3,6 +3,7 @@
 from datetime import timedelta
 from random import Random
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from spokehouse.operators import totals
 from spokehouse.operators.constraints import ConstraintViolation, enforce, repeated_values
 from spokehouse.operators.joins import key_difference
+from spokehouse.operators.kmeans import refine_clusters
 from spokehouse.operators.neighbours import box_neighbours
 from spokehouse.operators.numbering import number_rows, number_sorted_rows
 from spokehouse.operators.timelines import daily_balance, join_next_event
@@ -160,3 +162,17 @@ def test_enforce_names_each_broken_constraint(spark):
     with pytest.raises(ConstraintViolation) as raised:
         enforce({name: repeated_values(rows, [name]) for name in "ab"})
     assert raised.value.counts == {"a": 2}
+
+
+def test_k_means_runs_for_as_many_passes_as_it_needs(spark):
+    places, labels, passes = np.arange(400.0), np.minimum(np.arange(400), 3), 0
+    start = list(zip(places.tolist(), labels.tolist()))
+    while True:
+        centres = np.bincount(labels, places) / np.bincount(labels)
+        before, labels, passes = labels, abs(places[:, None] - centres).argmin(axis=1), passes + 1
+        if np.array_equal(labels, before):
+            break
+
+    points = frame(spark, "x double, label int", start).selectExpr("*", "array(x) AS vector")
+    refined = refine_clusters(points.coalesce(1), "vector", "label").drop("vector")
+    assert passes > 25 and rows_of(refined) == list(zip(places, labels))
