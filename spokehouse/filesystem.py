@@ -36,6 +36,12 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.createNewFile(hadoop_path)
+
+
 class OwnFolder:
     """A folder that did not exist until this object made it: the only kind that jobs remove."""
 

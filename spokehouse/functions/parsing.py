@@ -6,15 +6,28 @@ each cast stands behind a pattern for the whole text.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Field contents that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan")
 
-# The two time formats of trip files: 2025-01-02 22:19:03.123 and, day first, 02.01.2025 22:19.
-ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?\z"
-DOTTED_TIME = r"^(\d\d)\.(\d\d)\.(?!0000)(\d{4}) (\d\d:\d\d)\z"
+# The usual time formats of trip files: 2025-01-02 22:19:03.123 and, day first, 02.01.2025 22:19.
+TIME_FORMATS = ("yyyy-MM-dd HH:mm:ss", "dd.MM.yyyy HH:mm")
+
+# What each field of a time format matches. Seconds may have decimals.
+_TIME_FIELDS = {
+    "yyyy": r"(?!0000)\d{4}",
+    "MM": r"\d\d",
+    "dd": r"\d\d",
+    "HH": r"\d\d",
+    "mm": r"\d\d",
+    "ss": r"\d\d(?:\.\d{1,6})?",
+}
 
 NUMBER = r"^[+-]?\d++(?:\.\d++)?\z"
 
@@ -22,9 +35,20 @@ NUMBER = r"^[+-]?\d++(?:\.\d++)?\z"
 INTEGER = r"^[+-]?\d{1,18}\z"
 
 
-def null_if_missing(text: Column) -> Column:
+class Notation(NamedTuple):
+    """How files write times and missing values.
+
+    A time format is made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``, ``mm`` and ``ss``, and any
+    other characters, which stand for themselves. ``M``, ``d`` and ``H`` allow a single digit.
+    """
+
+    time_formats: Sequence[str] = TIME_FORMATS
+    missing_tokens: Sequence[str] = MISSING_TOKENS
+
+
+def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     """Null in place of the tokens that stand for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(~text.isin(*tokens), text)
 
 
 def required(value: Column, text: Column, what: str) -> Column:
@@ -33,19 +57,35 @@ def required(value: Column, text: Column, what: str) -> Column:
     return F.coalesce(value, F.raise_error(message))
 
 
-def parse_time(text: Column, *, strict: bool = False) -> Column:
-    """A wall-clock time from either format.
+def parse_time(
+    text: Column, formats: Sequence[str] = TIME_FORMATS, *, strict: bool = False
+) -> Column:
+    """A wall-clock time by the first of the ``formats`` (see ``Notation``) that the text has.
 
     Anything else, impossible dates included, gives null, or fails the job if ``strict``.
     Null stays null in both modes.
     """
-    as_iso = F.when(text.rlike(ISO_TIME), text).when(
-        text.rlike(DOTTED_TIME), F.regexp_replace(text, DOTTED_TIME, "$3-$2-$1 $4:00")
-    )
-    parsed = as_iso.try_cast("timestamp_ntz")
+    parsed = F.coalesce(*(_as_iso(text, one) for one in formats)).try_cast("timestamp_ntz")
     return F.when(text.isNotNull(), required(parsed, text, "time")) if strict else parsed
 
 
+def _as_iso(text: Column, time_format: str) -> Column:
+    """A text of this format rearranged for Spark's cast, which unlike its parser needs no zone."""
+    pattern, fields = "", {"HH": "00", "mm": "00", "ss": "00"}
+    for place, part in enumerate(re.split(r"(yyyy|MM?|dd?|HH?|mm|ss)", time_format)):
+        if place % 2:
+            pattern += f"({_TIME_FIELDS.get(part, '[0-9]{1,2}')})"
+            fields[part.ljust(2, part[0])] = f"${place // 2 + 1}"
+        else:
+            pattern += re.escape(part)
+    if fields.keys() != _TIME_FIELDS.keys():
+        raise ValueError(f"the time format {time_format!r} lacks a year, month or day")
+
+    whole = rf"^{pattern}\z"
+    rearranged = F.regexp_replace(text, whole, "{yyyy}-{MM}-{dd} {HH}:{mm}:{ss}".format(**fields))
+    return F.when(text.rlike(whole), text if time_format == TIME_FORMATS[0] else rearranged)
+
+
 def parse_number(text: Column) -> Column:
     """A double from plain decimal notation, else null."""
     return F.when(text.rlike(NUMBER), text).cast("double")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.joins import key_difference, stacked, union_all
-from spokehouse.operators.totals import min_of, row_count, with_group_totals
+from spokehouse.operators.lookups import repeats_by
+from spokehouse.scratch import Scratch
 
 
 class ConstraintViolation(ValueError):
@@ -40,9 +41,8 @@ def repeated_rows(rows: DataFrame, key: Sequence[str], row_key: str) -> DataFram
     Returns ``row_key``, the ``first_key`` among the rows of that value, and their ``occurrences``.
     """
     keyed = rows.where(all_present(*key)).select(row_key, *key)
-    totals = {"first_key": min_of(row_key), "occurrences": row_count()}
-    counted = with_group_totals(keyed, totals, by=key, row_key=row_key)
-    return counted.where("occurrences > 1").select(row_key, *totals)
+    repeats = repeats_by(keyed, key, Scratch(rows.sparkSession), first_key=F.min(row_key))
+    return repeats.join(keyed).selectExpr(row_key, "first_key", "uses AS occurrences")
 
 
 def dangling_keys(rows: DataFrame, columns: Iterable[str], parent_keys: DataFrame) -> DataFrame:

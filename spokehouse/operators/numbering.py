@@ -17,6 +17,13 @@ FEW_ROWS = 2**12
 FEW_BLOCKS = 2**22
 
 
+def block_bits_for(rows: int, low: int | None, high: int | None) -> Sequence[int]:
+    """The fewest levels of blocks that are safe for so many rows between two positions."""
+    if rows <= FEW_ROWS:
+        return ()
+    return ANY_POSITION[:1] if (high - low) >> ANY_POSITION[0] <= FEW_BLOCKS else ANY_POSITION
+
+
 def number_rows(
     rows: DataFrame,
     name: str,
@@ -34,12 +41,7 @@ def number_rows(
     stored, extent = scratch.measure(
         rows, rows_seen=F.count("*"), low=F.min(position), high=F.max(position)
     )
-    if extent.rows_seen <= FEW_ROWS:
-        block_bits = ()
-    elif (extent.high - extent.low) >> ANY_POSITION[0] <= FEW_BLOCKS:
-        block_bits = ANY_POSITION[:1]
-    else:
-        block_bits = ANY_POSITION
+    block_bits = block_bits_for(extent.rows_seen, extent.low, extent.high)
     counted = with_preceding_totals(
         stored, {name: row_count()}, position=position, sections=sections, block_bits=block_bits
     )

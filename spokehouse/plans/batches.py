@@ -1,52 +1,101 @@
-"""Feed the batches of a staging table to a job, each once and in date order."""
+"""Feed the batches of a staging table to a job, each row once and in date order.
+
+A job's journal notes which rows of which date it has taken, and their digest. Rows that arrive
+later under the same date form a further batch. Rows that come again must be as they were.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokehouse.functions.digests import content_digest
 from spokehouse.schema import Table
+from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
 
+JOURNAL_COLUMNS = {"batch_date": "date", "last_row": "bigint", "digest": "bigint"}
+
+
+class ChangedBatch(ValueError):
+    """Rows that a job has built on came again, but not as they were."""
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The staged trips of one date, and the load number that a job writes them under."""
+    """The unseen trips of one date, and what a journal notes of them."""
 
     batch_date: date
+    last_row: int
+    digest: int
     trips: DataFrame
-    load: int
 
+    def journal_row(self, journal: Table, **more: object) -> DataFrame:
+        """The batch's row for a table with the ``JOURNAL_COLUMNS``."""
+        noted = {name: getattr(self, name) for name in JOURNAL_COLUMNS}
+        return journal.row(self.trips.sparkSession, **noted, **more)
+
+
+def journal_totals(staged: DataFrame) -> list[Column]:
+    """The aggregates that a journal notes for each ``batch_date``."""
+    return [F.max("src_row").alias("last_row"), content_digest(*staged.columns)]
 
-def batch_dates(staged: DataFrame) -> list[date]:
-    """The dates that have a batch, oldest first."""
-    return sorted(row.batch_date for row in staged.select("batch_date").distinct().collect())
 
+def unseen_rows(staged: DataFrame, journal: DataFrame) -> DataFrame:
+    """The rows that arrived after all that the journal has of their date.
 
-def split_batches(staged: DataFrame) -> list[tuple[date, DataFrame]]:
-    """Each batch's date and trips, oldest first."""
-    return [(day, staged.where(F.col("batch_date") == day)) for day in batch_dates(staged)]
+    Raises ``ChangedBatch`` if the others include some of a noted batch but not exactly its rows.
+    """
+    if journal.isEmpty():
+        return staged
+    after = F.lag("last_row").over(Window.partitionBy("batch_date").orderBy("last_row"))
+    noted = journal.select(F.struct(*JOURNAL_COLUMNS, after.alias("after")).alias("noted"))
+    is_part = F.expr(
+        "batch_date = noted.batch_date AND src_row <= noted.last_row"
+        " AND (src_row > noted.after) IS NOT FALSE"
+    )
+    # A journal has one row per load.
+    placed = staged.join(F.broadcast(noted), is_part, "left")
+
+    again = placed.where("noted IS NOT NULL").groupBy("noted").agg(content_digest(*staged.columns))
+    if changed := again.where("digest <> noted.digest").first():
+        raise ChangedBatch(f"the batch of {changed.noted.batch_date} is not the one taken before")
+    return placed.where("noted IS NULL").drop("noted")
+
+
+@contextmanager
+def unseen_batches(staged: DataFrame, journal: DataFrame) -> Iterator[list[Batch]]:
+    """The unseen rows of each date, oldest first.
+
+    Several batches are first written apart, so staging is read as often for any number of them.
+    """
+    unseen = unseen_rows(staged, journal)
+    extents = sorted(unseen.groupBy("batch_date").agg(*journal_totals(staged)).collect())
+    with Scratch(staged.sparkSession) as scratch:
+        if len(extents) > 1:
+            unseen = scratch.materialize(unseen, "batch_date").select(*staged.columns)
+        yield [Batch(*row, unseen.where(F.col("batch_date") == row.batch_date)) for row in extents]
 
 
 def apply_batches(
-    warehouse: Warehouse, staged: DataFrame, job: str, apply: Callable[[Batch], object]
+    warehouse: Warehouse, staged: DataFrame, job: str, apply: Callable[[Batch, int], object]
 ) -> None:
-    """Call ``apply`` for every batch that ``job`` has not finished.
+    """Call ``apply`` with every batch that ``job`` has not finished, and a load number for it.
 
     A finished batch is noted in ``<job>_batches``. ``apply`` is called again if it was stopped, so
-    it must read only loads before its batch's and write only that load.
+    it must read only loads before the given one and write only that one.
     """
-    journal = Table(f"{job}_batches", {"batch_date": "date"})
-    finished = warehouse.loads(journal)
-    for day, trips in split_batches(staged):
-        load = int(f"{day:%Y%m%d}")
-        if load in finished:
-            continue
-        if finished and load < finished[-1]:
-            raise ValueError(f"{job} has applied batches after {day} and cannot go back to it")
-        apply(Batch(day, trips, load))
-        warehouse.write(journal, journal.row(warehouse.spark, batch_date=day), load)
+    journal = Table(f"{job}_batches", JOURNAL_COLUMNS)
+    finished = warehouse.read(journal)
+    latest = finished.agg(F.max("batch_date")).first()[0]
+    with unseen_batches(staged, finished) as batches:
+        for load, batch in enumerate(batches, warehouse.next_load(journal)):
+            if latest and batch.batch_date < latest:
+                raise ValueError(f"{job} has applied batches after {batch.batch_date} already")
+            apply(batch, load)
+            warehouse.write(journal, batch.journal_row(journal), load)

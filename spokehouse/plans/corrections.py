@@ -20,6 +20,7 @@ from spokehouse.sources.warehouse import Warehouse
 CURRENT_RIDES = Table(
     "current_rides",
     {**TRIP_COLUMNS, "first_batch": "date", "last_batch": "date", "deliveries": "bigint"},
+    bucket_by="ride_id",
 )
 UNIDENTIFIED_TRIPS = replace(STAGING, name="trips_without_ride_id")
 
@@ -32,6 +33,7 @@ RIDE_ARRIVALS = Table(
         "arrival_date": "date",
         "station_code": "string",
     },
+    bucket_by="ride_id",
 )
 DAILY_ARRIVALS = Table(
     "daily_arrivals", {"arrival_date": "date", "station_code": "string", "arrivals": "bigint"}
@@ -46,25 +48,28 @@ def upsert_rides(warehouse: Warehouse, staged: DataFrame) -> KeyedTable:
     """
     rides = KeyedTable(warehouse, CURRENT_RIDES, ["ride_id"])
 
-    def merge(batch: Batch) -> None:
-        identified = batch.trips.where(all_present("ride_id"))
-        latest = last_per_key(identified, ["ride_id"], ["src_row"], F.count("*").alias("copies"))
-        known = rides.read(before=batch.load, matching=latest.select("ride_id"))
-        known = known.select("ride_id", "first_batch", "deliveries")
-        merged = latest.join(known, "ride_id", "left").selectExpr(
-            *TRIP_COLUMNS,
-            "coalesce(first_batch, batch_date) AS first_batch",
-            "batch_date AS last_batch",
-            "coalesce(deliveries, 0) + copies AS deliveries",
-        )
-        unidentified = batch.trips.where("ride_id IS NULL")
+    def merge_latest(trips: DataFrame, load: int) -> None:
+        latest = last_per_key(trips, ["ride_id"], ["src_row"], F.count("*").alias("copies"))
+        with Scratch(warehouse.spark) as scratch:
+            latest = scratch.materialize(latest)
+            known = rides.read(before=load, matching=latest.select("ride_id"))
+            known = known.select("ride_id", "first_batch", "deliveries")
+            merged = latest.join(known, "ride_id", "left").selectExpr(
+                *TRIP_COLUMNS,
+                "coalesce(first_batch, batch_date) AS first_batch",
+                "batch_date AS last_batch",
+                "coalesce(deliveries, 0) + copies AS deliveries",
+            )
+            rides.merge(merged, load)
+
+    def merge(batch: Batch, load: int) -> None:
         run_together(
             warehouse.spark,
-            lambda: rides.merge(merged, batch.load),
-            lambda: warehouse.write(UNIDENTIFIED_TRIPS, unidentified, batch.load),
+            lambda: merge_latest(batch.trips.where(all_present("ride_id")), load),
+            lambda: warehouse.write(UNIDENTIFIED_TRIPS, batch.trips.where("ride_id IS NULL"), load),
         )
 
-    apply_batches(warehouse, staged, CURRENT_RIDES.name, merge)
+    apply_batches(warehouse, STAGING.conform(staged), CURRENT_RIDES.name, merge)
     return rides
 
 
@@ -76,17 +81,18 @@ def refresh_arrivals(warehouse: Warehouse, staged: DataFrame) -> KeyedTable:
     rides = KeyedTable(warehouse, RIDE_ARRIVALS, ["ride_id"])
     summary = KeyedTable(warehouse, DAILY_ARRIVALS, ["arrival_date", "station_code"])
 
-    def refresh(batch: Batch) -> None:
+    def refresh(batch: Batch, load: int) -> None:
         versions = batch.trips.withColumns(
             {"arrival_date": F.to_date("ended_at"), "station_code": F.col("end_station_id")}
         )
         with Scratch(warehouse.spark) as scratch:
-            changes = version_changes(rides, versions, ["batch_date", "src_row"], batch.load)
+            changes = version_changes(rides, versions, ["batch_date", "src_row"], load)
             changes = scratch.materialize(changes)
             deltas = changes.where(all_present(*summary.keys)).withColumnRenamed("sign", "arrivals")
-            apply_changes(rides, changes, summary, deltas, batch.load)
+            apply_changes(rides, changes, summary, deltas, load)
 
-    apply_batches(warehouse, staged, DAILY_ARRIVALS.name, refresh)
+    needed = staged.select("src_row", "batch_date", "ride_id", "ended_at", "end_station_id")
+    apply_batches(warehouse, needed, DAILY_ARRIVALS.name, refresh)
     return summary
 
 

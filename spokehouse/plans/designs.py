@@ -70,8 +70,7 @@ class Design:
     ``members`` computes a trip's ``rider_type``, ``bike_type``, ``start_station`` and
     ``end_station``. A trip whose station is unknown is refused, unless the design
     ``keeps_unmatched`` trips with a null key or ``awaits_stations`` and loads them later.
-    The lookups of the ``fallible_keys`` may find nothing too, which refuses the trip. ``trip_key``
-    counts facts without gaps if ``numbers_facts``, and is the staged ``src_row`` otherwise.
+    The lookups of the ``fallible_keys`` may find nothing too, which refuses the trip.
     """
 
     name: str
@@ -83,7 +82,6 @@ class Design:
     needs_ride_id: bool = False
     keeps_unmatched: bool = False
     awaits_stations: bool = False
-    numbers_facts: bool = False
 
     @property
     def tables(self) -> dict[str, Table]:
@@ -196,14 +194,8 @@ CASE_SENSITIVE = replace(
     fallible_keys=("rider_key", "bike_key"),
 )
 
-# One numbered fact per ride id; two rides may share all six members.
-RIDE_KEYED = replace(
-    CODE_KEYED,
-    name="ride_keyed",
-    unique_keys=(ONE_PER_RIDE,),
-    needs_ride_id=True,
-    numbers_facts=True,
-)
+# One fact per ride id; two rides may share all six members.
+RIDE_KEYED = replace(CODE_KEYED, name="ride_keyed", unique_keys=(ONE_PER_RIDE,), needs_ride_id=True)
 
 # Loses no trip to an unknown station. Trips without a ride id are told apart by their members.
 KEEP_UNMATCHED = replace(
@@ -211,7 +203,6 @@ KEEP_UNMATCHED = replace(
     name="keep_unmatched",
     unique_keys=(ONE_PER_VERSION, ONE_PER_RIDE),
     keeps_unmatched=True,
-    numbers_facts=True,
 )
 
 # Stations by the names that trips start from. No ride ids, no null members, case is kept.

@@ -44,10 +44,10 @@ def extend_dimensions(
 
     def extend(name: str) -> int:
         dimension = design.dimensions[name]
-        stored = warehouse.read(dimension.table, before=load)
+        known = _within_reach(warehouse, dimension, conformed, load)
         last_key = _last_key_given(warehouse, name, dimension, load)
         with Scratch(warehouse.spark) as scratch:
-            members = _new_members(dimension, conformed, stored, last_key, scratch)
+            members = _new_members(dimension, conformed, known, last_key, scratch)
             if dimension.max_lengths:
                 overlong = members.where(any_too_long(dimension.max_lengths))
                 enforce({f"text length in {name}": overlong})
@@ -68,13 +68,12 @@ def _last_key_given(warehouse: Warehouse, name: str, dimension: Dimension, load:
 
 
 def _new_members(
-    dimension: Dimension, trips: DataFrame, stored: DataFrame, last_key: int, scratch: Scratch
+    dimension: Dimension, trips: DataFrame, known: DataFrame, last_key: int, scratch: Scratch
 ) -> DataFrame:
     mentions = dimension.mentions(trips)
     if not dimension.has_null_member:
         mentions = mentions.where(all_present(dimension.member))
 
-    known = _within_reach(dimension, stored, trips)
     unseen = first_mentions(mentions, dimension.member, known=known).drop("mentions")
     members = number_rows(
         unseen, dimension.key, scratch, sections=["is_end"], position="src_row", after=last_key
@@ -92,7 +91,7 @@ def member_keys(
     warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int
 ) -> DataFrame:
     """The written members that the conformed trips of a load can name, with one key each."""
-    earlier = _within_reach(dimension, warehouse.read(dimension.table, before=load), trips)
+    earlier = _within_reach(warehouse, dimension, trips, load)
     added = warehouse.read(dimension.table, load=load).select(dimension.member, dimension.key)
     return lowest_keys(dimension, earlier).unionByName(added)
 
@@ -115,15 +114,17 @@ def look_up(
     return trips
 
 
-def _within_reach(dimension: Dimension, stored: DataFrame, trips: DataFrame) -> DataFrame:
-    """Leave out stored times on days that the trips do not touch.
+def _within_reach(
+    warehouse: Warehouse, dimension: Dimension, trips: DataFrame, load: int
+) -> DataFrame:
+    """The members of earlier loads, but of the times only those on days that the trips touch.
 
-    The time dimension grows with all history and a batch covers little of it, so this keeps the
-    shuffles of a load in proportion to the batch.
+    The time dimension grows with all history and a batch covers little of it, so this keeps what a
+    load reads and shuffles in proportion to the batch.
     """
-    if dimension.table.columns[dimension.member] != "timestamp_ntz":
-        return stored
-    day = F.to_date(dimension.member).alias("_day")
-    # One row per calendar day at most, however many trips there are.
-    days = F.broadcast(dimension.mentions(trips).select(day).distinct())
-    return join_null_safe(stored.select("*", day), days, ["_day"], "left_semi").drop("_day")
+    table, days = dimension.table, None
+    if table.monthly_by and min(warehouse.loads(table), default=load) < load:
+        # One row per calendar day at most, however many trips there are.
+        touched = dimension.mentions(trips).select(F.to_date(dimension.member)).distinct()
+        days = [day for (day,) in touched.collect()]
+    return warehouse.read(table, before=load, days=days)

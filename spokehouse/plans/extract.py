@@ -1,4 +1,7 @@
-"""Extract: bring delivered CSV files into the warehouse, each file once."""
+"""Extract: bring delivered CSV files into the warehouse, each file once.
+
+A file is known by its name and a digest of its lines. Another file under a known name is new.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
 from spokehouse.functions import geo
+from spokehouse.functions.parsing import Notation
 from spokehouse.operators.numbering import number_sorted_rows
 from spokehouse.schema import FLAT_TRIPS, STAGING, TRIP_COLUMNS, Table
 from spokehouse.scratch import Scratch
@@ -29,7 +33,9 @@ REFUSED_LINES = Table(
     "refused_lines",
     {"file_name": "string", "line_id": "bigint", "line_text": "string", "defect": "string"},
 )
-EXTRACTED_FILES = Table("extracted_files", {"file_name": "string", "last_row": "bigint"})
+EXTRACTED_FILES = Table(
+    "extracted_files", {"file_name": "string", "digest": "bigint", "last_row": "bigint"}
+)
 FILE_DECISIONS = Table(
     "flat_import_files",
     {
@@ -38,9 +44,12 @@ FILE_DECISIONS = Table(
         "bad_lines": "bigint",
         "first_bad_line": "bigint",
         "defect": "string",
+        "digest": "bigint",
     },
 )
 
+_FILE = ["file_name", "digest"]
+
 # Up to this many files of one delivery are put in order by a single window.
 FEW_FILES = 1_000_000
 _ROW_NUMBERS = 2**62
@@ -50,13 +59,15 @@ _ROW_NUMBERS = 2**62
 class Delivery:
     """The parsed lines of the files that a warehouse has not seen yet.
 
-    ``records`` has the typed trip columns, ``file_name``, ``line_id``, ``line_text``, ``defect``
-    and ``src_row``, the arrival order. ``files`` has the rows for ``extracted_files``.
+    ``records`` has the typed trip columns, ``file_name``, ``line_id``, ``src_row`` (the arrival
+    order), and a ``defect`` with its ``line_text``. ``files`` has the rows for ``extracted_files``.
     """
 
     file_count: int
     files: DataFrame
     records: DataFrame
+    lines: DataFrame
+    scratch: Scratch
 
     @property
     def trips(self) -> DataFrame:
@@ -68,10 +79,17 @@ class Delivery:
         """The other records, as rows for ``refused_lines``."""
         return self.records.where("defect IS NOT NULL").select(*REFUSED_LINES.columns)
 
+    def refused_lines(self, reasons: DataFrame) -> DataFrame:
+        """The defective records, and the lines of the trips whose ``src_row`` has a reason."""
+        places = self.trips.select("src_row", "file_name", "line_id")
+        skipped = places.join(reasons.toDF("src_row", "defect"), "src_row")
+        with_text = self.lines.join(self.scratch.materialize(skipped), ["file_name", "line_id"])
+        return self.defective.unionByName(REFUSED_LINES.conform(with_text))
+
 
 @contextmanager
 def new_delivery(
-    warehouse: Warehouse, lines: DataFrame, load: int, *, lenient: bool = False
+    warehouse: Warehouse, lines: DataFrame, load: int, notation: Notation, *, lenient: bool = False
 ) -> Iterator[Delivery]:
     """Parse, once, the files among ``lines`` that no load before ``load`` has extracted.
 
@@ -83,32 +101,34 @@ def new_delivery(
     after = warehouse.last_key(EXTRACTED_FILES, before=load, column="last_row")
     with Scratch(warehouse.spark) as scratch:
         headers, extent = scratch.measure(
-            file_headers(lines).join(extracted, "file_name", "left_anti"),
+            file_headers(lines).join(extracted, _FILE, "left_anti"),
             files=F.count("*"),
             width=F.expr("coalesce(sum(double(last_id) - double(header_id)), 0)"),
         )
         if extent.files <= FEW_FILES and after + extent.width < _ROW_NUMBERS:
             widths = F.expr("sum(last_id - header_id)").over(Window.orderBy("file_name"))
             files = headers.withColumn("last_row", widths + after)
-            records = text_records(lines, files)
+            records = text_records(lines, files, notation)
             records = records.withColumn("src_row", F.expr("last_row - (last_id - line_id)"))
         else:
             order = ["file_name", "line_id"]
-            records = text_records(lines, headers)
+            records = text_records(lines, headers, notation)
             records = number_sorted_rows(records, "src_row", scratch, order=order, after=after)
             last_rows = records.groupBy("file_name").agg(F.max("src_row").alias("last_row"))
             files = headers.join(last_rows, "file_name", "left")
 
-        records = typed_records(records, lenient=lenient)
-        if not lenient:
-            # A valid line lives on in staging, so only the others need their text.
-            records = records.withColumn("line_text", F.expr("if(defect IS NULL, NULL, line_text)"))
+        records = typed_records(records, notation, lenient=lenient)
+        records = records.withColumn("line_text", F.expr("if(defect IS NULL, NULL, line_text)"))
         records = records.select("src_row", *TRIP_COLUMNS, *REFUSED_LINES.columns)
-        yield Delivery(extent.files, files, scratch.materialize(records))
+        yield Delivery(extent.files, files, scratch.materialize(records), lines, scratch)
 
 
 def stage_files(
-    warehouse: Warehouse, lines: DataFrame, load: int, batch_date: date | None = None
+    warehouse: Warehouse,
+    lines: DataFrame,
+    load: int,
+    batch_date: date | None = None,
+    notation: Notation = Notation(),
 ) -> int | None:
     """Write the valid lines of unseen files to staging, typed but not cleaned, as ``load``.
 
@@ -116,7 +136,7 @@ def stage_files(
     rows, or None if every file had been extracted before.
     """
     batch = F.current_date() if batch_date is None else F.lit(batch_date)
-    with new_delivery(warehouse, lines, load) as delivery:
+    with new_delivery(warehouse, lines, load, notation) as delivery:
         trips = delivery.trips.withColumn("batch_date", batch)
         staged, _, _ = run_together(
             warehouse.spark,
@@ -127,7 +147,13 @@ def stage_files(
     return staged if delivery.file_count else None
 
 
-def import_whole_files(warehouse: Warehouse, lines: DataFrame, *, to_degrees: bool = True) -> int:
+def import_whole_files(
+    warehouse: Warehouse,
+    lines: DataFrame,
+    notation: Notation = Notation(),
+    *,
+    to_degrees: bool = True,
+) -> int:
     """Add files to the flat trip table, each either completely or not at all.
 
     A bad header or a single invalid line refuses a file; ``flat_import_files`` records why, and
@@ -137,8 +163,8 @@ def import_whole_files(warehouse: Warehouse, lines: DataFrame, *, to_degrees: bo
     load = warehouse.next_load(FILE_DECISIONS)
     imported = warehouse.read(FILE_DECISIONS).where("is_accepted")
     with Scratch(warehouse.spark) as scratch:
-        headers = scratch.materialize(file_headers(lines).join(imported, "file_name", "left_anti"))
-        records = typed_records(text_records(lines, headers))
+        headers = scratch.materialize(file_headers(lines).join(imported, _FILE, "left_anti"))
+        records = typed_records(text_records(lines, headers, notation), notation)
         records = scratch.materialize(records.select("line_id", "defect", *IMPORTED_TRIPS.columns))
         decisions, tally = scratch.measure(
             _decisions(headers, records), refused=F.expr("count_if(NOT is_accepted)")

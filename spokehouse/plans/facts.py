@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.constraints import dangling_keys, enforce, repeated_values
-from spokehouse.operators.joins import join_null_safe
-from spokehouse.operators.numbering import number_rows
+from spokehouse.operators.joins import union_all
+from spokehouse.operators.lookups import repeats_by
+from spokehouse.operators.numbering import block_bits_for
+from spokehouse.operators.totals import max_of, sum_of, with_preceding_totals
 from spokehouse.plans.designs import Design, UniqueKey
 from spokehouse.plans.dimensions import look_up, member_keys
 from spokehouse.schema import DIMENSION_KEYS, Table
@@ -38,6 +40,7 @@ REFUSED_TRIPS = Table(
         **dict.fromkeys(UNMATCHED.values(), "string"),
         "outcome": "string",
     },
+    bucket_by="ride_id",
 )
 
 
@@ -46,7 +49,8 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
 
     The keys come from the dimensions as written, so those must have been extended first. Every
     trip that does not load is written to ``refused_trips`` with the reason. The design's unique,
-    primary and foreign keys are verified before anything is written.
+    primary and foreign keys are verified before anything is written. ``trip_key`` continues the
+    stored keys without gaps, in the order of arrival.
     """
     conformed = design.conform(trips)
     members = {
@@ -58,22 +62,44 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
         keyed = keyed.unionByName(_released(warehouse, design, members["station"], load))
 
     with Scratch(warehouse.spark) as scratch:
-        screened = scratch.materialize(_screen_load(warehouse, design, keyed, load, scratch))
-        facts = screened.where(F.col("outcome") == LOADED)
-        enforce({**violations(facts, design, warehouse), **_fatal_repeats(screened, design)})
-
-        def write_facts() -> int:
-            if design.numbers_facts:
-                last = warehouse.last_key(design.fact, before=load)
-                rows = number_rows(facts, "trip_key", scratch, position="src_row", after=last)
-            else:
-                rows = facts.withColumnRenamed("src_row", "trip_key")
-            return warehouse.write(design.fact, rows, load)
-
-        def write_refusals() -> int:
-            return warehouse.write(REFUSED_TRIPS, screened.where(F.col("outcome") != LOADED), load)
-
-        loaded, _ = run_together(warehouse.spark, write_facts, write_refusals)
+        last_time_key = warehouse.last_key(design.tables["time"], before=load)
+        at_old_times = F.greatest(*_TIME_KEYS) <= last_time_key
+        keyed, seen = scratch.measure(
+            keyed.withColumn("outcome", _what_is_missing(design)),
+            trips=F.count("*"),
+            first_row=F.min("src_row"),
+            last_row=F.max("src_row"),
+            at_old_times=F.count_if(at_old_times),
+        )
+        candidates = keyed.where("outcome IS NULL").drop("outcome")
+        history = _history(warehouse, design, load)
+
+        def earlier(unique: UniqueKey) -> DataFrame:
+            if set(_TIME_KEYS) <= set(unique.columns):
+                # Only a trip with two old times can repeat an old trip's members, which is rare.
+                suspects = candidates.where(at_old_times).select(*_TIME_KEYS)
+                return _partners(history, suspects, seen.at_old_times)
+            return _partners(history, candidates.select(*unique.columns), seen.trips)
+
+        def find_repeats() -> DataFrame:
+            rivals = scratch.materialize(_rivals(candidates, design, scratch, earlier))
+            winners = rivals.where(F.col("outcome") == LOADED)
+            enforce({**_repeated_keys(winners, design), **_fatal_repeats(rivals, design)})
+            return rivals.where(F.col("outcome") != LOADED)
+
+        repeats, _, last_key = run_together(
+            warehouse.spark,
+            find_repeats,
+            lambda: enforce(_broken_references(candidates, design, members)),
+            lambda: warehouse.last_key(design.fact, before=load),
+        )
+        facts = _numbered(candidates, repeats, seen, last_key)
+        refused = keyed.where("outcome IS NOT NULL").unionByName(repeats)
+        loaded, _ = run_together(
+            warehouse.spark,
+            lambda: warehouse.write(design.fact, facts, load),
+            lambda: warehouse.write(REFUSED_TRIPS, refused, load),
+        )
     return loaded
 
 
@@ -95,52 +121,56 @@ def look_up_keys(trips: DataFrame, design: Design, members: Mapping[str, DataFra
     return trips.select("src_row", "ride_id", *DIMENSION_KEYS, *UNMATCHED.values())
 
 
-def screen(
-    keyed: DataFrame, design: Design, earlier: Mapping[UniqueKey, DataFrame] | None = None
-) -> DataFrame:
-    """Give each keyed trip its ``outcome``: ``loaded``, or the first reason against it.
+def screen(keyed: DataFrame, design: Design) -> DataFrame:
+    """Give each keyed trip its ``outcome`` in a first load: ``loaded``, or the reason against it.
 
     A trip that has everything a fact needs is a candidate. It loads unless an earlier candidate,
-    loaded or not, has one of its unique keys; ``earlier`` holds their values in former loads.
-    The first row of each key is joined back by ``src_row``, which no two rows share, so copies
-    of one trip never meet in one task.
+    loaded or not, has one of its unique keys.
     """
-    screened = keyed.withColumn("outcome", _what_is_missing(design))
-    candidates = screened.where("outcome IS NULL")
-    for unique in design.unique_keys:
-        firsts = _first_rows(candidates, unique, earlier[unique] if earlier else None)
-        repeat = F.when(F.expr(unique.applies_to) & F.isnull("_is_first"), unique.outcome)
-        screened = (
-            screened.join(firsts, "src_row", "left")
-            .withColumn("outcome", F.coalesce("outcome", repeat))
-            .drop("_is_first")
-        )
-    return screened.withColumn("outcome", F.coalesce("outcome", F.lit(LOADED)))
+    scratch = Scratch(keyed.sparkSession)
+    keyed, missing = keyed.drop("outcome"), _what_is_missing(design)
+    rivals = _rivals(keyed.where(missing.isNull()), design, scratch).select("src_row", "outcome")
+    screened = keyed.join(scratch.materialize(rivals), "src_row", "left")
+    return screened.withColumn("outcome", F.coalesce(missing, "outcome", F.lit(LOADED)))
 
 
 def violations(facts: DataFrame, design: Design, warehouse: Warehouse) -> dict[str, DataFrame]:
-    """What breaks each of the design's constraints among facts that are about to be written."""
-    found = {
+    """What breaks each of the design's constraints among stored facts."""
+    members = {name: warehouse.read(design.tables[name]) for name in design.dimensions}
+    return {
+        "unique (trip_key)": repeated_values(facts, ["trip_key"]),
+        **_repeated_keys(facts, design),
+        **_broken_references(facts, design, members),
+    }
+
+
+def waiting_trips(warehouse: Warehouse, design: Design) -> DataFrame:
+    """The refused trips that still name a station which the dimension lacks."""
+    stations = design.dimensions["station"]
+    known = warehouse.read(stations.table).select(stations.member, stations.key)
+    return _retry_stations(warehouse.read(REFUSED_TRIPS), known).where(~all_present(*UNMATCHED))
+
+
+def _repeated_keys(facts: DataFrame, design: Design) -> dict[str, DataFrame]:
+    return {
         f"unique ({', '.join(unique.columns)})": repeated_values(
             facts.where(unique.applies_to), unique.columns
         )
         for unique in design.unique_keys
     }
+
+
+def _broken_references(
+    facts: DataFrame, design: Design, members: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     required = [key for key in DIMENSION_KEYS if not (design.keeps_unmatched and key in UNMATCHED)]
-    found["keys not null"] = facts.where(~all_present(*required))
+    found = {"keys not null": facts.where(~all_present(*required))}
     for name, dimension in design.dimensions.items():
-        parents = warehouse.read(dimension.table).select(dimension.key)
+        parents = members[name].select(dimension.key)
         found[f"foreign key to {name}"] = dangling_keys(facts, dimension.lookups, parents)
     return found
 
 
-def waiting_trips(warehouse: Warehouse, design: Design) -> DataFrame:
-    """The refused trips that still name a station which the dimension lacks."""
-    stations = design.dimensions["station"]
-    known = warehouse.read(stations.table).select(stations.member, stations.key)
-    return _retry_stations(warehouse.read(REFUSED_TRIPS), known).where(~all_present(*UNMATCHED))
-
-
 def _fatal_repeats(screened: DataFrame, design: Design) -> dict[str, DataFrame]:
     outcomes = (unique.outcome for unique in design.unique_keys if unique.is_fatal)
     return {outcome: screened.where(F.col("outcome") == outcome) for outcome in outcomes}
@@ -161,40 +191,71 @@ def _what_is_missing(design: Design) -> Column:
     return F.coalesce(*reasons, F.lit(None).cast("string"))
 
 
-def _screen_load(
-    warehouse: Warehouse, design: Design, keyed: DataFrame, load: int, scratch: Scratch
-) -> DataFrame:
-    """Screen keyed trips against each other and against the candidates of all former loads."""
-    last_time_key = warehouse.last_key(design.tables["time"], before=load)
-    at_old_times = F.greatest(*_TIME_KEYS) <= last_time_key
-    keyed, seen = scratch.measure(keyed, trips=F.count("*"), at_old_times=F.count_if(at_old_times))
-
+def _history(warehouse: Warehouse, design: Design, load: int) -> list[DataFrame]:
+    """The candidates of former loads: those that loaded, and those refused as repeats."""
     was_candidate = F.col("outcome").isin([unique.outcome for unique in design.unique_keys])
     repeats = warehouse.read(REFUSED_TRIPS, before=load).where(was_candidate)
-    stored = warehouse.read(design.fact, before=load)
-    history = stored.unionByName(repeats, allowMissingColumns=True)
-
-    def worth_comparing(unique: UniqueKey) -> DataFrame:
-        suspects, count, shared = keyed, seen.trips, unique.columns
-        if set(_TIME_KEYS) <= set(unique.columns):
-            # Only a trip with two old times can repeat an old trip's members, and those are rare.
-            suspects, count, shared = keyed.where(at_old_times), seen.at_old_times, _TIME_KEYS
-        if count > _FEW_TRIPS:
-            return history
-        return join_null_safe(history, F.broadcast(suspects.select(*shared)), shared, "left_semi")
-
-    return screen(keyed, design, {unique: worth_comparing(unique) for unique in design.unique_keys})
-
-
-def _first_rows(candidates: DataFrame, unique: UniqueKey, earlier: DataFrame | None) -> DataFrame:
-    """The first candidate of each key that no earlier one has. Those join in without a row."""
-    rows = candidates.where(unique.applies_to).select("src_row", *unique.columns)
-    if earlier is not None:
-        rows = rows.unionByName(earlier.select(*unique.columns), allowMissingColumns=True)
-    keys = rows.groupBy(*unique.columns).agg(
-        F.min("src_row").alias("first_row"), F.bool_or(F.isnull("src_row")).alias("is_taken")
+    return [warehouse.read(design.fact, before=load), repeats]
+
+
+def _partners(history: Iterable[DataFrame], keys: DataFrame, count: int) -> DataFrame:
+    """The former candidates that have one of ``count`` keys.
+
+    Few keys are broadcast. Many ride ids are sent to the tables' buckets, so the stored ones are
+    never shuffled; for that each table is joined before they are stacked.
+    """
+    if count <= _FEW_TRIPS:
+        keys = F.broadcast(keys if count else keys.limit(0))
+    partners = (rows.join(keys, keys.columns, "left_semi") for rows in history)
+    return union_all(map(REFUSED_TRIPS.conform, partners))
+
+
+def _rivals(
+    candidates: DataFrame,
+    design: Design,
+    scratch: Scratch,
+    earlier: Callable[[UniqueKey], DataFrame] | None = None,
+) -> DataFrame:
+    """The candidates that share a unique key with another or an ``earlier`` one, and their outcome.
+
+    A candidate makes a claim to each of its keys. One aggregation over all claims finds the few
+    that are contested, and only those are joined back.
+    """
+    columns = sorted({name for unique in design.unique_keys for name in unique.columns})
+
+    def claim(unique: UniqueKey) -> Column:
+        values = (f"if({name in unique.columns}, {name}, NULL) AS {name}" for name in columns)
+        claimed = f"struct({design.unique_keys.index(unique)} AS rule, {', '.join(values)})"
+        return F.expr(f"if({unique.applies_to}, {claimed}, NULL) AS claim")
+
+    claims = candidates.withColumn("claim", F.explode(F.array(*map(claim, design.unique_keys))))
+    all_claims = claims.select("claim", "src_row")
+    for unique in design.unique_keys if earlier else ():
+        all_claims = all_claims.union(earlier(unique).select(claim(unique), F.lit(None)))
+    winner = F.expr("if(count(src_row) = count(*), min(src_row), NULL)")
+    contested = repeats_by(all_claims.where("claim IS NOT NULL"), ["claim"], scratch, winner=winner)
+
+    first_lost = F.expr("min(if(src_row = winner, NULL, claim.rule))")
+    outcome = F.get(F.lit([unique.outcome for unique in design.unique_keys]), first_lost)
+    rivals = contested.join(claims).groupBy(*candidates.columns)
+    return rivals.agg(F.coalesce(outcome, F.lit(LOADED)).alias("outcome"))
+
+
+def _numbered(candidates: DataFrame, repeats: DataFrame, seen: Row, last_key: int) -> DataFrame:
+    """The candidates that are not among the repeats, each with its ``trip_key``.
+
+    A repeat is counted as -1 just ahead of its candidate, so one shuffle both drops and numbers.
+    """
+    marks = repeats.selectExpr("src_row", "-1 AS step")
+    counted = with_preceding_totals(
+        candidates.withColumn("step", F.lit(1)).unionByName(marks, allowMissingColumns=True),
+        {"facts_before": sum_of("step"), "row_before": max_of("src_row")},
+        position="src_row",
+        ties=["step"],
+        block_bits=block_bits_for(seen.trips, seen.first_row, seen.last_row),
     )
-    return keys.where("NOT is_taken").selectExpr("first_row AS src_row", "true AS _is_first")
+    facts = counted.where("step = 1 AND NOT row_before <=> src_row")
+    return facts.withColumn("trip_key", F.coalesce("facts_before", F.lit(0)) + (last_key + 1))
 
 
 def _retry_stations(refused: DataFrame, stations: DataFrame) -> DataFrame:

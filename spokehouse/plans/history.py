@@ -10,7 +10,7 @@ from spokehouse.operators.dedup import first_per_key
 from spokehouse.plans.batches import Batch, apply_batches
 from spokehouse.plans.designs import NAME_KEYED
 from spokehouse.plans.dimensions import extend_dimensions
-from spokehouse.schema import OPEN_END, Table
+from spokehouse.schema import OPEN_END, STAGING, TRIP_CODES, TRIP_COORDINATES, TRIP_TIMES, Table
 from spokehouse.sources.keyed import KeyedTable
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.trips import station_mentions
@@ -37,17 +37,13 @@ _STATE = ("station_name", "latitude", "longitude")
 def track_categories(warehouse: Warehouse, staged: DataFrame) -> None:
     """Add each new batch's unseen rider and bike types, valid from that batch's date on."""
 
-    def add(batch: Batch) -> None:
+    def add(batch: Batch, load: int) -> None:
         extend_dimensions(
-            warehouse,
-            NAME_KEYED,
-            batch.trips,
-            batch.load,
-            only=CATEGORIES,
-            load_time=batch.batch_date,
+            warehouse, NAME_KEYED, batch.trips, load, only=CATEGORIES, load_time=batch.batch_date
         )
 
-    apply_batches(warehouse, staged, "categories", add)
+    needed = STAGING.without("ride_id", *TRIP_TIMES, *TRIP_CODES, *TRIP_COORDINATES)
+    apply_batches(warehouse, needed.conform(staged), "categories", add)
 
 
 def track_stations(warehouse: Warehouse, staged: DataFrame) -> KeyedTable:
@@ -58,11 +54,12 @@ def track_stations(warehouse: Warehouse, staged: DataFrame) -> KeyedTable:
     """
     versions = KeyedTable(warehouse, STATION_VERSIONS, ["station_code", "version_no"])
 
-    def advance(batch: Batch) -> None:
-        still_open = versions.read(before=batch.load).where(f"valid_to = DATE '{OPEN_END}'")
-        versions.merge(_closed_and_opened(still_open, batch), batch.load)
+    def advance(batch: Batch, load: int) -> None:
+        still_open = versions.read(before=load).where(f"valid_to = DATE '{OPEN_END}'")
+        versions.merge(_closed_and_opened(still_open, batch), load)
 
-    apply_batches(warehouse, staged, STATION_VERSIONS.name, advance)
+    needed = STAGING.without("ride_id", "rideable_type", "member_casual")
+    apply_batches(warehouse, needed.conform(staged), STATION_VERSIONS.name, advance)
     return versions
 
 

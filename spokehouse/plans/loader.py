@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
+from spokehouse.functions.parsing import Notation
 from spokehouse.plans import maintenance
-from spokehouse.plans.batches import split_batches
+from spokehouse.plans.batches import JOURNAL_COLUMNS, Batch, unseen_batches
 from spokehouse.plans.designs import CODE_KEYED, DESIGNS, Design
 from spokehouse.plans.dimensions import PURGED_MEMBERS, extend_dimensions
 from spokehouse.plans.extract import (
@@ -45,6 +46,7 @@ LEDGER = Table(
         "total_facts": "bigint",
     },
 )
+STAGED_BATCHES = Table("staged_batches", {"load_no": "bigint", **JOURNAL_COLUMNS})
 
 
 @dataclass(frozen=True)
@@ -85,11 +87,17 @@ class Loader:
     tables are the loader's alone; bring existing rows in with ``maintenance.adopt``.
     """
 
-    def __init__(self, warehouse: Warehouse, design: Design | None = None) -> None:
-        """Without a ``design``, that of the earlier loads is used, or else the code-keyed one."""
+    def __init__(
+        self, warehouse: Warehouse, design: Design | None = None, notation: Notation = Notation()
+    ) -> None:
+        """Without a ``design``, that of the earlier loads is used, or else the code-keyed one.
+
+        ``notation`` says how files write times and missing values.
+        """
         rows = sorted(warehouse.read(LEDGER).collect())
         self._entries = {row.load_no: LedgerEntry(**row.asDict()) for row in rows}
         self.warehouse = warehouse
+        self.notation = notation
         self.design = design or (DESIGNS[rows[0].design] if rows else CODE_KEYED)
         if rows and rows[0].design != self.design.name:
             raise ValueError(f"the warehouse was loaded as {rows[0].design}, not {design.name}")
@@ -97,8 +105,8 @@ class Loader:
     @property
     def tables(self) -> list[Table]:
         """Every table that loads write, in the order of filling."""
-        star = self.design.tables.values()
-        return [STAGED_TRIPS, REFUSED_LINES, EXTRACTED_FILES, *star, REFUSED_TRIPS, LEDGER]
+        staging = [STAGED_TRIPS, REFUSED_LINES, EXTRACTED_FILES, STAGED_BATCHES]
+        return [*staging, *self.design.tables.values(), REFUSED_TRIPS, LEDGER]
 
     def star(self) -> Star:
         """The star as it is written now."""
@@ -130,39 +138,44 @@ class Loader:
     def run_batches(self, staged: DataFrame) -> None:
         """Take typed trips to the fact, one ``batch_date`` after another.
 
-        A batch's facts need no later members, so the next batch is prepared while they load.
+        Rows that were taken before are skipped, and raise ``ChangedBatch`` if they have changed. A
+        batch's facts need no later members, so the next batch is prepared while they load.
         """
 
-        def prepare(batch_date: date, trips: DataFrame) -> None:
-            self.stage(trips, batch_date)
+        def prepare(batch: Batch) -> None:
+            self._stage(batch, self._begin())
             self.transform()
 
         self.finish()
-        for batch in split_batches(staged):
-            run_together(self.warehouse.spark, self.load, partial(prepare, *batch))
+        with unseen_batches(STAGING.conform(staged), self._journal()) as batches:
+            for batch in batches:
+                run_together(self.warehouse.spark, self.load, partial(prepare, batch))
         self.load()
 
     def extract(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Stage the files that were not extracted before, as a load of today or ``batch_date``."""
         load, batch_date = self._begin(), batch_date or date.today()
-        staged_rows = stage_files(self.warehouse, lines, load, batch_date)
+        staged_rows = stage_files(self.warehouse, lines, load, batch_date, self.notation)
         if staged_rows is not None:
             self._save(LedgerEntry(load, self.design.name, "files", batch_date, staged_rows))
 
     def stage(self, trips: DataFrame, batch_date: date) -> None:
         """Stage typed trips as the batch of a date.
 
-        Sent again while it is the latest load and unfinished, a batch replaces its own staged rows
-        and starts over. Once anything builds on it, sending it again changes nothing.
+        Sent again while nothing is built on it, a batch replaces its own staged rows and starts
+        over. After that the same rows change nothing, rows with a later ``src_row`` become a load
+        of their own, and changed rows raise ``ChangedBatch``.
         """
-        for entry in list(self._entries.values()):
-            if (entry.source, entry.batch_date) == ("batch", batch_date):
-                if entry.is_loaded or entry.load_no < max(self._entries):
-                    return
-                del self._entries[entry.load_no]
-        load = self._begin()
-        staged_rows = self.warehouse.write(STAGED_TRIPS, trips, load)
-        self._save(LedgerEntry(load, self.design.name, "batch", batch_date, staged_rows))
+        journal, load = self._journal(), self._replaceable_load(batch_date)
+        if load:
+            journal = journal.where(f"load_no <> {load}")
+        dated = STAGING.conform(trips.withColumn("batch_date", F.lit(batch_date)))
+        with unseen_batches(dated, journal) as batches:
+            for batch in batches:
+                if load and self._entries[load].is_transformed:
+                    # Noted first, so that a stop cannot leave new rows with the old rows' members.
+                    self._save(replace(self._entries[load], new_times=None))
+                self._stage(batch, load or self._begin())
 
     def transform(self) -> None:
         """Extend the dimensions for every staged load that still needs it."""
@@ -202,16 +215,14 @@ class Loader:
         """
         self.finish()
         warehouse, load = self.warehouse, self._begin()
-        with new_delivery(warehouse, lines, load, lenient=True) as delivery:
+        with new_delivery(warehouse, lines, load, self.notation, lenient=True) as delivery:
             if not delivery.file_count:
                 return
             entry = self._load_unstaged(delivery.trips, load, load_time)
             reasons = warehouse.read(REFUSED_TRIPS, load=load).select("src_row", "outcome")
-            skipped = delivery.trips.join(reasons, "src_row").withColumn("defect", F.col("outcome"))
-            refused = delivery.defective.unionByName(REFUSED_LINES.conform(skipped))
             run_together(
                 warehouse.spark,
-                lambda: warehouse.write(REFUSED_LINES, refused, load),
+                lambda: warehouse.write(REFUSED_LINES, delivery.refused_lines(reasons), load),
                 lambda: warehouse.write(EXTRACTED_FILES, delivery.files, load),
             )
         self._save(entry)
@@ -227,14 +238,38 @@ class Loader:
             if load in self.warehouse.loads(table):
                 self.warehouse.write(table, table.empty(self.warehouse.spark), load)
 
+    def _stage(self, batch: Batch, load: int) -> None:
+        noted = batch.journal_row(STAGED_BATCHES, load_no=load)
+        staged_rows, _ = run_together(
+            self.warehouse.spark,
+            lambda: self.warehouse.write(STAGED_TRIPS, batch.trips, load),
+            lambda: self.warehouse.write(STAGED_BATCHES, noted, load),
+        )
+        self._save(LedgerEntry(load, self.design.name, "batch", batch.batch_date, staged_rows))
+
+    def _journal(self) -> DataFrame:
+        """The batches that the ledger confirms."""
+        return self.warehouse.read(STAGED_BATCHES, before=max(self._entries, default=BASE_LOAD) + 1)
+
+    def _replaceable_load(self, batch_date: date) -> int | None:
+        """The latest load of a date's batch, if it has no facts and no later load relies on it."""
+        entries = self._entries.values()
+        of_date = [one for one in entries if (one.source, one.batch_date) == ("batch", batch_date)]
+        if not of_date or of_date[-1].is_loaded:
+            return None
+        load = of_date[-1].load_no
+        return None if any(one.is_transformed for one in entries if one.load_no > load) else load
+
     def _staged(self, entry: LedgerEntry) -> DataFrame:
         return self.warehouse.read(STAGED_TRIPS, load=entry.load_no)
 
     def _load_unstaged(
         self, trips: DataFrame, load: int, load_time: datetime | None
     ) -> LedgerEntry:
-        entry = LedgerEntry(load, self.design.name, "unstaged", None, trips.count())
-        return self._load(self._transform(entry, trips, load_time), trips)
+        entry = LedgerEntry(load, self.design.name, "unstaged", None, staged_rows=0)
+        transform = partial(self._transform, entry, trips, load_time)
+        entry, staged_rows = run_together(self.warehouse.spark, transform, trips.count)
+        return self._load(replace(entry, staged_rows=staged_rows), trips)
 
     def _transform(
         self, entry: LedgerEntry, trips: DataFrame, load_time: date | datetime | None

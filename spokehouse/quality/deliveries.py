@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.functions import parsing
@@ -70,6 +70,30 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def inferred_records(lines: DataFrame) -> DataFrame:
+    """The well-formed lines as staging would hold them if each file's types were inferred first.
+
+    A text column that holds only numbers in some file is read as numbers there and written back as
+    text, which shows the damage that ``inferred_types`` counts. Unreadable values are null.
+    """
+    texts = [name for name, sql_type in TRIP_COLUMNS.items() if sql_type == "string"]
+    types = F.map_from_entries(F.collect_list(F.struct("column_name", "inferred_type")))
+    files = materialize(inferred_types(lines).groupBy("file_name").agg(types.alias("types")))
+
+    def through_its_type(name: str) -> Column:
+        inferred, text = F.col("types")[name], F.col(name)
+        return (
+            F.when(inferred == "integer", parsing.parse_integer(text).cast("string"))
+            .when(inferred == "decimal", parsing.parse_number(text).cast("string"))
+            .otherwise(text)
+        )
+
+    records = typed_records(text_records(lines).where("defect IS NULL"), lenient=True)
+    converted = {name: through_its_type(name) for name in texts}
+    records = records.join(files, "file_name").withColumns(converted)
+    return records.select("file_name", "line_id", *TRIP_COLUMNS)
+
+
 def time_formats(lines: DataFrame, *, strict: bool = False) -> DataFrame:
     """Per file and time column: how its values are written, their range, and if all are readable.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import map_together
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators import constraints
 from spokehouse.operators.joins import union_all
@@ -25,9 +26,9 @@ BUSINESS_KEYS = {
 def unique_key_violations(star: Star) -> DataFrame:
     """Every row of the five tables that shares its business key with another row."""
 
-    def repeats(part: str, key: str) -> DataFrame:
+    def repeats(part: str) -> DataFrame:
         table = STAR_TABLES[part]
-        rows = constraints.repeated_rows(star[part], [key], table.row_key)
+        rows = constraints.repeated_rows(star[part], [BUSINESS_KEYS[part]], table.row_key)
         return rows.selectExpr(
             f"'{table.name}' AS table_name",
             f"{table.row_key} AS row_key",
@@ -35,7 +36,7 @@ def unique_key_violations(star: Star) -> DataFrame:
             "occurrences",
         )
 
-    return union_all(repeats(part, key) for part, key in BUSINESS_KEYS.items())
+    return union_all(map_together(star.fact.sparkSession, repeats, BUSINESS_KEYS))
 
 
 def primary_key_violations(fact: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from spokehouse import trips as trip
 from spokehouse.functions.nulls import all_present
+from spokehouse.plans.batches import JOURNAL_COLUMNS, journal_totals, unseen_rows
 from spokehouse.reports.rides import PERCENTILES
-from spokehouse.schema import TRIP_CODES, Table
+from spokehouse.schema import TRIP_CODES, TRIP_TIMES, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
 
@@ -16,7 +17,7 @@ _COUNTED = ("rides", "instants", "routes")
 
 BATCH_SKETCHES = Table(
     "batch_sketches",
-    {"batch_date": "date", "staged_rows": "bigint", **dict.fromkeys(_COUNTED, "binary")},
+    {**JOURNAL_COLUMNS, "staged_rows": "bigint", **dict.fromkeys(_COUNTED, "binary")},
 )
 
 # 2^14 registers: 16 kB per sketch, with a standard error of 0.8 percent.
@@ -27,16 +28,17 @@ _QUANTILE_ACCURACY = 2_000
 
 
 def sketch_batches(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Store HyperLogLog sketches of the batches that ``batch_sketches`` does not cover yet."""
+    """Store HyperLogLog sketches, by date, of the rows that ``batch_sketches`` still lacks."""
 
     def sketch(*columns: str) -> Column:
         return F.hll_sketch_agg(F.when(all_present(*columns), F.xxhash64(*columns)), _SKETCH_BITS)
 
-    covered = warehouse.read(BATCH_SKETCHES).select("batch_date")
+    needed = staged.select("src_row", "batch_date", "ride_id", *TRIP_TIMES, *TRIP_CODES)
     sketches = (
-        staged.join(covered, "batch_date", "left_anti")
+        unseen_rows(needed, warehouse.read(BATCH_SKETCHES))
         .groupBy("batch_date")
         .agg(
+            *journal_totals(needed),
             F.count("*").alias("staged_rows"),
             sketch("ride_id").alias("rides"),
             F.hll_union(sketch("started_at"), sketch("ended_at")).alias("instants"),

@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, its columns with their SQL types, and SQL defaults for omitted columns."""
+    """A table's name, its columns with their SQL types, and SQL defaults for omitted columns.
+
+    A warehouse divides its files by the ``partition_by`` columns and by the month of the time
+    column ``monthly_by``, and hashes its rows into buckets by ``bucket_by``.
+    """
 
     name: str
     columns: Mapping[str, str]
     defaults: Mapping[str, str] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    monthly_by: str | None = None
+    bucket_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -35,7 +41,8 @@ class Table:
     def without(self, *names: str) -> Table:
         """This table with fewer columns."""
         kept = {name: sql_type for name, sql_type in self.columns.items() if name not in names}
-        return replace(self, columns=kept)
+        bucket_by = self.bucket_by if self.bucket_by in kept else None
+        return replace(self, columns=kept, bucket_by=bucket_by)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick and cast the table's columns by name. Omitted ones get their default, or null."""
@@ -125,6 +132,7 @@ STAGING = Table("stg_trips", {"src_row": "bigint", "batch_date": "date", **TRIP_
 FACT = Table(
     "stored_fact",
     {"trip_key": "bigint", "ride_id": "string", **dict.fromkeys(DIMENSION_KEYS, "bigint")},
+    bucket_by="ride_id",
 )
 TIME = Table(
     "stored_time",
@@ -139,6 +147,7 @@ TIME = Table(
         "clock_minute": "int",
         "clock_second": "int",
     },
+    monthly_by="ts",
 )
 STATION = Table(
     "stored_station",

@@ -49,10 +49,10 @@ class Scratch:
     def __exit__(self, *error: object) -> None:
         self._own_folder.remove()
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and return them as read from this folder."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +21,19 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def on_days(table: Table, days: Collection[date | None]) -> str:
+    """SQL for a monthly table's rows of some days, which spares Spark the other months' files.
+
+    None stands for the rows without a time.
+    """
+    if not days:
+        return "false"
+    months = {str(day.year * 100 + day.month if day else 0) for day in days}
+    dates = ", ".join(["NULL", *(f"DATE '{day}'" for day in days if day)])
+    on_a_day = f"{table.monthly_by} IS NULL OR to_date({table.monthly_by}) IN ({dates})"
+    return f"month_no IN ({', '.join(sorted(months))}) AND ({on_a_day})"
+
+
 @dataclass(frozen=True)
 class LoadedTable:
     """The catalog table ``name`` over ``folder``, partitioned by ``load_id`` and ``attempt``.
@@ -30,16 +46,17 @@ class LoadedTable:
     table: Table
     name: str
     folder: str
+    buckets: int
 
     def create(self) -> None:
         """Make the table known to the catalog, unless it is."""
         # In dynamic mode Spark fills a partition out of sight and then moves it into place whole.
-        partitions = ", ".join(["load_id", "attempt", *self.table.partition_by])
+        key = self.table.bucket_by
+        clustering = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if key else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name}"
-            f" ({self.table.ddl}, load_id bigint, attempt int) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic')"
-            f" PARTITIONED BY ({partitions}) LOCATION {quoted(self.folder)}"
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') {clustering}"
+            f" PARTITIONED BY ({', '.join(self._partitions)}) LOCATION {quoted(self.folder)}"
         )
 
     def recover(self) -> None:
@@ -61,22 +78,41 @@ class LoadedTable:
         """Make ``rows`` those of one load, and return their number."""
         former = self.attempts().get(load, [])
         attempt = max(former, default=-1) + 1
-        watched = WriteMetrics(rows, written=F.count("*"))
+        watched = WriteMetrics(self._by_bucket(rows), written=F.count("*"))
         # Added last, the partition is seen to be constant and Spark does not sort by it.
-        self.write_loads(watched.rows.withColumn("load_id", F.lit(load)), attempt)
+        self._insert(watched.rows.withColumn("load_id", F.lit(load)), attempt)
 
         this_attempt = f"SELECT * FROM {self.name} WHERE load_id = {load} AND attempt = {attempt}"
         written = watched.result(lambda: self.spark.sql(this_attempt)).written
         if former and not written:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(load, attempt)}")
+            empty = {**dict.fromkeys(self._partitions, 0), "load_id": load, "attempt": attempt}
+            self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(**empty)}")
         self._forget(load, former)
         return written
 
-    def write_loads(self, rows: DataFrame, attempt: int = 0) -> None:
-        """Write rows that each have their ``load_id`` as an attempt that none of those has yet."""
+    def write_loads(self, rows: DataFrame) -> None:
+        """Fill the empty table with rows that each have their ``load_id``."""
+        self._insert(self._by_bucket(rows), attempt=0)
+
+    @property
+    def _partitions(self) -> dict[str, str]:
         inner = {name: self.table.columns[name] for name in self.table.partition_by}
-        layout = self.table.without(*inner).plus(load_id="bigint", attempt="int", **inner)
-        partitioned = layout.conform(rows.withColumn("attempt", F.lit(attempt)))
+        month = {"month_no": "int"} if self.table.monthly_by else {}
+        return {"load_id": "bigint", "attempt": "int", **inner, **month}
+
+    @property
+    def _layout(self) -> Table:
+        return self.table.without(*self._partitions).plus(**self._partitions)
+
+    def _by_bucket(self, rows: DataFrame) -> DataFrame:
+        """Gather each bucket, or every task would write a file to each. Spark splits a hot one."""
+        key = self.table.bucket_by
+        return rows.hint("rebalance", self.buckets, key) if key in rows.columns else rows
+
+    def _insert(self, rows: DataFrame, attempt: int) -> None:
+        if ts := self.table.monthly_by:
+            rows = rows.withColumn("month_no", F.expr(f"nvl(year({ts}) * 100 + month({ts}), 0)"))
+        partitioned = self._layout.conform(rows.withColumn("attempt", F.lit(attempt)))
         partitioned.write.insertInto(self.name, overwrite=True)
         if rows.sparkSession is not self.spark:
             # A micro-batch writes through its own copy of the session.
@@ -84,8 +120,13 @@ class LoadedTable:
 
     def _forget(self, load: int, attempts: list[int]) -> None:
         for attempt in attempts:
-            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(load, attempt)}")
+            # Spark's own catalog drops a partition only by the values of all its columns.
+            part = _partition(load_id=load, attempt=attempt)
+            for (path,) in self.spark.sql(f"SHOW PARTITIONS {self.name} {part}").collect():
+                values = dict(map(unquote, step.split("=")) for step in path.split("/"))
+                self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {_partition(**values)}")
 
 
-def _partition(load: int, attempt: int) -> str:
-    return f"PARTITION (load_id = {load}, attempt = {attempt})"
+def _partition(**values: object) -> str:
+    columns = (f"{name} = {quoted(str(value))}" for name, value in values.items())
+    return f"PARTITION ({', '.join(columns)})"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +27,8 @@ class KeyedTable:
         self.table = table
         self.keys = list(keys)
         self._compact_after = compact_after
-        self._changes = Table(
-            f"{table.name}_changes",
-            {**table.columns, "changed_in": "bigint", "is_removed": "boolean"},
-        )
+        changes = table.plus(changed_in="bigint", is_removed="boolean")
+        self._changes = replace(changes, name=f"{table.name}_changes")
         self._is_latest = f"changed_in = max(changed_in) OVER (PARTITION BY {', '.join(keys)})"
 
         warehouse.create(self._changes)

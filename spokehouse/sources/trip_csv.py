@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.functions.parsing import null_if_missing, parse_number, parse_time
+from spokehouse.functions.digests import content_digest
+from spokehouse.functions.parsing import Notation, null_if_missing, parse_number, parse_time
 from spokehouse.operators.constraints import any_too_long
 from spokehouse.schema import STAGING_LIMITS, TRIP_COLUMNS, TRIP_COORDINATES, TRIP_TIMES
 from spokehouse.scratch import materialize
@@ -32,7 +33,7 @@ def split_fields(line: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: its ``header_id`` and ``last_id`` and the ``layout`` of its lines.
+    """One row per file: its ``header_id``, ``last_id``, ``digest`` and ``layout``.
 
     The header is the first line that is not empty. ``layout`` holds the position of each trip
     column, and is null unless the header names exactly those columns.
@@ -40,7 +41,11 @@ def file_headers(lines: DataFrame) -> DataFrame:
     extents = (
         lines.where("line_text <> ''")
         .groupBy("file_name")
-        .agg(F.min("line_id").alias("header_id"), F.max("line_id").alias("last_id"))
+        .agg(
+            F.min("line_id").alias("header_id"),
+            F.max("line_id").alias("last_id"),
+            content_digest("line_text"),
+        )
     )
     # Only lines that name a column are split, and only the first of them in each file.
     header_like = (
@@ -56,7 +61,9 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return extents.join(layouts, ["file_name", "header_id"], "left")
 
 
-def text_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+def text_records(
+    lines: DataFrame, headers: DataFrame | None = None, notation: Notation = Notation()
+) -> DataFrame:
     """One row per data line of the files in ``headers``, with the trip columns as text.
 
     Missing values are null and nothing is trimmed. ``defect`` is ``bad_header``, ``malformed``
@@ -72,23 +79,26 @@ def text_records(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     # One pass over an array, rather than an expression per column, keeps the generated code small
     # enough for the JVM to compile it.
     in_order = F.transform("layout", lambda position: F.get("fields", position))
+    values = F.transform(in_order, lambda text: null_if_missing(text, notation.missing_tokens))
     columns = {name: F.expr(f"values[{index}]") for index, name in enumerate(TRIP_COLUMNS)}
     return (
         data_lines.withColumn("fields", split_fields(F.col("line_text")))
-        .withColumns({"values": F.transform(in_order, null_if_missing), "defect": defect})
+        .withColumns({"values": values, "defect": defect})
         .withColumns(columns)
         .drop("fields", "layout", "values")
     )
 
 
-def typed_records(records: DataFrame, *, lenient: bool = False) -> DataFrame:
+def typed_records(
+    records: DataFrame, notation: Notation = Notation(), *, lenient: bool = False
+) -> DataFrame:
     """Convert the times and coordinates of text records.
 
     A well-formed line gets the first ``defect`` that applies of ``bad_time``, ``bad_number`` and
     ``too_long``. If ``lenient``, it gets none, and unreadable values are null.
     """
     parsers = {
-        **dict.fromkeys(TRIP_TIMES, parse_time),
+        **dict.fromkeys(TRIP_TIMES, lambda text: parse_time(text, notation.time_formats)),
         **dict.fromkeys(TRIP_COORDINATES, parse_number),
     }
     texts = {name: f"{name}_text" for name in parsers}

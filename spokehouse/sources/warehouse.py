@@ -20,7 +20,8 @@ import itertools
 import logging
 import re
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from spokehouse import filesystem
 from spokehouse.schema import Table
 from spokehouse.scratch import Scratch
-from spokehouse.sources.catalog import LoadedTable, quoted
+from spokehouse.sources.catalog import LoadedTable, on_days, quoted
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,10 @@ REVISIONS = Table(
 )
 _DROPPED = "dropped"
 
+# Into how many buckets a new warehouse hashes ride ids; by default one for each core.
+BUCKETS_SETTING = "spark.spokehouse.buckets"
+_BUCKETS_MARK = "_buckets="
+
 
 class Warehouse:
     """The tables under ``location``, known to Spark SQL as ``<database>.<table>``.
@@ -56,6 +61,7 @@ class Warehouse:
         digest = hashlib.sha256(self.location.encode()).hexdigest()
         self.database = database or f"trips_{digest[:16]}"
         self._create_database()
+        self.buckets = self._fix_buckets()
 
         self._lock = threading.RLock()
         self._opened: dict[str, LoadedTable] = {}
@@ -106,12 +112,23 @@ class Warehouse:
         """The number after the table's latest load."""
         return max(self.loads(table), default=BASE_LOAD) + 1
 
+    def times_dropped(self, table: Table) -> int:
+        """How often the table has been dropped, which tells its present life from earlier ones."""
+        changes = [entry.change for entry in self._history if entry.table_name == table.name]
+        return changes.count(_DROPPED)
+
     def read(
-        self, table: Table, *, load: int | None = None, before: int | None = None
+        self,
+        table: Table,
+        *,
+        load: int | None = None,
+        before: int | None = None,
+        days: Collection[date | None] | None = None,
     ) -> DataFrame:
         """All rows, those of one ``load``, or those of the loads ``before`` one.
 
-        An absent table is empty; any other failure to read is raised.
+        A monthly table may be limited to some ``days``. An absent table is empty; any other failure
+        to read is raised.
         """
         wanted = [
             number
@@ -125,6 +142,7 @@ class Warehouse:
         return self.spark.sql(
             f"SELECT {', '.join(table.columns)} FROM {self._open(table).name}"
             f" WHERE load_id BETWEEN {wanted[0]} AND {wanted[-1]}"
+            f" AND {'true' if days is None else on_days(table, days)}"
         )
 
     def last_key(self, table: Table, *, before: int, column: str | None = None) -> int:
@@ -181,13 +199,27 @@ class Warehouse:
         if filesystem.qualified(self.spark, actual) != self.location:
             raise ValueError(f"database {self.database} already exists at {actual}")
 
+    def _fix_buckets(self) -> int:
+        """The number of buckets, which a mark in the location keeps for as long as its files."""
+        names = filesystem.children(self.spark, self.location)
+        for name in names:
+            if name.startswith(_BUCKETS_MARK):
+                return int(name.removeprefix(_BUCKETS_MARK))
+        if any(re.fullmatch(r"stored_\w+_r\d+", name) for name in names):
+            raise ValueError(f"the tables at {self.location} have no buckets; adopt them elsewhere")
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+        filesystem.touch(self.spark, f"{self.location}/{_BUCKETS_MARK}{buckets}")
+        return buckets
+
     def _drop_own_database(self) -> None:
         if SparkSession.getActiveSession():
             self.spark.sql(f"DROP DATABASE IF EXISTS {self.database} CASCADE")
 
     def _storage(self, table: Table, revision: int) -> LoadedTable:
         name = f"{table.name}_r{revision}"
-        return LoadedTable(self.spark, table, f"{self.database}.{name}", f"{self.location}/{name}")
+        folder = f"{self.location}/{name}"
+        return LoadedTable(self.spark, table, f"{self.database}.{name}", folder, self.buckets)
 
     def _open(self, table: Table) -> LoadedTable:
         with self._lock:

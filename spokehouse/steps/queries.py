@@ -18,9 +18,9 @@ from spokehouse.operators.ranking import largest_groups
 from spokehouse.plans.designs import CODE_KEYED, NAME_KEYED, Design
 from spokehouse.plans.dimensions import extend_dimensions, look_up, lowest_keys
 from spokehouse.plans.facts import look_up_keys
+from spokehouse.quality.deliveries import inferred_records
 from spokehouse.schema import FLAT_TRIPS, STAGING, STATION, TRIP_COLUMNS, TRIP_CSV, TRIP_TIMES
 from spokehouse.scratch import Scratch
-from spokehouse.sources.files import read_csv, write_csv
 from spokehouse.sources.folder import read_star, read_table
 from spokehouse.sources.trip_csv import text_records
 from spokehouse.sources.warehouse import FIRST_LOAD, Warehouse
@@ -49,10 +49,8 @@ def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table as a tool that infers types would read it back from a CSV export."""
-    folder = f"{Scratch(spark).folder}/export"
-    write_csv(read_table(spark, data_dir, FLAT_TRIPS), folder)
-    return read_csv(spark, folder, infer_types=True)
+    """The well-formed CSV lines as they come out if each file's column types are inferred."""
+    return inferred_records(read_table(spark, data_dir, TRIP_CSV))
 
 
 def parse_timestamp_lenient(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ class LiveTable(ABC):
         return start_loads(
             self.prepare(trips),
             self.warehouse,
-            self.table.name,
+            self.table,
             self.apply,
             every=every,
             output_mode="update",
@@ -216,6 +216,7 @@ class StationBalance(LiveTable):
     _ROUTES = Table(
         "ride_routes",
         {"ride_id": "string", "src_row": "bigint", **dict.fromkeys(TRIP_CODES, "string")},
+        bucket_by="ride_id",
     )
 
     def __init__(self, warehouse: Warehouse) -> None:

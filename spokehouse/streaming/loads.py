@@ -9,11 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.functions.parsing import Notation
 from spokehouse.operators.dedup import first_per_key
+from spokehouse.plans import maintenance
 from spokehouse.plans.designs import ALL_VERSIONS
 from spokehouse.plans.dimensions import extend_dimensions
-from spokehouse.plans.facts import load_facts
-from spokehouse.plans.loader import Loader
+from spokehouse.plans.facts import REFUSED_TRIPS, load_facts
+from spokehouse.plans.loader import LEDGER, Loader
 from spokehouse.schema import STAGING, TRIP_CODES, TRIP_TIMES, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.files import number_lines, scan_lines
@@ -27,10 +29,17 @@ FIRST_DELIVERIES = Table(
         name: STAGING.columns[name]
         for name in ("ride_id", "src_row", "batch_date", *TRIP_TIMES, *TRIP_CODES)
     },
+    bucket_by="ride_id",
 )
 
+# A table is compacted once it has so many loads, or an eighth of all micro-batches so far if that
+# is more. The pauses then grow, so all compactions together write a table about nine times.
+COMPACT_AFTER = 24
 
-def ingest_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+
+def ingest_files(
+    folder: str, warehouse: Warehouse, every: str | None = None, notation: Notation = Notation()
+) -> StreamingQuery:
     """Stage each trip CSV file that appears below ``folder``, and set its invalid lines aside.
 
     Files must appear whole, by being moved into the folder. Each micro-batch is entered in the
@@ -38,14 +47,14 @@ def ingest_files(folder: str, warehouse: Warehouse, every: str | None = None) ->
     """
     reader = warehouse.spark.readStream.option("recursiveFileLookup", True)
     lines = scan_lines(reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).text(folder), folder)
-    loader = Loader(warehouse)
+    loader = Loader(warehouse, notation=notation)
 
     def extract(scanned: DataFrame, _: int) -> None:
         # The ledger numbers these loads, and knows a repeated micro-batch by its files.
         with Scratch(warehouse.spark) as scratch:
             loader.extract(number_lines(scanned, scratch))
 
-    return start_loads(lines, warehouse, "files", extract, every=every)
+    return start_loads(lines, warehouse, LEDGER, extract, every=every)
 
 
 def load_star(trips: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -56,12 +65,13 @@ def load_star(trips: DataFrame, warehouse: Warehouse, every: str | None = None)
     """
 
     def extend_star(rows: DataFrame, load: int) -> None:
+        _compact_when_due(warehouse, load, *ALL_VERSIONS.tables.values(), REFUSED_TRIPS)
         with Scratch(warehouse.spark) as scratch:
             arrived = scratch.materialize(rows)
             extend_dimensions(warehouse, ALL_VERSIONS, arrived, load)
             load_facts(warehouse, ALL_VERSIONS, arrived, load)
 
-    return start_loads(trips, warehouse, "star", extend_star, every=every)
+    return start_loads(trips, warehouse, ALL_VERSIONS.fact, extend_star, every=every)
 
 
 def pass_rides_once(
@@ -70,12 +80,19 @@ def pass_rides_once(
     """Append each ride's first row to ``first_deliveries``. Trips must come in arrival order."""
 
     def append_unseen(rows: DataFrame, load: int) -> None:
+        _compact_when_due(warehouse, load, FIRST_DELIVERIES)
         with Scratch(warehouse.spark) as scratch:
             firsts = scratch.materialize(first_per_key(rows, ["ride_id"], ["src_row"]))
             passed = warehouse.read(FIRST_DELIVERIES, before=load)
-            # A small micro-batch is broadcast to the table here, so the table is never shuffled.
+            # The micro-batch is broadcast or sent to the buckets, so the table is never shuffled.
             repeats = passed.join(firsts, "ride_id", "left_semi")
             warehouse.write(FIRST_DELIVERIES, firsts.join(repeats, "ride_id", "left_anti"), load)
 
     identified = FIRST_DELIVERIES.conform(trips).where("ride_id IS NOT NULL")
-    return start_loads(identified, warehouse, FIRST_DELIVERIES.name, append_unseen, every=every)
+    return start_loads(identified, warehouse, FIRST_DELIVERIES, append_unseen, every=every)
+
+
+def _compact_when_due(warehouse: Warehouse, load: int, *tables: Table) -> None:
+    for table in tables:
+        if len(warehouse.loads(table)) >= max(COMPACT_AFTER, load // 8):
+            maintenance.compact(warehouse, table, before=load)

@@ -11,24 +11,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from spokehouse.schema import Table
 from spokehouse.sources.warehouse import FIRST_LOAD, Warehouse
 
 
 def start_loads(
     stream: DataFrame,
     warehouse: Warehouse,
-    name: str,
+    table: Table,
     apply: Callable[[DataFrame, int], object],
     *,
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the stream ``name``, calling ``apply(rows, load)`` for each micro-batch.
+    """Start or resume the stream into ``table``, calling ``apply(rows, load)`` per micro-batch.
 
     Given an interval such as ``"1 minute"`` as ``every``, the stream runs until it is stopped.
     Otherwise it ends once it has caught up with its source. The tables that ``apply`` writes must
-    have no other writer.
+    have no other writer. Once ``table`` has been dropped, the stream starts from the beginning.
     """
+    name = f"{table.name}_{warehouse.times_dropped(table)}"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.queryName(f"{warehouse.database}_{name}")

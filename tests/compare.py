@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import json
 import math
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.schema import FLAT_TRIPS, TRIP_CSV, WAREHOUSE_TABLES
 
@@ -51,6 +56,33 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_work(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
+    """Once the block has ended: how many rows its jobs ``read`` from files and ``shuffled``.
+
+    They are taken from an event log that is kept in ``folder`` for the block alone.
+    """
+    context, name, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf = conf.set("spark.eventLog.rolling.enabled", "false")
+    log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        name, context.applicationAttemptId(), spark._jvm.java.net.URI(folder.as_uri()), conf
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield work
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for event in map(json.loads, (folder / name).read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            work["read"] += task["Input Metrics"]["Records Read"]
+            work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """Fail unless both hold the same rows equally often, allowing for rounding in doubles."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"

@@ -18,6 +18,8 @@ from tests.builders import write_tables
 def spark() -> Iterator[SparkSession]:
     """A local session that retries tasks, in a time zone on which no result may depend."""
     settings = {
+        # Tiny queries end before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "8",
@@ -38,6 +40,8 @@ def warehouse(spark: SparkSession) -> Warehouse:
 @pytest.fixture(scope="session")
 def city_dir() -> str:
     """A data folder with some 12,000 staged trips."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -39,6 +39,12 @@ def test_a_batch_is_sketched_once_and_shared_values_count_once(spark, warehouse)
     ]
 
 
+def test_a_batch_that_has_grown_is_sketched_further(spark, warehouse):
+    for count in (1, 3, 3):
+        estimates.sketch_batches(warehouse, staged(spark, *map(trip, range(count))))
+    assert rows_of(estimates.distinct_counts(warehouse))[-1] == (FEBRUARY, 3, 3, 6, 1)
+
+
 def test_duration_quantiles_keep_their_rank_error(spark, data_dir):
     durations = dict(
         select(

@@ -7,12 +7,12 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.quality.deliveries import AUDITED_LINES, audit_lines, time_formats
+from spokehouse.functions.parsing import Notation
+from spokehouse.quality.deliveries import AUDITED_LINES, audit_lines, inferred_records, time_formats
 from spokehouse.schema import FLAT_TRIPS
 from spokehouse.sources.files import read_csv, read_lines, restore_files, restored_name, write_csv
 from spokehouse.sources.folder import read_table
-from spokehouse.sources.trip_csv import split_fields
-from spokehouse.steps.queries import csv_scan_inferred
+from spokehouse.sources.trip_csv import split_fields, text_records, typed_records
 from tests.builders import csv_lines, delivered, frame, settings, trip
 from tests.compare import assert_same_rows, rows_of
 
@@ -91,12 +91,40 @@ def test_inference_damages_codes_but_not_times(spark, tmp_path):
     assert rows_of(read_csv(spark, tmp_path / "out", infer_types=True)) == [(4275.2, *row[1:])]
 
 
-def test_the_flat_table_comes_back_from_csv_unchanged(spark, data_dir):
-    flat, read_back = read_table(spark, data_dir, FLAT_TRIPS), csv_scan_inferred(spark, data_dir)
+def test_the_flat_table_comes_back_from_csv_unchanged(spark, data_dir, tmp_path):
+    flat = read_table(spark, data_dir, FLAT_TRIPS)
+    write_csv(flat, tmp_path / "out")
+    read_back = read_csv(spark, tmp_path / "out", infer_types=True)
     assert read_back.dtypes == flat.dtypes
     assert_same_rows(rows_of(read_back), rows_of(flat))
 
 
+def test_types_are_inferred_for_each_file_on_its_own(spark):
+    numeric = trip(1, ride_id="007", start_station_id="4275.20")
+    files = {"mixed.csv": csv_lines(numeric, trip(2)), "numeric.csv": csv_lines(numeric)}
+    records = inferred_records(delivered(spark, files))
+    assert rows_of(records.select("file_name", "ride_id", "start_station_id", "started_at")) == [
+        ("mixed.csv", "007", "4275.20", numeric["started_at"]),
+        ("mixed.csv", "R2", "A", trip(2)["started_at"]),
+        ("numeric.csv", "7", "4275.2", numeric["started_at"]),
+    ]
+
+
+def test_time_formats_and_missing_tokens_can_be_chosen(spark):
+    notation = Notation(["yyyy-MM-ddTHH:mm:ss", "d.M.yyyy (H:mm)", "yyyyMMdd"], ["-"])
+    times = ["2025-03-09T02:30:00.5", "9.3.2025 (2:30)", "20250309", "-", "2025-03-09 02:30:00"]
+    file = csv_lines(*(trip(1, ride_id="NA", started_at=time, ended_at="-") for time in times))
+    records = text_records(delivered(spark, {"a.csv": file}), notation=notation)
+    typed = typed_records(records, notation).select("line_id", "ride_id", "started_at", "defect")
+    assert [row[1:] for row in rows_of(typed)] == [
+        ("NA", datetime(2025, 3, 9, 2, 30, 0, 500_000), None),
+        ("NA", datetime(2025, 3, 9, 2, 30), None),
+        ("NA", datetime(2025, 3, 9), None),
+        ("NA", None, None),
+        ("NA", None, "bad_time"),
+    ]
+
+
 def test_the_audit_keeps_bad_lines_and_strict_parsing_fails_on_them(spark, warehouse):
     file = csv_lines(trip(1), trip(2, ended_at="teatime"))
     lines = delivered(spark, {"a.csv": file}, step=1)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from spokehouse import Warehouse
 from spokehouse.operators.constraints import ConstraintViolation, enforce
-from spokehouse.plans import designs, extract, facts
+from spokehouse.plans import designs, extract, facts, maintenance
+from spokehouse.plans.batches import ChangedBatch
 from spokehouse.plans.dimensions import extend_dimensions
 from spokehouse.plans.loader import LEDGER, Loader
 from spokehouse.schema import FACT, RIDER, STATION, TIME
@@ -146,6 +147,49 @@ def test_an_unfinished_batch_sent_again_replaces_only_its_own_rows(spark, wareho
     assert column(warehouse, extract.STAGED_TRIPS, "ride_id") == ["R0", "R2"]
 
 
+def test_an_earlier_batch_can_be_corrected_until_something_builds_on_it(spark, warehouse):
+    loader = Loader(warehouse)
+    loader.stage(staged(spark, trip(1)), FEBRUARY)
+    loader.transform()
+    loader.stage(staged(spark, trip(3)), MARCH)
+    corrected = staged(spark, trip(2, src_row=1))
+    loader.stage(corrected, FEBRUARY)
+    loader.transform()
+
+    with pytest.raises(ChangedBatch, match=str(FEBRUARY)):
+        loader.stage(staged(spark, trip(1)), FEBRUARY)
+    loader.stage(corrected, FEBRUARY)
+    loader.load()
+    assert column(warehouse, extract.STAGED_TRIPS, "ride_id") == ["R2", "R3"]
+    assert column(warehouse, FACT, "ride_id") == ["R2", "R3"] and warehouse.read(TIME).count() == 4
+
+
+def test_a_finished_batch_may_grow(spark, warehouse):
+    for trips in ([trip(1)], [trip(1), trip(2)], [trip(1), trip(2)], [trip(2)]):
+        Loader(warehouse).run_batches(staged(spark, *trips))
+    assert column(warehouse, extract.STAGED_TRIPS, "ride_id") == ["R1", "R2"]
+    assert column(warehouse, LEDGER, "total_facts") == [1, 2]
+
+
+def test_another_file_under_a_known_name_is_new(spark, warehouse):
+    for number in (1, 2, 1):
+        lines = delivered(spark, {"rides.csv": csv_lines(trip(number))})
+        Loader(warehouse).extract(lines)
+        extract.import_whole_files(warehouse, lines)
+    for table in (extract.STAGED_TRIPS, extract.IMPORTED_TRIPS):
+        assert column(warehouse, table, "ride_id") == ["R1", "R2"]
+
+
+@pytest.mark.parametrize("step", [3, 2**61], ids=["dense line ids", "sparse line ids"])
+def test_trip_keys_continue_across_sources(spark, warehouse, step):
+    maintenance.adopt(warehouse, [FACT], lambda fact: fact.row(spark, trip_key=7, ride_id="R0"))
+    loader = Loader(warehouse)
+    loader.run(delivered(spark, {"a.csv": csv_lines(trip(1), trip(1), trip(2))}, step))
+    loader.run_batches(staged(spark, trip(3, src_row=1)))
+    keyed = rows_of(warehouse.read(FACT).select("trip_key", "ride_id"))
+    assert keyed == [(7, "R0"), (8, "R1"), (9, "R2"), (10, "R3")]
+
+
 def test_loading_the_same_trips_again_adds_nothing(spark, warehouse):
     loader, trips = Loader(warehouse, designs.RIDE_KEYED), staged(spark, trip(10), trip(20))
     first, second = loader.load_trips(trips), loader.load_trips(trips)
@@ -236,6 +280,7 @@ def test_every_kind_of_violation_is_caught(spark, warehouse):
         "foreign key to station",
         "unique (ride_id)",
         "unique (start_time_key",
+        "unique (trip_key)",
     ]
 
 
@@ -254,7 +299,7 @@ def test_whole_file_import_refuses_reports_and_never_doubles(spark, warehouse):
         extract.import_whole_files(warehouse, delivered(spark, files))
     warehouse = reopened(warehouse)
     assert extract.import_whole_files(warehouse, delivered(spark, files)) == 1
-    decisions = warehouse.read(extract.FILE_DECISIONS).drop("first_bad_line")
+    decisions = warehouse.read(extract.FILE_DECISIONS).drop("first_bad_line", "digest")
     assert rows_of(decisions) == [("bad.csv", False, 1, "bad_number"), ("good.csv", True, 0, None)]
 
     mended = {**files, "bad.csv": csv_lines(trip(9))}

@@ -6,6 +6,7 @@ import pytest
 
 from spokehouse import Star
 from spokehouse.plans import corrections, exports, history, maintenance, queries
+from spokehouse.plans.batches import ChangedBatch
 from spokehouse.plans.designs import NAME_KEYED
 from spokehouse.plans.extract import IMPORTED_TRIPS
 from spokehouse.plans.loader import Loader
@@ -47,6 +48,15 @@ def test_a_batch_counts_once_despite_a_stop_and_a_replay(warehouse, awkward_dir,
     assert_matches_sql(result.selectExpr(*as_returned), specification_of(query), awkward_dir)
 
 
+def test_later_rows_of_a_finished_date_are_merged_and_changed_ones_refused(spark, warehouse):
+    grown = [trip(1), trip(2), trip(1, src_row=3)]
+    for trips in (grown[:1], grown, grown):
+        rides = corrections.upsert_rides(warehouse, staged(spark, *trips))
+    with pytest.raises(ChangedBatch):
+        corrections.upsert_rides(warehouse, staged(spark, trip(9, src_row=1)))
+    assert rows_of(rides.read().select("ride_id", "deliveries")) == [("R1", 2), ("R2", 1)]
+
+
 def test_rows_without_a_ride_id_are_kept_aside(spark, warehouse):
     corrections.upsert_rides(warehouse, staged(spark, trip(1), trip(2, ride_id=None)))
     assert rows_of(warehouse.read(corrections.UNIDENTIFIED_TRIPS).select("src_row")) == [(2,)]

@@ -6,9 +6,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from spokehouse import Warehouse
 from spokehouse.metrics import WriteMetrics
+from spokehouse.operators import lookups
 from spokehouse.operators.numbering import number_rows
 from spokehouse.operators.totals import row_count, with_group_totals, with_preceding_totals
+from spokehouse.plans.batches import apply_batches
 from spokehouse.plans.designs import CODE_KEYED, TIMES
 from spokehouse.plans.dimensions import look_up
 from spokehouse.plans.facts import REFUSED_TRIPS, screen
@@ -19,8 +22,8 @@ from spokehouse.schema import DIMENSION_KEYS, STAGING
 from spokehouse.scratch import Scratch
 from spokehouse.sources.folder import read_table
 from spokehouse.specification import specification_of
-from tests.builders import settings
-from tests.compare import assert_matches_sql, plan_of
+from tests.builders import settings, staged, trip
+from tests.compare import assert_matches_sql, counted_work, plan_of, rows_of
 
 ROWS = 30_000
 TASKS = 16
@@ -93,6 +96,42 @@ def test_batches_too_large_to_broadcast_load_alike(spark, awkward_dir, monkeypat
     assert_matches_sql(query(spark, awkward_dir), specification_of(query), awkward_dir)
 
 
+def test_a_lookup_broadcasts_the_hottest_keys_and_loses_no_other(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "HOT_KEYS", 1)
+    rows = spark.range(9_000).selectExpr("if(id < 6000, id % 2, id) AS key")
+    joined = lookups.totals_by(rows, ["key"], Scratch(spark)).join(rows)
+    assert "LeftAnti" in plan_of(joined)
+    assert rows_of(joined.groupBy("uses").count()) == [(1, 3_000), (3_000, 6_000)]
+
+
+def test_a_load_reads_no_old_time_and_shuffles_no_old_ride(spark, city_dir, tmp_path, monkeypatch):
+    loader = Loader(Warehouse.temporary(spark))
+    history = loader.load_trips(read_table(spark, city_dir, STAGING))
+    known_ride = loader.star().fact.where("ride_id IS NOT NULL").first().ride_id
+    next_year = [*map(trip, range(9_000, 9_009)), trip(9_009, ride_id=known_ride)]
+
+    monkeypatch.setattr("spokehouse.plans.facts._FEW_TRIPS", 0)
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), counted_work(spark, tmp_path) as work:
+        assert loader.load_trips(staged(spark, *next_year)).new_facts == 9
+
+    small_dimensions = 10 * history.new_stations
+    assert history.new_facts < work["read"] < history.staged_rows + small_dimensions
+    assert work["shuffled"] < small_dimensions < history.new_facts / 2
+
+
+def test_staging_is_read_as_often_for_many_batches_as_for_few(spark, city_dir, tmp_path):
+    def rows_read(dates):
+        day = F.expr(f"date_add(DATE '2025-01-01', int(src_row % {dates}))")
+        trips = read_table(spark, city_dir, STAGING).withColumn("batch_date", day)
+        with counted_work(spark, tmp_path) as work:
+            warehouse = Warehouse.temporary(spark)
+            apply_batches(warehouse, trips, "counts", lambda batch, _: batch.trips.count())
+        return work["read"]
+
+    assert rows_read(20) == rows_read(4) > 0
+
+
 def test_metrics_that_never_arrive_are_recomputed(spark):
     never_written = WriteMetrics(spark.range(5), total=F.sum("id"))
     assert never_written.result(lambda: spark.range(5), patience_seconds=0).total == 10

@@ -59,8 +59,10 @@ def test_live_table_equals_the_batch_answer(spark, warehouse, data_dir, tmp_path
     assert_matches_sql(kind(warehouse, *extras).read(), specification_of(query), data_dir)
 
 
-def test_streamed_star_equals_the_batch_answer(warehouse, awkward_dir, tmp_path):
+def test_streamed_star_equals_the_batch_answer(warehouse, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "COMPACT_AFTER", 2)
     warehouse = run_in_pieces(warehouse, awkward_dir, tmp_path, loads.load_star, FACT.name)
+    assert warehouse.loads(FACT) == [2, 3]
     star = Star.read(warehouse.read)
     values = ("ride_id", *TRIP_TIMES, "rider_type", "bike_type", "start_code", "end_code")
     sql = specification_of(queries.stream_star_load)
@@ -83,13 +85,15 @@ def test_a_trip_waits_until_its_station_is_described(spark, warehouse, tmp_path)
         query.stop()
 
 
-def test_rides_pass_once_however_the_stream_is_cut(spark, warehouse, awkward_dir):
+def test_rides_pass_once_however_the_stream_is_cut(spark, warehouse, awkward_dir, monkeypatch):
+    monkeypatch.setattr(loads, "COMPACT_AFTER", 3)
     for stream in replay_in_order(read_table(spark, awkward_dir, STAGING), pieces=4):
         with stopping_at(loads.FIRST_DELIVERIES.name, written=True):
             loads.pass_rides_once(stream, warehouse).awaitTermination()
         loads.pass_rides_once(stream, warehouse).awaitTermination()
     sql = specification_of(queries.stream_ride_dedup)
     assert_matches_sql(warehouse.read(loads.FIRST_DELIVERIES), sql, awkward_dir)
+    assert warehouse.loads(loads.FIRST_DELIVERIES) == [3, 4]
 
 
 def test_watched_files_are_staged_once_and_can_be_loaded(warehouse, tmp_path):
@@ -105,3 +109,12 @@ def test_watched_files_are_staged_once_and_can_be_loaded(warehouse, tmp_path):
     staged = warehouse.read(STAGED_TRIPS).select("file_name", "ride_id")
     assert rows_of(staged) == [("8.csv", "R1"), ("9.csv", "R0")]
     assert warehouse.read(REFUSED_LINES).count() == warehouse.read(FACT).count() == 2
+
+
+def test_watched_files_are_staged_again_after_a_reset(warehouse, tmp_path):
+    (tmp_path / "rides.csv").write_text("\n".join(csv_lines(trip(1), trip(2))))
+    for _ in range(2):
+        loads.ingest_files(str(tmp_path), warehouse).awaitTermination()
+        assert warehouse.read(STAGED_TRIPS).count() == 2
+        Loader(warehouse).reset()
+        warehouse = reopened(warehouse)

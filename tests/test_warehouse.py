@@ -10,7 +10,7 @@ from spokehouse import Warehouse, filesystem
 from spokehouse.schema import Table
 from spokehouse.scratch import Scratch, shared_root
 from spokehouse.sources.keyed import KeyedTable
-from tests.builders import frame, reopened, stopping_at
+from tests.builders import frame, reopened, settings, stopping_at
 from tests.compare import rows_of
 
 COUNTS = Table("counts", {"name": "string", "n": "bigint"}, defaults={"n": "-1"})
@@ -119,6 +119,12 @@ def test_a_load_repeated_after_a_restart_stays_so_and_removes_no_file(spark, tmp
     assert files <= set(tmp_path.rglob("*.parquet"))
 
 
+def test_the_number_of_buckets_is_fixed_when_a_warehouse_is_made(spark, tmp_path):
+    with settings(spark, {"spark.spokehouse.buckets": "3"}):
+        first = Warehouse(spark, tmp_path)
+    assert reopened(first).buckets == 3
+
+
 def test_a_database_name_belongs_to_one_location(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already exists"):
         Warehouse(spark, tmp_path, warehouse.database)
