@@ -10,15 +10,16 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokehouse.functions.parsing import MISSING_TOKENS, TIME_FORMATS, Notation
 from spokehouse.operators.constraints import ConstraintViolation, enforce
-from spokehouse.plans import exports, extract, facts, maintenance
+from spokehouse.plans import database_staging, exports, extract, facts, maintenance
+from spokehouse.plans.batches import ChangedBatch
 from spokehouse.plans.designs import DESIGNS, NAME_KEYED
 from spokehouse.plans.loader import LEDGER, Loader
 from spokehouse.quality import inspection
 from spokehouse.registry import QUERIES
 from spokehouse.reports import demand
 from spokehouse.schema import STAGING
-from spokehouse.scratch import materialize
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
 from spokehouse.sources.files import read_lines, write_csv
@@ -35,6 +36,10 @@ ARGUMENTS = {
     "statement": {"help": "Spark SQL in which the tables go by their plain names"},
     "--design": {"choices": DESIGNS, "help": "the kind of star; fixed by the first load"},
     "--batch-date": {"type": date.fromisoformat, "help": "the date of the load; today if omitted"},
+    "--time-format": {"action": "append", "help": "such as 'M/d/yyyy H:mm'; may be repeated"},
+    "--missing": {"action": "append", "help": "a field that stands for no value; may be repeated"},
+    "--table": {"default": STAGING.name, "help": "the database's staging table"},
+    "--merge": {"action": "store_true", "help": "add by business key to tables with other rows"},
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
     "--keep-scale": {"action": "store_true", "help": "leave millionths of a degree as they are"},
     "--output": {"help": "write the result to this new folder instead of showing its first rows"},
@@ -42,12 +47,13 @@ ARGUMENTS = {
     "--rows": {"type": int, "default": 100, "help": "how many rows to show"},
 }
 _RESULT = ("--output", "--format", "--rows")
+_FILES = ("files", "--time-format", "--missing")
 
 
 class Call(argparse.Namespace):
     """One call's arguments, and the session and warehouse they lead to when first needed."""
 
-    design = None
+    design = time_format = missing = None
 
     @cached_property
     def spark(self) -> SparkSession:
@@ -62,7 +68,12 @@ class Call(argparse.Namespace):
     @cached_property
     def loader(self) -> Loader:
         """The warehouse's loader."""
-        return Loader(self.warehouse, DESIGNS.get(self.design))
+        return Loader(self.warehouse, DESIGNS.get(self.design), self.notation)
+
+    @property
+    def notation(self) -> Notation:
+        """How the given files write times and missing values."""
+        return Notation(self.time_format or TIME_FORMATS, self.missing or MISSING_TOKENS)
 
     @property
     def lines(self) -> DataFrame:
@@ -117,14 +128,14 @@ def _leftovers(call: Call) -> None:
         print(f"no longer used: {folder}")
 
 
-@command("run", "location", "files", "--design", "--batch-date")
+@command("run", "location", *_FILES, "--design", "--batch-date")
 def _run(call: Call) -> None:
     """Extract, transform and load new CSV files, finishing any stopped load too."""
     call.loader.run(call.lines, call.batch_date)
     call.show_ledger()
 
 
-@command("extract", "location", "files", "--design", "--batch-date")
+@command("extract", "location", *_FILES, "--design", "--batch-date")
 def _extract(call: Call) -> None:
     """Stage new CSV files."""
     call.loader.extract(call.lines, call.batch_date)
@@ -152,10 +163,10 @@ def _discard(call: Call) -> None:
     call.show_ledger()
 
 
-@command("watch", "location", "files", "--every")
+@command("watch", "location", *_FILES, "--every")
 def _watch(call: Call) -> None:
     """Stage CSV files as they appear in a folder."""
-    ingest_files(call.files, call.warehouse, call.every).awaitTermination()
+    ingest_files(call.files, call.warehouse, call.every, call.notation).awaitTermination()
 
 
 @command("load-batches", "location", "path", "--design")
@@ -165,24 +176,33 @@ def _load_batches(call: Call) -> None:
     call.show_ledger()
 
 
-@command("load-database", "location", "--design")
+@command("stage-database", *_FILES, "--table", *_RESULT)
+def _stage_database(call: Call) -> None:
+    """Append CSV files to a staging table in the database, and show the lines that were refused."""
+    database = Database.from_settings(call.spark)
+    refused = database_staging.stage_in_database(call.lines, database, call.table, call.notation)
+    call.deliver(refused)
+
+
+@command("load-database", "location", "--design", "--table")
 def _load_database(call: Call) -> None:
     """Load the staging table of the database that the spark.spokehouse.jdbc settings name."""
-    call.loader.run_batches(materialize(Database.from_settings(call.spark).read(STAGING)))
+    database_staging.load_from_database(call.loader, Database.from_settings(call.spark), call.table)
     call.show_ledger()
 
 
-@command("load-direct", "location", "files")
+@command("load-direct", "location", *_FILES)
 def _load_direct(call: Call) -> None:
     """Load CSV files, without staging, into a star that knows stations by name."""
-    Loader(call.warehouse, NAME_KEYED).load_files_directly(call.lines)
+    Loader(call.warehouse, NAME_KEYED, call.notation).load_files_directly(call.lines)
     call.show_ledger()
 
 
-@command("import-flat", "location", "files", "--keep-scale")
+@command("import-flat", "location", *_FILES, "--keep-scale")
 def _import_flat(call: Call) -> None:
     """Add CSV files to the flat trip table, each completely or not at all."""
-    extract.import_whole_files(call.warehouse, call.lines, to_degrees=not call.keep_scale)
+    to_degrees = not call.keep_scale
+    extract.import_whole_files(call.warehouse, call.lines, call.notation, to_degrees=to_degrees)
     call.warehouse.read(extract.FILE_DECISIONS).orderBy("is_accepted").show(truncate=False)
 
 
@@ -256,11 +276,15 @@ def _export_wide(call: Call) -> None:
     print(call.warehouse.folder(exports.WIDE_TRIPS))
 
 
-@command("export-database", "location")
+@command("export-database", "location", "--merge")
 def _export_database(call: Call) -> None:
     """Bring the star to the database that the spark.spokehouse.jdbc settings name."""
-    database = Database.from_settings(call.spark)
-    exports.export_star(call.loader.star(), database, call.loader.design.tables)
+    database, design = Database.from_settings(call.spark), call.loader.design
+    if call.merge:
+        exports.merge_star(call.loader.star(), database, design)
+    else:
+        exports.create_star(database, design)
+        exports.export_star(call.loader.star(), database, design.tables)
 
 
 @command("list")
@@ -295,7 +319,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         call.run(call)
-    except ConstraintViolation as violation:
-        print(violation)
+    except (ChangedBatch, ConstraintViolation) as refusal:
+        print(refusal)
         return 1
     return 0

@@ -1,18 +1,25 @@
-"""Tables in a relational database, read and written over JDBC."""
+"""Tables in a relational database, read and written over JDBC.
+
+JDBC passes timestamps through each JVM's time zone, which moves those in a daylight-saving gap. So
+times travel as text in both directions, and the database converts them.
+"""
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import functions as F
 
 from spokehouse.schema import Table
+from spokehouse.scratch import Scratch
 from spokehouse.session import is_local
 
 SETTINGS_PREFIX = "spark.spokehouse.jdbc."
@@ -26,6 +33,25 @@ _DATABASE_CLOSED = "08006"
 # Buckets in one pass of the key histogram that divides a read.
 _BUCKETS = 1024
 
+# The standard names of column types, for the dialects that have none of their own.
+_STANDARD_TYPES = {"double": "DOUBLE PRECISION", "string": "TEXT", "timestamp_ntz": "TIMESTAMP"}
+
+_TIME_TEXT = "CHAR(29)"
+
+
+class IncompleteExport(RuntimeError):
+    """A database table does not hold the rows that it should."""
+
+
+@dataclass(frozen=True)
+class Constraints:
+    """What a database is to enforce in a table: keys, the tables they refer to, text lengths."""
+
+    primary_key: Sequence[str] = ()
+    unique: Sequence[Sequence[str]] = ()
+    references: Mapping[str, Table] = field(default_factory=dict)
+    lengths: Mapping[str, int] = field(default_factory=dict)
+
 
 def _sql_state(error: Py4JJavaError) -> str | None:
     cause = error.java_exception
@@ -40,8 +66,7 @@ def _sql_state(error: Py4JJavaError) -> str | None:
 class Database:
     """A database at a JDBC ``url``; ``options`` holds ``user``, ``password`` and the like.
 
-    A read or write opens at most ``connections`` connections. JDBC passes timestamps through the
-    JVM's time zone; ``times_as_text`` avoids that where the zone is not UTC.
+    A read or write opens at most ``connections`` connections.
     """
 
     spark: SparkSession
@@ -49,7 +74,6 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     rows_per_call: int = 10_000
-    times_as_text: bool = False
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database:
@@ -75,7 +99,7 @@ class Database:
     def exists(self, table: Table) -> bool:
         """Whether the table is there. Any other trouble, such as a refused login, is raised."""
         try:
-            self._reader().option("dbtable", table.name).load()
+            self._whole(table)
         except Py4JJavaError as error:
             if _sql_state(error) in _NO_SUCH_TABLE:
                 return False
@@ -89,53 +113,148 @@ class Database:
     def read(self, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
         """The table, or some of its columns; an absent table is empty.
 
-        A table whose first column is an integer key is read in ranges of about equal size.
+        A table whose first column is an integer key is read in ranges of about equal size. Any
+        other is divided by the minute of its first time column, if it has one.
         """
         wanted = table.without(*(set(table.columns) - set(columns or table.columns)))
         if not self.exists(table):
             return wanted.empty(self.spark)
-        ranges = self._key_ranges(table) if table.columns[table.row_key] == "bigint" else None
-        return wanted.conform(self._reader().jdbc(self.url, table.name, predicates=ranges))
+        stored = self._whole(table).dtypes
+        if self._shifts_times and any(sql_type.startswith("timestamp") for _, sql_type in stored):
+            raise RuntimeError(f"Derby would shift the times of {table.name}; run the JVM in UTC")
+        quoted = {name.lower(): self._quoted([name]) for name, _ in stored}
+
+        values = {name: quoted[name] for name in table.columns if name in quoted}
+        times = [name for name in values if table.columns[name] == "timestamp_ntz"]
+        for name in times:
+            values[name] = f"CAST({quoted[name]} AS {_TIME_TEXT}) AS {quoted[name]}"
+        parts = None
+        if table.columns[table.row_key] == "bigint":
+            parts = self._key_ranges(table, quoted[table.row_key])
+        elif times:
+            minute = f"COALESCE(CAST({{fn MINUTE({quoted[times[0]]})}} AS INTEGER), 0)"
+            values["part_no"] = f"MOD({minute}, {self.connections}) AS part_no"
+            parts = [f"part_no = {part}" for part in range(self.connections)]
+        source = f"(SELECT {', '.join(values.values())} FROM {table.name}) listed"
+        return wanted.conform(self._reader().jdbc(self.url, source, predicates=parts).toDF(*values))
+
+    def columns(self, table: Table) -> list[str]:
+        """The names, in lower case, of the columns that the database's table really has."""
+        return [name.lower() for name in self._whole(table).columns]
+
+    def create(self, table: Table, constraints: Constraints = Constraints()) -> None:
+        """Create the table with the constraints, unless it is there."""
+        if self.exists(table):
+            return
+        types = {name: self._column_type(sql_type) for name, sql_type in table.columns.items()}
+        lengths = constraints.lengths
+        types |= {name: f"VARCHAR({lengths[name]})" for name in types if name in lengths}
+        parts = [f"{self._quoted([name])} {sql_type}" for name, sql_type in types.items()]
+        if constraints.primary_key:
+            parts.append(f"PRIMARY KEY ({self._quoted(constraints.primary_key)})")
+        parts += [f"UNIQUE ({self._quoted(columns)})" for columns in constraints.unique]
+        for name, parent in constraints.references.items():
+            target = f"{parent.name} ({self._quoted([parent.row_key])})"
+            parts.append(f"FOREIGN KEY ({self._quoted([name])}) REFERENCES {target}")
+        self.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows by column name, creating the table if it is absent."""
-        values = []
-        for name, sql_type in table.columns.items():
-            if sql_type == "double":
-                # Many databases cannot store NaN or infinity.
-                values.append(f"if(abs({name}) < double('Infinity'), {name}, NULL) AS {name}")
-            elif sql_type == "timestamp_ntz" and self.times_as_text:
-                values.append(f"string({name}) AS {name}")
-            else:
-                values.append(name)
-        writer = table.conform(rows).selectExpr(*values).write
-        writer = writer.options(batchsize=self.rows_per_call, numPartitions=self.connections)
-        writer.options(**self.options).jdbc(self.url, table.name, mode="append")
-
-    def delete_repeated_keys(self, table: Table) -> None:
-        """Delete every row whose first column holds a value that another row has too."""
-        key = self._row_key(table)
-        repeated = f"SELECT {key} FROM {table.name} GROUP BY {key} HAVING COUNT(*) > 1"
-        delete = f"DELETE FROM {table.name} WHERE {key} IN ({repeated})"
-        # Spark's one way to run a statement is to send it ahead of a read.
-        nothing = f"SELECT {key} FROM {table.name} WHERE 1 = 0"
-        self._reader().options(sessionInitStatement=delete, query=nothing).load().collect()
-
-    def _row_key(self, table: Table) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(table.row_key)
+        """Insert rows by column name, all or none, creating the table if it is absent.
+
+        Tasks fill a table made for this call, and one statement then moves its rows over.
+        """
+        self.create(table)
+        times = [name for name, sql_type in table.columns.items() if sql_type == "timestamp_ntz"]
+        columns = {"row_no": "bigint", **table.columns, **dict.fromkeys(times, "string")}
+        inbox = Table(f"inbox_{uuid.uuid4().hex}", columns)
+
+        time_type = self._column_type("timestamp_ntz")
+        values = {name: self._quoted([name]) for name in table.columns}
+        for name in times:
+            values[name] = f"CAST(CAST({values[name]} AS {_TIME_TEXT}) AS {time_type})"
+        self.create(inbox)
+        try:
+            self._fill(inbox, table.conform(rows))
+            self.execute(
+                f"INSERT INTO {table.name} ({self._quoted(table.columns)})"
+                f" SELECT {', '.join(values.values())} FROM {inbox.name}"
+            )
+        finally:
+            self.execute(f"DROP TABLE {inbox.name}")
+
+    def execute(self, statement: str) -> None:
+        """Run one statement as a transaction of its own."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = java.sql.DriverManager.getConnection(self.url, properties)
+        try:
+            connection.createStatement().execute(statement)
+        finally:
+            connection.close()
+
+    def _fill(self, inbox: Table, rows: DataFrame) -> None:
+        """Bring each row to the inbox exactly once.
+
+        Each task commits on its own. One that is repeated because its executor was lost after the
+        commit inserts its rows twice; those are taken out and sent once more.
+        """
+        # Many databases cannot store NaN or infinity.
+        doubles = (name for name, sql_type in inbox.columns.items() if sql_type == "double")
+        finite = {name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles}
+        numbered = rows.withColumns({**finite, "row_no": F.monotonically_increasing_id()})
+        with Scratch(self.spark) as scratch:
+            numbered, sent = scratch.measure(inbox.conform(numbered), expected=F.count("*"))
+            self._send(inbox, numbered)
+            if self.count(inbox) > sent.expected:
+                key = self._quoted(["row_no"])
+                repeated = f"SELECT {key} FROM {inbox.name} GROUP BY {key} HAVING COUNT(*) > 1"
+                self.execute(f"DELETE FROM {inbox.name} WHERE {key} IN ({repeated})")
+                present = scratch.materialize(self.read(inbox, ["row_no"]))
+                self._send(inbox, numbered.join(present, "row_no", "left_anti"))
+        if (arrived := self.count(inbox)) != sent.expected:
+            raise IncompleteExport(f"{arrived} rows reached the database, not {sent.expected}")
+
+    def _send(self, inbox: Table, rows: DataFrame) -> None:
+        writer = rows.write.options(batchsize=self.rows_per_call, numPartitions=self.connections)
+        writer.options(**self.options).jdbc(self.url, inbox.name, mode="append")
+
+    @property
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @property
+    def _shifts_times(self) -> bool:
+        """Derby itself formats times through its JVM's zone, so outside UTC it must hold text."""
+        time = self.spark._jvm.java.time
+        in_utc = time.ZoneId.systemDefault().normalized().equals(time.ZoneOffset.UTC)
+        return self.url.startswith("jdbc:derby:") and not in_utc
+
+    def _quoted(self, names: Iterable[str]) -> str:
+        return ", ".join(map(self._dialect.quoteIdentifier, names))
+
+    def _column_type(self, sql_type: str) -> str:
+        if sql_type == "timestamp_ntz" and self._shifts_times:
+            return _TIME_TEXT
+        spark_type = self.spark._jvm.org.apache.spark.sql.types.DataType.fromDDL(sql_type)
+        own = self._dialect.getJDBCType(spark_type)
+        standard = _STANDARD_TYPES.get(sql_type, sql_type.upper())
+        return own.get().databaseTypeDefinition() if own.isDefined() else standard
+
+    def _whole(self, table: Table) -> DataFrame:
+        return self._reader().option("dbtable", table.name).load()
 
     def _reader(self) -> DataFrameReader:
         reader = self.spark.read.format("jdbc")
         reader = reader.options(url=self.url, fetchsize=self.rows_per_call, preferTimestampNTZ=True)
         return reader.options(**self.options)
 
-    def _key_ranges(self, table: Table) -> list[str]:
+    def _key_ranges(self, table: Table, key: str) -> list[str]:
         """Conditions that each row meets exactly one of, cut where the rows are.
 
         Spark's own ranges are equally wide, so keys with large gaps leave most of them empty.
         """
-        key = self._row_key(table)
         extent = f"MIN({key}) AS low, MAX({key}) AS high, COUNT({key}) AS n"
         low, high, total = self.query(f"SELECT {extent} FROM {table.name}").collect()[0]
         share = math.ceil(total / self.connections)
@@ -175,10 +294,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     java.lang.System.setProperty(
         "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
     )
-    in_utc = java.time.ZoneId.systemDefault().normalized().equals(java.time.ZoneOffset.UTC)
-
     url = f"jdbc:derby:memory:trips_{uuid.uuid4().hex}"
-    database = Database(spark, url, times_as_text=not in_utc)
+    database = Database(spark, url)
     replace(database, url=f"{url};create=true").query("VALUES 1")
     try:
         yield database

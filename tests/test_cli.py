@@ -39,7 +39,8 @@ def test_load_ask_check_and_reset(spark, run, tmp_path, file):
 
     warehouse = Warehouse(spark, location)
     warehouse.append(FACT, warehouse.read(FACT))
-    assert "unique (ride_id) (2)" in run("check", location, status=1)
+    complaints = run("check", location, status=1)
+    assert "unique (ride_id) (2)" in complaints and "unique (trip_key) (2)" in complaints
     run("reset", location)
     assert "|0 " in run("sql", location, "SELECT count(*) FROM stored_fact")
 
@@ -71,6 +72,18 @@ def test_from_a_database_and_back(spark, run, tmp_path):
         assert database.count(FACT) == 2
 
 
+def test_files_in_another_notation_load_through_a_plain_database_table(spark, run, tmp_path):
+    rides = [trip(1, started_at="1/6/2025 9:00", ended_at="?"), trip(2)]
+    (tmp_path / "rides.csv").write_text("\n".join(csv_lines(*rides)))
+    notation = ("--time-format", "M/d/yyyy H:mm", "--missing", "?")
+    with embedded_database(spark) as database:
+        with settings(spark, {"spark.spokehouse.jdbc.url": database.url}):
+            refused = run("stage-database", tmp_path / "rides.csv", "--table", "rides", *notation)
+            run("load-database", tmp_path / "star", "--table", "rides")
+    assert "R2" in refused and "R1" not in refused
+    assert "2025-01-06 09:00:00" in run("trace", tmp_path / "star", "R1")
+
+
 def test_queries_are_listed_and_run(spark, run, tmp_path, city_dir):
     assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
     run("query", "rider_type_by_hour", city_dir, "--output", tmp_path / "out", "--format", "csv")

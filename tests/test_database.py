@@ -6,10 +6,13 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from spokehouse.plans.exports import IncompleteExport, export_table
-from spokehouse.schema import RIDER, TIME
+from spokehouse import Star, Warehouse
+from spokehouse.plans.exports import IncompleteExport, export_table, merge_star
+from spokehouse.plans.loader import Loader
+from spokehouse.schema import FACT, FLAT_TRIPS, RIDER, TIME
+from spokehouse.scratch import materialize
 from spokehouse.sources.database import Database, configured_database, embedded_database
-from tests.builders import frame, settings
+from tests.builders import frame, settings, staged, trip
 from tests.compare import rows_of
 
 
@@ -45,34 +48,76 @@ def test_a_query_is_run_by_the_database(spark, database):
     assert rows_of(database.query('SELECT MAX("rider_key") AS top FROM stored_rider')) == [(3,)]
 
 
-def test_an_export_completes_stopped_and_mends_repeated_tasks(spark, database):
-    for left_behind in ([2], [], [1, 3]):
-        database.append(RIDER, riders(spark, left_behind))
+def test_an_export_completes_an_earlier_one_and_mends_repeated_tasks(spark, database, monkeypatch):
+    send, repeats = Database._send, ["rider_key = 3"]
+
+    def send_some_twice(self, inbox, rows):
+        send(self, inbox, rows.union(rows.where(repeats.pop())) if repeats else rows)
+
+    database.append(RIDER, riders(spark, [2]))
+    monkeypatch.setattr(Database, "_send", send_some_twice)
+    for _ in range(2):
         export_table(database, RIDER, riders(spark, [1, 2, 3]))
         assert rows_of(database.read(RIDER)) == rows_of(riders(spark, [1, 2, 3]))
 
 
-def test_an_export_reports_foreign_rows_and_leaves_them_alone(spark, database):
+def test_an_export_refuses_a_table_with_foreign_rows_and_leaves_it_alone(spark, database):
     database.append(RIDER, riders(spark, [7, 7]))
-    with pytest.raises(IncompleteExport, match="3 rows"):
+    with pytest.raises(IncompleteExport, match="2 rows from elsewhere"):
         export_table(database, RIDER, riders(spark, [1]))
-    assert rows_of(database.read(RIDER)) == rows_of(riders(spark, [1, 7, 7]))
+    assert rows_of(database.read(RIDER)) == rows_of(riders(spark, [7, 7]))
+
+
+def test_two_stars_merge_by_business_key_into_tables_that_enforce_theirs(spark, database):
+    other_station = {"start_station_id": "C", "member_casual": None}
+    for trips in ([trip(1), trip(2)], [trip(3, src_row=1, **other_station), trip(2)]):
+        loader = Loader(Warehouse.temporary(spark))
+        loader.load_trips(staged(spark, *trips))
+        merge_star(loader.star(), database, loader.design)
+
+    fact = materialize(database.read(FACT).where("trip_key = 1"))
+    other_fact = fact.withColumns({"trip_key": F.lit(9), "ride_id": F.lit("R9")})
+    for complaint, table, rows in [
+        ("duplicate key", RIDER, riders(spark, [8, 1])),
+        ("duplicate key", FACT, other_fact),
+        ("foreign key", FACT, other_fact.withColumn("bike_key", F.lit(9))),
+        ("truncation", RIDER, frame(spark, RIDER.ddl, [(9, "x" * 21)])),
+    ]:
+        with pytest.raises(Exception, match=complaint):
+            database.append(table, rows)
+
+    merged = Star.read(database.read).trips()
+    assert rows_of(merged.select("trip_key", "ride_id", "started_at", "start_code")) == [
+        (number, f"R{number}", trip(number)["started_at"], code)
+        for number, code in enumerate("AAC", 1)
+    ]
+    assert rows_of(database.read(RIDER)) == [(1, "member"), (2, None)]
+
+
+def test_a_table_without_a_key_is_read_over_several_connections(spark, database):
+    starts = [None, *(datetime(2025, 1, 6, 8, minute) for minute in range(16))]
+    trips = FLAT_TRIPS.conform(staged(spark, *(trip(1, started_at=start) for start in starts)))
+    database.append(FLAT_TRIPS, trips)
+    read = database.read(FLAT_TRIPS)
+    assert rows_of(read) == rows_of(trips)
+    assert read.select(F.spark_partition_id()).distinct().count() == database.connections
 
 
-def test_times_survive_a_jvm_in_a_zone_with_daylight_saving(spark):
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_a_configured_database_keeps_times_in_a_jvm_of_any_zone(spark, database, zone):
     hours = [
-        datetime(2025, month, day, hour, 30)
+        datetime(2025, month, day, hour, 30, 0, hour)
         for month, day in ((3, 9), (11, 2))
         for hour in range(9)
     ]
     times = TIME.conform(frame(spark, "time_key bigint, ts timestamp_ntz", enumerate(hours)))
     zones = spark._jvm.java.util.TimeZone
     usual = zones.getDefault()
-    zones.setDefault(zones.getTimeZone("America/New_York"))
+    zones.setDefault(zones.getTimeZone(zone))
     try:
-        with embedded_database(spark) as database:
-            database.append(TIME, times)
-            assert rows_of(database.read(TIME)) == rows_of(times)
+        with settings(spark, {"spark.spokehouse.jdbc.url": database.url}):
+            Database.from_settings(spark).append(TIME, times)
+            assert rows_of(Database.from_settings(spark).read(TIME)) == rows_of(times)
     finally:
         zones.setDefault(usual)
 
