@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import Lookup, totals_by
+from spokehouse.operators.lookups import Lookup, totals_by
 from spokehouse.scratch import Scratch
 
 

@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokehouse.llm.components import smallest_reachable, spanning_links
-from spokehouse.llm.frames import Lookup
 from spokehouse.llm.words import bounds_of
+from spokehouse.operators.lookups import Lookup
 from spokehouse.operators.numbering import number_sorted_rows
 from spokehouse.scratch import Scratch, materialize
 

@@ -1,25 +1,20 @@
-"""Joins that bear hot keys, and a way to carry a caller's columns safely through an operator."""
+"""Carry a caller's columns safely through an operator, and size its shuffles and broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokehouse.scratch import Scratch
 
-# A key with more rows than this is hot, and at most so many of the hottest keys are broadcast.
-HOT_ROWS = 2_000
-HOT_KEYS = 20_000
-
 # The most rows of a few numbers each that are broadcast to spare the texts a shuffle.
 BROADCAST_ROWS = 500_000
 
 
 def tuck(rows: DataFrame, **working: Column) -> DataFrame:
     """Put all columns into one struct, ``row``, where they cannot clash with working columns."""
-    return rows.select(F.struct("*").alias("row"), *_named(working))
+    named = (column.alias(name) for name, column in working.items())
+    return rows.select(F.struct("*").alias("row"), *named)
 
 
 def untuck(rows: DataFrame, **results: Column) -> DataFrame:
@@ -39,36 +34,3 @@ def broadcast_if_few(keys: DataFrame, scratch: Scratch) -> DataFrame:
     """Materialize narrow rows, and mark them for a broadcast if they are counted to be few."""
     stored, seen = scratch.measure(keys, keys=F.count("*"))
     return F.broadcast(stored) if seen.keys <= BROADCAST_ROWS else stored
-
-
-class Lookup:
-    """A table of short rows, one per key, that is joined to rows of which one key may hold most.
-
-    The table's column ``uses`` says how many rows have each key. The hottest keys are broadcast,
-    so their rows stay where they are. Each other key has at most ``HOT_ROWS`` rows, or a
-    ``HOT_KEYS``-th of all rows, and goes through a plain join.
-    """
-
-    def __init__(self, table: DataFrame, keys: Sequence[str], scratch: Scratch, **metrics: Column):
-        self.table, self.metrics = scratch.measure(table, most_uses=F.max("uses"), **metrics)
-        self._keys = list(keys)
-
-    def join(self, rows: DataFrame, **renames: str) -> DataFrame:
-        """The inner join of ``rows`` with the table, whose columns are renamed first."""
-        keys = [renames.get(key, key) for key in self._keys]
-        table = self.table.withColumnsRenamed(renames)
-        if (self.metrics.most_uses or 0) <= HOT_ROWS:
-            return rows.join(table, keys)
-        hottest = self.table.where(F.col("uses") > HOT_ROWS).orderBy(F.desc("uses"), *self._keys)
-        hot = F.broadcast(hottest.limit(HOT_KEYS).withColumnsRenamed(renames))
-        return rows.join(hot, keys).unionByName(rows.join(hot, keys, "left_anti").join(table, keys))
-
-
-def totals_by(rows: DataFrame, keys: Sequence[str], scratch: Scratch, **totals: Column) -> Lookup:
-    """The row count and other aggregates of each key, ready to be joined back to the rows."""
-    table = rows.groupBy(*keys).agg(F.count("*").alias("uses"), *_named(totals))
-    return Lookup(table, keys, scratch)
-
-
-def _named(columns: dict[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]

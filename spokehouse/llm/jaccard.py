@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm.components import smallest_reachable, spanning_links
-from spokehouse.llm.frames import Lookup, broadcast_if_few, totals_by, tuck, untuck
+from spokehouse.llm.frames import broadcast_if_few, tuck, untuck
 from spokehouse.llm.shingles import Similarity, screen, shingle_sets
 from spokehouse.llm.words import owners_of, run_starts
 from spokehouse.operators.joins import join_null_safe
+from spokehouse.operators.lookups import Lookup, repeats_by, totals_by
 from spokehouse.scratch import Scratch, materialize
 
 # A block has about so many rows, or fewer where they would hold more entries than this.
@@ -187,9 +188,8 @@ class _Incidence:
         """Each row's columns that another row occupies too, rarest first."""
         sets = self._scratch.materialize(sets.withColumn("size", F.size("grams").cast("long")))
         entries = sets.selectExpr("node", "size", "explode(grams) AS gram")
-        columns = entries.groupBy("gram").agg(F.count("*").alias("uses")).where("uses > 1")
         return (
-            Lookup(columns, ["gram"], self._scratch)
+            repeats_by(entries, ["gram"], self._scratch)
             .join(entries)
             .repartition("node")
             .groupBy("node", "size")
@@ -213,9 +213,8 @@ class _Incidence:
         entries = rows.selectExpr("*", "posexplode(prefix) AS (place, gram)")
         pivot = F.expr("max_by(node, (typicality, node))")
         return (
-            totals_by(entries, ["gram"], self._scratch, pivot=pivot)
+            repeats_by(entries, ["gram"], self._scratch, pivot=pivot)
             .join(entries)
-            .where("uses > 1")
             .selectExpr("node", "size", "gram", "place <= last_leading AS leading", "uses", "pivot")
         )
 

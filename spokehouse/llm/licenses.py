@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import Lookup
 from spokehouse.llm.license_templates import TEMPLATES
+from spokehouse.operators.lookups import Lookup
 from spokehouse.scratch import Scratch, materialize
 
 # The shortest notices have three words.

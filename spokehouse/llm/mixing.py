@@ -17,7 +17,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import shuffle_partitions, totals_by, tuck, untuck
+from spokehouse.llm.frames import shuffle_partitions, tuck, untuck
+from spokehouse.operators.lookups import totals_by
 from spokehouse.operators.totals import sum_of, with_preceding_totals
 from spokehouse.scratch import Scratch
 

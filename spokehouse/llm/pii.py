@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.llm import entities
-from spokehouse.llm.frames import Lookup, tuck, untuck
+from spokehouse.llm.frames import tuck, untuck
 from spokehouse.operators.joins import union_all
+from spokehouse.operators.lookups import Lookup
 from spokehouse.scratch import Scratch, materialize
 
 # After so many collisions a surrogate grows by a character, since its format is nearly used up.

@@ -17,7 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spokehouse.llm.frames import Lookup, tuck, untuck
+from spokehouse.llm.frames import tuck, untuck
+from spokehouse.operators.lookups import Lookup, repeats_by
 from spokehouse.scratch import Scratch, materialize
 
 BITS = 64
@@ -119,9 +120,8 @@ def _neighbours(distinct: DataFrame, radius: int, blocks: int, scratch: Scratch)
     entries = distinct.selectExpr("*", f"posexplode(array({', '.join(masks)})) AS (number, mask)")
     entries = entries.selectExpr("fingerprint", "copies", "number", "fingerprint & mask AS key")
     bucket = ["number", "key"]
-    shared = entries.groupBy(*bucket).agg(F.count("*").alias("uses")).where("uses > 1")
     chunks = scratch.materialize(
-        Lookup(shared, bucket, scratch)
+        repeats_by(entries, bucket, scratch)
         .join(entries)
         .withColumn("chunks", F.ceil(F.col("uses") / CHUNK_FINGERPRINTS))
         .groupBy(*bucket, "chunks", F.expr("pmod(xxhash64(fingerprint), chunks) AS chunk"))

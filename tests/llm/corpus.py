@@ -26,8 +26,10 @@ SYLLABLES = {
 }
 
 # Names that the operators use for their own columns.
-CLASHING = """row id size source_size node digest uses lot rank block slot found latent number key
-    group text_hash doc span place kind first count hash weight total _group _salt _position""".split()
+CLASHING = """
+    row id size source_size node digest uses lot rank block slot found latent number key group
+    text_hash doc span place kind first count hash weight total _group _salt _position
+""".split()
 
 
 def prose(rng: random.Random, words: int, lang: str = "north") -> str:

@@ -1,4 +1,4 @@
-"""Connected components and the join for hot keys."""
+"""Connected components against a plain union of sets."""
 
 from __future__ import annotations
 
@@ -8,10 +8,9 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spokehouse.llm import frames
 from spokehouse.llm.components import smallest_reachable, spanning_links
 from spokehouse.scratch import Scratch
-from tests.compare import plan_of, rows_of
+from tests.compare import rows_of
 from tests.llm.corpus import classes_of
 
 
@@ -33,13 +32,3 @@ def test_spanning_links_connect_the_same_nodes(links):
     one, other = np.array(links, np.int64).reshape(-1, 2).T
     fewer = list(zip(*spanning_links(one, other, 20)))
     assert len(fewer) < 20 and classes_of(20, fewer) == classes_of(20, links)
-
-
-def test_a_lookup_broadcasts_the_hottest_keys_and_loses_no_other(spark, monkeypatch):
-    monkeypatch.setattr(frames, "HOT_KEYS", 1)
-    rows = spark.range(9_000).selectExpr("if(id < 6000, id % 2, id) AS key")
-
-    joined = frames.totals_by(rows, ["key"], Scratch(spark)).join(rows)
-
-    assert "LeftAnti" in plan_of(joined)
-    assert rows_of(joined.groupBy("uses").count()) == [(1, 3_000), (3_000, 6_000)]

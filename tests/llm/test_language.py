@@ -91,5 +91,6 @@ def test_the_model_depends_on_neither_ids_nor_copies_nor_order(spark, training_r
 @pytest.mark.parametrize("rows, language", [([], "und"), ([(1, "ka", "north")], "north")])
 def test_one_language_or_none_can_be_learned(spark, rows, language):
     learned = train_language_model(documents(spark, rows))
-    assert identify_languages(documents(spark, [(1, "lalo")]), learned).first().lang_pred == language
+    found = identify_languages(documents(spark, [(1, "lalo")]), learned)
+    assert found.first().lang_pred == language
     assert identify_languages(documents(spark, []), learned).count() == 0

@@ -65,9 +65,9 @@ def test_each_source_is_streamed_in_whole_epochs_up_to_its_budget(spark, rng):
 
 def test_odd_rows_pass_once_when_nothing_needs_balancing(spark, rng):
     docs = documents(spark, corpus.odd_rows(rng))
-    silent = documents(spark, [(1, "", None, "silent")])
+    with_silent = docs.union(documents(spark, [(1, "", None, "silent")]))
 
-    mixed = mix_sources(corpus.with_clashing_columns(docs.union(silent), "epoch"), Target(entropy=0))
+    mixed = mix_sources(corpus.with_clashing_columns(with_silent, "epoch"), Target(entropy=0))
 
     corpus.assert_clashing_columns_survive(mixed, "weight")
     assert rows_of(mixed.select(docs.columns)) == rows_of(docs)
