@@ -85,17 +85,18 @@ def _improve(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scra
 def _settle(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scratch) -> _Appraisal:
     """Move nodes until none is restless.
 
-    Nodes that move together may get in each other's way, so lots are drawn for a share of them, and
-    a pass is kept only if the whole has gained. If not, the share shrinks. The node with the most
-    to gain always moves, and on its own it is sure to succeed.
+    Nodes that move together may get in each other's way. A lone node therefore ``waits`` if its
+    target is lighter, or two would just swap places. A pass is kept only if the whole has gained;
+    if not, lots are drawn for a smaller share of the nodes. The node with the most to gain always
+    moves, and on its own it is sure to succeed.
     """
-    best, share = _appraise(links, assignment, volume, scratch), 0.75
+    best, share = _appraise(links, assignment, volume, scratch), 1.0
     for seed in itertools.count():
         if not best.restless:
             return best
         keenest = best.nodes.selectExpr("max_by(node, (gain, node))").scalar()
         is_drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), F.lit(2**30)) + 1 <= share * 2**30
-        target = F.when(is_drawn | (F.col("node") == keenest), F.col("target"))
+        target = F.when(is_drawn & ~F.col("waits") | (F.col("node") == keenest), F.col("target"))
         moved = best.nodes.select("node", F.coalesce(target, "community").alias("community"))
         trial = _appraise(links, moved, volume, scratch)
         if trial.score > best.score:
@@ -109,6 +110,9 @@ def _appraise(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scr
         return F.sum("weight").over(Window.partitionBy(column)).cast("decimal(18)")
 
     others = "(target_degree - if(community = target, degree, 0))"
+    preference = "(fit, community = target, target)"
+    is_alone = "bool_or(community = target AND degree = target_degree)"
+    is_lighter = "if(target_degree = degree, target < community, target_degree < degree)"
     nodes = (
         _with_communities(links, assignment)
         .groupBy("node", "community", "target")
@@ -118,7 +122,8 @@ def _appraise(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scr
         .withColumn("fit", F.expr(f"CAST(bond AS DECIMAL(18)) * {volume} - degree * {others}"))
         .groupBy("node", "community")
         .agg(
-            F.expr("max_by(target, (fit, community = target, target)) AS target"),
+            F.expr(f"max_by(target, {preference}) AS target"),
+            F.expr(f"{is_alone} AND max_by({is_lighter}, {preference}) AS waits"),
             F.expr("max(fit) - max(if(community = target, fit, NULL)) AS gain"),
             F.expr(
                 f"max(CAST(weight AS DECIMAL(18)) * {volume} - degree * target_degree)"

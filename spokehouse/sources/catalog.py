@@ -92,7 +92,7 @@ class LoadedTable:
 
     def write_loads(self, rows: DataFrame) -> None:
         """Fill the empty table with rows that each have their ``load_id``."""
-        self._insert(self._by_bucket(rows), attempt=0)
+        self._insert(self._by_bucket(rows), 0)
 
     @property
     def _partitions(self) -> dict[str, str]:

@@ -29,7 +29,7 @@ def run(spark, monkeypatch):
         return lambda self, rows, *more: write(self, vetted(rows), *more)
 
     monkeypatch.setattr(Scratch, "materialize", vetting(Scratch.materialize))
-    monkeypatch.setattr(LoadedTable, "write_loads", vetting(LoadedTable.write_loads))
+    monkeypatch.setattr(LoadedTable, "_insert", vetting(LoadedTable._insert))
     return lambda name, data_dir: vetted(QUERIES[name](spark, data_dir))
 
 
