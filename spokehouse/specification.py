@@ -16,6 +16,8 @@ _INCLUDE = re.compile(r"^-- include: (\w+)$", re.MULTILINE)
 def specification_of(query: Callable) -> str | None:
     """The query's SQL, or None if its result is not one fixed set of rows."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return _expanded(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
