@@ -30,43 +30,66 @@ class Pattern(NamedTuple):
     sequences: int
 
 
-def minimum_slack_patterns(histogram: Mapping[int, int], capacity: int) -> Iterator[Pattern]:
+class Choice(NamedTuple):
+    """Which fullest combination to take: that of the longest pieces, or of the fewest short ones.
+
+    A combination that leaves at most ``tolerated_slack`` counts as full.
+    """
+
+    spare_short: bool = False
+    tolerated_slack: int = 0
+
+
+# No choice is best for every corpus, and a plan takes under a second, so all of these are tried.
+CHOICES = (Choice(), Choice(spare_short=True), Choice(tolerated_slack=2), Choice(tolerated_slack=8))
+
+
+def best_patterns(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
+    """The plan with the fewest sequences among those of the ``CHOICES``, the first in a tie."""
+    plans = (list(minimum_slack_patterns(histogram, capacity, choice)) for choice in CHOICES)
+    return min(plans, key=lambda plan: sum(pattern.sequences for pattern in plan))
+
+
+def minimum_slack_patterns(
+    histogram: Mapping[int, int], capacity: int, choice: Choice = Choice()
+) -> Iterator[Pattern]:
     """Fill one sequence after another as full as the pieces still available allow.
 
     Each sequence takes the longest piece left, which is the hardest to place (Fleszar and Hindi,
     2002), and the fullest combination beside it. A combination stays the fullest while its pieces
     last, so it is removed as often as it can be at once.
     """
-    available = +Counter(dict(sorted(histogram.items(), reverse=True)))
+    available = +Counter(histogram)
     while available:
-        longest = Counter([next(iter(available))])
-        pieces = longest + _fullest(available - longest, capacity - max(longest))
+        longest = max(available)
+        others = {**available, longest: available[longest] - 1}
+        pieces = Counter([longest]) + _fullest(others, capacity - longest, choice)
         sequences = min(available[length] // count for length, count in pieces.items())
         available -= Counter({length: count * sequences for length, count in pieces.items()})
         yield Pattern(pieces, sequences)
 
 
-def _fullest(available: Mapping[int, int], room: int) -> Counter[int]:
-    """The subset of the lengths with the largest sum up to ``room``.
+def _fullest(available: Mapping[int, int], room: int, choice: Choice) -> Counter[int]:
+    """A subset of the lengths with the largest sum up to ``room``.
 
-    Bit s of ``sums`` says that s can be reached. Long pieces are offered first and the search ends
-    at a perfect fit, which saves short pieces for later gaps. The copies of a length are offered in
-    bundles of 1, 2, 4 and so on, of which any count can be made.
+    Bit s of ``sums`` says that s can be reached. The copies of a length are offered in bundles of
+    1, 2, 4 and so on, of which any count can be made. The subset is then read off backwards.
     """
-    sums, steps = 1, []
-    for length, count in available.items():
-        left, bundle = min(count, room // length), 1
-        while left and not sums >> room:
+    sums, within_room, steps = 1, (2 << room) - 1, []
+    for length in sorted((one for one in available if one <= room), reverse=choice.spare_short):
+        left, bundle = min(available[length], room // length), 1
+        steps.append((length, left, sums))
+        while left:
             bundle = min(bundle, left)
-            steps.append((length, bundle, sums))
-            sums = (sums | sums << length * bundle) & ((2 << room) - 1)
+            sums |= (sums << length * bundle) & within_room
             left, bundle = left - bundle, 2 * bundle
 
-    chosen, rest = Counter(), sums.bit_length() - 1
-    for length, bundle, sums_before in reversed(steps):
-        if not sums_before >> rest & 1:
-            chosen[length] += bundle
-            rest -= length * bundle
+    least = max(min(sums.bit_length() - 1, room - choice.tolerated_slack), 0)
+    chosen, goals = Counter(), sums >> least << least
+    for length, most, sums_before in reversed(steps):
+        counts = range(most + 1) if choice.spare_short else range(most, -1, -1)
+        chosen[length] = next(count for count in counts if sums_before & (goals >> count * length))
+        goals >>= chosen[length] * length
     return chosen
 
 
@@ -120,7 +143,7 @@ def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int,
     a capacity c, each with under sqrt(2c) lengths. That bounds the broadcast.
     """
     taken, first_sequence = Counter(), 0
-    for pattern in minimum_slack_patterns(histogram, capacity):
+    for pattern in best_patterns(histogram, capacity):
         base = 0
         for length, count in pattern.pieces.items():
             first_rank = taken[length]

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from spokehouse.llm.packing import assemble_sequences, minimum_slack_patterns, pack_pieces
+from spokehouse.llm.packing import Choice, assemble_sequences, minimum_slack_patterns, pack_pieces
 from spokehouse.llm.tokens import Encoder, token_pieces
 from spokehouse.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
@@ -44,10 +44,10 @@ def test_the_encoder_gives_the_tokenizers_ids(tokenizers, texts):
     assert found == [plain.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@given(st.lists(st.integers(1, 30), max_size=10))
-def test_each_sequence_is_the_fullest_with_the_longest_piece_left(lengths):
+@given(st.lists(st.integers(1, 30), max_size=10), st.booleans())
+def test_each_sequence_is_the_fullest_with_the_longest_piece_left(lengths, spare_short):
     left = Counter(lengths)
-    for pattern in minimum_slack_patterns(Counter(lengths), 30):
+    for pattern in minimum_slack_patterns(Counter(lengths), 30, Choice(spare_short)):
         for _ in range(pattern.sequences):
             longest, *rest = sorted(left.elements(), reverse=True)
             sums = {longest + sum(some) for some in itertools.product(*((0, n) for n in rest))}
