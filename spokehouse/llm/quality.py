@@ -5,7 +5,8 @@ P(grade > k) = sigmoid(score - threshold k), the proportional-odds model of McCu
 grades' order is built in, and a rare grade borrows strength from its neighbours.
 
 A text's features are its lower-case words and their shapes, such as ``Aa,`` or ``A!``, each counted
-with diminishing returns.
+with diminishing returns. Shapes count by their share of the text. Words do not, so that a few
+telling ones are not lost in a long text.
 """
 
 from __future__ import annotations
@@ -29,7 +30,12 @@ MAX_GRADES = 100
 _WORD_FEATURES = 2**18
 _SHAPE_FEATURES = 2**12
 _FEATURES = _WORD_FEATURES + _SHAPE_FEATURES
+_WORD_VALUE = 0.07
 _RATINGS_PER_SHARD = 4_000
+
+# A word is held back by the plain penalty if its G statistic against the grades is this large.
+_TELLING = 20
+
 _PUNCTUATION = ".,;:!?\"'()[]"
 
 
@@ -119,12 +125,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     first_cell = words.text_numbers() * np.int64(_FEATURES)
     parts = []
-    for feature in (by_word.view(np.int64), by_shape.view(np.int64)):
-        cells = np.sort(first_cell + feature[words.codes])
+    for feature in (by_word, by_shape):
+        cells = np.sort(first_cell + feature.view(np.int64)[words.codes])
         starts = np.flatnonzero(run_starts(cells))
         row, column = np.divmod(cells[starts], _FEATURES)
         value = 1 + np.log(np.diff(starts, append=len(cells)))
-        value /= np.sqrt(np.bincount(row, value**2))[row]
+        value *= _WORD_VALUE if feature is by_word else np.bincount(row, value**2)[row] ** -0.5
         parts.append((row.astype(np.int32), column.astype(np.int32), value.astype(np.float32)))
     return tuple(map(np.concatenate, zip(*parts)))
 
@@ -153,6 +159,8 @@ def _fit(shard: pa.Table, grades: list[float], penalty: float) -> np.ndarray:
     row = np.concatenate([rows + first for first, rows, _, _ in parts])
     column, value = (np.concatenate([part[index] for part in parts]) for index in (2, 3))
     level = np.searchsorted(grades, [*shard["grade"].to_pylist(), *grades])
+    leeway = _leeway(column, level[row])
+    value *= leeway[column]
 
     def thresholds(parameters: np.ndarray) -> np.ndarray:
         return np.cumsum([parameters[_FEATURES], *np.exp(parameters[_FEATURES + 1 :])])
@@ -170,4 +178,20 @@ def _fit(shard: pa.Table, grades: list[float], penalty: float) -> np.ndarray:
         return loss, np.r_[by_weight + penalty * weights, by_gap]
 
     fitted = minimize(objective, np.zeros(_FEATURES + len(grades) - 1))
-    return np.r_[fitted[:_FEATURES], thresholds(fitted)]
+    return np.r_[fitted[:_FEATURES] * leeway, thresholds(fitted)]
+
+
+def _leeway(column: np.ndarray, level: np.ndarray) -> np.ndarray:
+    """The width of each feature's prior, from the levels of the texts in which it occurs.
+
+    Thousands of rare words could explain any ratings by chance, and would drown the few words that
+    matter. So a word's weight is the freer the less its occurrence looks independent of the grade.
+    """
+    overall, statistic = np.bincount(column, minlength=_FEATURES), np.zeros(_FEATURES)
+    for one in np.flatnonzero(np.bincount(level)):
+        seen = np.bincount(column[level == one], minlength=_FEATURES)
+        occurs = seen > 0
+        expected = overall[occurs] * seen.sum() / len(column)
+        statistic[occurs] += 2 * seen[occurs] * np.log(seen[occurs] / expected)
+    by_word = np.minimum(statistic[:_WORD_FEATURES] / _TELLING, 2)
+    return np.r_[by_word, np.ones(_SHAPE_FEATURES)].astype(np.float32)
