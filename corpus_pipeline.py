@@ -15,18 +15,21 @@ from spokehouse.llm.jaccard import drop_near_duplicates
 from spokehouse.llm.language import keep_identified
 from spokehouse.llm.mixing import mix_sources
 from spokehouse.llm.packing import pack_pieces
-from spokehouse.scratch import materialize
+from spokehouse.scratch import Scratch, materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+# The share of a text's words that its language must hold, as is usual for web corpora.
+MIN_LANGUAGE_SCORE = 0.65
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or have no language for half their words.
+    """Drop the texts that are null, have no letter, or have no clearly leading language.
 
     The model is learned from the labelled documents of the data folder.
     """
     model = queries.language_model(queries.read_corpus_table(spark, sf_dir))
-    return keep_identified(docs.select(*DOCUMENT_COLUMNS), model)
+    return keep_identified(docs.select(*DOCUMENT_COLUMNS), model, min_score=MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +63,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents`` and return the packed pieces."""
-    docs = queries.read_corpus_table(spark, sf_dir)
+    docs, folder = queries.read_corpus_table(spark, sf_dir), Scratch(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        # Leaving the block removes the folder of the stage before.
+        with folder:
+            folder = Scratch(spark)
+            docs = folder.materialize(stage(spark, docs, sf_dir))
     return docs
