@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +47,8 @@ def token_pieces(
     texts = docs.select(id_column, text_column).toDF("id", "text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core, and each of the tokenizer's threads would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = Encoder(Tokenizer.from_str(definition.value))
         for batch in batches:
             done = 0
@@ -91,32 +94,43 @@ class Encoder:
         return ids, np.fromiter(map(len, lists), np.int64)
 
     def _encode_by_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        data, text_bounds = bytes_of(texts)
-        is_cut = _safe_cuts(data)
-        is_cut[text_bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        words = _strings(data, cuts).dictionary_encode()
-        codes, first_words = words.indices.to_numpy(), np.searchsorted(cuts, text_bounds)
-        ids, id_bounds = self._encode_words(words.dictionary)
-        id_counts = np.diff(id_bounds)
-
-        for part in chunks_of(texts):
-            firsts = first_words[part.start : part.stop + 1]
-            used = codes[firsts[0] : firsts[-1]]
-            counts = id_counts[used]
-            text_counts = np.diff(bounds_of(counts)[firsts - firsts[0]])
-            yield ids[ranges(id_bounds[used], counts)], text_counts
+        coded, first_words = _coded_words(texts)
+        pa.default_memory_pool().release_unused()
+        ids, id_counts = self._encode_words(coded.dictionary)
+        id_starts = bounds_of(id_counts)
+
+        word_ends = np.cumsum([firsts[-1] for firsts in first_words])
+        for codes, firsts in zip(np.split(coded.indices.to_numpy(), word_ends), first_words):
+            counts = id_counts[codes]
+            yield ids[ranges(id_starts[codes], counts)], np.diff(bounds_of(counts)[firsts])
 
     def _encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words strung together, and find their bounds again by the tokens' byte counts."""
-        data, bounds = bytes_of(words)
-        starts_string = ~_safe_cuts(data)[bounds]
-        starts_string[:-1] |= np.diff(bounds) == 1
-        starts_string[::_WORDS_PER_STRING] = True
-        strings = _strings(data, bounds[starts_string])
-        encoded = (self._encode_whole(strings[part])[0] for part in chunks_of(strings, _CALL_BYTES))
-        ids = np.concatenate([np.empty(0, "<u4"), *encoded])
-        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+        """Encode words strung together, and tell them apart again by the tokens' byte counts."""
+        encoded = [(np.empty(0, "<u4"), np.empty(0, np.int64))]
+        for part in chunks_of(words, _CALL_BYTES):
+            data, bounds = bytes_of(words[part])
+            starts_string = ~_safe_cuts(data)[bounds]
+            starts_string[:-1] |= np.diff(bounds) == 1
+            starts_string[::_WORDS_PER_STRING] = True
+            ids, _ = self._encode_whole(_strings(data, bounds[starts_string]))
+            id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
+            encoded.append((ids, np.diff(id_bounds)))
+        return tuple(map(np.concatenate, zip(*encoded)))
+
+
+def _coded_words(texts: pa.Array) -> tuple[pa.DictionaryArray, tuple[np.ndarray, ...]]:
+    """All the words, and for one run of texts after another where its texts start among its own."""
+    words, first_words = zip(*(_cut_into_words(texts[part]) for part in chunks_of(texts)))
+    return pa.chunked_array(words).dictionary_encode().combine_chunks(), first_words
+
+
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts' words, each with its leading space, and the number of each text's first word."""
+    data, text_bounds = bytes_of(texts)
+    is_cut = _safe_cuts(data)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return _strings(data, cuts), np.searchsorted(cuts, text_bounds)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -127,8 +141,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 
 
 def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_string(), len(bounds) - 1, buffers)
+    buffers = [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.string(), len(bounds) - 1, buffers)
 
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:

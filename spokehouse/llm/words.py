@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Tasks work on about this much text at a time, whatever batch size the session sets.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 
 # The odd multiplier of Fibonacci hashing: 2^64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
