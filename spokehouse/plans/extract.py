@@ -196,4 +196,5 @@ def _decisions(headers: DataFrame, records: DataFrame) -> DataFrame:
         "coalesce(bad_lines, 0) AS bad_lines",
         "first_bad_line",
         "if(layout IS NULL, 'bad_header', defect) AS defect",
+        "digest",
     )

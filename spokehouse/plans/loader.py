@@ -131,8 +131,7 @@ class Loader:
 
     def run(self, lines: DataFrame, batch_date: date | None = None) -> None:
         """Take the lines of CSV files all the way to the fact."""
-        self.create()
-        self.extract(lines, batch_date)
+        run_together(self.warehouse.spark, self.create, partial(self.extract, lines, batch_date))
         self.finish()
 
     def run_batches(self, staged: DataFrame) -> None:

@@ -12,6 +12,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse import filesystem
 from spokehouse.metrics import WriteMetrics
 from spokehouse.schema import Table
 
@@ -78,17 +79,29 @@ class LoadedTable:
         """Make ``rows`` those of one load, and return their number."""
         former = self.attempts().get(load, [])
         attempt = max(former, default=-1) + 1
-        watched = WriteMetrics(self._by_bucket(rows), written=F.count("*"))
+        key = self.table.row_key
+        is_numbered = key.endswith("_key") and key in rows.columns
+        highest = F.max(F.col(key).cast("bigint") if is_numbered else F.lit(0))
+        watched = WriteMetrics(self._by_bucket(rows), written=F.count("*"), highest=highest)
         # Added last, the partition is seen to be constant and Spark does not sort by it.
         self._insert(watched.rows.withColumn("load_id", F.lit(load)), attempt)
 
         this_attempt = f"SELECT * FROM {self.name} WHERE load_id = {load} AND attempt = {attempt}"
-        written = watched.result(lambda: self.spark.sql(this_attempt)).written
-        if former and not written:
+        seen = watched.result(lambda: self.spark.sql(this_attempt))
+        if is_numbered and seen.highest is not None:
+            filesystem.touch(self.spark, f"{self._notes(load, attempt, key)}/{seen.highest}")
+        if former and not seen.written:
             empty = {**dict.fromkeys(self._partitions, 0), "load_id": load, "attempt": attempt}
             self.spark.sql(f"ALTER TABLE {self.name} ADD {_partition(**empty)}")
         self._forget(load, former)
-        return written
+        return seen.written
+
+    def noted_key(self, load: int, column: str) -> int | None:
+        """The highest surrogate key that a load wrote, unless it was stopped or rewritten since."""
+        notes = self._notes(load, self.attempts()[load][-1], column)
+        if not filesystem.exists(self.spark, notes):
+            return None
+        return max(map(int, filesystem.children(self.spark, notes)), default=None)
 
     def write_loads(self, rows: DataFrame) -> None:
         """Fill the empty table with rows that each have their ``load_id``."""
@@ -104,6 +117,9 @@ class LoadedTable:
     def _layout(self) -> Table:
         return self.table.without(*self._partitions).plus(**self._partitions)
 
+    def _notes(self, load: int, attempt: int, column: str) -> str:
+        return f"{self.folder}/_highest/{column}-{load}-{attempt}"
+
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         """Gather each bucket, or every task would write a file to each. Spark splits a hot one."""
         key = self.table.bucket_by

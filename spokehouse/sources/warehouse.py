@@ -98,10 +98,11 @@ class Warehouse:
     def drop(self, *tables: Table) -> None:
         """Drop the tables with their rows, in the given order. An absent table is no error."""
         for table in tables:
+            existed = self.exists(table)
             self.spark.sql(f"DROP VIEW IF EXISTS {self.database}.{table.name}")
             self._opened.pop(table.name, None)
             self._retire(table, keep=())
-            if self.exists(table) or self._revision(table.name):
+            if existed or self._revision(table.name):
                 self._record(table, self._unused_revision(table), _DROPPED)
 
     def loads(self, table: Table) -> list[int]:
@@ -148,11 +149,14 @@ class Warehouse:
     def last_key(self, table: Table, *, before: int, column: str | None = None) -> int:
         """The number that a load's keys continue from: the highest before it, or 0.
 
-        Keys rise from load to load, so only the latest load that has one is read.
+        Keys rise from load to load, so only the latest load that has one counts. Its rows are read
+        only if it has not noted its highest key.
         """
         column = column or table.row_key
         for load in reversed(self.loads(table)):
             if load < before:
+                if (noted := self._open(table).noted_key(load, column)) is not None:
+                    return noted
                 keys = self.read(table, load=load).select(column).dropna()
                 if highest := keys.orderBy(F.desc(column)).first():
                     return highest[column]

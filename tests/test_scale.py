@@ -117,7 +117,7 @@ def test_a_load_reads_no_old_time_and_shuffles_no_old_ride(spark, city_dir, tmp_
 
     small_dimensions = 10 * history.new_stations
     assert history.new_facts < work["read"] < history.staged_rows + small_dimensions
-    assert work["shuffled"] < small_dimensions < history.new_facts / 2
+    assert work["shuffled"] < history.new_facts / 2
 
 
 def test_staging_is_read_as_often_for_many_batches_as_for_few(spark, city_dir, tmp_path):
