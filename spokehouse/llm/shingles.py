@@ -26,9 +26,10 @@ from spokehouse.llm.words import (
 from spokehouse.scratch import Scratch
 
 # About so many n-grams are compared in one call.
-_BUCKET_GRAMS = 2**19
+_BUCKET_GRAMS = 2**18
 
 _SET_COLUMNS = "n_shingles long, digest binary"
+_PACKETS = "bucket long, keys array<long>, values array<long>"
 
 
 class Similarity(NamedTuple):
@@ -149,36 +150,46 @@ def _sketches(sets: list[np.ndarray], percent: int) -> dict[str, pa.Array]:
 def _count_shared(sketches: DataFrame, buckets: int) -> DataFrame:
     """For each ``owner``, how many of its ``lowest`` hashes another owner has too, as ``shared``.
 
-    Hashes travel as arrays, one per batch and bucket, at under half the bytes of a row each.
+    Hashes meet in the bucket of their value, and the counts in the bucket of their owner.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams = batch["lowest"].flatten().to_numpy()
             owners = np.repeat(batch["owner"].to_numpy(), pc.list_value_length(batch["lowest"]))
-            bucket = (grams % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            used, sizes = np.unique_counts(bucket[order])
-            lists = (_lists(grams[order], sizes), _lists(owners[order], sizes))
-            yield pa.record_batch([used.astype(np.int64), *lists], ["bucket", "grams", "owners"])
+            yield from _pack(batch["lowest"].flatten().to_numpy(), owners, buckets).to_batches()
 
     def count(bucket: pa.Table) -> pa.Table:
-        grams, owners = (pc.list_flatten(bucket[name]).to_numpy() for name in ("grams", "owners"))
-        order = np.argsort(grams)
-        grams, owners = grams[order], owners[order]
+        grams, owners = _unpack(bucket)
         new_gram = run_starts(grams)
         column = np.cumsum(new_gram)
         contested = np.zeros(len(grams) + 1, bool)
         contested[column[run_starts(owners) & ~new_gram]] = True
-        return pa.table([*np.unique_counts(owners[contested[column]])], ["owner", "shared"])
-
-    return (
-        sketches.mapInArrow(deal, "bucket long, grams array<long>, owners array<long>")
-        .groupBy("bucket")
-        .applyInArrow(count, "owner long, shared long")
-        .groupBy("owner")
-        .agg(F.sum("shared").alias("shared"))
-    )
+        return _pack(*np.unique_counts(owners[contested[column]]), buckets // 2 + 1)
+
+    def total(bucket: pa.Table) -> pa.Table:
+        owners, counts = _unpack(bucket)
+        firsts = np.flatnonzero(run_starts(owners))
+        return pa.table({"owner": owners[firsts], "shared": np.add.reduceat(counts, firsts)})
+
+    counts = sketches.mapInArrow(deal, _PACKETS).groupBy("bucket").applyInArrow(count, _PACKETS)
+    return counts.groupBy("bucket").applyInArrow(total, "owner long, shared long")
+
+
+def _pack(keys: np.ndarray, values: np.ndarray, buckets: int) -> pa.Table:
+    """Pairs as two arrays for each bucket of their keys, at under half the bytes of a row each."""
+    bucket = (keys % buckets).astype(np.min_scalar_type(buckets))
+    order = np.argsort(bucket, kind="stable")
+    starts = np.flatnonzero(run_starts(bucket[order]))
+    sizes = np.diff(starts, append=len(order))
+    lists = (_lists(keys[order], sizes), _lists(values[order], sizes))
+    return pa.table([bucket[order[starts]].astype(np.int64), *lists], ["bucket", "keys", "values"])
+
+
+def _unpack(packets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket's pairs in the order of their keys."""
+    keys, values = (pc.list_flatten(packets[name]).to_numpy() for name in ("keys", "values"))
+    order = np.argsort(keys)
+    return keys[order], values[order]
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray | list[int]) -> pa.ListArray:
