@@ -86,11 +86,11 @@ def _settle(links: DataFrame, assignment: DataFrame, volume: int, scratch: Scrat
     """Move nodes until none is restless.
 
     Nodes that move together may get in each other's way. A lone node therefore ``waits`` if its
-    target is lighter, or two would just swap places. A pass is kept only if the whole has gained;
-    if not, lots are drawn for a smaller share of the nodes. The node with the most to gain always
-    moves, and on its own it is sure to succeed.
+    target is lighter, or two would just swap places. Lots are drawn for a share of the others, and
+    a pass is kept only if the whole has gained; the share grows or shrinks accordingly. The node
+    with the most to gain always moves, and on its own it is sure to succeed.
     """
-    best, share = _appraise(links, assignment, volume, scratch), 1.0
+    best, share = _appraise(links, assignment, volume, scratch), 0.5
     for seed in itertools.count():
         if not best.restless:
             return best
