@@ -83,6 +83,12 @@ def assert_clashing_columns_survive(frame: DataFrame, *replaced: str) -> None:
     assert frame.select([f"`{name}`" for name in names]).distinct().collect() == [tuple(names)]
 
 
+def passes_luhn_check(number: str) -> bool:
+    """Whether digits have the checksum of a payment card."""
+    digits = [int(digit) for digit in reversed(number)]
+    return (sum(digits[::2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[1::2])) % 10 == 0
+
+
 def classes_of(size: int, links: Iterable[tuple[int, int]]) -> list[set[int]]:
     """For each of so many nodes, the nodes that links connect it with."""
     classes = [{node} for node in range(size)]

@@ -12,6 +12,7 @@ import pytest
 from spokehouse.llm import queries
 from spokehouse.specification import specification_of
 from tests.compare import rows_of
+from tests.llm.corpus import passes_luhn_check
 
 
 @pytest.fixture(scope="module")
@@ -51,12 +52,15 @@ def test_exactly_the_documents_with_a_notice_have_a_licence(spark, city_dir, doc
     assert has_notice.any() and ((both.licenses.map(len) > 0) == has_notice).all()
 
 
-def test_no_address_or_long_number_survives(spark, city_dir, documents):
+def test_personal_data_goes_and_numbers_that_are_no_card_stay(spark, city_dir, documents):
     private = re.compile(r"\S+@\S+|\d{3}-\d{4}|\d{16}|\d+(?:\.\d+){3}|AKIA\w+|[\da-f]{18,}")
     for row in beside(documents, queries.pii_surrogates(spark, city_dir)).itertuples():
-        found = private.findall(row.text)
-        assert not any(entity in row.text_new for entity in found)
-        assert bool(found) == (row.text != row.text_new) and row.n_chars_new == len(row.text_new)
+        found = set(private.findall(row.text))
+        harmless = {one for one in found if len(one) == 16 and one.isdigit()}
+        harmless -= set(filter(passes_luhn_check, harmless))
+        assert {one for one in found if one in row.text_new} == harmless
+        assert (found == harmless) == (row.text == row.text_new)
+        assert row.n_chars_new == len(row.text_new)
 
 
 def test_the_corpus_is_packed_into_as_few_sequences_as_its_tokens_need(spark, city_dir):
