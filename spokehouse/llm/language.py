@@ -115,20 +115,26 @@ def keep_identified(
 
 
 def _sample(labelled: DataFrame, texts_per_language: int, scratch: Scratch) -> DataFrame:
-    """The texts with the lowest hashes in each language, ranked. Only hashes are shuffled."""
+    """The texts with the lowest hashes in each language, ranked. Only hashes are shuffled.
+
+    Hashes are uniform, so a language's count tells below which one twice the wanted number lie.
+    Only those are ranked, however large the language is.
+    """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    usable = usable.withColumn("lot", F.xxhash64("text"))
+    usable = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    lots = scratch.materialize(usable.select("lang", "lot").distinct())
+    sizes, seen = scratch.measure(lots.groupBy("lang").count(), languages=F.count("*"))
+    if seen.languages > MAX_LANGUAGES:
+        raise ValueError(f"{seen.languages} labels are more than {MAX_LANGUAGES} languages")
+
     language = Window.partitionBy("lang")
-    drawn, seen = scratch.measure(
-        usable.select("lang", "lot")
-        .distinct()
-        .withColumn("rank", F.row_number().over(language.orderBy("lot")))
+    drawn = (
+        lots.join(F.broadcast(sizes), "lang")
+        .where(F.col("lot") / 2.0**63 * F.col("count") <= 2 * texts_per_language + 32)
+        .select("lang", "lot", F.row_number().over(language.orderBy("lot")).alias("rank"))
         .where(F.col("rank") <= texts_per_language)
-        .withColumn("texts", F.count("*").over(language)),
-        languages=F.count_if(F.col("rank") == 1),
+        .withColumn("texts", F.count("*").over(language))
     )
-    if seen.languages > MAX_LANGUAGES:
-        raise ValueError(f"{seen.languages} labels are more than {MAX_LANGUAGES} languages")
     return usable.join(F.broadcast(drawn), ["lang", "lot"]).dropDuplicates(["lang", "lot"])
 
 
