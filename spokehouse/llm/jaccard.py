@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from spokehouse.llm.components import smallest_reachable, spanning_links
 from spokehouse.llm.frames import broadcast_if_few, tuck, untuck
 from spokehouse.llm.shingles import Similarity, screen, shingle_sets
-from spokehouse.llm.words import owners_of, run_starts
+from spokehouse.llm.words import CHUNK_BYTES, owners_of, release_memory, run_starts
 from spokehouse.operators.joins import join_null_safe
 from spokehouse.operators.lookups import Lookup, repeats_by, totals_by
 from spokehouse.scratch import Scratch, materialize
@@ -284,6 +284,8 @@ def _tile_links(tile: pa.Table, similarity: Similarity, spanning: bool) -> pa.Ta
     nodes, sizes = tile["node"].to_numpy(), tile["size"].to_numpy()
     left, right = tile["left"].to_numpy(), tile["right"].to_numpy()
     overlaps = _overlaps(tile["grams"], left, right)
+    if tile.nbytes > CHUNK_BYTES:
+        release_memory()
     similar = similarity.holds(overlaps, sizes[left, None], sizes[None, right])
     if np.array_equal(left, right):
         similar = np.triu(similar, 1)

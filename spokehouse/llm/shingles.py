@@ -21,6 +21,7 @@ from spokehouse.llm.words import (
     hash_strings,
     owners_of,
     ranges,
+    release_memory,
     run_starts,
 )
 from spokehouse.scratch import Scratch
@@ -106,6 +107,7 @@ def _sets_by_chunk(
     for batch in batches:
         for chunk in chunks_of(batch["text"]):
             yield batch[chunk].drop_columns("text"), _sorted_sets(batch["text"][chunk], n)
+        release_memory()
 
 
 def _sorted_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -157,6 +159,7 @@ def _count_shared(sketches: DataFrame, buckets: int) -> DataFrame:
         for batch in batches:
             owners = np.repeat(batch["owner"].to_numpy(), pc.list_value_length(batch["lowest"]))
             yield from _pack(batch["lowest"].flatten().to_numpy(), owners, buckets).to_batches()
+        release_memory()
 
     def count(bucket: pa.Table) -> pa.Table:
         grams, owners = _unpack(bucket)

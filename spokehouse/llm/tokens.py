@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from spokehouse.llm.words import bounds_of, bytes_of, chunks_of, owners_of, ranges
+from spokehouse.llm.words import bounds_of, bytes_of, chunks_of, owners_of, ranges, release_memory
 
 # The more text is encoded at once, the more often its words repeat.
 _CHUNK_BYTES = 2**25
@@ -95,7 +95,7 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         coded, first_words = _coded_words(texts)
-        pa.default_memory_pool().release_unused()
+        release_memory()
         ids, id_counts = self._encode_words(coded.dictionary)
         id_starts = bounds_of(id_counts)
 

@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokehouse.llm.words import release_memory
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 _REMEMBERED_STEPS = 6
@@ -28,6 +30,7 @@ def average_over_shards(sample: DataFrame, fit: Callable[[pa.Table], np.ndarray]
     def fit_shard(shard: pa.Table) -> pa.Table:
         parameters = fit(shard.sort_by([(name, "ascending") for name in shard.column_names]))
         fitted = parameters.astype("<f4").tobytes()
+        release_memory()
         return pa.table({"shard": shard["shard"][:1], "fitted": [fitted]})
 
     shards = sample.withColumn("shard", F.col("shard").cast("long")).groupBy("shard")

@@ -55,6 +55,12 @@ def chunks_of(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice
     return map(slice, cuts, [*cuts[1:], len(texts)])
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system; a Python worker would keep it even while it is idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of strings without nulls, end to end and not copied, and their bounds."""
     strings = strings.cast(pa.large_binary())
