@@ -6,16 +6,17 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spokehouse.functions.parsing import MISSING_TOKENS, TIME_FORMATS, Notation
 from spokehouse.operators.constraints import ConstraintViolation, enforce
-from spokehouse.plans import database_staging, exports, extract, facts, maintenance
+from spokehouse.plans import database_staging, database_star, exports, extract, facts, maintenance
 from spokehouse.plans.batches import ChangedBatch
+from spokehouse.plans.consolidation import consolidate
 from spokehouse.plans.designs import DESIGNS, NAME_KEYED
-from spokehouse.plans.loader import LEDGER, Loader
+from spokehouse.plans.loader import LEDGER, CannotWithdraw, Loader
 from spokehouse.quality import inspection
 from spokehouse.registry import QUERIES
 from spokehouse.reports import demand
@@ -23,6 +24,7 @@ from spokehouse.schema import STAGING
 from spokehouse.session import build_session
 from spokehouse.sources.database import Database
 from spokehouse.sources.files import read_lines, write_csv
+from spokehouse.sources.folder import read_table
 from spokehouse.sources.warehouse import Warehouse
 from spokehouse.streaming.loads import ingest_files
 
@@ -32,6 +34,7 @@ ARGUMENTS = {
     "path": {"help": "a Parquet file or folder of staged trips"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "a query, as shown by 'list'"},
     "data_dir": {"help": "a folder with the input tables as <table>.parquet"},
+    "date": {"type": date.fromisoformat, "help": "a batch's date, as the ledger shows it"},
     "ride_ids": {"nargs": "+"},
     "statement": {"help": "Spark SQL in which the tables go by their plain names"},
     "--design": {"choices": DESIGNS, "help": "the kind of star; fixed by the first load"},
@@ -163,6 +166,20 @@ def _discard(call: Call) -> None:
     call.show_ledger()
 
 
+@command("withdraw", "location", "date")
+def _withdraw(call: Call) -> None:
+    """Take a loaded batch out again, keeping the rides that other batches delivered too."""
+    removed, restored = call.loader.withdraw(call.date)
+    print(f"{removed} facts removed, {restored} restored")
+
+
+@command("consolidate", "location", "data_dir")
+def _consolidate(call: Call) -> None:
+    """Bring a data folder's star, flat table, staging and CSV lines into one warehouse."""
+    consolidate(call.warehouse, partial(read_table, call.spark, call.data_dir))
+    call.show_ledger()
+
+
 @command("watch", "location", *_FILES, "--every")
 def _watch(call: Call) -> None:
     """Stage CSV files as they appear in a folder."""
@@ -178,7 +195,7 @@ def _load_batches(call: Call) -> None:
 
 @command("stage-database", *_FILES, "--table", *_RESULT)
 def _stage_database(call: Call) -> None:
-    """Append CSV files to a staging table in the database, and show the lines that were refused."""
+    """Append new CSV files to a staging table in the database, and show the refused lines."""
     database = Database.from_settings(call.spark)
     refused = database_staging.stage_in_database(call.lines, database, call.table, call.notation)
     call.deliver(refused)
@@ -258,7 +275,13 @@ def _trace(call: Call) -> None:
 @command("sql", "location", "statement", *_RESULT)
 def _sql(call: Call) -> None:
     """Run a SQL statement on the warehouse."""
-    optional = (extract.IMPORTED_TRIPS, extract.FILE_DECISIONS, exports.WIDE_TRIPS)
+    optional = (
+        extract.IMPORTED_TRIPS,
+        extract.FILE_DECISIONS,
+        exports.WIDE_TRIPS,
+        database_star.UNPUBLISHED_ROWS,
+        facts.WITHDRAWN_FACTS,
+    )
     call.warehouse.create(*filter(call.warehouse.exists, [*call.loader.tables, *optional]))
     catalog = call.spark.catalog
     before = catalog.currentDatabase()
@@ -287,6 +310,22 @@ def _export_database(call: Call) -> None:
         exports.export_star(call.loader.star(), database, design.tables)
 
 
+@command("publish-database", "location")
+def _publish_database(call: Call) -> None:
+    """Publish the rows of the star that keep its keys and text limits, and count the others."""
+    database = Database.from_settings(call.spark)
+    database_star.publish_star(call.loader.star().conformed(), database, call.warehouse)
+    refused = call.warehouse.read(database_star.UNPUBLISHED_ROWS)
+    refused.groupBy("table_name", "outcome").count().show()
+
+
+@command("append-database", "path")
+def _append_database(call: Call) -> None:
+    """Add typed trips from Parquet to the database's star, inserting only what it lacks."""
+    trips = call.spark.read.parquet(call.path)
+    database_star.append_trips(trips, Database.from_settings(call.spark))
+
+
 @command("list")
 def _list(_: Call) -> None:
     """List the queries that run on a data folder."""
@@ -319,7 +358,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         call.run(call)
-    except (ChangedBatch, ConstraintViolation) as refusal:
+    except (CannotWithdraw, ChangedBatch, ConstraintViolation) as refusal:
         print(refusal)
         return 1
     return 0

@@ -6,6 +6,7 @@ each cast stands behind a pattern for the whole text.
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -28,6 +29,7 @@ _TIME_FIELDS = {
     "mm": r"\d\d",
     "ss": r"\d\d(?:\.\d{1,6})?",
 }
+_FORMAT_PARTS = re.compile(r"('[^']*'|yyyy|MM?|dd?|HH?|mm|ss(?:\.S+)?)")
 
 NUMBER = r"^[+-]?\d++(?:\.\d++)?\z"
 
@@ -40,6 +42,8 @@ class Notation(NamedTuple):
 
     A time format is made of ``yyyy``, ``MM``, ``dd``, optionally ``HH``, ``mm`` and ``ss``, and any
     other characters, which stand for themselves. ``M``, ``d`` and ``H`` allow a single digit.
+    Seconds may have up to six decimals; ``ss.SSS`` demands some, at most one for each ``S``. Text
+    in single quotes, such as ``'T'``, stands for itself whatever letters it has.
     """
 
     time_formats: Sequence[str] = TIME_FORMATS
@@ -72,12 +76,18 @@ def parse_time(
 def _as_iso(text: Column, time_format: str) -> Column:
     """A text of this format rearranged for Spark's cast, which unlike its parser needs no zone."""
     pattern, fields = "", {"HH": "00", "mm": "00", "ss": "00"}
-    for place, part in enumerate(re.split(r"(yyyy|MM?|dd?|HH?|mm|ss)", time_format)):
-        if place % 2:
-            pattern += f"({_TIME_FIELDS.get(part, '[0-9]{1,2}')})"
-            fields[part.ljust(2, part[0])] = f"${place // 2 + 1}"
-        else:
+    groups = (f"${number}" for number in itertools.count(1))
+    for place, part in enumerate(_FORMAT_PARTS.split(time_format)):
+        if place % 2 == 0:
             pattern += re.escape(part)
+        elif part.startswith("'"):
+            pattern += re.escape(part[1:-1] or "'")
+        elif decimals := part.count("S"):
+            pattern += rf"(\d\d\.\d{{1,{decimals}}})"
+            fields["ss"] = next(groups)
+        else:
+            pattern += f"({_TIME_FIELDS.get(part, '[0-9]{1,2}')})"
+            fields[part.ljust(2, part[0])] = next(groups)
     if fields.keys() != _TIME_FIELDS.keys():
         raise ValueError(f"the time format {time_format!r} lacks a year, month or day")
 

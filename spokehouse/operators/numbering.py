@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.operators.totals import ANY_POSITION, row_count, with_preceding_totals
@@ -49,7 +49,7 @@ def number_rows(
 
 
 def number_sorted_rows(
-    rows: DataFrame, name: str, scratch: Scratch, *, order: Sequence[str], after: int = 0
+    rows: DataFrame, name: str, scratch: Scratch, *, order: Sequence[Column | str], after: int = 0
 ) -> DataFrame:
     """Number rows from ``after + 1`` in the order of any columns, at the price of a full sort."""
     positioned = rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())

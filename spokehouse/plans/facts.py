@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from spokehouse.operators.numbering import block_bits_for
 from spokehouse.operators.totals import max_of, sum_of, with_preceding_totals
 from spokehouse.plans.designs import Design, UniqueKey
 from spokehouse.plans.dimensions import look_up, member_keys
-from spokehouse.schema import DIMENSION_KEYS, Table
+from spokehouse.schema import DIMENSION_KEYS, FACT, Table
 from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import Warehouse
 
@@ -42,6 +43,7 @@ REFUSED_TRIPS = Table(
     },
     bucket_by="ride_id",
 )
+WITHDRAWN_FACTS = replace(FACT, name="withdrawn_facts").plus(written_by="bigint")
 
 
 def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int) -> int:
@@ -91,7 +93,7 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
             warehouse.spark,
             find_repeats,
             lambda: enforce(_broken_references(candidates, design, members)),
-            lambda: warehouse.last_key(design.fact, before=load),
+            lambda: last_trip_key(warehouse, design, load),
         )
         facts = _numbered(candidates, repeats, seen, last_key)
         refused = keyed.where("outcome IS NOT NULL").unionByName(repeats)
@@ -103,6 +105,15 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
     return loaded
 
 
+def last_trip_key(warehouse: Warehouse, design: Design, load: int) -> int:
+    """The highest key given before a load. Withdrawn facts count: exports may still hold theirs."""
+    withdrawn = (
+        warehouse.last_key(WITHDRAWN_FACTS, before=withdrawal + 1)
+        for withdrawal in warehouse.loads(WITHDRAWN_FACTS)
+    )
+    return max([warehouse.last_key(design.fact, before=load), *withdrawn])
+
+
 def look_up_keys(trips: DataFrame, design: Design, members: Mapping[str, DataFrame]) -> DataFrame:
     """Exchange the six members of each conformed trip for their keys; null where there is none.
 

@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokehouse.concurrency import run_together
+from spokehouse.functions.digests import content_digest
+from spokehouse.functions.nulls import nan_to_null
 from spokehouse.functions.parsing import Notation
-from spokehouse.plans import maintenance
+from spokehouse.operators.numbering import number_sorted_rows
+from spokehouse.plans import maintenance, withdrawal
 from spokehouse.plans.batches import JOURNAL_COLUMNS, Batch, unseen_batches
-from spokehouse.plans.designs import CODE_KEYED, DESIGNS, Design
+from spokehouse.plans.designs import CODE_KEYED, DESIGNS, ONE_PER_RIDE, Design
 from spokehouse.plans.dimensions import PURGED_MEMBERS, extend_dimensions
 from spokehouse.plans.extract import (
     EXTRACTED_FILES,
@@ -23,10 +26,13 @@ from spokehouse.plans.extract import (
     new_delivery,
     stage_files,
 )
-from spokehouse.plans.facts import REFUSED_TRIPS, load_facts
-from spokehouse.schema import STAGING, Table
+from spokehouse.plans.facts import REFUSED_TRIPS, WITHDRAWN_FACTS, load_facts
+from spokehouse.plans.withdrawal import RESTORED_FACTS, Withdrawal
+from spokehouse.schema import STAGING, TRIP_COLUMNS, Table
+from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import BASE_LOAD, Warehouse
 from spokehouse.star import Star
+from spokehouse.trips import map_coordinates
 
 log = logging.getLogger(__name__)
 
@@ -49,11 +55,16 @@ LEDGER = Table(
 STAGED_BATCHES = Table("staged_batches", {"load_no": "bigint", **JOURNAL_COLUMNS})
 
 
+class CannotWithdraw(ValueError):
+    """The warehouse cannot tell what a batch brought or what would take its place."""
+
+
 @dataclass(frozen=True)
 class LedgerEntry:
     """What one load added. The counts of a stage stay None until that stage has finished.
 
-    The ``source`` is ``files``, a ``batch`` of typed trips, or ``unstaged`` trips.
+    The ``source`` is ``files``, a ``batch`` of typed trips, ``unstaged`` trips, the name of a table
+    that was loaded whole, or the ``withdrawal`` of a batch, whose new facts are the restored ones.
     """
 
     load_no: int
@@ -78,6 +89,11 @@ class LedgerEntry:
         """Whether the fact holds this load's trips."""
         return self.new_facts is not None
 
+    @property
+    def is_withdrawal(self) -> bool:
+        """Whether this load takes the earlier loads of its date back."""
+        return self.source == "withdrawal" and self.batch_date is not None
+
 
 class Loader:
     """Loads trips into one warehouse by one design, creating the tables that are absent.
@@ -112,6 +128,15 @@ class Loader:
         """The star as it is written now."""
         return Star.read(self.warehouse.read, self.design.tables)
 
+    def traced_facts(self) -> DataFrame:
+        """The facts that loads brought, with their row's ``source`` and ``batch_date``.
+
+        ``restored`` marks those that took the place of a withdrawn fact.
+        """
+        loads = self.warehouse.read(LEDGER).selectExpr("load_no AS origin", "source", "batch_date")
+        facts = withdrawal.with_origins(self.warehouse).join(loads, "origin")
+        return facts.withColumn("restored", F.expr("origin <> load_no")).drop("origin", "load_no")
+
     def create(self) -> None:
         """Create the tables that are absent."""
         self.warehouse.create(*self.tables)
@@ -120,6 +145,7 @@ class Loader:
         """Drop all tables, facts before dimensions before staging, and create them anew."""
         maintenance.reset(self.warehouse, self.tables)
         self.warehouse.drop(PURGED_MEMBERS, maintenance.REPOINTED_FACTS)
+        self.warehouse.drop(WITHDRAWN_FACTS, RESTORED_FACTS)
         self._entries.clear()
 
     def compact(self) -> None:
@@ -185,7 +211,9 @@ class Loader:
     def load(self) -> None:
         """Write the facts of every transformed load that still lacks them."""
         for entry in list(self._entries.values()):
-            if entry.is_transformed and not entry.is_loaded:
+            if entry.is_withdrawal and not entry.is_loaded:
+                self._save(self._withdraw(entry))
+            elif entry.is_transformed and not entry.is_loaded:
                 self._save(self._load(entry, self._staged(entry)))
 
     def finish(self) -> None:
@@ -196,7 +224,7 @@ class Loader:
     def discard_unfinished(self) -> None:
         """Take back the loads that have no facts yet, so that mended files can be sent again."""
         for entry in reversed(list(self._entries.values())):
-            if not entry.is_loaded:
+            if not entry.is_loaded and not entry.is_withdrawal:
                 del self._entries[entry.load_no]
                 self._clear(entry.load_no)
 
@@ -206,6 +234,55 @@ class Loader:
         entry = self._load_unstaged(STAGING.conform(trips), self._begin(), load_time=None)
         return self._save(entry)
 
+    def load_table(self, trips: DataFrame, name: str) -> None:
+        """Load a whole table as one load, unless the same rows came under that ``name`` before.
+
+        Trips without a ``src_row`` count as having arrived in the order of their 13 columns, with
+        nulls last and NaN as null.
+        """
+        self.finish()
+        spark, digest = self.warehouse.spark, trips.agg(content_digest(*trips.columns)).first()[0]
+        alike = self._journal().where(F.col("digest") == digest).collect()
+        if any(self._entries[noted.load_no].source == name for noted in alike):
+            return
+        load = self._begin()
+        with Scratch(spark) as scratch:
+            if "src_row" not in trips.columns:
+                order = [F.asc_nulls_last(column) for column in TRIP_COLUMNS]
+                comparable = map_coordinates(trips, nan_to_null)
+                numbered = number_sorted_rows(comparable, "src_row", scratch, order=order)
+                trips = scratch.materialize(numbered)
+            entry = self._load_unstaged(STAGING.conform(trips), load, load_time=None)
+        noted = STAGED_BATCHES.row(spark, load_no=load, digest=digest)
+        self.warehouse.write(STAGED_BATCHES, noted, load)
+        self._save(replace(entry, source=name))
+
+    def withdraw(self, batch_date: date) -> Withdrawal:
+        """Take a date's trips out of staging and the fact; restore the rides that came again.
+
+        Members and other facts keep their keys, and no key is given twice. A date that is not
+        loaded changes nothing, and a withdrawn one may be delivered anew. The design must have one
+        fact per ride. Withdraw before compacting or purging: a batch that was merged with others,
+        or whose replacements have lost their members, is refused before anything changes.
+        """
+        if self.design.unique_keys != (ONE_PER_RIDE,):
+            raise CannotWithdraw(f"a {self.design.name} star does not know facts by ride id alone")
+        self.finish()
+        warehouse, load = self.warehouse, self._begin()
+        if not (withdrawn := self._standing_loads(batch_date, before=load)):
+            return Withdrawal()
+        for entry in map(self._entries.get, withdrawn):
+            facts = warehouse.read(self.design.fact, load=entry.load_no)
+            if (self._staged(entry).count(), facts.count()) != (entry.staged_rows, entry.new_facts):
+                raise CannotWithdraw(f"the batch of {batch_date} was compacted with others")
+
+        dates = warehouse.read(LEDGER).select("load_no", "batch_date")
+        withdrawal.prepare(warehouse, self.design, withdrawn, dates, load)
+        entry = LedgerEntry(load, self.design.name, "withdrawal", batch_date, staged_rows=0)
+        self._save(replace(entry, new_riders=0, new_bikes=0, new_times=0, new_stations=0))
+        self.load()
+        return withdrawal.outcome(warehouse, load)
+
     def load_files_directly(self, lines: DataFrame, load_time: datetime | None = None) -> None:
         """Load the well-formed lines of unseen files without staging them.
 
@@ -233,10 +310,29 @@ class Loader:
         return load
 
     def _clear(self, load: int) -> None:
-        for table in reversed(self.tables):
+        self._empty(load, RESTORED_FACTS, WITHDRAWN_FACTS, *reversed(self.tables))
+
+    def _empty(self, load: int, *tables: Table) -> None:
+        for table in tables:
             if load in self.warehouse.loads(table):
                 self.warehouse.write(table, table.empty(self.warehouse.spark), load)
 
+    def _standing_loads(self, batch_date: date, before: int) -> list[int]:
+        """The loads of a date since it was last withdrawn."""
+        loads = []
+        for entry in self._entries.values():
+            if entry.batch_date == batch_date and entry.load_no < before:
+                loads = [] if entry.is_withdrawal else [*loads, entry.load_no]
+        return loads
+
+    def _withdraw(self, entry: LedgerEntry) -> LedgerEntry:
+        withdrawal.carry_out(self.warehouse, entry.load_no)
+        for load in self._standing_loads(entry.batch_date, before=entry.load_no):
+            self._empty(load, REFUSED_TRIPS, STAGED_TRIPS, STAGED_BATCHES)
+        removed, restored = withdrawal.outcome(self.warehouse, entry.load_no)
+        stored = self._entries[entry.load_no - 1].total_facts
+        return replace(entry, new_facts=restored, total_facts=stored - removed + restored)
+
     def _stage(self, batch: Batch, load: int) -> None:
         noted = batch.journal_row(STAGED_BATCHES, load_no=load)
         staged_rows, _ = run_together(

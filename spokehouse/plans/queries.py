@@ -11,9 +11,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import map_together
 from spokehouse.network.places import with_nearest_codes
 from spokehouse.operators.joins import union_all
 from spokehouse.plans import corrections, designs, exports, extract, history, maintenance
+from spokehouse.plans.consolidation import consolidate
+from spokehouse.plans.database_staging import plain_staging, stage_in_database
+from spokehouse.plans.database_star import UNPUBLISHED_ROWS, append_trips, publish_star
 from spokehouse.plans.dimensions import extend_dimensions
 from spokehouse.plans.loader import LEDGER, Loader
 from spokehouse.schema import (
@@ -197,6 +201,29 @@ def batch_load_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(LEDGER).drop("load_no", "design", "source")
 
 
+def consolidate_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the flat table, staging and the CSV files to the stored star; return the added trips."""
+    loader = consolidate(Warehouse.temporary(spark), partial(read_table, spark, data_dir))
+    trips = replace(loader.star(), fact=loader.traced_facts()).trips()
+    source = F.expr(f"if(source = 'files', '{TRIP_CSV.name}', source) AS source_table")
+    return trips.select("trip_key", source, "ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
+
+
+def withdraw_loaded_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batches and withdraw the second; return the rides that stay or come back."""
+    staged, warehouse = read_table(spark, data_dir, STAGING), Warehouse.temporary(spark)
+    loader = Loader(warehouse, designs.RIDE_KEYED)
+    # A trip may use a station that only a later batch describes.
+    extend_dimensions(warehouse, loader.design, staged, BASE_LOAD, only=["station"])
+    loader.run_batches(staged)
+    dates = sorted({entry.batch_date for entry in warehouse.read(LEDGER).collect()})
+    if len(dates) > 1:
+        loader.withdraw(dates[1])
+    trips = replace(loader.star(), fact=loader.traced_facts()).trips()
+    codes = ("start_code", "end_code")
+    return trips.select("ride_id", "batch_date", *_TIMES_AND_TYPES, *codes, "restored")
+
+
 def warehouse_create_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill, reopen, reset and refill a warehouse; return its row counts after each phase."""
     warehouse = Warehouse.temporary(spark)
@@ -315,3 +342,50 @@ def import_staging_from_database(spark: SparkSession, data_dir: str) -> DataFram
     with configured_database(spark) as database:
         exports.export_table(database, STAGING, read_table(spark, data_dir, STAGING))
         return materialize(database.read(STAGING, needed))
+
+
+def import_csv_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the valid CSV lines to a database's plain staging table; return it as read there."""
+    with configured_database(spark) as database:
+        stage_in_database(read_table(spark, data_dir, TRIP_CSV), database, "delivered_trips")
+        return materialize(database.read(plain_staging("delivered_trips")))
+
+
+def publish_star_with_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored star to tables that enforce its keys; return what became of each row."""
+    quarantine = Warehouse.temporary(spark)
+    with configured_database(spark) as database:
+        publish_star(read_star(spark, data_dir), database, quarantine)
+        published = (
+            database.read(table, [table.row_key]).selectExpr(
+                f"'{table.name}' AS table_name",
+                f"{table.row_key} AS row_key",
+                "'published' AS outcome",
+            )
+            for table in STAR_TABLES.values()
+        )
+        refused = quarantine.read(UNPUBLISHED_ROWS).drop("row_json")
+        return materialize(union_all(published)).unionByName(refused)
+
+
+def append_to_database_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add staging to a database's copy of the stored star; return the inserted rows from there."""
+    with configured_database(spark) as database:
+        if database.read(FACT, ["trip_key"]).isEmpty():
+            exports.export_star(read_star(spark, data_dir), database)
+        last_keys = append_trips(read_table(spark, data_dir, STAGING), database)
+        fetched = map_together(spark, materialize, map(database.read, STAR_TABLES.values()))
+    star = Star(**dict(zip(STAR_TABLES, fetched)))
+
+    def inserted(part: str) -> DataFrame:
+        is_new = F.col(STAR_TABLES[part].row_key) > last_keys[part]
+        return star[part].where(is_new).withColumn("target", F.lit(part))
+
+    def members(part: str, dimension: designs.Dimension) -> DataFrame:
+        text, ts = ("NULL", dimension.member) if part == "time" else (dimension.member, "NULL")
+        return inserted(part).selectExpr("target", f"{text} AS member_text", f"{ts} AS member_ts")
+
+    trips = replace(star, fact=inserted("fact")).trips()
+    facts = trips.select("target", "ride_id", *_TIMES_AND_TYPES, "start_code", "end_code")
+    added = union_all(members(*item) for item in designs.RIDE_KEYED.dimensions.items())
+    return added.unionByName(facts, allowMissingColumns=True)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field, replace
 from itertools import pairwise
 
@@ -18,6 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
+from spokehouse.concurrency import map_together
 from spokehouse.schema import Table
 from spokehouse.scratch import Scratch
 from spokehouse.session import is_local
@@ -62,11 +63,20 @@ def _sql_state(error: Py4JJavaError) -> str | None:
     return None
 
 
+def _time_columns(table: Table) -> list[str]:
+    return [name for name, sql_type in table.columns.items() if sql_type == "timestamp_ntz"]
+
+
+def _inbox_for(table: Table) -> Table:
+    texts = dict.fromkeys(_time_columns(table), "string")
+    return Table(f"inbox_{uuid.uuid4().hex}", {"row_no": "bigint", **table.columns, **texts})
+
+
 @dataclass(frozen=True)
 class Database:
     """A database at a JDBC ``url``; ``options`` holds ``user``, ``password`` and the like.
 
-    A read or write opens at most ``connections`` connections.
+    A read or write opens at most ``connections`` connections per table.
     """
 
     spark: SparkSession
@@ -152,47 +162,66 @@ class Database:
         parts = [f"{self._quoted([name])} {sql_type}" for name, sql_type in types.items()]
         if constraints.primary_key:
             parts.append(f"PRIMARY KEY ({self._quoted(constraints.primary_key)})")
-        parts += [f"UNIQUE ({self._quoted(columns)})" for columns in constraints.unique]
+        # Derby ignores trailing blanks when it compares, so there a text's length joins its key.
+        keyed = {name for columns in constraints.unique for name in columns if self._is_derby}
+        sizes = {name: f"{name}_size" for name in sorted(keyed) if table.columns[name] == "string"}
+        for name, size in sizes.items():
+            length = f"LENGTH({self._quoted([name])})"
+            parts.append(f"{self._quoted([size])} INTEGER GENERATED ALWAYS AS ({length})")
+        for columns in constraints.unique:
+            exact = [*columns, *(sizes[name] for name in columns if name in sizes)]
+            parts.append(f"UNIQUE ({self._quoted(exact)})")
         for name, parent in constraints.references.items():
             target = f"{parent.name} ({self._quoted([parent.row_key])})"
             parts.append(f"FOREIGN KEY ({self._quoted([name])}) REFERENCES {target}")
         self.execute(f"CREATE TABLE {table.name} ({', '.join(parts)})")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Insert rows by column name, all or none, creating the table if it is absent.
+        """Insert rows by column name, all or none, creating the table if it is absent."""
+        self.append_together([(table, rows)])
 
-        Tasks fill a table made for this call, and one statement then moves its rows over.
-        """
-        self.create(table)
-        times = [name for name, sql_type in table.columns.items() if sql_type == "timestamp_ntz"]
-        columns = {"row_no": "bigint", **table.columns, **dict.fromkeys(times, "string")}
-        inbox = Table(f"inbox_{uuid.uuid4().hex}", columns)
+    def append_together(self, additions: Iterable[tuple[Table, DataFrame]]) -> None:
+        """Append to several tables, in the given order and as one transaction.
 
-        time_type = self._column_type("timestamp_ntz")
-        values = {name: self._quoted([name]) for name in table.columns}
-        for name in times:
-            values[name] = f"CAST(CAST({values[name]} AS {_TIME_TEXT}) AS {time_type})"
-        self.create(inbox)
-        try:
-            self._fill(inbox, table.conform(rows))
-            self.execute(
-                f"INSERT INTO {table.name} ({self._quoted(table.columns)})"
-                f" SELECT {', '.join(values.values())} FROM {inbox.name}"
-            )
-        finally:
-            self.execute(f"DROP TABLE {inbox.name}")
-
-    def execute(self, statement: str) -> None:
-        """Run one statement as a transaction of its own."""
+        Tasks fill an inbox per table, made for this call, and the database then moves the rows.
+        """
+        with ExitStack() as inboxes:
+            fillings, moves = [], []
+            for table, rows in additions:
+                inbox = _inbox_for(table)
+                self.create(table)
+                self.create(inbox)
+                inboxes.callback(self.execute, f"DROP TABLE {inbox.name}")
+                fillings.append((inbox, table.conform(rows)))
+                moves.append(self._move(inbox, table))
+            map_together(self.spark, lambda filling: self._fill(*filling), fillings)
+            self.execute(*moves)
+
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.options.items():
             properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            connection.createStatement().execute(statement)
-        finally:
-            connection.close()
+        with ExitStack() as ending:
+            ending.callback(connection.close)
+            connection.setAutoCommit(False)
+            ending.callback(connection.rollback)
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
+    def _move(self, inbox: Table, table: Table) -> str:
+        """The statement that copies an inbox to its table and turns the time texts into times."""
+        time_type = self._column_type("timestamp_ntz")
+        values = {name: self._quoted([name]) for name in table.columns}
+        for name in _time_columns(table):
+            values[name] = f"CAST(CAST({values[name]} AS {_TIME_TEXT}) AS {time_type})"
+        return (
+            f"INSERT INTO {table.name} ({self._quoted(table.columns)})"
+            f" SELECT {', '.join(values.values())} FROM {inbox.name}"
+        )
 
     def _fill(self, inbox: Table, rows: DataFrame) -> None:
         """Bring each row to the inbox exactly once.
@@ -224,12 +253,16 @@ class Database:
     def _dialect(self) -> JavaObject:
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     @property
     def _shifts_times(self) -> bool:
         """Derby itself formats times through its JVM's zone, so outside UTC it must hold text."""
         time = self.spark._jvm.java.time
         in_utc = time.ZoneId.systemDefault().normalized().equals(time.ZoneOffset.UTC)
-        return self.url.startswith("jdbc:derby:") and not in_utc
+        return self._is_derby and not in_utc
 
     def _quoted(self, names: Iterable[str]) -> str:
         return ", ".join(map(self._dialect.quoteIdentifier, names))

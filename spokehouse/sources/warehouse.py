@@ -125,11 +125,12 @@ class Warehouse:
         load: int | None = None,
         before: int | None = None,
         days: Collection[date | None] | None = None,
+        with_load_no: bool = False,
     ) -> DataFrame:
         """All rows, those of one ``load``, or those of the loads ``before`` one.
 
         A monthly table may be limited to some ``days``. An absent table is empty; any other failure
-        to read is raised.
+        to read is raised. ``with_load_no`` adds each row's load as a column.
         """
         wanted = [
             number
@@ -137,11 +138,12 @@ class Warehouse:
             if load in (None, number) and (before is None or number < before)
         ]
         if not wanted:
-            return table.empty(self.spark)
+            return (table.plus(load_no="bigint") if with_load_no else table).empty(self.spark)
+        columns = [*table.columns, "load_id AS load_no"] if with_load_no else table.columns
         # Given a partition filter, the planner sizes a table by its files instead of assuming
         # the worst, and the frame is not disturbed by loads that follow.
         return self.spark.sql(
-            f"SELECT {', '.join(table.columns)} FROM {self._open(table).name}"
+            f"SELECT {', '.join(columns)} FROM {self._open(table).name}"
             f" WHERE load_id BETWEEN {wanted[0]} AND {wanted[-1]}"
             f" AND {'true' if days is None else on_days(table, days)}"
         )
