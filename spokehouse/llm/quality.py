@@ -4,9 +4,10 @@ One weight vector gives a text a latent score, and ordered thresholds cut the sc
 P(grade > k) = sigmoid(score - threshold k), the proportional-odds model of McCullagh (1980). So the
 grades' order is built in, and a rare grade borrows strength from its neighbours.
 
-A text's features are its lower-case words and their shapes, such as ``Aa,`` or ``A!``, each counted
-with diminishing returns. Shapes count by their share of the text. Words do not, so that a few
-telling ones are not lost in a long text.
+A text's features are its lower-case words, their stems and their shapes, such as ``Aa,`` or ``A!``,
+each counted with diminishing returns, and the variety of its words. Shapes count by their share of
+the text. Words and stems do not, so that a few telling ones are not lost in a long text. Stems let
+the many forms of a word learn together, and the variety shows a text that repeats itself.
 """
 
 from __future__ import annotations
@@ -22,15 +23,18 @@ from pyspark.sql import functions as F
 
 from spokehouse.llm.frames import tuck, untuck
 from spokehouse.llm.training import average_over_shards, minimize
-from spokehouse.llm.words import Words, chunks_of, hash_strings, run_starts
+from spokehouse.llm.words import Words, chunks_of, fold, hash_strings, run_starts
 from spokehouse.scratch import Scratch
 
 MAX_GRADES = 100
 
 _WORD_FEATURES = 2**18
 _SHAPE_FEATURES = 2**12
-_FEATURES = _WORD_FEATURES + _SHAPE_FEATURES
+_VARIETY_STEPS = 20
+_FEATURES = _WORD_FEATURES + _SHAPE_FEATURES + _VARIETY_STEPS + 1
+_STEM_LENGTHS = (4, 6)
 _WORD_VALUE = 0.07
+_VARIETY_VALUE = 0.5
 _RATINGS_PER_SHARD = 4_000
 
 # A word is held back by the plain penalty if its G statistic against the grades is this large.
@@ -119,20 +123,38 @@ def score_quality(
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows, columns and values of the texts' sparse feature matrix."""
     words = Words.of(texts)
-    stems = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
-    by_word = hash_strings(stems) % np.uint64(_WORD_FEATURES)
-    by_shape = _shape_hashes(words.vocabulary) % np.uint64(_SHAPE_FEATURES) + _WORD_FEATURES
-
+    plain = pc.utf8_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
     first_cell = words.text_numbers() * np.int64(_FEATURES)
-    parts = []
-    for feature in (by_word, by_shape):
-        cells = np.sort(first_cell + feature.view(np.int64)[words.codes])
+
+    def counted(feature: np.ndarray, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        features = feature.view(np.int64)[words.codes]
+        cells = np.sort((first_cell + features)[features >= 0])
         starts = np.flatnonzero(run_starts(cells))
-        row, column = np.divmod(cells[starts], _FEATURES)
-        value = 1 + np.log(np.diff(starts, append=len(cells)))
-        value *= _WORD_VALUE if feature is by_word else np.bincount(row, value**2)[row] ** -0.5
-        parts.append((row.astype(np.int32), column.astype(np.int32), value.astype(np.float32)))
-    return tuple(map(np.concatenate, zip(*parts)))
+        value = weight * (1 + np.log(np.diff(starts, append=len(cells))))
+        return *np.divmod(cells[starts], _FEATURES), value
+
+    spellings = counted(hash_strings(plain) % np.uint64(_WORD_FEATURES), _WORD_VALUE)
+    stems = [counted(_stem_features(plain, length), _WORD_VALUE) for length in _STEM_LENGTHS]
+
+    by_shape = _shape_hashes(words.vocabulary) % np.uint64(_SHAPE_FEATURES) + _WORD_FEATURES
+    row, column, value = counted(by_shape, 1.0)
+    shapes = row, column, value * np.bincount(row, value**2)[row] ** -0.5
+
+    row, different = np.unique(spellings[0], return_counts=True)
+    share = np.log1p(different) / np.log1p(np.diff(words.bounds)[row])
+    column = _WORD_FEATURES + _SHAPE_FEATURES + np.floor(share * _VARIETY_STEPS)
+    variety = row, column, np.full(len(row), _VARIETY_VALUE)
+
+    parts = zip(zip(spellings, *stems, shapes, variety), (np.int32, np.int32, np.float32))
+    return tuple(np.concatenate(part, dtype=dtype, casting="unsafe") for part, dtype in parts)
+
+
+def _stem_features(vocabulary: pa.Array, length: int) -> np.ndarray:
+    """The feature of each word's first ``length`` characters, or -1 if no more follow them."""
+    stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
+    features = fold(hash_strings(stems.dictionary), length) % np.uint64(_WORD_FEATURES)
+    is_longer = pc.utf8_length(vocabulary).to_numpy() > length
+    return np.where(is_longer, features.view(np.int64)[stems.indices.to_numpy()], -1)
 
 
 def _shape_hashes(vocabulary: pa.Array) -> np.ndarray:
@@ -194,4 +216,4 @@ def _leeway(column: np.ndarray, level: np.ndarray) -> np.ndarray:
         expected = overall[occurs] * seen.sum() / len(column)
         statistic[occurs] += 2 * seen[occurs] * np.log(seen[occurs] / expected)
     by_word = np.minimum(statistic[:_WORD_FEATURES] / _TELLING, 2)
-    return np.r_[by_word, np.ones(_SHAPE_FEATURES)].astype(np.float32)
+    return np.r_[by_word, np.ones(_FEATURES - _WORD_FEATURES)].astype(np.float32)

@@ -29,7 +29,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-JUNK, TOXIC, CLEAN = range(3)
+# Abuse is the lowest grade, so that no amount of it can carry a text past its own grade.
+TOXIC, JUNK, CLEAN = range(3)
 
 # Spark hides settings named "secret" in its logs. The fallback is public and protects nothing.
 SURROGATE_KEY_SETTING = "spark.spokehouse.surrogates.secret"
@@ -88,10 +89,10 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade (0 junk, 1 toxic, 2 clean) and its chance of being clean."""
+    """Each document's expected grade (0 toxic, 1 junk, 2 clean) and its chance of being clean."""
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text")
-    toxic = F.when(F.col("quality") == 1, F.col("toxic"))
-    grade = F.when(F.col("quality") == 0, JUNK).when(toxic == 1, TOXIC).when(toxic == 0, CLEAN)
+    by_quality = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, CLEAN)
+    grade = F.when(F.col("toxic") == 1, TOXIC).when(F.col("toxic") == 0, by_quality)
     ratings = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
     model = train_quality_model(docs, ratings.withColumn("grade", grade))
     scored = score_quality(docs, model, min_grade=CLEAN)

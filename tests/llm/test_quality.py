@@ -45,6 +45,20 @@ def test_held_out_grades_are_predicted_and_selected(spark, rng, model):
     assert all(row.selected == (int(row.lang) >= 3) for row in scored)
 
 
+def test_unseen_forms_of_a_word_and_unseen_repetitions_are_recognized(spark, rng):
+    def texts(count):
+        for key in range(count):
+            # A made-up insult, with another ending every time.
+            insults = ["zorblat" + "".join(rng.choices("aeiklmnou", k=8)) for _ in range(3)]
+            words = prose(rng, 60).split()
+            yield key, " ".join([words + insults, words[:3] * 20, words][key % 3]), str(key % 3)
+
+    ratings = spark.createDataFrame([(key, key % 3) for key in range(300)], RATINGS)
+    learned = train_quality_model(documents(spark, texts(300)), ratings)
+    scored = score_quality(documents(spark, texts(90)), learned, min_grade=2).collect()
+    assert all(row.selected == (row.lang == "2") for row in scored)
+
+
 def test_the_expected_grade_is_the_sum_of_the_tails(spark, rng, model):
     docs = documents(spark, [(1, f"{prose(rng, 70)} BUY!! $$$")])
     scores = [score_quality(docs, model, min_grade=grade).first() for grade in range(1, 7)]

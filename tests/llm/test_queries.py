@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -41,11 +42,20 @@ def test_held_out_languages_are_identified(spark, city_dir, documents):
 def test_held_out_documents_rank_by_their_grade(spark, city_dir):
     labels = pq.read_table(f"{city_dir}/labels.parquet").to_pandas()
     held_out = beside(labels, queries.quality_grades(spark, city_dir)).query("held_out")
-    grade = held_out.quality * (2 - held_out.toxic)
+    grade = (1 - held_out.toxic) * (1 + held_out.quality)
     assert held_out.expected_grade.groupby(grade).mean().is_monotonic_increasing
     assert (held_out.selected == (grade == queries.CLEAN)).mean() >= 0.88
 
 
+def test_enough_ratings_reject_toxic_texts_and_junk_and_keep_clean_ones(spark, city_dir):
+    folder = str(Path(city_dir).with_name("sf0.1"))
+    labels = pq.read_table(f"{folder}/labels.parquet").to_pandas()
+    held_out = beside(labels, queries.quality_grades(spark, folder)).query("held_out")
+    assert held_out.query("toxic == 1").selected.mean() <= 0.05
+    assert held_out.query("quality == 0").selected.mean() <= 0.05
+    assert held_out.query("toxic == 0 and quality == 1").selected.mean() >= 0.99
+
+
 def test_exactly_the_documents_with_a_notice_have_a_licence(spark, city_dir, documents):
     both = beside(documents, queries.license_scan(spark, city_dir))
     has_notice = both.text.str.contains("Licensed under|licensed under|MIT License|rights reserved")
