@@ -88,3 +88,16 @@ def test_distances_along_the_equator_and_to_the_antipode(spark):
     half_circle = math.pi * geo.EARTH_RADIUS_M
     distances = [row[0] for row in rows.select(geo.distance_m(*"abcd")).collect()]
     assert distances == [pytest.approx(half_circle / 180), pytest.approx(half_circle), None]
+
+
+def test_time_formats_may_quote_text_and_demand_decimals(spark):
+    formats = ["yyyy-MM-dd'T'HH:mm:ss.SSS", "'day' d.M.yyyy"]
+    expected = {
+        "2025-03-09T02:30:01.25": "2025-03-09 02:30:01.25",
+        "2025-03-09T02:30:01": None,
+        "2025-03-09T02:30:01.2500": None,
+        "2025-02-30T02:30:01.25": None,
+        "day 9.3.2025": "2025-03-09 00:00:00",
+    }
+    read = applied(spark, lambda text: parsing.parse_time(text, formats).cast("string"), expected)
+    assert read == expected
