@@ -131,7 +131,8 @@ class Loader:
     def traced_facts(self) -> DataFrame:
         """The facts that loads brought, with their row's ``source`` and ``batch_date``.
 
-        ``restored`` marks those that took the place of a withdrawn fact.
+        ``restored`` marks those that took the place of a withdrawn fact. Facts that were compacted
+        all count as brought by the latest of their loads.
         """
         loads = self.warehouse.read(LEDGER).selectExpr("load_no AS origin", "source", "batch_date")
         facts = withdrawal.with_origins(self.warehouse).join(loads, "origin")
