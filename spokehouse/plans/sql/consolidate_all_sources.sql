@@ -1,8 +1,10 @@
 WITH
 -- include: csv_trips
 , keyless AS (
-    SELECT * REPLACE (nullif(start_lat, 'NaN') AS start_lat, nullif(start_lng, 'NaN') AS start_lng,
-                      nullif(end_lat, 'NaN') AS end_lat, nullif(end_lng, 'NaN') AS end_lng)
+    SELECT * REPLACE (if(isnan(start_lat), NULL, start_lat) AS start_lat,
+                      if(isnan(start_lng), NULL, start_lng) AS start_lng,
+                      if(isnan(end_lat), NULL, end_lat) AS end_lat,
+                      if(isnan(end_lng), NULL, end_lng) AS end_lng)
     FROM flat_trips
 ),
 -- include: ordered_trips

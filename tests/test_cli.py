@@ -8,7 +8,7 @@ from spokehouse.registry import QUERIES
 from spokehouse.schema import FACT, STAGING
 from spokehouse.sources.database import embedded_database
 from spokehouse.sources.files import read_csv
-from tests.builders import csv_lines, settings, staged, trip
+from tests.builders import MARCH, csv_lines, settings, staged, trip
 
 
 @pytest.fixture
@@ -84,6 +84,19 @@ def test_files_in_another_notation_load_through_a_plain_database_table(spark, ru
     assert "2025-01-06 09:00:00" in run("trace", tmp_path / "star", "R1")
 
 
+def test_withdraw_publish_and_append(spark, run, tmp_path):
+    location, trips = tmp_path / "warehouse", tmp_path / "trips"
+    staged(spark, trip(1), trip(2, batch_date=MARCH)).write.parquet(str(trips))
+    run("load-batches", location, trips, "--design", "ride_keyed")
+    assert "1 facts removed, 0 restored" in run("withdraw", location, MARCH)
+    with embedded_database(spark) as database:
+        with settings(spark, {"spark.spokehouse.jdbc.url": database.url}):
+            run("publish-database", location)
+            assert database.count(FACT) == 1
+            run("append-database", trips)
+        assert database.count(FACT) == 2
+
+
 def test_queries_are_listed_and_run(spark, run, tmp_path, city_dir):
     assert [line.split()[0] for line in run("list").splitlines()] == list(QUERIES)
     run("query", "rider_type_by_hour", city_dir, "--output", tmp_path / "out", "--format", "csv")
