@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words in the bitmap of a sieve.
+SIEVE_WORDS = 2**19
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -49,6 +52,20 @@ def key_difference(keys: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
+def sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of the ``keys`` and some that do not, found without a shuffle of rows.
+
+    The keys, whose columns have the names and types of the rows', are broadcast as a bitmap of
+    bounded size. Each million of them lets about 3% of the other rows through to the exact step
+    that must follow.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod({digest} >> 6, {SIEVE_WORDS})", f"int({digest} & 63)"
+    bitmap = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or(1L << {bit}) AS _bits"))
+    is_set = F.expr(f"{word} = _word AND getbit(_bits, {bit}) = 1")
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def stacked(rows: DataFrame, columns: Iterable[str], name: str) -> DataFrame:
     """The values of several columns, one below the other in a column ``name``."""
     return rows.select(F.explode(F.array(*columns)).alias(name))

@@ -45,7 +45,8 @@ def totals_by(rows: DataFrame, keys: Sequence[str], scratch: Scratch, **totals:
 
 def repeats_by(rows: DataFrame, keys: Sequence[str], scratch: Scratch, **totals: Column) -> Lookup:
     """The same for the repeated keys alone. Where those are few, the rows are shuffled once."""
-    return Lookup(_totals(rows, keys, totals).where("uses > 1"), keys, scratch)
+    repeated = _totals(rows, keys, totals).where("uses > 1")
+    return Lookup(repeated, keys, scratch, key_count=F.count("*"))
 
 
 def _totals(rows: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:

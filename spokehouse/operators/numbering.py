@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ FEW_ROWS = 2**12
 # The most blocks that a single window totals; beyond it they are grouped once more.
 FEW_BLOCKS = 2**22
 
+# The low bits of ``monotonically_increasing_id`` count a partition's rows; the others name it.
+_ROW_BITS = 33
+
 
 def block_bits_for(rows: int, low: int | None, high: int | None) -> Sequence[int]:
     """The fewest levels of blocks that are safe for so many rows between two positions."""
@@ -51,7 +55,16 @@ def number_rows(
 def number_sorted_rows(
     rows: DataFrame, name: str, scratch: Scratch, *, order: Sequence[Column | str], after: int = 0
 ) -> DataFrame:
-    """Number rows from ``after + 1`` in the order of any columns, at the price of a full sort."""
+    """Number rows from ``after + 1`` in the order of any columns, at the price of a full sort.
+
+    Each sorted partition counts its own rows and starts where the ones before it end, so the sort
+    is the only shuffle of the rows. The result reads from ``scratch``.
+    """
     positioned = rows.orderBy(*order).withColumn("_position", F.monotonically_increasing_id())
-    numbered = number_rows(positioned, name, scratch, position="_position", after=after)
+    stored = scratch.materialize(positioned)
+    partition, place = f"int(shiftright(_position, {_ROW_BITS}))", f"_position % {2**_ROW_BITS}"
+    sizes = dict(stored.groupBy(F.expr(partition)).count().collect())
+    earlier = (sizes.get(number, 0) for number in range(max(sizes, default=0)))
+    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=after + 1))
+    numbered = stored.withColumn(name, F.expr(f"array({starts})[{partition}] + {place}"))
     return numbered.drop("_position")

@@ -95,6 +95,7 @@ def with_preceding_totals(
     by: Sequence[str] = (),
     sections: Sequence[str] = (),
     ties: Sequence[str] = (),
+    from_tie: Sequence[str] = (),
     block_bits: Sequence[int] = ANY_POSITION,
 ) -> DataFrame:
     """Add to each row the totals of the rows before it in its ``by`` group; null for the first.
@@ -104,14 +105,17 @@ def with_preceding_totals(
     ``block_bits[0]`` bits form a block. A window runs inside each block, and what the blocks
     before it hold is found by the same method one level up.
 
+    For each column in ``from_tie``, a row also gets ``tied_<column>``: the value of the row just
+    before it if that has the same position, or else null.
+
     Blocks follow from the values alone, so nothing is sampled and a retried task gives the same
     answer. ``rows`` is read twice; materialize it first if it is costly.
     """
     order = [position, *ties]
     if not block_bits:
-        return _scan(rows, totals, by, sections, order, block_bits)
+        return _scan(rows, totals, by, sections, order, block_bits, from_tie)
     keyed, group = _with_group_key(rows, by)
-    return _scan(keyed, totals, group, sections, order, block_bits).drop(*group)
+    return _scan(keyed, totals, group, sections, order, block_bits, from_tie).drop(*group)
 
 
 def _scan(
@@ -121,11 +125,19 @@ def _scan(
     sections: Sequence[str],
     order: Sequence[Column | str],
     block_bits: Sequence[int],
+    from_tie: Sequence[str] = (),
 ) -> DataFrame:
+    tied = {f"tied_{name}": F.lag(name) for name in from_tie}
+
     def running(partition: Sequence[str], *sort: Column | str) -> dict[str, Column]:
-        earlier = Window.partitionBy(*partition).orderBy(*sort)
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        return {name: total.aggregate(total.value).over(earlier) for name, total in totals.items()}
+        ordered = Window.partitionBy(*partition).orderBy(*sort)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        position = F.col(order[0]) if isinstance(order[0], str) else order[0]
+        is_tied = F.lag(position).over(ordered) == position
+        return {
+            **{name: total.aggregate(total.value).over(earlier) for name, total in totals.items()},
+            **{name: F.when(is_tied, value.over(ordered)) for name, value in tied.items()},
+        }
 
     if not block_bits:
         return rows.withColumns(running(group, *sections, *order))
@@ -144,5 +156,5 @@ def _scan(
     return (
         blocked.withColumns(running(block, *order))
         .join(before_block.select(*block, *carried.values()), block)
-        .select(*rows.columns, *(total.alias(name) for name, total in merged.items()))
+        .select(*rows.columns, *(total.alias(name) for name, total in merged.items()), *tied)
     )

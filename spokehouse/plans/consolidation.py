@@ -11,6 +11,7 @@ from spokehouse.plans import maintenance
 from spokehouse.plans.designs import RIDE_KEYED
 from spokehouse.plans.loader import Loader
 from spokehouse.schema import FACT, FLAT_TRIPS, STAGING, STAR_TABLES, TRIP_CSV, Table
+from spokehouse.scratch import Scratch
 from spokehouse.sources.warehouse import BASE_LOAD, Warehouse
 
 
@@ -29,10 +30,9 @@ def consolidate(warehouse: Warehouse, source: Callable[[Table], DataFrame]) -> L
 
     facts = warehouse.read(FACT, with_load_no=True)
     added = facts.where(f"load_no > {BASE_LOAD}")
-    enforce(
-        {
-            f"unique ({key})": added.join(repeated_values(facts, [key]), key, "left_semi")
-            for key in ("trip_key", "ride_id")
-        }
-    )
+    with Scratch(warehouse.spark) as scratch:
+        # Written first, the repeats are known to be few, and the facts are not shuffled to them.
+        keys = ("trip_key", "ride_id")
+        repeats = {key: scratch.materialize(repeated_values(facts, [key])) for key in keys}
+        enforce({f"unique ({key})": added.join(repeats[key], key, "left_semi") for key in keys})
     return loader

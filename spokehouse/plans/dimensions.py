@@ -46,7 +46,7 @@ def extend_dimensions(
         dimension = design.dimensions[name]
         known = _within_reach(warehouse, dimension, conformed, load)
         last_key = _last_key_given(warehouse, name, dimension, load)
-        with Scratch(warehouse.spark) as scratch:
+        with Scratch(warehouse.spark, dense=True) as scratch:
             members = _new_members(dimension, conformed, known, last_key, scratch)
             if dimension.max_lengths:
                 overlong = members.where(any_too_long(dimension.max_lengths))

@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -26,7 +26,7 @@ from spokehouse.trips import map_coordinates
 
 log = logging.getLogger(__name__)
 
-STAGED_TRIPS = STAGING.plus(file_name="string")
+STAGED_TRIPS = replace(STAGING, is_bulky=True).plus(file_name="string")
 IMPORTED_TRIPS = FLAT_TRIPS.plus(file_name="string")
 
 REFUSED_LINES = Table(
@@ -99,7 +99,7 @@ def new_delivery(
     """
     extracted = warehouse.read(EXTRACTED_FILES, before=load)
     after = warehouse.last_key(EXTRACTED_FILES, before=load, column="last_row")
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, dense=True) as scratch:
         headers, extent = scratch.measure(
             file_headers(lines).join(extracted, _FILE, "left_anti"),
             files=F.count("*"),

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from spokehouse.concurrency import run_together
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.constraints import dangling_keys, enforce, repeated_values
-from spokehouse.operators.joins import union_all
+from spokehouse.operators.joins import sifted, union_all
 from spokehouse.operators.lookups import repeats_by
 from spokehouse.operators.numbering import block_bits_for
-from spokehouse.operators.totals import max_of, sum_of, with_preceding_totals
+from spokehouse.operators.totals import sum_of, with_preceding_totals
 from spokehouse.plans.designs import Design, UniqueKey
 from spokehouse.plans.dimensions import look_up, member_keys
 from spokehouse.schema import DIMENSION_KEYS, FACT, Table
@@ -32,6 +32,9 @@ _TIME_KEYS = ["start_time_key", "end_time_key"]
 # The keys of up to this many trips are broadcast to pick their partners out of the history.
 _FEW_TRIPS = 500_000
 
+# Spark broadcasts so few contested keys by itself.
+_FEW_CONTESTED = 1_000
+
 REFUSED_TRIPS = Table(
     "refused_trips",
     {
@@ -52,20 +55,21 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
     The keys come from the dimensions as written, so those must have been extended first. Every
     trip that does not load is written to ``refused_trips`` with the reason. The design's unique,
     primary and foreign keys are verified before anything is written. ``trip_key`` continues the
-    stored keys without gaps, in the order of arrival.
+    stored keys without gaps, in the order of arrival, which ``src_row`` gives without repeats.
     """
     conformed = design.conform(trips)
     members = {
         name: member_keys(warehouse, dimension, conformed, load)
         for name, dimension in design.dimensions.items()
     }
+    postponed = {} if _screens_by_time(design) else {"time": members.pop("time")}
     keyed = look_up_keys(conformed, design, members)
     if design.awaits_stations and load in warehouse.loads(design.tables["station"]):
         keyed = keyed.unionByName(_released(warehouse, design, members["station"], load))
 
-    with Scratch(warehouse.spark) as scratch:
+    with Scratch(warehouse.spark, dense=True) as scratch:
         last_time_key = warehouse.last_key(design.tables["time"], before=load)
-        at_old_times = F.greatest(*_TIME_KEYS) <= last_time_key
+        at_old_times = F.lit(False) if postponed else F.greatest(*_TIME_KEYS) <= last_time_key
         keyed, seen = scratch.measure(
             keyed.withColumn("outcome", _what_is_missing(design)),
             trips=F.count("*"),
@@ -95,8 +99,10 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
             lambda: enforce(_broken_references(candidates, design, members)),
             lambda: last_trip_key(warehouse, design, load),
         )
-        facts = _numbered(candidates, repeats, seen, last_key)
-        refused = keyed.where("outcome IS NOT NULL").unionByName(repeats)
+        refused, time_keys = keyed.where("outcome IS NOT NULL").unionByName(repeats), None
+        if postponed:
+            refused, time_keys = _look_up_times(refused, candidates, design, postponed, scratch)
+        facts = _numbered(candidates, repeats, time_keys, seen, last_key)
         loaded, _ = run_together(
             warehouse.spark,
             lambda: warehouse.write(design.fact, facts, load),
@@ -118,9 +124,14 @@ def look_up_keys(trips: DataFrame, design: Design, members: Mapping[str, DataFra
     """Exchange the six members of each conformed trip for their keys; null where there is none.
 
     ``members`` holds a (member, key) frame per dimension. Designs list time last, so the rows
-    have shed their texts before the two lookups that shuffle.
+    have shed their texts before the two lookups that shuffle. For a dimension that ``members``
+    leaves out, the trips keep their values in place of the keys.
     """
+    unexchanged = {}
     for name, dimension in design.dimensions.items():
+        if name not in members:
+            unexchanged |= dimension.lookups
+            continue
         trips = look_up(trips, dimension, members[name])
         if name == "station":
             trips = trips.withColumns(
@@ -129,7 +140,8 @@ def look_up_keys(trips: DataFrame, design: Design, members: Mapping[str, DataFra
                     for key, member in dimension.lookups.items()
                 }
             )
-    return trips.select("src_row", "ride_id", *DIMENSION_KEYS, *UNMATCHED.values())
+    keys = (unexchanged.get(key, key) for key in DIMENSION_KEYS)
+    return trips.select("src_row", "ride_id", *keys, *UNMATCHED.values())
 
 
 def screen(keyed: DataFrame, design: Design) -> DataFrame:
@@ -162,6 +174,33 @@ def waiting_trips(warehouse: Warehouse, design: Design) -> DataFrame:
     return _retry_stations(warehouse.read(REFUSED_TRIPS), known).where(~all_present(*UNMATCHED))
 
 
+def _screens_by_time(design: Design) -> bool:
+    """Whether the time keys are needed to tell which trips load. Waiting trips have only those."""
+    deciding = {name for unique in design.unique_keys for name in unique.columns}
+    return design.awaits_stations or not deciding.union(design.fallible_keys).isdisjoint(_TIME_KEYS)
+
+
+def _look_up_times(
+    refused: DataFrame,
+    candidates: DataFrame,
+    design: Design,
+    members: Mapping[str, DataFrame],
+    scratch: Scratch,
+) -> tuple[DataFrame, DataFrame]:
+    """The refused trips with their time keys, and the verified ones of each candidate's row.
+
+    These two lookups shuffle, so the candidates go through them with nothing but their times.
+    """
+    dimension = design.dimensions["time"]
+    bare = candidates.select("src_row", *dimension.lookups.values())
+    both = refused.unionByName(bare, allowMissingColumns=True)
+    timed = look_up(both, dimension, members["time"]).select(*REFUSED_TRIPS.columns)
+    timed = scratch.materialize(timed)
+    time_keys = timed.where("outcome IS NULL").select("src_row", *_TIME_KEYS)
+    enforce(_broken_references(time_keys, design, members))
+    return timed.where("outcome IS NOT NULL"), time_keys
+
+
 def _repeated_keys(facts: DataFrame, design: Design) -> dict[str, DataFrame]:
     return {
         f"unique ({', '.join(unique.columns)})": repeated_values(
@@ -174,9 +213,11 @@ def _repeated_keys(facts: DataFrame, design: Design) -> dict[str, DataFrame]:
 def _broken_references(
     facts: DataFrame, design: Design, members: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    required = [key for key in DIMENSION_KEYS if not (design.keeps_unmatched and key in UNMATCHED)]
+    dimensions = {name: design.dimensions[name] for name in members}
+    keys = (key for dimension in dimensions.values() for key in dimension.lookups)
+    required = [key for key in keys if not (design.keeps_unmatched and key in UNMATCHED)]
     found = {"keys not null": facts.where(~all_present(*required))}
-    for name, dimension in design.dimensions.items():
+    for name, dimension in dimensions.items():
         parents = members[name].select(dimension.key)
         found[f"foreign key to {name}"] = dangling_keys(facts, dimension.lookups, parents)
     return found
@@ -230,7 +271,7 @@ def _rivals(
     """The candidates that share a unique key with another or an ``earlier`` one, and their outcome.
 
     A candidate makes a claim to each of its keys. One aggregation over all claims finds the few
-    that are contested, and only those are joined back.
+    that are contested, and only those are joined back, to the claims that pass a sieve of them.
     """
     columns = sorted({name for unique in design.unique_keys for name in unique.columns})
 
@@ -245,6 +286,8 @@ def _rivals(
         all_claims = all_claims.union(earlier(unique).select(claim(unique), F.lit(None)))
     winner = F.expr("if(count(src_row) = count(*), min(src_row), NULL)")
     contested = repeats_by(all_claims.where("claim IS NOT NULL"), ["claim"], scratch, winner=winner)
+    if contested.metrics.key_count > _FEW_CONTESTED:
+        claims = sifted(claims, contested.table.select("claim"))
 
     first_lost = F.expr("min(if(src_row = winner, NULL, claim.rule))")
     outcome = F.get(F.lit([unique.outcome for unique in design.unique_keys]), first_lost)
@@ -252,21 +295,29 @@ def _rivals(
     return rivals.agg(F.coalesce(outcome, F.lit(LOADED)).alias("outcome"))
 
 
-def _numbered(candidates: DataFrame, repeats: DataFrame, seen: Row, last_key: int) -> DataFrame:
+def _numbered(
+    candidates: DataFrame, repeats: DataFrame, time_keys: DataFrame | None, seen: Row, last_key: int
+) -> DataFrame:
     """The candidates that are not among the repeats, each with its ``trip_key``.
 
     A repeat is counted as -1 just ahead of its candidate, so one shuffle both drops and numbers.
+    Any ``time_keys`` that were looked up apart sort ahead of both, and are picked up on the way.
     """
-    marks = repeats.selectExpr("src_row", "-1 AS step")
+    marks, picked_up = repeats.selectExpr("src_row", "-1 AS step"), []
+    if time_keys is not None:
+        marks, picked_up = marks.unionByName(time_keys, allowMissingColumns=True), _TIME_KEYS
     counted = with_preceding_totals(
         candidates.withColumn("step", F.lit(1)).unionByName(marks, allowMissingColumns=True),
-        {"facts_before": sum_of("step"), "row_before": max_of("src_row")},
+        {"facts_before": sum_of("step")},
         position="src_row",
         ties=["step"],
+        from_tie=["step", *picked_up],
         block_bits=block_bits_for(seen.trips, seen.first_row, seen.last_row),
     )
-    facts = counted.where("step = 1 AND NOT row_before <=> src_row")
-    return facts.withColumn("trip_key", F.coalesce("facts_before", F.lit(0)) + (last_key + 1))
+    facts = counted.where("step = 1 AND tied_step IS NULL AND src_row IS NOT NULL")
+    keys = {key: F.col(f"tied_{key}") for key in picked_up}
+    keys["trip_key"] = F.coalesce("facts_before", F.lit(0)) + (last_key + 1)
+    return facts.withColumns(keys)
 
 
 def _retry_stations(refused: DataFrame, stations: DataFrame) -> DataFrame:

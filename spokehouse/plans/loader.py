@@ -247,12 +247,11 @@ class Loader:
         if any(self._entries[noted.load_no].source == name for noted in alike):
             return
         load = self._begin()
-        with Scratch(spark) as scratch:
+        with Scratch(spark, dense=True) as scratch:
             if "src_row" not in trips.columns:
                 order = [F.asc_nulls_last(column) for column in TRIP_COLUMNS]
                 comparable = map_coordinates(trips, nan_to_null)
-                numbered = number_sorted_rows(comparable, "src_row", scratch, order=order)
-                trips = scratch.materialize(numbered)
+                trips = number_sorted_rows(comparable, "src_row", scratch, order=order)
             entry = self._load_unstaged(STAGING.conform(trips), load, load_time=None)
         noted = STAGED_BATCHES.row(spark, load_no=load, digest=digest)
         self.warehouse.write(STAGED_BATCHES, noted, load)

@@ -14,7 +14,8 @@ class Table:
     """A table's name, its columns with their SQL types, and SQL defaults for omitted columns.
 
     A warehouse divides its files by the ``partition_by`` columns and by the month of the time
-    column ``monthly_by``, and hashes its rows into buckets by ``bucket_by``.
+    column ``monthly_by``, and hashes its rows into buckets by ``bucket_by``. A table ``is_bulky``
+    if it takes nearly every trip of a load; a warehouse then spares what bytes it can in writing.
     """
 
     name: str
@@ -23,6 +24,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     monthly_by: str | None = None
     bucket_by: str | None = None
+    is_bulky: bool = False
 
     @property
     def ddl(self) -> str:
@@ -133,6 +135,7 @@ FACT = Table(
     "stored_fact",
     {"trip_key": "bigint", "ride_id": "string", **dict.fromkeys(DIMENSION_KEYS, "bigint")},
     bucket_by="ride_id",
+    is_bulky=True,
 )
 TIME = Table(
     "stored_time",

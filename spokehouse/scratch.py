@@ -18,6 +18,10 @@ from spokehouse.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Parquet's second version stores keys and times as differences. Such files look small to the
+# planner, so they do not suit a large table that others are looked up in.
+DENSE_PARQUET = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without one."""
@@ -34,11 +38,13 @@ def shared_root(spark: SparkSession) -> str:
 class Scratch:
     """A new folder under the shared root, which is removed when the application ends.
 
-    Used in a ``with`` block it is removed at the end of the block instead.
+    Used in a ``with`` block it is removed at the end of the block instead. ``dense`` files take
+    less room, for results that are as long as a job's input.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
+    def __init__(self, spark: SparkSession, *, dense: bool = False) -> None:
         self.spark = spark
+        self._options = DENSE_PARQUET if dense else {}
         self.folder = f"{shared_root(spark)}/spokehouse-{uuid.uuid4().hex}"
         self._own_folder = filesystem.OwnFolder(spark, self.folder)
         self._own_folder.remove_at_exit()
@@ -52,7 +58,7 @@ class Scratch:
     def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Compute ``rows`` once and return them as read from this folder."""
         path = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+        rows.write.options(**self._options).parquet(path, partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def measure(self, rows: DataFrame, **metrics: Column) -> tuple[DataFrame, Row]:

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from spokehouse import filesystem
 from spokehouse.metrics import WriteMetrics
 from spokehouse.schema import Table
+from spokehouse.scratch import DENSE_PARQUET
+
+# A task's share of a bulky load can be cut into this many files without making them tiny.
+_FEW_BUCKETS = 16
 
 
 def quoted(text: str) -> str:
@@ -52,11 +56,15 @@ class LoadedTable:
     def create(self) -> None:
         """Make the table known to the catalog, unless it is."""
         # In dynamic mode Spark fills a partition out of sight and then moves it into place whole.
+        options = {"partitionOverwriteMode": "dynamic"}
+        if self.table.is_bulky:
+            options |= DENSE_PARQUET
+        listed = ", ".join(f"{quoted(name)} {quoted(value)}" for name, value in options.items())
         key = self.table.bucket_by
         clustering = f"CLUSTERED BY ({key}) INTO {self.buckets} BUCKETS" if key else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({self._layout.ddl}) USING parquet"
-            f" OPTIONS (partitionOverwriteMode 'dynamic') {clustering}"
+            f" OPTIONS ({listed}) {clustering}"
             f" PARTITIONED BY ({', '.join(self._partitions)}) LOCATION {quoted(self.folder)}"
         )
 
@@ -82,7 +90,9 @@ class LoadedTable:
         key = self.table.row_key
         is_numbered = key.endswith("_key") and key in rows.columns
         highest = F.max(F.col(key).cast("bigint") if is_numbered else F.lit(0))
-        watched = WriteMetrics(self._by_bucket(rows), written=F.count("*"), highest=highest)
+        if not self.table.is_bulky or self.buckets > _FEW_BUCKETS:
+            rows = self._by_bucket(rows)
+        watched = WriteMetrics(rows, written=F.count("*"), highest=highest)
         # Added last, the partition is seen to be constant and Spark does not sort by it.
         self._insert(watched.rows.withColumn("load_id", F.lit(load)), attempt)
 

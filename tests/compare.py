@@ -60,7 +60,8 @@ def plan_of(frame: DataFrame) -> str:
 def counted_work(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
     """Once the block has ended: how many rows its jobs ``read`` from files and ``shuffled``.
 
-    They are taken from an event log that is kept in ``folder`` for the block alone.
+    They and the ``shuffled_bytes`` are taken from an event log that is kept in ``folder`` for the
+    block alone.
     """
     context, name, work = spark.sparkContext._jsc.sc(), uuid.uuid4().hex, Counter()
     conf = context.getConf().set("spark.eventLog.compress", "false")
@@ -81,6 +82,7 @@ def counted_work(spark: SparkSession, folder: Path) -> Iterator[Counter[str]]:
         if task := event.get("Task Metrics"):
             work["read"] += task["Input Metrics"]["Records Read"]
             work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work["shuffled_bytes"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spokehouse.operators import totals
 from spokehouse.operators.constraints import ConstraintViolation, enforce, repeated_values
-from spokehouse.operators.joins import key_difference
+from spokehouse.operators.joins import key_difference, sifted
 from spokehouse.operators.kmeans import refine_clusters
 from spokehouse.operators.neighbours import box_neighbours
 from spokehouse.operators.numbering import number_rows, number_sorted_rows
@@ -47,6 +47,14 @@ def test_numbering_by_text(spark):
     assert rows_of(numbered) == [(*word, key) for key, word in enumerate(sorted(words), 1)]
 
 
+def test_a_sieve_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).selectExpr("id", "string(nullif(id % 10000, 0)) AS key")
+    wanted = rows.where("id % 10 = 0")
+    passed = rows_of(sifted(rows, wanted.select("key")))
+    assert [row for row in passed if row[0] % 10 == 0] == rows_of(wanted)
+    assert len(passed) < 2_020
+
+
 @pytest.fixture
 def measurements(spark):
     random = Random(0)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from spokehouse import Warehouse
 from spokehouse.metrics import WriteMetrics
 from spokehouse.operators import lookups
-from spokehouse.operators.numbering import number_rows
+from spokehouse.operators.numbering import number_rows, number_sorted_rows
 from spokehouse.operators.totals import row_count, with_group_totals, with_preceding_totals
 from spokehouse.plans.batches import apply_batches
-from spokehouse.plans.designs import CODE_KEYED, TIMES
+from spokehouse.plans.designs import CODE_KEYED, RIDE_KEYED, TIMES
 from spokehouse.plans.dimensions import look_up
 from spokehouse.plans.facts import REFUSED_TRIPS, screen
 from spokehouse.plans.loader import Loader
@@ -28,6 +28,9 @@ from tests.compare import assert_matches_sql, counted_work, plan_of, rows_of
 ROWS = 30_000
 TASKS = 16
 
+# As with large data: types and stations are broadcast, and whatever grows with the trips is not.
+ONLY_TINY_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "8k"}
+
 
 @pytest.fixture
 def skewed(spark):
@@ -120,6 +123,46 @@ def test_a_load_reads_no_old_time_and_shuffles_no_old_ride(spark, city_dir, tmp_
     assert work["shuffled"] < history.new_facts / 2
 
 
+def many_trips(spark, count, **changes):
+    """Made-up trips that start ten seconds apart; ``changes`` are SQL over their number, ``id``."""
+    values = {
+        "src_row": "id",
+        "ride_id": "string(id)",
+        "started_at": "started_at + INTERVAL 10 SECONDS * id",
+        "ended_at": "started_at + INTERVAL 10 SECONDS * id + INTERVAL 5 SECONDS",
+        **changes,
+    }
+    copies = spark.range(count, numPartitions=2).crossJoin(F.broadcast(staged(spark, trip(0))))
+    return STAGING.conform(copies.withColumns({name: F.expr(sql) for name, sql in values.items()}))
+
+
+def test_a_load_by_ride_keeps_the_ride_ids_out_of_most_shuffles(spark, warehouse, tmp_path):
+    rides, repeats, id_length = 10_000, 1_100, 1_024
+    # Ids so long that they outweigh all else in a shuffle.
+    parts = ", ".join(f"sha2(concat(id % {rides}, '-{part}'), 512)" for part in range(8))
+    trips = many_trips(spark, rides + repeats, ride_id=f"concat({parts})")
+    loader = Loader(warehouse, RIDE_KEYED)
+
+    with settings(spark, ONLY_TINY_BROADCASTS), counted_work(spark, tmp_path) as work:
+        loader.load_trips(trips)
+
+    assert 0 < work["shuffled_bytes"] < 3.5 * (rides + repeats) * id_length
+    star, ride = loader.star(), ("ride_id", "started_at", "ended_at")
+    refused = star.describe(warehouse.read(REFUSED_TRIPS), "start_time", "end_time")
+    expected = rows_of(trips.select("src_row", *ride))
+    assert rows_of(star.trips().selectExpr("trip_key - 1", *ride)) == expected[:rides]
+    assert rows_of(refused.select("src_row", *ride)) == expected[rides:]
+
+
+def test_sorted_rows_are_numbered_without_a_second_shuffle(spark, skewed, tmp_path):
+    order = ["key", "src_row"]
+    with counted_work(spark, tmp_path) as work:
+        numbered = number_sorted_rows(skewed, "n", Scratch(spark), order=order, after=-1)
+        numbers = [n for *_, n in sorted(numbered.select(*order, "n").collect())]
+    assert numbers == list(range(ROWS))
+    assert work["shuffled"] < 1.1 * ROWS
+
+
 def test_staging_is_read_as_often_for_many_batches_as_for_few(spark, city_dir, tmp_path):
     def rows_read(dates):
         day = F.expr(f"date_add(DATE '2025-01-01', int(src_row % {dates}))")
