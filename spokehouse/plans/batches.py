@@ -76,7 +76,7 @@ def unseen_batches(staged: DataFrame, journal: DataFrame) -> Iterator[list[Batch
     """
     unseen = unseen_rows(staged, journal)
     extents = sorted(unseen.groupBy("batch_date").agg(*journal_totals(staged)).collect())
-    with Scratch(staged.sparkSession) as scratch:
+    with Scratch(staged.sparkSession, dense=True) as scratch:
         if len(extents) > 1:
             unseen = scratch.materialize(unseen, "batch_date").select(*staged.columns)
         yield [Batch(*row, unseen.where(F.col("batch_date") == row.batch_date)) for row in extents]

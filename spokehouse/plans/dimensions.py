@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from spokehouse.concurrency import map_together
 from spokehouse.functions import wallclock
 from spokehouse.functions.nulls import all_present
 from spokehouse.operators.constraints import any_too_long, enforce
-from spokehouse.operators.joins import join_null_safe
+from spokehouse.operators.joins import join_null_safe, sifted
 from spokehouse.operators.numbering import number_rows
 from spokehouse.plans.designs import Design, Dimension
 from spokehouse.schema import Table
@@ -22,6 +23,11 @@ from spokehouse.trips import MENTION_ORDER, first_mentions
 
 PURGED_MEMBERS = Table("purged_members", {"dimension": "string", "member_key": "bigint"})
 
+# Sifting pays once more times than this are stored, on the days that have so many of them to each
+# time that a batch mentions.
+_FEW_TIMES = 50_000
+_TIMES_PER_MENTION = 4
+
 
 def extend_dimensions(
     warehouse: Warehouse,
@@ -120,11 +126,28 @@ def _within_reach(
     """The members of earlier loads, but of the times only those on days that the trips touch.
 
     The time dimension grows with all history and a batch covers little of it, so this keeps what a
-    load reads and shuffles in proportion to the batch.
+    load shuffles in proportion to the batch. A few late trips can touch every day of the past, so
+    the times of such days are sifted by those that the trips mention.
     """
-    table, days = dimension.table, None
-    if table.monthly_by and min(warehouse.loads(table), default=load) < load:
-        # One row per calendar day at most, however many trips there are.
-        touched = dimension.mentions(trips).select(F.to_date(dimension.member)).distinct()
-        days = [day for (day,) in touched.collect()]
-    return warehouse.read(table, before=load, days=days)
+    table, member = dimension.table, dimension.member
+    earlier = partial(warehouse.read, table, before=load)
+    if not table.monthly_by or min(warehouse.loads(table), default=load) >= load:
+        return earlier()
+
+    mentions = dimension.mentions(trips).select(member)
+    touched = _rows_per_day(mentions, member)
+    if warehouse.last_key(table, before=load) <= _FEW_TIMES:
+        return earlier(days=touched)
+    stored = _rows_per_day(earlier(days=touched), member)
+    grazed = {day for day in stored if day and stored[day] > _TIMES_PER_MENTION * touched[day]}
+    whole_days = earlier(days=stored.keys() - grazed)
+    if not grazed:
+        return whole_days
+    dates = ", ".join(f"DATE '{day}'" for day in sorted(grazed))
+    late = mentions.where(f"to_date({member}) IN ({dates})")
+    return whole_days.unionByName(sifted(earlier(days=grazed), late))
+
+
+def _rows_per_day(rows: DataFrame, time: str) -> dict[date | None, int]:
+    """One entry per calendar day at most, however many rows there are."""
+    return dict(rows.groupBy(F.to_date(time)).count().collect())

@@ -66,6 +66,8 @@ def load_facts(warehouse: Warehouse, design: Design, trips: DataFrame, load: int
     keyed = look_up_keys(conformed, design, members)
     if design.awaits_stations and load in warehouse.loads(design.tables["station"]):
         keyed = keyed.unionByName(_released(warehouse, design, members["station"], load))
+        # Released trips have times that no trip of this load need mention.
+        members["time"] = warehouse.read(design.tables["time"], before=load + 1)
 
     with Scratch(warehouse.spark, dense=True) as scratch:
         last_time_key = warehouse.last_key(design.tables["time"], before=load)

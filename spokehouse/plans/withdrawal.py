@@ -34,11 +34,17 @@ class Withdrawal(NamedTuple):
 
 
 def with_origins(warehouse: Warehouse) -> DataFrame:
-    """The facts with the ``load_no`` that wrote them and the load, ``origin``, that brought them."""
+    """The facts with the ``load_no`` that wrote them and the load, ``origin``, that brought them.
+
+    The two differ only in the loads that restored facts, so no other load's facts are joined.
+    """
+    facts = warehouse.read(FACT, with_load_no=True)
     restored = warehouse.read(RESTORED_FACTS, with_load_no=True)
-    facts = warehouse.read(FACT, with_load_no=True).join(
+    restores = F.col("load_no").isin(warehouse.loads(RESTORED_FACTS))
+    traced = facts.where(restores).join(
         restored.select("ride_id", "load_no", "origin"), ["ride_id", "load_no"], "left"
     )
+    facts = traced.unionByName(facts.where(~restores), allowMissingColumns=True)
     return facts.withColumn("origin", F.coalesce("origin", "load_no"))
 
 

@@ -12,17 +12,18 @@ from spokehouse.operators import lookups
 from spokehouse.operators.numbering import number_rows, number_sorted_rows
 from spokehouse.operators.totals import row_count, with_group_totals, with_preceding_totals
 from spokehouse.plans.batches import apply_batches
-from spokehouse.plans.designs import CODE_KEYED, RIDE_KEYED, TIMES
+from spokehouse.plans.designs import ALL_VERSIONS, CODE_KEYED, RIDE_KEYED, TIMES
 from spokehouse.plans.dimensions import look_up
 from spokehouse.plans.facts import REFUSED_TRIPS, screen
 from spokehouse.plans.loader import Loader
 from spokehouse.plans.queries import load_fact_trips
+from spokehouse.plans.withdrawal import with_origins
 from spokehouse.registry import QUERIES
 from spokehouse.schema import DIMENSION_KEYS, STAGING
 from spokehouse.scratch import Scratch
 from spokehouse.sources.folder import read_table
 from spokehouse.specification import specification_of
-from tests.builders import settings, staged, trip
+from tests.builders import FEBRUARY, settings, staged, trip
 from tests.compare import assert_matches_sql, counted_work, plan_of, rows_of
 
 ROWS = 30_000
@@ -154,6 +155,41 @@ def test_a_load_by_ride_keeps_the_ride_ids_out_of_most_shuffles(spark, warehouse
     assert rows_of(refused.select("src_row", *ride)) == expected[rides:]
 
 
+def test_late_trips_do_not_shuffle_the_stored_times_of_their_days(spark, warehouse, tmp_path):
+    history = many_trips(spark, ROWS)
+    late = history.where("src_row % 1000 = 0").withColumn("ride_id", F.expr("ride_id || '-late'"))
+    loader = Loader(warehouse, RIDE_KEYED)
+    loader.load_trips(history)
+
+    with settings(spark, ONLY_TINY_BROADCASTS), counted_work(spark, tmp_path) as work:
+        entry = loader.load_trips(late)
+
+    assert (entry.new_times, entry.new_facts) == (0, ROWS / 1000)
+    assert 0 < work["shuffled"] < ROWS / 10
+    loaded = loader.star().trips().select("ride_id", "started_at", "ended_at")
+    assert rows_of(loaded) == rows_of(history.union(late).select(*loaded.columns))
+
+
+def test_a_waiting_trip_loads_although_its_times_are_out_of_the_batchs_reach(spark, warehouse):
+    loader = Loader(warehouse, ALL_VERSIONS)
+    loader.load_trips(staged(spark, trip(1, start_station_id="C", start_station_name=None)))
+    assert loader.load_trips(staged(spark, trip(100, start_station_id="C"))).new_facts == 2
+
+
+def test_tracing_facts_shuffles_only_the_restored_ones(spark, warehouse, tmp_path):
+    march = many_trips(spark, 2_000, src_row="id + 10", batch_date="DATE '2025-03-01'")
+    loader = Loader(warehouse, RIDE_KEYED)
+    loader.run_batches(staged(spark, trip(1, ride_id="7")).union(march))
+    assert loader.withdraw(FEBRUARY) == (1, 1)
+
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, no_broadcasts), counted_work(spark, tmp_path) as work:
+        origins = rows_of(with_origins(warehouse).select("load_no", "origin"))
+
+    assert origins == [(2, 2)] * 1_999 + [(3, 2)]
+    assert work["shuffled"] < 10
+
+
 def test_sorted_rows_are_numbered_without_a_second_shuffle(spark, skewed, tmp_path):
     order = ["key", "src_row"]
     with counted_work(spark, tmp_path) as work:
