@@ -329,8 +329,9 @@ def _append_database(call: Call) -> None:
 @command("list")
 def _list(_: Call) -> None:
     """List the queries that run on a data folder."""
+    width = max(map(len, QUERIES))
     for name, query in QUERIES.items():
-        print(f"{name:32}{query.__doc__}")
+        print(f"{name:{width}}  {query.__doc__}")
 
 
 @command("query", "name", "data_dir", *_RESULT)
